@@ -61,4 +61,5 @@ def read_converted(lake: Lake) -> DataFrame:
     """The converted texts as ``cells`` per workbook and ``row_no``; the header is row 0."""
     readable = latest_conversions(lake).where(F.col("error").isNull()).select("file_name", "path")
     files = list_files(lake.spark, [lake.converted]).select("path", "size_bytes").join(readable, "path")
-    return text_records(text_blocks(materialize(files))).select("file_name", "row_no", "cells")
+    records = text_records(text_blocks(materialize(files)))
+    return records.where(F.col("cells").isNotNull()).select("file_name", "row_no", "cells")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tradelake.analytics.revisions import newest_deliveries
 from tradelake.functions.arithmetic import exact_sum
+from tradelake.jobs.gold import build_gold
 from tradelake.jobs.silver import append_missing_lines, record_months, to_silver
 from tradelake.lake import Lake, checked_months
 from tradelake.operators.lineage import materialize
 from tradelake.operators.months import collect_months
-from tradelake.schema import FOB, MONTH
+from tradelake.schema import FOB, MONTH, line_key
 
 
 def _delivery_numbers(lines: DataFrame) -> dict[str, int]:
@@ -37,12 +38,19 @@ def apply_deliveries(lake: Lake, delivered: DataFrame) -> list[str]:
     return sorted(newer + continued)
 
 
+def redeliver(lake: Lake, delivered: DataFrame) -> list[str]:
+    """``apply_deliveries``, followed by a refresh of gold for the months it returns."""
+    if months := apply_deliveries(lake, delivered):
+        build_gold(lake, months)
+    return months
+
+
 def first_arrivals(lines: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """Of the lines with equal ``keys`` the one that landed first, with ``measures`` over them all.
 
     This is an aggregate and not a window, so a huge set of copies shrinks before it is shuffled.
     """
-    arrival = F.struct(*(name for name in ("landed_at", "line_id", "file_path", "row_no") if name in lines.columns))
+    arrival = F.struct("landed_at", *line_key(lines))
     aggregates = (measure.alias(name) for name, measure in measures.items())
     first = F.min_by(F.struct("*"), arrival).alias("_first")
     return lines.groupBy(*keys).agg(first, *aggregates).select("_first.*", *measures)

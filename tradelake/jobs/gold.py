@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.analytics.facts import company_totals, destination_totals, month_totals
+from tradelake.analytics.revisions import reconcile
 from tradelake.functions.identifiers import chapter
 from tradelake.lake import Lake, checked_months
 from tradelake.schema import DESTINATION, EXPORTER_ID, EXPORTER_NAME, MONTH, PRODUCT
@@ -64,6 +65,12 @@ def build_gold(lake: Lake, months: Iterable[str] | None = None) -> dict:
     return record
 
 
+def reconcile_gold(lake: Lake) -> DataFrame:
+    """Check the written facts against written silver, month by month."""
+    facts = (lake.month_totals, lake.company_totals, lake.destination_totals)
+    return reconcile(lake.silver.read(), *(table.read() for table in facts))
+
+
 def publish(lake: Lake, name: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
     """Write ``rows`` as a further gold table, replacing an earlier one, and return them as written."""
     table = (lake.monthly_table if by_month else lake.table)(f"gold/{name}", rows.schema.toNullable().toDDL())

@@ -105,5 +105,5 @@ def list_source(lake: Lake, source: str | os.PathLike) -> DataFrame:
     """The listing of a file or folder that the user named, and that must therefore exist."""
     path = storage.qualify(lake.spark, source)
     if not storage.exists(path):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"no such file or folder: {path}")
     return list_files(lake.spark, [path])

@@ -69,7 +69,8 @@ def with_usual_price(silver: DataFrame, model: DataFrame, least_support: int = 1
     by_product = supported.where(F.col("level") == OF_PRODUCT).select("code", estimate.alias("of_product"))
     by_chapter = supported.where(F.col("level") == OF_CHAPTER).select("hs2", estimate.alias("of_chapter"))
     overall = model.where(F.col("level") == OF_ALL).select(estimate).scalar()
-    lines = lookup(lookup(with_product_keys(silver), by_product, ["code"], "left"), by_chapter, ["hs2"], "left")
+    lines = lookup(with_product_keys(silver), by_product.dropna(), ["code"], "left")
+    lines = lookup(lines, by_chapter.dropna(), ["hs2"], "left")
     return lines.withColumn("usual", F.coalesce("of_product", "of_chapter", overall)).drop("of_product", "of_chapter")
 
 

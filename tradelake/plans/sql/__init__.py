@@ -6,10 +6,18 @@ from importlib.resources import files
 SHARED = "cleaned_inputs"
 
 
+def _text(name: str) -> str:
+    return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def over_cleaned_inputs(statement: str) -> str:
+    """A statement with the shared table expressions in scope."""
+    return f"{_text(SHARED)}SELECT * FROM (\n{statement})"
+
+
 def duckdb_sql(query: str) -> str:
     """The statement for a query, over views named after the snapshot's tables."""
-    shared, body = ((files(__name__) / f"{name}.sql").read_text(encoding="utf-8") for name in (SHARED, query))
-    return f"{shared}SELECT * FROM (\n{body})"
+    return over_cleaned_inputs(_text(query))
 
 
 def stated_queries() -> list[str]:

@@ -6,8 +6,7 @@ replace and compact, and no state store has to remember every line ever seen.
 
 from pyspark.sql import DataFrame
 
-from tradelake.jobs.deliveries import apply_deliveries, merge_new_lines
-from tradelake.jobs.gold import build_gold
+from tradelake.jobs.deliveries import merge_new_lines, redeliver
 from tradelake.jobs.silver import append_missing_lines, to_silver
 from tradelake.lake import Lake
 from tradelake.streaming.runner import run_stream
@@ -25,9 +24,4 @@ def keep_silver_unique(lake: Lake, lines: DataFrame, every: str | None = None) -
 
 def keep_newest_deliveries(lake: Lake, delivered: DataFrame, every: str | None = None) -> None:
     """Apply repeated deliveries of whole months as they arrive, and refresh gold for the months touched."""
-
-    def handle(batch: DataFrame) -> None:
-        if months := apply_deliveries(lake, batch):
-            build_gold(lake, months)
-
-    run_stream(lake, "deliveries", delivered, handle, every)
+    run_stream(lake, "deliveries", delivered, lambda batch: redeliver(lake, batch), every)
