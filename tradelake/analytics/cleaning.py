@@ -99,12 +99,19 @@ def tariff_code_spellings(silver: DataFrame) -> DataFrame:
 
 
 def fingerprint_ambiguity(silver: DataFrame) -> DataFrame:
-    """Each line's joined and safe fingerprints, and whether the joined one also stands for a different line."""
+    """Each line's joined and safe fingerprints, and whether the joined one also stands for a different line.
+
+    Lines that join to the same text differ exactly if their fields' lengths do, so only a digest of
+    these is compared.
+    """
     joined = joined_hash(map(F.col, SOURCE_COLUMNS))
-    hashes = silver.select(*line_key(silver), joined.alias("joined_hash"), F.col("row_hash").alias("safe_hash"))
+    layout = F.xxhash64(*(F.coalesce(F.octet_length(name), F.lit(-1)) for name in SOURCE_COLUMNS))
     ambiguous = (
-        hashes.groupBy("joined_hash")
-        .agg((F.min("safe_hash") != F.max("safe_hash")).alias("is_ambiguous"))
+        silver.select(F.unhex(joined).alias("digest"), layout.alias("layout"))
+        .groupBy("digest")
+        .agg((F.min("layout") != F.max("layout")).alias("is_ambiguous"))
         .where("is_ambiguous")
+        .select(F.lower(F.hex("digest")).alias("joined_hash"), "is_ambiguous")
     )
+    hashes = silver.select(*line_key(silver), joined.alias("joined_hash"), F.col("row_hash").alias("safe_hash"))
     return lookup(hashes, ambiguous, ["joined_hash"], "left").fillna(False, "is_ambiguous")

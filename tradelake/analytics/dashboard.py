@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.arithmetic import merge_amount, split_amount
+from tradelake.functions.arithmetic import AMOUNT_PARTS, merge_amount, split_amount
 from tradelake.functions.identifiers import chapter, is_filled
 from tradelake.schema import DESTINATION, EXPORTER_ID, FOB, MONTH, PRODUCT
 
@@ -20,8 +20,7 @@ def value_cube(silver: DataFrame) -> DataFrame:
     multiplies them by eight.
     """
     subsets = [subset for size in range(len(AXES) + 1) for subset in combinations(AXES, size)]
-    decimal_part, double_part = split_amount(F.col(FOB))
-    measures = {"line_count": F.lit(1), "decimal_fob": decimal_part, "double_fob": double_part}
+    measures = {"line_count": F.lit(1), **split_amount(FOB)}
     sums = [F.sum(name).alias(name) for name in measures]
     return (
         silver.withColumns({"hs2": chapter(F.col(PRODUCT)), **measures})
@@ -33,6 +32,6 @@ def value_cube(silver: DataFrame) -> DataFrame:
         .agg(
             F.sum("line_count").alias("line_count"),
             F.count_if(is_filled(F.col(EXPORTER_ID))).alias("exporter_count"),
-            merge_amount(F.sum("decimal_fob"), F.sum("double_fob")).alias("total_fob"),
+            merge_amount(*map(F.sum, AMOUNT_PARTS)).alias("total_fob"),
         )
     )

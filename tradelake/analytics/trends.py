@@ -48,20 +48,21 @@ def month_coverage(spark: SparkSession, keys: Mapping[str, DataFrame | None]) ->
     """Where each month occurs, and which is the latest, over tables that spell their months differently.
 
     ``keys`` maps the name of a count to a one-column table of month keys, or to ``None`` if it is absent.
+    Each spelling is counted first, and then read once.
     """
 
     def count_in(name: str) -> Column:
-        return F.count_if(F.col("source") == name).alias(name)
+        return F.zeroifnull(F.sum(F.when(F.col("source") == name, F.col("count")))).alias(name)
 
-    tagged = (
-        rows.select(month_key(rows[0]).alias("month_key"), F.lit(name).alias("source"))
+    spellings = (
+        rows.groupBy(rows[0].cast("string").alias("spelling"), F.lit(name).alias("source")).count()
         for name, rows in keys.items()
         if rows is not None
     )
     key = F.col("month_key")
     return (
-        reduce(DataFrame.unionByName, tagged, empty_frame(spark, "month_key string, source string"))
-        .where(key.isNotNull())
+        reduce(DataFrame.unionByName, spellings, empty_frame(spark, "spelling string, source string, count bigint"))
+        .withColumn("month_key", F.explode(F.array_compact(F.array(month_key(F.col("spelling"))))))
         .groupBy(key)
         .agg(year_of(key).alias("year"), month_of(key).alias("month"), *map(count_in, keys))
         .withColumn("is_latest", F.lead(key).over(Window.orderBy(key)).isNull())

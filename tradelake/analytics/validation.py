@@ -9,16 +9,17 @@ from tradelake.functions.identifiers import is_filled
 from tradelake.functions.periods import month_ordinal
 from tradelake.operators.clipping import sigma_clip
 from tradelake.operators.joins import lookup
+from tradelake.operators.lineage import materialize
 from tradelake.operators.quantiles import exact_quantiles
 from tradelake.schema import DATE, DECLARATION, FOB, MONTH, PESOS, PRODUCT, QUANTITY, SERIAL, line_key
 
 # A line number: up to nine digits, to which a spreadsheet may have added ".0".
-SERIAL_NUMBER = r"\A(\d{1,9})(?:\.0)?\z"
+SERIAL_NUMBER = r"\A\d{1,9}(?=(?:\.0)?\z)"
 
 
 def value_outliers(silver: DataFrame, reach: float = 1.5) -> DataFrame:
     """The lines more than ``reach`` interquartile ranges outside their chapter's exact ``q1`` and ``q3``."""
-    lines = coded_lines(silver).select(*line_key(silver), "hs2", FOB)
+    lines = materialize(coded_lines(silver).select(*line_key(silver), "hs2", FOB))
     quartiles = exact_quantiles(lines, ["hs2"], FOB, {"q1": 0.25, "q3": 0.75})
     value, q1, q3 = F.col(FOB), F.col("q1"), F.col("q3")
     is_outside = exceeds(F.abs(value - (q1 + q3) / 2), (reach + 0.5) * (q3 - q1), F.abs(q1) + F.abs(q3))
@@ -29,8 +30,9 @@ def value_outliers(silver: DataFrame, reach: float = 1.5) -> DataFrame:
 def exchange_rate_outliers(silver: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """The lines whose pesos per dollar differ from their day's exact median by more than ``tolerance``."""
     rate = F.when((F.col(FOB) > 0) & (F.col(PESOS) > 0), F.col(PESOS) / F.col(FOB))
-    lines = silver.select(*line_key(silver), F.col(DATE).alias("declaration_date"), rate.alias("implied_rate"))
-    day_rates = exact_quantiles(lines, ["declaration_date"], "implied_rate", {"day_rate": 0.5}).dropna()
+    rates = silver.select(*line_key(silver), F.col(DATE).alias("declaration_date"), rate.alias("implied_rate"))
+    lines = materialize(rates).where(F.col("declaration_date").isNotNull())
+    day_rates = exact_quantiles(lines, ["declaration_date"], "implied_rate", {"day_rate": 0.5})
     day_rate = F.col("day_rate")
     is_off = exceeds(F.abs(F.col("implied_rate") - day_rate), tolerance * day_rate, day_rate)
     return lookup(lines, day_rates, ["declaration_date"]).where(is_off)
@@ -45,19 +47,28 @@ def declaration_lags(silver: DataFrame) -> DataFrame:
 
 
 def serial_number_faults(lines: DataFrame) -> DataFrame:
-    """The declarations whose line numbers are unreadable, repeated or have gaps."""
-    serial = F.nullif(F.regexp_extract(SERIAL, SERIAL_NUMBER, 1).try_cast("bigint"), F.lit(0))
-    readable_lines = F.sum(F.when(F.col("serial").isNotNull(), F.col("count")).otherwise(0))
+    """The declarations whose line numbers are unreadable, repeated or have gaps.
+
+    Serials are ticked off as bits, 64 to a word, so an ordinary declaration is one row before the shuffle.
+    """
+    serial = F.col("serial")
+    readable_lines, distinct_serials = F.sum("readable"), F.sum(F.bit_count("seen"))
     return (
         lines.where(is_filled(F.col(DECLARATION)))
-        .groupBy(MONTH, DECLARATION, serial.alias("serial"))
-        .count()
+        .withColumn("serial", F.nullif(F.regexp_substr(SERIAL, F.lit(SERIAL_NUMBER)).cast("int"), F.lit(0)))
+        .groupBy(MONTH, DECLARATION, F.shiftright(serial, 6))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count(serial).alias("readable"),
+            F.max(serial).alias("greatest"),
+            F.bit_or(F.expr("shiftleft(1L, serial % 64)")).alias("seen"),
+        )
         .groupBy(MONTH, DECLARATION)
         .agg(
-            F.sum("count").alias("line_count"),
-            (F.sum("count") - readable_lines).alias("unreadable_count"),
-            (readable_lines - F.count("serial")).alias("repeated_count"),
-            (F.coalesce(F.max("serial"), F.lit(0)) - F.count("serial")).alias("missing_count"),
+            F.sum("lines").alias("line_count"),
+            (F.sum("lines") - readable_lines).alias("unreadable_count"),
+            (readable_lines - F.zeroifnull(distinct_serials)).alias("repeated_count"),
+            F.zeroifnull(F.max("greatest") - distinct_serials).alias("missing_count"),
         )
         .where(F.greatest("unreadable_count", "repeated_count", "missing_count") > 0)
     )

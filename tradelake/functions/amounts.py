@@ -1,5 +1,7 @@
 """Reading amounts from text."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType
@@ -20,8 +22,9 @@ def parse_number(text: Column) -> Column:
     A plain cast would also accept ``NaN``, ``Infinity``, ``12d`` and hexadecimal floats.
     """
     value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    # Zero times an overflowed value is NaN. A second ``when`` would make Spark parse the text twice.
-    return F.nanvl(value + value * 0, F.lit(None))
+    # The remainder leaves finite values alone and makes an overflowed one NaN. A test for infinity would
+    # name the value twice, and Spark would then parse the text twice in every filter.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_amount(text: Column) -> Column:

@@ -1,44 +1,50 @@
 """Sums and comparisons of amounts that do not depend on how rows are partitioned.
 
-Amounts are stored as doubles, whose sum depends on the order of addition: two companies with
-equal totals would swap ranks from run to run. So amounts are added as the decimals they were
-written as, and the result is rounded to a double once.
+Amounts are stored as doubles, whose sum depends on the order of addition: two companies with equal
+totals would swap ranks from run to run. Whole numbers, however, add up exactly even as doubles, up to
+9e15. So an amount is added as its whole units and its billionths, and the total is rounded once. Unlike
+a decimal sum this cannot overflow, and costs next to nothing per row.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(38,16)"
+AMOUNT_PARTS = ("_units", "_billionths", "_rest")
 
-# Magnitudes outside this range would vanish in or overflow a decimal sum, and are added as doubles.
-SMALLEST_EXACT = 1e-6
+# A double is faithful to fifteen digits, so from this size on it no longer holds even the cents.
 LARGEST_EXACT = 1e13
 
-# ``split_amount`` for SQL statements.
-_IS_EXTREME = f"abs(amount) NOT BETWEEN {SMALLEST_EXACT:e} AND {LARGEST_EXACT:e}"
-SPLIT_AMOUNT_FUNCTIONS = (
-    f"decimal_part(amount DOUBLE) RETURN CAST(if({_IS_EXTREME}, 0D, amount) AS {EXACT_TYPE})",
-    f"double_part(amount DOUBLE) RETURN if({_IS_EXTREME}, amount, 0D)",
-)
+# Up to this size, a whole total counted in billionths is still exact.
+LARGEST_IN_BILLIONTHS = 8e6
 
 # The relative error that a few operations on doubles can pile up.
 FLOAT_NOISE = 2e-15
 
 
-def split_amount(amount: Column) -> tuple[Column, Column]:
-    """An amount as a decimal part and a double part, of which one is 0."""
-    is_extreme = ~F.abs(amount).between(SMALLEST_EXACT, LARGEST_EXACT)
-    return F.when(is_extreme, 0.0).otherwise(amount).cast(EXACT_TYPE), F.when(is_extreme, amount).otherwise(0.0)
+def split_amount(amount: Column | str) -> dict[str, Column]:
+    """An amount as the columns ``AMOUNT_PARTS``, which can be summed separately in any number of steps.
+
+    The rest is 0 for ordinary money. It keeps what lies beyond the ninth decimal (the sixth from a million
+    on, the second from a billion) and amounts that are too large to split, so nothing is rounded away.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    size, units = F.abs(amount), F.rint(amount)
+    scale = F.when(size < 1e6, 1e9).when(size < 1e9, 1e6).when(size < LARGEST_EXACT, 1e2)
+    billionths = F.rint((amount - units) * scale) * (1e9 / scale)
+    rest = F.coalesce(amount - F.rint(amount * scale) / scale, amount)
+    return dict(zip(AMOUNT_PARTS, (F.when(size < LARGEST_EXACT, units), billionths, rest)))
 
 
-def merge_amount(decimal_part: Column, double_part: Column) -> Column:
-    """The inverse of ``split_amount``, for parts that were summed separately."""
-    return decimal_part.cast("double") + double_part
+def merge_amount(units: Column, billionths: Column, rest: Column) -> Column:
+    """The inverse of ``split_amount``: the double nearest to the sum of the parts."""
+    is_small = F.abs(units) < LARGEST_IN_BILLIONTHS
+    exact = F.when(is_small, (units * 1e9 + billionths) / 1e9).otherwise(units + billionths / 1e9)
+    return F.coalesce(exact, F.lit(0.0)) + rest
 
 
 def exact_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """Like ``sum``, as an aggregate or ``over`` a window, but 0.1 + 0.2 is 0.3 in any order."""
-    sums = [F.sum(part) for part in split_amount(F.col(amount) if isinstance(amount, str) else amount)]
+    sums = [F.sum(part) for part in split_amount(amount).values()]
     return merge_amount(*(total if over is None else total.over(over) for total in sums))
 
 

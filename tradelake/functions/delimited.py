@@ -37,7 +37,7 @@ def _field_text(field: Column) -> Column:
     quoted = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
     inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inside, F.regexp_extract(field, quoted, 2))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(field.startswith('"'), F.when(field != '""', unquoted)).when(field != "", field)
 
 
 def split_cells(record: Column) -> Column:

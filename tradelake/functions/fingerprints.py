@@ -5,10 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Two bytes that no UTF-8 text contains, so that no content can pass for a boundary or for a null.
+FIELD_BOUNDARY = b"\xff"
+NULL_MARK = b"\xfe"
 
-def _framed(text: Column) -> Column:
-    """A text behind its length, or a dash for null, so that no content can pass for a boundary."""
-    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+def _marked(text: Column) -> Column:
+    return F.coalesce(text, F.lit(NULL_MARK).cast("string"))
 
 
 def row_hash(texts: Iterable[Column], extras: Column | None = None) -> Column:
@@ -16,11 +19,11 @@ def row_hash(texts: Iterable[Column], extras: Column | None = None) -> Column:
 
     ``extras`` is a map of further fields. Their order plays no part, and an empty map changes nothing.
     """
-    parts = [_framed(text) for text in texts]
+    parts = [_marked(text) for text in texts]
     if extras is not None:
         entries = F.sort_array(F.map_entries(extras))
-        parts.append(F.transform(entries, lambda entry: F.concat(_framed(entry["key"]), _framed(entry["value"]))))
-    return F.sha2(F.concat_ws("", *parts), 256)
+        parts += [entries["key"], F.transform(entries["value"], _marked)]
+    return F.sha2(F.call_function("concat_ws", F.lit(FIELD_BOUNDARY).cast("string"), *parts), 256)
 
 
 def joined_hash(texts: Iterable[Column]) -> Column:

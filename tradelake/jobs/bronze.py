@@ -47,18 +47,23 @@ def unreadable_workbooks(lake: Lake) -> Table:
     return lake.table("quarantine/workbooks", "file_name string, detail string")
 
 
-def list_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
-    """The files of bronze months, with their ``file_path`` inside the lake and their ``extension``."""
-    month = F.substring_index("folder", "/", -1)
-    return list_files(lake.spark, [f"{lake.bronze}/{name}" for name in months]).select(
-        F.concat_ws("/", F.lit("bronze"), month, "file_name").alias("file_path"),
-        month.alias(MONTH),
-        extension(F.col("file_name")).alias("extension"),
+def describe_bronze(files: DataFrame) -> DataFrame:
+    """Bronze files, given by ``path`` and size, with their ``file_path`` in the lake, month and ``extension``."""
+    file_path = F.substring_index("path", "/", -3)
+    return files.select(
+        file_path.alias("file_path"),
+        F.split(file_path, "/")[1].alias(MONTH),
+        extension(file_path).alias("extension"),
         "path",
         "size_bytes",
     )
 
 
+def list_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
+    """``describe_bronze`` for all files of bronze months."""
+    return describe_bronze(list_files(lake.spark, [f"{lake.bronze}/{month}" for month in months]))
+
+
 def read_records(files: DataFrame) -> DataFrame:
     """The records of listed bronze files: all of each delimited file, the first sheet of each workbook.
 

@@ -2,15 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tradelake.functions.arithmetic import SPLIT_AMOUNT_FUNCTIONS
 from tradelake.lake import Lake
 
 YEARLY_VALUE_BY_COMPANY_AND_CHAPTER = """
 WITH by_product AS (
     SELECT CAST(left(ingest_month, 4) AS INT) AS year, nit_exportador, subpartida,
-           count(*) AS line_count,
-           sum(decimal_part(valor_fob_usd_num)) AS decimal_fob,
-           sum(double_part(valor_fob_usd_num)) AS double_fob
+           count(*) AS line_count, sum(valor_fob_usd_num) AS fob
     FROM silver
     GROUP BY ALL
 ),
@@ -18,7 +15,7 @@ by_chapter AS (
     SELECT year, nit_exportador, hs2,
            sum(line_count) AS line_count,
            count(by_product.subpartida) AS product_count,
-           CAST(sum(decimal_fob) AS DOUBLE) + sum(double_fob) AS total_fob
+           sum(fob) AS total_fob
     FROM by_product LEFT JOIN dim_producto ON by_product.subpartida <=> dim_producto.subpartida
     GROUP BY ALL
 )
@@ -29,15 +26,10 @@ FROM by_chapter LEFT JOIN dim_empresa ON by_chapter.nit_exportador <=> dim_empre
 
 
 def register_tables(lake: Lake) -> list[str]:
-    """Register silver and the six gold tables as temporary views of their present files; return the names.
-
-    The functions ``decimal_part`` and ``double_part`` come with them, for sums as exact as gold's.
-    """
+    """Register silver and the six gold tables as temporary views of their present files; return the names."""
     tables = (lake.silver, *lake.gold_tables)
     for table in tables:
         table.read().createOrReplaceTempView(table.name)
-    for definition in SPLIT_AMOUNT_FUNCTIONS:
-        lake.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
     return [table.name for table in tables]
 
 

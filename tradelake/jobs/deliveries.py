@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tradelake.analytics.revisions import newest_deliveries
 from tradelake.functions.arithmetic import exact_sum
 from tradelake.jobs.gold import build_gold
-from tradelake.jobs.silver import append_missing_lines, record_months, to_silver
+from tradelake.jobs.silver import append_missing_lines, conform, fingerprint, load_lines, record_months, to_silver
 from tradelake.lake import Lake, checked_months
 from tradelake.operators.lineage import materialize
-from tradelake.operators.months import collect_months
+from tradelake.operators.months import collect_months, gather_months
 from tradelake.schema import FOB, MONTH, line_key
 
 
@@ -29,12 +29,11 @@ def apply_deliveries(lake: Lake, delivered: DataFrame) -> list[str]:
     stored = _delivery_numbers(lake.silver.read(checked_months(offered)))
     newer = [month for month, number in offered.items() if month not in stored or number > stored[month]]
     continued = [month for month, number in offered.items() if number == stored.get(month)]
-    cleaned = to_silver(newest_deliveries(delivered))
+    newest = newest_deliveries(delivered)
     if newer:
-        lake.silver.replace_months(cleaned.where(F.col(MONTH).isin(newer)), newer)
-        record_months(lake, newer)
+        load_lines(lake, newest, newer)
     if continued:
-        append_missing_lines(lake, cleaned.where(F.col(MONTH).isin(continued)))
+        append_missing_lines(lake, newest.where(F.col(MONTH).isin(continued)))
     return sorted(newer + continued)
 
 
@@ -45,24 +44,23 @@ def redeliver(lake: Lake, delivered: DataFrame) -> list[str]:
     return months
 
 
-def first_arrivals(lines: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
-    """Of the lines with equal ``keys`` the one that landed first, with ``measures`` over them all.
+def first_arrivals(lines: DataFrame, within: Sequence[str] = (), **measures: Column) -> DataFrame:
+    """Per set of equal bronze lines: its fingerprint as a ``digest``, the ``line`` that came first, and ``measures``.
 
     This is an aggregate and not a window, so a huge set of copies shrinks before it is shuffled.
     """
-    arrival = F.struct("landed_at", *line_key(lines))
+    first = F.min_by(F.struct("*"), F.struct("landed_at", *line_key(lines))).alias("line")
     aggregates = (measure.alias(name) for name, measure in measures.items())
-    first = F.min_by(F.struct("*"), arrival).alias("_first")
-    return lines.groupBy(*keys).agg(first, *aggregates).select("_first.*", *measures)
+    return lines.groupBy(*within, F.unhex(fingerprint(lines)).alias("digest")).agg(first, *aggregates)
 
 
 def merge_new_lines(lake: Lake, offered: DataFrame) -> dict[str, int]:
     """Insert, once, each offered line whose fingerprint its month lacks; return the months' row counts."""
-    cleaned = to_silver(offered)
-    months = checked_months(collect_months(cleaned))
-    keys = [MONTH, "row_hash"]
-    stored = lake.silver.read(months).select(*keys).distinct()
-    lake.silver.append(first_arrivals(cleaned, keys).join(stored, keys, "left_anti"))
+    offered = conform(offered)
+    months = checked_months(collect_months(offered))
+    stored = lake.silver.read(months).select(MONTH, F.unhex("row_hash").alias("digest")).distinct()
+    new_lines = first_arrivals(offered, [MONTH]).join(stored, [MONTH, "digest"], "left_anti").select("line.*")
+    lake.silver.without_shuffle().append(to_silver(gather_months(new_lines)))
     return record_months(lake, months)
 
 

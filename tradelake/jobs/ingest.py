@@ -11,11 +11,11 @@ from tradelake.functions.fingerprints import file_fingerprint
 from tradelake.functions.paths import path_under
 from tradelake.functions.periods import file_period
 from tradelake.lake import Lake
-from tradelake.operators.lineage import cached, materialize
+from tradelake.operators.lineage import materialize
 from tradelake.sources import storage
-from tradelake.sources.folders import list_files, read_files, write_files
+from tradelake.sources.folders import copy_files, list_files, with_content, write_files
 from tradelake.sources.tables import Table
-from tradelake.sources.workbooks import sheet_blocks
+from tradelake.sources.workbooks import sheet_blocks, sheet_inventory
 
 log = logging.getLogger(__name__)
 
@@ -35,16 +35,16 @@ def preview_name(sheet_name: Column) -> Column:
     return F.concat(F.lit("sample_"), F.translate(sheet_name.substr(1, SHEET_NAME_IN_PREVIEW), " ", "_"), F.lit(".csv"))
 
 
-def _preview_path(lake: Lake) -> Column:
+def _preview_path(lake: Lake, sheet_no: Column, sheet_name: Column) -> Column:
     """One folder per workbook and sheet, since names repeat, and none under bronze, which silver reads."""
-    name = preview_name(F.col("sheet_name"))
-    return path_under(lake.previews, F.col("file_name"), F.col("sheet_no").cast("string"), name)
+    return path_under(lake.previews, F.col("file_name"), sheet_no.cast("string"), preview_name(sheet_name))
 
 
 def write_previews(lake: Lake, blocks: DataFrame) -> None:
     """Write each sheet's sampled blocks as a comma-separated file with its header."""
+    path = _preview_path(lake, F.col("sheet_no"), F.col("sheet_name"))
     sheets = blocks.where(F.col("error").isNull())
-    write_files(sheets.select(_preview_path(lake).alias("path"), join_records(F.col("rows"), ",").alias("content")))
+    write_files(sheets.select(path.alias("path"), join_records(F.col("rows"), ",").alias("content")))
 
 
 def accept_names(lake: Lake, files: DataFrame) -> DataFrame:
@@ -60,19 +60,28 @@ def accept_names(lake: Lake, files: DataFrame) -> DataFrame:
     return judged.where(is_ok).drop("verdict")
 
 
-def _ingest_records(blocks: DataFrame, sample_path: Column) -> DataFrame:
-    data_rows = F.greatest(F.max(F.col("first_row_no") + F.size("rows") - 1), F.lit(0))
-    file = ["file_name", "source_path", "path", "checksum_sha256", "size_bytes", *PERIOD_COLUMNS]
-    sheet = F.struct("sheet_name", "sample_rows", sample_path.alias("sample_path"))
-    in_order = F.when(F.col("error").isNull(), F.struct("sheet_no", sheet.alias("sheet")))
+def bronze_path(lake: Lake) -> Column:
+    """Where an accepted file is landed."""
+    return path_under(lake.bronze, F.col("yyyymm"), F.col("file_name"))
+
+
+def _ingest_records(lake: Lake, copies: DataFrame, keep_samples: bool, sample_rows: int) -> DataFrame:
+    def with_sample_path(sheet: Column, index: Column) -> Column:
+        path = _preview_path(lake, index + 1, sheet["sheet_name"])
+        return sheet.withField("sample_path", path if keep_samples else F.lit(None).cast("string"))
+
     utc_now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    return (
-        blocks.groupBy(*file, "sheet_no", "sheet_name", "error")
-        .agg(data_rows.alias("sample_rows"))
-        .groupBy(*file)
-        .agg(F.sort_array(F.collect_list(in_order))["sheet"].alias("sheets"), F.max("error").alias("sheets_error"))
-        .withColumn("ingest_ts", F.date_format(utc_now, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
-        .withColumnsRenamed({"file_name": "source_name", "path": "dest_path"})
+    content = F.col("content")
+    return copies.withColumns({**file_fingerprint(content), "inventory": sheet_inventory(content, sample_rows)}).select(
+        F.col("file_name").alias("source_name"),
+        "source_path",
+        F.col("path").alias("dest_path"),
+        "checksum_sha256",
+        "size_bytes",
+        F.date_format(utc_now, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("ingest_ts"),
+        *PERIOD_COLUMNS,
+        F.transform("inventory.sheets", with_sample_path).alias("sheets"),
+        F.col("inventory.error").alias("sheets_error"),
     )
 
 
@@ -82,20 +91,14 @@ def land(lake: Lake, accepted: DataFrame, keep_samples: bool = False, sample_row
     Checksum and sheets are taken from the copy, so they describe what the lake really holds. An
     unreadable workbook is kept, with the error in its record. Landing a file again replaces both.
     """
-    copy_path = path_under(lake.bronze, F.col("yyyymm"), F.col("file_name"))
-    sources = read_files(accepted.select("file_name", "path", "size_bytes", *PERIOD_COLUMNS))
-    copies = read_files(write_files(sources.withColumns({"source_path": F.col("path"), "path": copy_path})))
-    samples = sheet_blocks(copies.withColumns(file_fingerprint(F.col("content"))), max_rows=sample_rows)
+    sources = accepted.select("file_name", "path", "size_bytes", *PERIOD_COLUMNS)
+    copies = with_content(copy_files(sources, bronze_path(lake)))
     if keep_samples:
-        with cached(samples):
-            write_previews(lake, samples)
-            records = materialize(_ingest_records(samples, _preview_path(lake)))
-    else:
-        records = _ingest_records(samples, F.lit(None).cast("string"))
+        write_previews(lake, sheet_blocks(copies.select("file_name", "content"), max_rows=sample_rows))
 
-    record_name = F.concat("source_name", F.lit("_metadata.json"))
+    records = _ingest_records(lake, copies, keep_samples, sample_rows)
     as_files = {
-        "path": path_under(lake.ingest_records, F.col("yyyymm"), record_name),
+        "path": path_under(lake.ingest_records, F.col("yyyymm"), F.concat("source_name", F.lit("_metadata.json"))),
         "content": F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}),
     }
     return write_files(records.withColumns(as_files)).drop("path")

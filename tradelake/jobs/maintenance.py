@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.jobs.deliveries import first_arrivals
+from tradelake.jobs.silver import to_bronze, to_silver
 from tradelake.lake import COMPANY_SCHEMA, Lake, checked_months
 from tradelake.operators.joins import join_null_safe
 from tradelake.operators.lineage import materialize
+from tradelake.operators.months import gather_months
 from tradelake.schema import EXPORTER_ID, EXPORTER_NAME, MONTH, SILVER_SCHEMA
 from tradelake.sources.tables import MonthlyTable, Table
 
@@ -24,8 +26,9 @@ def unique_lines(lake: Lake) -> MonthlyTable:
 def dedupe_lines(lake: Lake, silver: DataFrame) -> DataFrame:
     """Write and return the first arrival of every set of equal lines, within or across months."""
     month_count = F.size(F.collect_set(MONTH)).cast("bigint")
+    firsts = first_arrivals(to_bronze(silver), copy_count=F.count("*"), month_count=month_count)
     table = unique_lines(lake)
-    table.replace(first_arrivals(silver, ["row_hash"], copy_count=F.count("*"), month_count=month_count))
+    table.without_shuffle().replace(to_silver(gather_months(firsts.select("line.*", "copy_count", "month_count"))))
     return table.read()
 
 

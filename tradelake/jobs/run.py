@@ -8,17 +8,15 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tradelake.jobs.bronze import list_bronze
+from tradelake.jobs.bronze import describe_bronze, list_bronze
 from tradelake.jobs.discovery import add_to_index, list_landing, unknown_names
 from tradelake.jobs.gold import build_gold
-from tradelake.jobs.ingest import SAMPLE_ROWS, accept_names, land, list_source
+from tradelake.jobs.ingest import SAMPLE_ROWS, accept_names, bronze_path, land, list_source
 from tradelake.jobs.quality import check_quality
 from tradelake.jobs.run_log import GOLD, INGEST, QUALITY, SILVER, STAGES, logged, unfinished_months
 from tradelake.jobs.silver import append_bronze_files, load_bronze_months, load_lines
 from tradelake.lake import Lake
-from tradelake.operators.lineage import materialize
 from tradelake.operators.months import collect_months
 from tradelake.schema import MONTH
 
@@ -66,14 +64,15 @@ def resume(lake: Lake, lines: DataFrame | None = None) -> dict[str, str]:
     return unfinished
 
 
-def _growing_months(lake: Lake, arrivals: DataFrame, months: Sequence[str]) -> list[str]:
-    """The months whose silver mirrors their bronze folder, and to which ``arrivals`` only add files."""
+def _growing_months(lake: Lake, accepted: DataFrame, months: Sequence[str]) -> list[str]:
+    """The months whose silver mirrors their bronze folder, and in which no ``accepted`` file replaces another."""
     landed = sorted(set(months).intersection(lake.bronze_months()))
     to_rebuild = set(months).difference(landed).intersection(lake.silver.months())
     if landed:
         unfinished = unfinished_months(lake.stage_runs.read(), landed)
         to_rebuild.update(month for month, stage in unfinished.items() if stage == SILVER)
-        to_rebuild.update(collect_months(list_bronze(lake, landed).join(arrivals, "file_path", "left_semi")))
+        arrivals = accepted.select(bronze_path(lake).alias("path"))
+        to_rebuild.update(collect_months(list_bronze(lake, landed).join(arrivals, "path", "left_semi")))
     return [month for month in months if month not in to_rebuild]
 
 
@@ -85,13 +84,11 @@ def take_in(lake: Lake, files: DataFrame) -> list[str]:
     """
     accepted = accept_names(lake, unknown_names(files, lake.file_index.read()))
     if months := _months_of(accepted):
-        arrivals = accepted.select(F.concat_ws("/", F.lit("bronze"), "yyyymm", "file_name").alias("file_path"))
-        growing = _growing_months(lake, arrivals, months)
-        _ingest(lake, accepted, months, keep_samples=False, sample_rows=SAMPLE_ROWS)
+        growing = _growing_months(lake, accepted, months)
+        records = _ingest(lake, accepted, months, keep_samples=False, sample_rows=SAMPLE_ROWS)
         if growing:
             with logged(lake, SILVER, growing):
-                new_copies = list_bronze(lake, growing).join(arrivals, "file_path", "left_semi")
-                append_bronze_files(lake, materialize(new_copies))
+                append_bronze_files(lake, describe_bronze(records.withColumnRenamed("dest_path", "path")), growing)
     return sorted(resume(lake))
 
 

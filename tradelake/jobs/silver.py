@@ -1,7 +1,7 @@
 """Bronze to silver: every line keeps its raw text and gains typed values, a load time and a fingerprint."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tradelake.functions.periods import parse_date
 from tradelake.jobs.bronze import lines_of, list_bronze, read_matched, rejected_records, rejects_of
 from tradelake.lake import Lake, checked_months
 from tradelake.operators.lineage import cached
-from tradelake.operators.months import collect_months
+from tradelake.operators.months import arrange_by_month, gather_months
 from tradelake.schema import (
     DATE,
     EXTRA_COLUMNS,
@@ -30,16 +30,32 @@ from tradelake.schema import (
     require_columns,
 )
 from tradelake.session import concurrently
+from tradelake.sources.tables import MonthlyTable
 
 log = logging.getLogger(__name__)
 
 
-def to_silver(lines: DataFrame) -> DataFrame:
-    """Clean bronze lines, in a batch or a stream. No line is dropped: what cannot be read becomes null."""
+def conform(lines: DataFrame) -> DataFrame:
+    """Bronze lines under normalised column names. Lacking a required column is an error that names it."""
     lines = normalize_columns(lines)
     require_columns(lines, [*REQUIRED_COLUMNS, MONTH])
+    return lines
+
+
+def fingerprint(lines: DataFrame) -> Column:
+    """The ``row_hash`` of conformed lines. A source column that they lack counts as null."""
     present = set(lines.columns)
-    texts = [F.col(name) if name in present else F.lit(None).cast("string") for name in SOURCE_COLUMNS]
+    texts = [F.col(name) if name in present else F.lit(None) for name in SOURCE_COLUMNS]
+    extras = F.col(EXTRA_COLUMNS) if EXTRA_COLUMNS in present else None
+    return row_hash((text.cast("string") for text in texts), extras)
+
+
+def to_silver(lines: DataFrame) -> DataFrame:
+    """Clean bronze lines, in a batch or a stream. No line is dropped: what cannot be read becomes null.
+
+    Cleaning doubles a line's size in a shuffle, so jobs do it after their last one.
+    """
+    lines = conform(lines)
     return lines.withColumns(
         {
             FOB: parse_amount(F.col(RAW_FOB)),
@@ -47,11 +63,16 @@ def to_silver(lines: DataFrame) -> DataFrame:
             QUANTITY: parse_amount(F.col(RAW_QUANTITY)),
             DATE: parse_date(F.col(RAW_DATE)),
             "ingest_ts": F.current_timestamp(),
-            "row_hash": row_hash(texts, F.col(EXTRA_COLUMNS) if EXTRA_COLUMNS in present else None),
+            "row_hash": fingerprint(lines),
         }
     )
 
 
+def to_bronze(silver: DataFrame) -> DataFrame:
+    """Lines without what ``to_silver`` adds."""
+    return silver.drop(FOB, PESOS, QUANTITY, DATE, "ingest_ts", "row_hash")
+
+
 def record_months(lake: Lake, months: Sequence[str]) -> dict[str, int]:
     """Write the run records of silver months as they now are, and return their row counts."""
     counts = lake.silver.row_counts(months)
@@ -63,15 +84,25 @@ def record_months(lake: Lake, months: Sequence[str]) -> dict[str, int]:
 
 def load_lines(lake: Lake, lines: DataFrame, months: Iterable[str] | None = None) -> dict[str, int]:
     """Replace silver months, by default all that ``lines`` has, from a table of bronze rows."""
-    cleaned = to_silver(lines)
-    months = checked_months(collect_months(cleaned) if months is None else months)
-    lake.silver.replace_months(cleaned.where(F.col(MONTH).isin(months)), months)
+    wanted = None if months is None else checked_months(months)
+    lines = conform(lines)
+    arranged, found = arrange_by_month(lines if wanted is None else lines.where(F.col(MONTH).isin(wanted)))
+    months = wanted or checked_months(found)
+    lake.silver.without_shuffle().replace_months(to_silver(arranged), months)
     return record_months(lake, months)
 
 
-def _report_rejects(lake: Lake, rejects: DataFrame) -> None:
-    if counts := dict(rejects.groupBy("reason").count().collect()):
-        log.warning("bronze files and records were set aside: %s; see %s", counts, rejected_records(lake).path)
+def _load_files(lake: Lake, files: DataFrame, write: Callable[[MonthlyTable, DataFrame], None]) -> None:
+    """Decode listed bronze files once, and ``write`` their lines to silver and their rejects to quarantine."""
+    quarantine = rejected_records(lake)
+    with cached(read_matched(files)) as matched:
+        write(lake.silver.without_shuffle(), to_silver(lines_of(matched)))
+        rejects = rejects_of(matched)
+        counts, _ = concurrently(
+            lake.spark, rejects.groupBy("reason").count().collect, lambda: write(quarantine, rejects)
+        )
+    if counts:
+        log.warning("bronze files and records were set aside: %s; see %s", dict(counts), quarantine.path)
 
 
 def load_bronze_months(lake: Lake, months: Iterable[str] | None = None) -> dict[str, int]:
@@ -80,39 +111,34 @@ def load_bronze_months(lake: Lake, months: Iterable[str] | None = None) -> dict[
     months = available if months is None else checked_months(months)
     if absent := sorted(set(months) - set(available)):
         raise FileNotFoundError(f"{lake.bronze} has no folder for {', '.join(absent)}")
-    with cached(read_matched(list_bronze(lake, months))) as matched:
-        _report_rejects(lake, rejects_of(matched))
-        concurrently(
-            lake.spark,
-            lambda: lake.silver.replace_months(to_silver(lines_of(matched)), months),
-            lambda: rejected_records(lake).replace_months(rejects_of(matched), months),
-        )
+    _load_files(lake, list_bronze(lake, months), lambda table, rows: table.replace_months(rows, months))
     return record_months(lake, months)
 
 
-def append_bronze_files(lake: Lake, files: DataFrame) -> dict[str, int]:
-    """Add the lines of listed bronze files, which silver must not hold yet, to their months."""
-    with cached(read_matched(files)) as matched:
-        _report_rejects(lake, rejects_of(matched))
-        concurrently(
-            lake.spark,
-            lambda: lake.silver.append(to_silver(lines_of(matched))),
-            lambda: rejected_records(lake).append(rejects_of(matched)),
-        )
-    return record_months(lake, collect_months(files))
+def append_bronze_files(lake: Lake, files: DataFrame, months: Sequence[str]) -> dict[str, int]:
+    """Add the lines of those listed bronze files that belong to ``months``. Silver must not hold them yet."""
+    _load_files(lake, files.where(F.col(MONTH).isin(*months)), MonthlyTable.append)
+    return record_months(lake, months)
 
 
-def append_missing_lines(lake: Lake, cleaned: DataFrame) -> dict[str, int]:
-    """Add the cleaned lines whose ``line_id`` their month lacks, so that doing it twice adds nothing.
+def append_missing_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
+    """Clean and add the bronze lines whose ``line_id`` their month lacks, so that doing it twice adds nothing.
 
-    Ids grow as lines land, so their range lets Parquet statistics skip nearly all that is stored.
+    Only ids are compared. They grow as lines land, so their range lets Parquet statistics skip nearly
+    all that is stored, and whole lines go through a join only if some of them have come before.
     """
-    months, lowest, highest = cleaned.agg(F.collect_set(MONTH), F.min("line_id"), F.max("line_id")).first()
+    keys = [MONTH, "line_id"]
+    lines = conform(lines)
+    months, lowest, highest = lines.agg(F.collect_set(MONTH), F.min("line_id"), F.max("line_id")).first()
     months = checked_months(months)
     if not months:
         return {}
-    stored = lake.silver.read(months).where(F.col("line_id").between(lowest, highest)).select(MONTH, "line_id")
-    lake.silver.append(cleaned.join(stored, [MONTH, "line_id"], "left_anti"))
+    stored = lake.silver.read(months).where(F.col("line_id").between(lowest, highest)).select(*keys)
+    if not stored.isEmpty() and stored.join(lines.select(*keys), keys).count():
+        missing = gather_months(lines.join(stored, keys, "left_anti"))
+    else:
+        missing, _ = arrange_by_month(lines)
+    lake.silver.without_shuffle().append(to_silver(missing))
     return record_months(lake, months)
 
 

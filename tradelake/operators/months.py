@@ -11,12 +11,33 @@ from pyspark.sql import functions as F
 
 from tradelake.schema import MONTH
 
+# Lines in order of arrival have up to about this many months in a partition, since some come late.
+MONTHS_PER_ARRANGED_PARTITION = 6
+
 
 def collect_months(rows: DataFrame) -> list[str]:
     """The months present, ascending."""
     return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
 
 
+def gather_months(rows: DataFrame) -> DataFrame:
+    """Shuffle the rows so that a small month is in one partition, and a large one split among many."""
+    return rows.hint("rebalance", MONTH)
+
+
+def arrange_by_month(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows, fit to be written by month without making a swarm of small files, and their months.
+
+    A look at the month column alone tells whether they already lie that way in enough partitions to
+    keep the cluster busy, as they do in order of arrival. Only otherwise are they shuffled.
+    """
+    places = rows.select(MONTH, F.spark_partition_id().alias("partition")).distinct()
+    months, files, partitions = places.agg(F.collect_set(MONTH), F.count("*"), F.count_distinct("partition")).first()
+    is_spread = 2 * partitions > rows.sparkSession.sparkContext.defaultParallelism
+    is_arranged = files <= len(months) + MONTHS_PER_ARRANGED_PARTITION * partitions
+    return rows if is_spread and is_arranged else gather_months(rows), sorted(months)
+
+
 def month_array(rows: DataFrame) -> Column:
     """The months present, ascending, as a scalar subquery."""
     return rows.select(MONTH).distinct().agg(F.sort_array(F.collect_list(MONTH))).scalar()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.arithmetic import merge_amount, split_amount
+from tradelake.functions.arithmetic import AMOUNT_PARTS, merge_amount, split_amount
 from tradelake.operators.lineage import materialize
 
 
@@ -73,11 +73,10 @@ def ranked_with_running_total(
     rows: DataFrame, amount: str, order: Sequence[Column], group: Sequence[str] = ()
 ) -> DataFrame:
     """``ranked``, with the exact ``running_total`` and ``group_total`` of an amount."""
-    parts = dict(zip(("_decimal", "_double"), split_amount(F.col(amount))))
-    return ranked(rows.withColumns(parts), order, group, list(parts)).select(
+    return ranked(rows.withColumns(split_amount(amount)), order, group, AMOUNT_PARTS).select(
         *rows.columns,
         "rank_no",
         "group_size",
-        merge_amount(F.col("_decimal_running"), F.col("_double_running")).alias("running_total"),
-        merge_amount(F.col("_decimal_overall"), F.col("_double_overall")).alias("group_total"),
+        merge_amount(*(F.col(f"{part}_running") for part in AMOUNT_PARTS)).alias("running_total"),
+        merge_amount(*(F.col(f"{part}_overall") for part in AMOUNT_PARTS)).alias("group_total"),
     )

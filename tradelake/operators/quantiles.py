@@ -1,60 +1,74 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size, by narrowing histograms.
 
-from collections.abc import Mapping, Sequence
+Spark's ``percentile`` gathers all values of a group in one task, and a sort would shuffle them all.
+Here values are only counted, into bins. The counts tell which bins hold the wanted positions, and the
+next pass splits just these, until each holds one distinct value.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators.joins import lookup
-from tradelake.operators.ordering import ranked
+from tradelake.operators.lineage import materialize
 
-SKETCH_ACCURACY = 2000
+# The first bins are this many to a unit of the logarithm, which fits all doubles into 91,000 of them.
+FIRST_BINS_PER_UNIT = 64
 
-# In smaller groups a position or two outweighs the sketch's margin, so all values are kept.
-SMALLEST_BRACKETED_GROUP = 2 * SKETCH_ACCURACY
+# A bin with more values than this is split into equal parts, any other into its distinct values.
+LARGEST_LISTED_BIN = 50_000
+PARTS_PER_BIN = 1024
 
 
-def _brackets(values: DataFrame, group: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """Per group, a low and a high value for each fraction that are sure to enclose its quantile."""
-    margin = 3 / SKETCH_ACCURACY
-    ends = [min(max(fraction + side, 0.0), 1.0) for fraction in fractions for side in (-margin, margin)]
-    sketched = values.groupBy(*group).agg(
-        F.percentile_approx("_value", ends, SKETCH_ACCURACY).alias("_ends"), F.count("*").alias("_count")
-    )
-    open_ended = {0.0: F.lit(float("-inf")), 1.0: F.lit(float("inf"))}
-    limits = F.array(*(open_ended.get(end, F.col("_ends")[index]) for index, end in enumerate(ends)))
-    return sketched.where(F.col("_count") >= SMALLEST_BRACKETED_GROUP).select(*group, limits.alias("_ends"))
+def _positions(fraction: float) -> tuple[Column, Column, Column]:
+    """A quantile's position among its group's sorted values, from 0, and the whole positions around it."""
+    position = fraction * (F.col("_total") - 1)
+    return position, F.floor(position), F.ceil(position)
 
 
-def _snapped(value: Column, ends: Column, bracket_count: int) -> Column:
-    """Values inside a bracket as they are, all others moved to a bracket's end, keeping their order."""
-    snapped = F.when(ends.isNull(), value)
-    for index in range(bracket_count):
-        snapped = snapped.when(value <= ends[2 * index + 1], F.greatest(value, ends[2 * index]))
-    return snapped.otherwise(ends[2 * bracket_count - 1])
+def _holds(position: Column) -> Column:
+    return position.between(F.col("_before"), F.col("_before") + F.col("_count") - 1)
 
 
-def _interpolated(fraction: float) -> Column:
-    position = fraction * (F.col("_count_overall") - 1)
-    below, above = (
-        F.min(F.when(F.col("_count_running") > neighbour(position), F.col("_value"))) for neighbour in (F.floor, F.ceil)
+def _split(values: DataFrame, group: Sequence[str], part: Column, fractions: Iterable[float]) -> DataFrame:
+    """Split the bins of ``values`` by ``part``, and keep the parts that hold a wanted position.
+
+    A bin is known by how many of its group's values come ``_before`` it.
+    """
+    old_bin = Window.partitionBy(*group, "_before")
+    earlier_parts = F.sum("_count").over(old_bin.orderBy("_low")) - F.col("_count")
+    is_wanted = F.greatest(*(_holds(whole) for fraction in fractions for whole in _positions(fraction)[1:]))
+    return (
+        values.groupBy(*group, "_before", "_total", part.alias("_part"))
+        .agg(F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_count"))
+        .withColumn("_total", F.coalesce("_total", F.sum("_count").over(old_bin)))
+        .withColumn("_before", F.col("_before") + earlier_parts)
+        .where(is_wanted)
+        .drop("_part")
     )
-    return below + (above - below) * F.max(position - F.floor(position))
+
+
+def _interpolated(fraction: float) -> Column:
+    position, floor, ceiling = _positions(fraction)
+    below, above = (F.max(F.when(_holds(whole), F.col("_low"))) for whole in (floor, ceiling))
+    return F.when(below == above, below).otherwise(below + (above - below) * F.max(position - floor))
 
 
 def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """One row per group with a column per named fraction, interpolated linearly; nulls are ignored.
 
-    Spark's ``percentile`` gathers all values of a group in one task. Here a sketch first brackets
-    each quantile. Values outside the brackets matter only by their number, so they collapse into
-    counts before the shuffle, and the few inside are ranked in slices.
+    ``rows`` are read once per pass, of which there are two unless very many values lie close together.
     """
-    values = rows.select(*group, F.col(value).alias("_value")).where(F.col("_value").isNotNull())
-    bracketed = lookup(values, _brackets(values, group, sorted(fractions.values())), group, "left")
-    snapped = _snapped(F.col("_value"), F.col("_ends"), len(fractions))
-    counts = bracketed.groupBy(*group, snapped.alias("_value")).agg(F.count("*").alias("_count"))
-    return (
-        ranked(counts, [F.asc("_value")], group, ["_count"])
-        .groupBy(*group)
-        .agg(*(_interpolated(fraction).alias(name) for name, fraction in fractions.items()))
-    )
+    values = rows.select(*group, F.col(value).alias("_value")).dropna(subset="_value")
+    number, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    coarse = F.rint(F.sign(number) * F.log1p(F.abs(number)) * FIRST_BINS_PER_UNIT)
+    equal_part = F.rint((number - low) / (high - low) * PARTS_PER_BIN)
+    fine = F.when(F.col("_count") > LARGEST_LISTED_BIN, equal_part).otherwise(number)
+
+    whole_groups = values.withColumns({"_before": F.lit(0), "_total": F.lit(None).cast("bigint")})
+    bins = materialize(_split(whole_groups, group, coarse, fractions.values()))
+    while not (undecided := bins.where(low < high)).isEmpty():
+        inside = lookup(values, undecided, group).where(number.between(low, high))
+        bins = materialize(bins.where(low == high).unionByName(_split(inside, group, fine, fractions.values())))
+    return bins.groupBy(*group).agg(*(_interpolated(fraction).alias(name) for name, fraction in fractions.items()))

@@ -29,11 +29,11 @@ from tradelake.streaming.runner import watch_folder
 
 REPLAY_BATCHES = 3
 
-# The tables that can be replayed as streams: their schema, and the columns that order their arrival.
-STREAMS = {
-    "export_lines": (BRONZE_LINES_SCHEMA, ("landed_at", "line_id")),
-    "resent_lines": (DELIVERED_LINES_SCHEMA, ("landed_at", "line_id")),
-    "landing_files": ("file_name string, modified_at timestamp, content binary", ("modified_at", "file_name")),
+# The tables that can be replayed as streams, with their schemas.
+STREAM_SCHEMAS = {
+    "export_lines": BRONZE_LINES_SCHEMA,
+    "resent_lines": DELIVERED_LINES_SCHEMA,
+    "landing_files": "file_name string, modified_at timestamp, content binary",
 }
 
 
@@ -51,11 +51,11 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self._path(name))
 
     def optional_table(self, name: str, column: str = "*") -> DataFrame | None:
         """One or all columns of an input table, or ``None`` if the snapshot lacks it."""
-        is_there = storage.exists(storage.qualify(self.spark, f"{self.folder}/{name}.parquet"))
+        is_there = storage.exists(storage.qualify(self.spark, self._path(name)))
         return self.table(name).select(column) if is_there else None
 
     def spread_table(self, name: str) -> DataFrame:
@@ -95,12 +95,23 @@ class Snapshot:
         return self.lake.bronze_months()
 
     def replay(self, name: str) -> DataFrame:
-        """An input table as a stream that arrives in several batches."""
-        schema, arrival = STREAMS[name]
-        rows, inbox = self.table(name), scratch_folder(self.spark, "inbox")
-        files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / REPLAY_BATCHES), 1)
-        rows.repartitionByRange(REPLAY_BATCHES * files_per_batch, *arrival).write.parquet(inbox)
-        return watch_folder(self.spark, inbox, schema, files_per_batch)
+        """An input table as a stream that arrives in several batches, one of too few files being cut up first."""
+        rows, inbox = self.table(name), self._path(name)
+        file_count = len(rows.inputFiles())
+        if file_count < REPLAY_BATCHES:
+            inbox = scratch_folder(self.spark, "inbox")
+            wanted_files = REPLAY_BATCHES * self.spark.sparkContext.defaultParallelism
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted_files)).parquet(inbox)
+            file_count = sum(entry.extension == "parquet" for entry in storage.entries(inbox))
+        return watch_folder(self.spark, inbox, STREAM_SCHEMAS[name], files_per_replay_batch(file_count))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+
+def files_per_replay_batch(file_count: int) -> int:
+    """How many of these files each batch of a replay takes."""
+    return max(math.ceil(file_count / REPLAY_BATCHES), 1)
 
 
 def snapshot_path(file_path: Column) -> Column:

@@ -20,7 +20,8 @@ all_lines AS NOT MATERIALIZED (
            subpartida[:2] AS hs2,
            [numero_formulario, numero_serie, fecha_declaracion_exportacion, nit_exportador, razon_social_exportador,
             pais_destino_final, subpartida, cantidad_unidades_fisicas, valor_fob_usd, valor_fob_pesos,
-            descripcion_mercancia] AS source
+            descripcion_mercancia] AS source,
+           sha256(unhex(array_to_string([coalesce(hex(text), 'FE') FOR text IN source], 'FF'))) AS row_hash
     FROM stripped
 ),
 lines AS NOT MATERIALIZED (SELECT * FROM all_lines WHERE NOT is_resent),

@@ -1,4 +1,4 @@
 SELECT line_id, sha256(coalesce(list_aggregate(source, 'string_agg', '||'), '')) AS joined_hash,
-       sha256(array_to_string([coalesce(strlen(text) || ':' || text, '-') FOR text IN source], '')) AS safe_hash,
+       row_hash AS safe_hash,
        count(DISTINCT source) OVER (PARTITION BY joined_hash) > 1 AS is_ambiguous
 FROM lines

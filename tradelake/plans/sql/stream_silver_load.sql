@@ -1,4 +1,3 @@
 SELECT line_id, ingest_month, dollars AS valor_fob_usd_num, pesos AS valor_fob_pesos_num,
-       quantity AS cantidad_unidades_fisicas_num, declared AS fecha_declaracion_exportacion_parsed,
-       sha256(array_to_string([coalesce(strlen(text) || ':' || text, '-') FOR text IN source], '')) AS row_hash
+       quantity AS cantidad_unidades_fisicas_num, declared AS fecha_declaracion_exportacion_parsed, row_hash
 FROM lines

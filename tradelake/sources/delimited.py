@@ -20,7 +20,7 @@ from tradelake.functions.delimited import RECORD, UNCLOSED_RECORD, is_unclosed,
 from tradelake.functions.headers import column_names
 from tradelake.operators.lineage import materialize
 from tradelake.sources import storage
-from tradelake.sources.folders import task_count
+from tradelake.sources.folders import deal
 
 BYTES_PER_BLOCK = 4 * 1024 * 1024
 _PEEK_BYTES = 64 * 1024
@@ -79,9 +79,9 @@ def _split_files(files: DataFrame, block_bytes: int) -> DataFrame:
         return pd.DataFrame([_scan_range(path, begin, begin + block_bytes) for path, begin in zip(paths, begins)])
 
     begins = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes))
+    ranges = files.select("path", "size_bytes", F.explode(begins).alias("begin"))
     blocks = (
-        files.select("path", "size_bytes", F.explode(begins).alias("begin"))
-        .repartition(task_count(files.sparkSession, files.agg(F.sum("size_bytes")).first()[0]))
+        deal(ranges, F.lit(block_bytes), ["path", "begin"])
         .withColumn("summary", scan("path", "begin"))
         .select("path", "size_bytes", "begin", "summary.*")
         .groupBy("path")
@@ -119,14 +119,13 @@ def text_blocks(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataFra
     def read(paths: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_read_block(*block) for block in zip(paths, starts, ends)])
 
-    total_bytes, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
     is_large = F.col("size_bytes") > block_bytes
     zero = F.lit(0).cast("bigint")
     blocks = files.where(~is_large).withColumns({"start": zero, "end": F.col("size_bytes"), "first_row_no": zero})
-    if largest and largest > block_bytes:
+    if not files.where(is_large).isEmpty():
         blocks = blocks.unionByName(_split_files(files.where(is_large), block_bytes))
     return (
-        blocks.repartition(task_count(files.sparkSession, total_bytes))
+        deal(blocks, F.col("end") - F.col("start"), ["path", "start"])
         .withColumn("block", read.asNondeterministic()("path", "start", "end"))
         .select(*files.columns, "first_row_no", "block.*")
     )
@@ -138,12 +137,11 @@ def text_records(blocks: DataFrame) -> DataFrame:
     Every file has a record 0, whose fault says if there is no header. The detail of a faulty record
     is its raw text.
     """
-    surplus = F.size("cells") - F.size("column_names")
+    misfits = F.create_map(F.lit(-1.0), F.lit("too_few_fields"), F.lit(1.0), F.lit("too_many_fields"))
     fault = (
         F.when(F.col("column_names").isNull(), "no_header")
         .when(is_unclosed(F.col("record")), "unclosed_quote")
-        .when(surplus < 0, "too_few_fields")
-        .when(surplus > 0, "too_many_fields")
+        .otherwise(F.try_element_at(misfits, F.sign(F.size("cells") - F.size("column_names"))))
     )
     return (
         blocks.withColumn("column_names", column_names(split_cells(F.col("header"))))

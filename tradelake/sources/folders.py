@@ -11,19 +11,28 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from tradelake.operators.lineage import materialize
+from tradelake.operators.ordering import ranked
 from tradelake.sources import storage
 
-BYTES_PER_TASK = 64 * 1024 * 1024
+BYTES_PER_TASK = 128 * 1024 * 1024
 BYTES_PER_BATCH = 8 * 1024 * 1024
 FILES_PER_BATCH = 10_000
 
-_LISTING_DDL = "folder string, file_name string, size_bytes bigint, modified_at timestamp"
-_LISTING = pa.schema(
-    {"folder": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+# Opening a file takes about as long as reading this many bytes of it.
+OPENING_COST = 128 * 1024
+
+_LISTING_SCHEMA = (
+    StructType()
+    .add("folder", StringType())
+    .add("file_name", StringType())
+    .add("size_bytes", LongType())
+    .add("modified_at", TimestampType())
 )
 
 
@@ -36,7 +45,7 @@ def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry in ([info] if info.is_file else storage.entries(source))
             if entry.is_file
         ]
-        yield from pa.Table.from_pylist(files, _LISTING).to_batches(FILES_PER_BATCH)
+        yield from pa.Table.from_pylist(files, to_arrow_schema(_LISTING_SCHEMA)).to_batches(FILES_PER_BATCH)
 
 
 def list_files(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
@@ -45,13 +54,22 @@ def list_files(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
     Columns: ``folder``, ``file_name``, ``size_bytes``, ``modified_at`` and ``path``.
     """
     places = spark.createDataFrame(pa.table({"source": pa.array(sources, pa.string())}))
-    listing = materialize(places.mapInArrow(_list, _LISTING_DDL))
+    listing = materialize(places.mapInArrow(_list, _LISTING_SCHEMA))
     return listing.withColumn("path", F.concat_ws("/", "folder", "file_name"))
 
 
-def task_count(spark: SparkSession, total_bytes: int | None) -> int:
-    """How many tasks should share the reading of this many bytes."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil((total_bytes or 0) / BYTES_PER_TASK))
+def deal(pieces: DataFrame, size: Column, order: Sequence[str] = ("path",)) -> DataFrame:
+    """Share files, or ranges of them, among tasks so that each has about as many bytes to read.
+
+    Every task gets a stretch of the ``order``. The lines of a month folder thus stay together, and can
+    be written by month without a shuffle.
+    """
+    weighed = pieces.withColumn("_cost", size + OPENING_COST)
+    total_cost = weighed.agg(F.sum("_cost")).first()[0] or 0
+    tasks = max(pieces.sparkSession.sparkContext.defaultParallelism, math.ceil(total_cost / BYTES_PER_TASK))
+    placed = ranked(weighed, [F.asc(name) for name in order], accumulate=["_cost"])
+    midpoint = (F.col("_cost_running") - F.col("_cost") / 2) / F.col("_cost_overall")
+    return placed.repartitionById(tasks, (midpoint * tasks).cast("int")).select(*pieces.columns)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,11 +84,14 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 contents, size = [], 0
 
 
+def with_content(files: DataFrame) -> DataFrame:
+    """Add the ``content`` of each ``path``, in the task that holds its row."""
+    return files.mapInArrow(_read, files.withColumn("content", F.lit(None).cast("binary")).schema)
+
+
 def read_files(listing: DataFrame) -> DataFrame:
-    """Add the ``content`` of each listed ``path``, dealing the files out to tasks by their total size."""
-    total_bytes = listing.agg(F.sum("size_bytes")).first()[0]
-    schema = listing.withColumn("content", F.lit(None).cast("binary")).schema
-    return listing.repartition(task_count(listing.sparkSession, total_bytes)).mapInArrow(_read, schema)
+    """Deal listed files out to tasks by their size, and add their ``content``."""
+    return with_content(deal(listing, F.col("size_bytes")))
 
 
 def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,3 +117,16 @@ def write_files(files: DataFrame) -> DataFrame:
     """
     files = files.withColumn("content", F.col("content").cast("binary"))
     return materialize(files.mapInArrow(_write, files.drop("content").schema))
+
+
+def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for source, target in zip(batch["source_path"].to_pylist(), batch["path"].to_pylist()):
+            storage.copy(source, target)
+        yield batch
+
+
+def copy_files(listing: DataFrame, target: Column) -> DataFrame:
+    """Copy each listed file to ``target`` now, and return the listing of the copies with their ``source_path``."""
+    copies = deal(listing, F.col("size_bytes")).withColumns({"source_path": F.col("path"), "path": target})
+    return materialize(copies.mapInArrow(_copy, copies.schema))

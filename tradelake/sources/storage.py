@@ -9,10 +9,13 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable
+from functools import partial
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
+COPY_BUFFER_BYTES = 8 * 1024 * 1024
+
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -90,6 +93,12 @@ def write_bytes(path: str, parts: Iterable[bytes]) -> None:
     filesystem.move(unfinished, inner)
 
 
+def copy(source: str, target: str) -> None:
+    """Copy a file of any size, also between file systems, as safely as ``write_bytes`` writes."""
+    with open_file(source) as file:
+        write_bytes(target, iter(partial(file.read, min(file.size(), COPY_BUFFER_BYTES)), b""))
+
+
 def read_json(path: str) -> dict | None:
     """A JSON record, or ``None`` if there is none."""
     return json.loads(read_bytes(path)) if exists(path) else None

@@ -1,31 +1,39 @@
 """Parquet tables with a declared schema, whole or partitioned by month.
 
-A table has one writer at a time.
+A table has one writer at a time. Spark's overwrite removes old files before the new ones are in place,
+which is harmless where the rows can be made again. A change that is computed from the table itself
+first puts a safety copy beside it: should the change be stopped, reads use that copy, and the next
+write restores it.
 """
 
 import secrets
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from itertools import islice
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelake.operators.joins import join_null_safe, lookup
-from tradelake.operators.months import collect_months
+from tradelake.operators.months import collect_months, gather_months
 from tradelake.schema import MONTH
 from tradelake.sources import storage
+from tradelake.sources.folders import copy_files, list_files
+
+# Spark takes files and folders whose names begin like this for its own bookkeeping.
+HIDDEN_PREFIXES = (".", "_")
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given schema, in a form that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
 
 
 def _data_entries(folder: str) -> set[str]:
-    return {entry.base_name for entry in storage.entries(folder) if not entry.base_name.startswith((".", "_"))}
+    return {entry.base_name for entry in storage.entries(folder) if not entry.base_name.startswith(HIDDEN_PREFIXES)}
 
 
 @dataclass(frozen=True)
@@ -47,31 +55,26 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, in the declared schema."""
-        if pending := self._pending_rewrite():
+        if pending := self._pending_copy():
             return self._reader().parquet(self._staged(pending["copy"]))
         return self._reader().parquet(self.path) if self.exists() else empty_frame(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
-        self._finish_rewrite()
+        self._recover()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
-        self._finish_rewrite()
+        self._recover()
         # Under its own attempt id, a write does not adopt task output that a killed one left behind.
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.mode("append").parquet(self.path)
 
     def rewrite(self, rows: DataFrame) -> None:
-        """``replace`` for rows that come from the table itself. A stop at any moment loses nothing.
-
-        The rows are first staged beside the table and noted in a journal. Until they are in place,
-        reads use the staged copy, and the next write finishes the job.
-        """
-        copy = self._stage(rows)
-        self._finish_rewrite()
-        copy.discard()
+        """``replace`` for rows that come from the table itself. A stop at any moment loses nothing."""
+        with self._safety_copy(rows.write.parquet, rows.schema) as copy:
+            self._publish(copy, [])
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.schema)
@@ -79,32 +82,46 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
+    def _publish(self, rows: DataFrame, _months: Sequence[str]) -> None:
+        rows.write.mode("overwrite").parquet(self.path)
+
     def _staged(self, *names: str) -> str:
         return "/".join([self.path.rpartition("/")[0], "_staging", self.name, *names])
 
-    def _pending_rewrite(self) -> dict | None:
-        return storage.read_json(self._staged("journal.json"))
-
-    def _stage(self, rows: DataFrame, **details: object) -> storage.StagingFolder:
-        self._finish_rewrite()
-        copy = storage.StagingFolder(self._staged())
-        rows.write.parquet(copy.path)
-        storage.write_json(self._staged("journal.json"), {"copy": copy.name, **details})
-        return copy
-
-    def _publish(self, rows: DataFrame, pending: dict) -> None:
-        rows.write.mode("overwrite").parquet(self.path)
-
-    def _finish_rewrite(self) -> None:
-        if pending := self._pending_rewrite():
-            self._publish(self.spark.read.parquet(self._staged(pending["copy"])), pending)
-            storage.write_json(self._staged("journal.json"), {})
+    def _pending_copy(self) -> dict | None:
+        return storage.read_json(self._staged("pending.json"))
+
+    @contextmanager
+    def _safety_copy(
+        self, write: Callable[[str], object], schema: StructType, months: Sequence[str] = ()
+    ) -> Iterator[DataFrame]:
+        """Have ``write`` fill a new folder, whose rows stand in for the table's until the block has succeeded."""
+        self._recover()
+        folder = storage.StagingFolder(self._staged())
+        write(folder.path)
+        note = {"copy": folder.name, "schema": schema.jsonValue(), "months": list(months)}
+        storage.write_json(self._staged("pending.json"), note)
+        yield self.spark.read.schema(schema).parquet(folder.path)
+        storage.write_json(self._staged("pending.json"), {})
+        folder.discard()
+
+    def _recover(self) -> None:
+        if pending := self._pending_copy():
+            copy = self.spark.read.schema(StructType.fromJson(pending["schema"])).parquet(self._staged(pending["copy"]))
+            self._publish(copy, pending["months"])
+            storage.write_json(self._staged("pending.json"), {})
 
 
 @dataclass(frozen=True)
 class MonthlyTable(Table):
     """A table with one partition per ``ingest_month``, which reads back as text."""
 
+    gathers_months: bool = True
+
+    def without_shuffle(self) -> Self:
+        """This table, written straight from the rows' partitions. For rows that already lie month by month."""
+        return replace(self, gathers_months=False)
+
     def month_path(self, month: str) -> str:
         """The folder of a month."""
         return f"{self.path}/{MONTH}={month}"
@@ -117,7 +134,7 @@ class MonthlyTable(Table):
         """The months that have been written, ascending, judging by folder names alone."""
         prefix = f"{MONTH}="
         stored = {name.removeprefix(prefix) for name in _data_entries(self.path) if name.startswith(prefix)}
-        return sorted(stored.union((self._pending_rewrite() or {}).get("months", ())))
+        return sorted(stored.union((self._pending_copy() or {}).get("months", ())))
 
     def latest_months(self, count: int) -> list[str]:
         """The ``count`` greatest months that have rows, newest first. Older months are not opened."""
@@ -127,7 +144,7 @@ class MonthlyTable(Table):
         """The rows of some or all months, in the declared schema. Other months are not even listed."""
         stored = set(self.months())
         wanted = stored if months is None else stored.intersection(months)
-        pending = self._pending_rewrite()
+        pending = self._pending_copy()
         staged = wanted.intersection(pending["months"]) if pending else set()
         rows = self._scan(self._reader(), wanted - staged)
         if staged:
@@ -137,7 +154,7 @@ class MonthlyTable(Table):
 
     def read_as_stored(self, months: Iterable[str]) -> DataFrame:
         """Like ``read``, but with exactly the columns that the months' files have."""
-        self._finish_rewrite()
+        self._recover()
         stored = set(self.months()).intersection(months)
         found = self._scan(self.spark.read.option("mergeSchema", True), stored).drop(MONTH).schema
         return self._scan(self.spark.read.schema(found.add(MONTH, "string")), stored)
@@ -146,16 +163,16 @@ class MonthlyTable(Table):
         """The number of rows of each month, which Spark takes from the file footers."""
         return dict.fromkeys(months, 0) | dict(self.read(months).groupBy(MONTH).count().collect())
 
-    def replace_months(self, rows: DataFrame, months: Iterable[str]) -> None:
+    def replace_months(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Make ``rows`` the content of ``months``, even of those they have nothing for, and touch no other."""
-        self._finish_rewrite()
-        self._overwrite(self._writer(rows), months)
+        self._recover()
+        self._publish(rows, months)
 
-    def rewrite(self, rows: DataFrame, months: Iterable[str] | None = None) -> None:
+    def rewrite(self, rows: DataFrame, months: Sequence[str] | None = None) -> None:
         """``replace_months``, by default for all months, for rows that come from the table itself."""
-        copy = self._stage(rows, months=list(self.months() if months is None else months))
-        self._finish_rewrite()
-        copy.discard()
+        months = self.months() if months is None else months
+        with self._safety_copy(rows.write.parquet, rows.schema, months) as copy:
+            self._publish(copy, months)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Insert ``rows`` or put them in place of those with their month and keys; return their months."""
@@ -166,20 +183,16 @@ class MonthlyTable(Table):
         return months
 
     def compact(self, months: Sequence[str], rows_per_file: int) -> None:
-        """Rewrite each month, as safely as ``rewrite``, into the fewest files of ``rows_per_file`` rows.
-
-        A row's place in its month follows from its place in its file and the sizes of the files
-        before. So nothing is sorted, and each new file can be written by another task.
-        """
-        stored = self.read_as_stored(months)
-        placed = stored.withColumns({"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")})
-        rows_before = F.sum("count").over(Window.partitionBy(MONTH).orderBy("_file")) - F.col("count")
-        offsets = placed.groupBy(MONTH, "_file").count().select(MONTH, "_file", rows_before.alias("_offset"))
-        file_no = F.floor((F.col("_offset") + F.col("_index")) / rows_per_file)
-        numbered = lookup(placed, offsets, [MONTH, "_file"]).withColumn("_file_no", file_no)
-        copy = self._stage(numbered.drop("_file", "_index", "_offset"), months=list(months), rows_per_file=rows_per_file)
-        self._finish_rewrite()
-        copy.discard()
+        """Rewrite each month, as safely as ``rewrite``, into the fewest files of ``rows_per_file`` rows."""
+
+        def copy_bytes(folder: str) -> None:
+            listing = list_files(self.spark, [self.month_path(month) for month in months])
+            data = listing.where(~F.left("file_name", F.lit(1)).isin(*HIDDEN_PREFIXES))
+            copy_files(data, F.concat_ws("/", F.lit(folder), F.substring_index("path", "/", -2)))
+
+        with self._safety_copy(copy_bytes, self.read_as_stored(months).schema, months) as copy:
+            writer = _in_full_files(copy, rows_per_file).write.partitionBy(MONTH)
+            self._overwrite(writer.option("maxRecordsPerFile", rows_per_file), months)
 
     def _scan(self, reader: DataFrameReader, months: set[str]) -> DataFrame:
         if not months:
@@ -187,18 +200,12 @@ class MonthlyTable(Table):
         return reader.option("basePath", self.path).parquet(*map(self.month_path, sorted(months)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small month one file, and splits a large one among many tasks.
-        return rows.hint("rebalance", MONTH).write.partitionBy(MONTH)
-
-    def _publish(self, rows: DataFrame, pending: dict) -> None:
-        if "rows_per_file" in pending:
-            by_file = rows.repartition(MONTH, "_file_no").drop("_file_no")
-            writer = by_file.write.partitionBy(MONTH).option("maxRecordsPerFile", pending["rows_per_file"])
-        else:
-            writer = self._writer(rows)
-        self._overwrite(writer, pending["months"])
-
-    def _overwrite(self, writer: DataFrameWriter, months: Iterable[str]) -> None:
+        return (gather_months(rows) if self.gathers_months else rows).write.partitionBy(MONTH)
+
+    def _publish(self, rows: DataFrame, months: Sequence[str]) -> None:
+        self._overwrite(self._writer(rows), months)
+
+    def _overwrite(self, writer: DataFrameWriter, months: Sequence[str]) -> None:
         old_files = {month: self.data_files(month) for month in months}
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite passes over months for which there are no rows.
@@ -206,3 +213,17 @@ class MonthlyTable(Table):
             if files and files == self.data_files(month):
                 nothing = empty_frame(self.spark, self.schema).drop(MONTH)
                 nothing.write.mode("overwrite").parquet(self.month_path(month))
+
+
+def _in_full_files(scanned: DataFrame, rows_per_file: int) -> DataFrame:
+    """Shuffle the rows of a Parquet scan into lots of ``rows_per_file`` within each month.
+
+    A row's place in its month follows from its place in its file and the sizes of the files before.
+    So nothing is sorted, and each lot can be written by another task.
+    """
+    placed = scanned.withColumns({"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")})
+    rows_before = F.sum("count").over(Window.partitionBy(MONTH).orderBy("_file")) - F.col("count")
+    offsets = placed.groupBy(MONTH, "_file").count().select(MONTH, "_file", rows_before.alias("_offset"))
+    lot = F.floor((F.col("_offset") + F.col("_index")) / rows_per_file)
+    numbered = lookup(placed, offsets, [MONTH, "_file"]).withColumn("_lot", lot).drop("_file", "_index", "_offset")
+    return numbered.repartition(MONTH, "_lot").drop("_lot")

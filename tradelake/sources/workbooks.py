@@ -7,8 +7,9 @@ sheet at about a million rows. Rows leave Python in blocks, and all further work
 from collections.abc import Iterator
 from itertools import islice
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,12 +49,16 @@ def _blocks(content: bytes, max_sheets: int | None, max_rows: int | None) -> Ite
             block = list(islice(rows, ROWS_PER_BLOCK))
 
 
+def _describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 def _decode(content: bytes, max_sheets: int | None, max_rows: int | None) -> list[pa.RecordBatch]:
     """All of a workbook's blocks or, if it breaks anywhere, none of them and its error."""
     try:
         return [pa.RecordBatch.from_pylist([block], _BLOCK) for block in _blocks(content, max_sheets, max_rows)]
     except DECODING_ERRORS as error:
-        return [pa.RecordBatch.from_pylist([{"first_row_no": 0, "error": f"{type(error).__name__}: {error}"}], _BLOCK)]
+        return [pa.RecordBatch.from_pylist([{"first_row_no": 0, "error": _describe(error)}], _BLOCK)]
 
 
 def _beside(files: pa.RecordBatch, owners: list[int], blocks: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -61,6 +66,28 @@ def _beside(files: pa.RecordBatch, owners: list[int], blocks: list[pa.RecordBatc
     return pa.RecordBatch.from_arrays(columns, files.schema.names + _BLOCK.names)
 
 
+def _inventory(content: bytes, max_rows: int) -> dict:
+    try:
+        workbook = Workbook(content)
+        sheets = [
+            {"sheet_name": name, "sample_rows": sum(1 for _ in islice(workbook.rows(member), 1, max_rows + 1))}
+            for name, member in workbook.sheets
+        ]
+    except DECODING_ERRORS as error:
+        return {"sheets": [], "error": _describe(error)}
+    return {"sheets": sheets, "error": None}
+
+
+def sheet_inventory(content: Column, max_rows: int) -> Column:
+    """A workbook's ``sheets`` in order, each with its data rows counted up to ``max_rows``, or its ``error``."""
+
+    @F.pandas_udf("sheets array<struct<sheet_name: string, sample_rows: bigint>>, error string")
+    def take_stock(contents: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_inventory(workbook, max_rows) for workbook in contents])
+
+    return take_stock(content)
+
+
 def only_workbooks(files: DataFrame) -> DataFrame:
     """The files whose name ends in ``.xlsx``, in any case."""
     return files.where(extension(F.col("file_name")) == "xlsx")

@@ -9,7 +9,8 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from itertools import islice
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 # What damaged, encrypted or foreign bytes can raise on the way through ZIP and XML.
 DECODING_ERRORS = (zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
@@ -17,40 +18,44 @@ DECODING_ERRORS = (zipfile.BadZipFile, zlib.error, ParseError, LookupError, Valu
 # The widest sheet that the format allows.
 MAX_COLUMNS = 16_384
 
+XML_CHUNK_BYTES = 16 * 1024
 
-def _local(tag: str) -> str:
-    return tag.rpartition("}")[2]
 
-
-def _children(archive: zipfile.ZipFile, member: str, container: str, child: str) -> Iterator[Element]:
-    """Stream the ``child`` elements of a member's ``container`` element, forgetting each after use."""
+def _children(archive: zipfile.ZipFile, member: str, container: str) -> Iterator[Element]:
+    """Stream the children of the element at the path ``container``, forgetting each after use."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser, parent = XMLParser(target=builder), None
     with archive.open(member) as xml:
-        events = iterparse(xml, ("start", "end"))
-        parent = next((element for _, element in events if _local(element.tag) == container), None)
-        if parent is None:
-            return
-        child_tag = parent.tag.removesuffix(container) + child
-        for event, element in events:
-            if element.tag == child_tag and event == "end":
-                yield element
-                parent.clear()
+        while chunk := xml.read(XML_CHUNK_BYTES):
+            parser.feed(chunk)
+            if (parent := document.find(container)) is not None:
+                # The last child may go on in the next chunk.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    if parent is not None:
+        yield from parent
 
 
 def _rich_text(item: Element) -> str:
     """The text of a string item, joined from its runs and without pronunciation hints."""
-    if len(item) == 1 and _local(item[0].tag) == "t":
+    if len(item) == 1 and item[0].tag.endswith("}t"):
         return item[0].text or ""
     return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
 
 
-def _column_index(cell_name: str) -> int:
-    """0 for ``A7``, 26 for ``AA7``."""
-    number = 0
-    for letter in cell_name.rstrip("0123456789"):
-        number = number * 26 + int(letter, 36) - 9
-    if not 0 < number <= MAX_COLUMNS:
-        raise ValueError(f"no such cell: {cell_name}")
-    return number - 1
+class _ColumnIndex(dict):
+    """0 for ``A``, 26 for ``AA``; each is worked out once."""
+
+    def __missing__(self, letters: str) -> int:
+        number = 0
+        for letter in letters:
+            number = number * 26 + int(letter, 36) - 9
+        if not 0 < number <= MAX_COLUMNS:
+            raise ValueError(f"no such column: {letters}")
+        self[letters] = number - 1
+        return number - 1
 
 
 class Workbook:
@@ -59,36 +64,39 @@ class Workbook:
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         sheets = fromstring(self._archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
-        members, self._strings = {}, []
+        members, self._strings, self._unread_strings = {}, [], iter(())
         for link in fromstring(self._archive.read("xl/_rels/workbook.xml.rels")):
             member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
             members[link.attrib["Id"]] = member
             if link.get("Type", "").endswith("/sharedStrings"):
-                self._strings = [_rich_text(item) for item in _children(self._archive, member, "sst", "si")]
-        attributes = ({_local(name): value for name, value in sheet.items()} for sheet in sheets)
+                self._unread_strings = map(_rich_text, _children(self._archive, member, "{*}sst"))
+        attributes = ({name.rpartition("}")[2]: value for name, value in sheet.items()} for sheet in sheets)
         self.sheets = [(sheet["name"], members[sheet["id"]]) for sheet in attributes]
         if not self.sheets:
             raise ValueError("the workbook has no sheets")
 
-    def _text(self, cell: Element) -> str | None:
-        for part in cell:
-            kind = _local(part.tag)
-            if kind == "is":
-                return _rich_text(part)
-            if kind == "v" and part.text:
-                return self._strings[int(part.text)] if cell.get("t") == "s" else part.text
-        return None
+    def _shared_string(self, index: int) -> str:
+        """Shared strings are decoded only as far as cells ask for them, which keeps previews cheap."""
+        if index >= len(self._strings):
+            self._strings += islice(self._unread_strings, index + 1 - len(self._strings))
+        return self._strings[index]
 
     def rows(self, member: str) -> Iterator[list[str | None]]:
         """A sheet's rows that have a non-empty cell, all as wide as the first; ``None`` for empty cells."""
-        width = 0
-        for row in _children(self._archive, member, "sheetData", "row"):
+        width, index_of = 0, _ColumnIndex()
+        for row in _children(self._archive, member, "*/{*}sheetData"):
+            namespace = row.tag.removesuffix("row")
+            value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
             texts, column = {}, -1
             for cell in row:
-                name = cell.get("r")
-                column = _column_index(name) if name else column + 1
-                if text := self._text(cell):
+                name, text = cell.get("r"), cell.findtext(value_tag)
+                column = index_of[name.rstrip("0123456789")] if name else column + 1
+                if text and cell.get("t") == "s":
+                    text = self._shared_string(int(text))
+                elif not text and (inline := cell.find(inline_tag)) is not None:
+                    text = _rich_text(inline)
+                if text:
                     texts[column] = text
             if texts:
                 width = width or max(texts) + 1
-                yield [texts.get(index) for index in range(width)]
+                yield list(map(texts.get, range(width)))

@@ -4,24 +4,26 @@ Silver itself tells what has already arrived. It therefore stays an ordinary tab
 replace and compact, and no state store has to remember every line ever seen.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tradelake.jobs.deliveries import merge_new_lines, redeliver
-from tradelake.jobs.silver import append_missing_lines, to_silver
+from tradelake.jobs.silver import append_missing_lines
 from tradelake.lake import Lake
 from tradelake.streaming.runner import run_stream
 
 
 def keep_silver(lake: Lake, lines: DataFrame, every: str | None = None) -> None:
     """Clean lines as they arrive and add each to its silver month exactly once."""
-    run_stream(lake, "silver", lines, lambda batch: append_missing_lines(lake, to_silver(batch)), every)
+    run_stream(lake, "silver", lines, partial(append_missing_lines, lake), every)
 
 
 def keep_silver_unique(lake: Lake, lines: DataFrame, every: str | None = None) -> None:
     """Like ``keep_silver``, but drop a line if its month already has one with the same source columns."""
-    run_stream(lake, "silver_unique", lines, lambda batch: merge_new_lines(lake, batch), every)
+    run_stream(lake, "silver_unique", lines, partial(merge_new_lines, lake), every)
 
 
 def keep_newest_deliveries(lake: Lake, delivered: DataFrame, every: str | None = None) -> None:
     """Apply repeated deliveries of whole months as they arrive, and refresh gold for the months touched."""
-    run_stream(lake, "deliveries", delivered, lambda batch: redeliver(lake, batch), every)
+    run_stream(lake, "deliveries", delivered, partial(redeliver, lake), every)

@@ -1,6 +1,7 @@
 """Reading a folder as a stream, and running a stream into a lake."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,8 @@ def run_stream(
     """
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
+        # Updates come out of the state store, and are computed once. Files are cheaper to read again.
+        with cached(batch) if output_mode == "update" else nullcontext():
             # A union takes its left side's session. The stream's own may have adaptive execution off.
             handle(empty_frame(lake.spark, batch.schema.toNullable().toDDL()).unionByName(batch))
 
