@@ -1,6 +1,7 @@
 """Column expressions, on literal values. The damaged values are made up for the tests."""
 
 import random
+import re
 from datetime import date
 from decimal import Decimal
 from hashlib import sha256
@@ -73,6 +74,13 @@ def test_lenient_reading_adds_all_numbers(check):
     check(amounts.token_sum, expected)
 
 
+def test_every_short_text_has_the_numbers_that_plain_python_finds(apply):
+    texts = all_texts("12.,- e", 5)
+    tokens = [re.findall(amounts.NUMBER_TOKEN, text.replace(",", ".")) for text in texts]
+    assert apply(amounts.has_several_numbers, texts) == [len(found) > 1 for found in tokens]
+    assert apply(amounts.token_sum, texts) == pytest.approx([sum(map(float, found)) for found in tokens])
+
+
 def test_lenient_reading_of_numbers_and_lists(spark):
     rows = spark.createDataFrame(
         [(1.5e7, Decimal("2.50"), [1, 2], ["1", "2.5"]), (float("nan"), None, None, ["1", "x"])],

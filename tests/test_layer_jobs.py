@@ -185,7 +185,7 @@ def test_a_stop_during_compaction_loses_no_line(fragmented, monkeypatch):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MonthlyTable, "_publish", stop_with_the_month_destroyed)
+        patch.setattr(MonthlyTable, "_overwrite", stop_with_the_month_destroyed)
         maintenance.compact_silver(fragmented)
     assert fragmented.silver.read().count() == 26
     maintenance.compact_silver(fragmented)
@@ -193,8 +193,9 @@ def test_a_stop_during_compaction_loses_no_line(fragmented, monkeypatch):
 
 
 def test_resume_starts_at_the_stale_stage_and_leaves_finished_months_alone(spark, loaded):
+    log = run_log.RunLog(loaded)
     for stage in run_log.STAGES:
-        with run_log.logged(loaded, stage, ["202501"] if stage == run_log.QUALITY else ["202501", "202502"]):
+        with log.attempt(stage, ["202501"] if stage == run_log.QUALITY else ["202501", "202502"]):
             pass
     stored = file_times(loaded.silver.path)
     bronze_lines = lines(spark, {}, FEBRUARY)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests import brute_force as slow
 from tests.comparison import assert_same_rows
 from tradelake.functions.arithmetic import exact_sum
+from tradelake.operators import joins
 from tradelake.operators.clipping import sigma_clip
 from tradelake.operators.components import connected_components
 from tradelake.operators.edits import one_edit_pairs
@@ -56,17 +57,19 @@ def test_salted_and_broadcast_lookups_equal_a_plain_join(spark, skewed, how):
     assert_same_rows(lookup(skewed, table, ["key"], how), expected)
 
 
-def test_salting_spreads_a_hot_key(skewed):
-    joined = salted_join(skewed, skewed.groupBy("key").count(), ["key"], "left", rows_per_task=50)
+def test_salting_spreads_a_hot_key_whose_rows_are_all_equal(skewed):
+    copies = skewed.select("key", F.create_map(F.lit("modo"), F.lit("mar")).alias("extras"))
+    joined = salted_join(copies, skewed.groupBy("key").count(), ["key"], "left", rows_per_task=50)
     tasks = [row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == "hot"]
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 
 
-def test_only_a_table_measured_as_small_is_broadcast(skewed, capsys):
+def test_only_a_table_measured_as_small_is_broadcast(skewed, capsys, monkeypatch):
     table = skewed.groupBy("key").count()
     lookup(skewed, table, ["key"]).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
-    lookup(skewed, table, ["key"], broadcast_bytes=100).explain()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    lookup(skewed, table, ["key"]).explain()
     assert "SortMergeJoin" in capsys.readouterr().out
 
 
@@ -97,12 +100,13 @@ def test_clipping_equals_brute_force_in_dense_and_sparse_groups(spark):
     assert_same_rows(sigma_clip(grouped_values(spark, groups), "key", "value"), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("links_per_task", [50, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, links_per_task):
     chain = random.Random(0).sample(range(300), 300)
     hub = [(2000, spoke) for spoke in range(1000, 1500)]
     edges = [*zip(chain, chain[1:]), *hub, (3001, 3002), (3002, 3003), (3003, 3001), (3001, 3002), (4000, 4000), (5, None)]
     expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1500), 2000]]
-    components = connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b")
+    components = connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b", links_per_task)
     assert_same_rows(components, [*expected, (3002, 3001), (3003, 3001)])
 
 

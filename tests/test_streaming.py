@@ -142,3 +142,11 @@ def test_watching_picks_up_old_and_empty_files_and_then_rests(lake):
     before = lake_files()
     files.watch_landing(lake)
     assert lake_files() == before
+
+
+def test_a_name_that_looks_like_a_glob_does_not_double_its_batch(lake):
+    content = workbook(sheet("1"))
+    put(lake.landing, {"1_Exportaciones_2025_Enero.xlsx": content, "1_Exportaciones_2025_Enero [1].xlsx": content})
+    files.watch_landing(lake)
+    assert_same_rows(lake.month_totals.read(), [("202501", 1.0)])
+    assert lake.file_index.read().count() == rejected_names(lake).read().count() == 1

@@ -3,13 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.amounts import has_decimal_comma, number_tokens, parse_number, sum_numbers, token_sum
+from tradelake.functions.amounts import (
+    has_decimal_comma,
+    has_several_numbers,
+    number_tokens,
+    parse_number,
+    sum_numbers,
+    token_sum,
+)
 from tradelake.functions.arithmetic import exact_sum, exceeds
 from tradelake.functions.fingerprints import joined_hash
-from tradelake.functions.identifiers import chapter, format_id, is_filled, repair_tariff_code
+from tradelake.functions.identifiers import chapter, format_id, is_filled, name_key, repair_tariff_code
 from tradelake.operators.joins import lookup
+from tradelake.operators.ordering import largest_first
 from tradelake.schema import (
     DATE,
+    DESTINATION,
     EXPORTER_ID,
     FOB,
     MONTH,
@@ -49,7 +58,8 @@ def field_failures(silver: DataFrame) -> DataFrame:
 
 def multi_number_lines(lines: DataFrame) -> DataFrame:
     """The lines whose raw amount holds several numbers under the lenient reading, with these and their sum."""
-    with_tokens = lines.withColumn("tokens", number_tokens(F.col(RAW_FOB))).where(F.size("tokens") > 1)
+    amount = F.col(RAW_FOB)
+    with_tokens = lines.where(has_several_numbers(amount)).withColumn("tokens", number_tokens(amount))
     return with_tokens.withColumn("token_sum", sum_numbers(F.col("tokens")))
 
 
@@ -98,6 +108,17 @@ def tariff_code_spellings(silver: DataFrame) -> DataFrame:
     )
 
 
+def destination_spellings(silver: DataFrame) -> DataFrame:
+    """Every stored destination with the commonest spelling of its country, and that country's whole value.
+
+    Spellings are of one country if they differ only in case, spacing, punctuation, accents or Unicode form.
+    """
+    country = Window.partitionBy(name_key(F.col(DESTINATION)))
+    spellings = silver.groupBy(DESTINATION).agg(F.count("*").alias("line_count"), exact_sum(FOB).alias("total_fob"))
+    usual = F.first(DESTINATION).over(country.orderBy(*largest_first("line_count", DESTINATION)))
+    return spellings.withColumns({"usual_spelling": usual, "country_fob": exact_sum("total_fob", country)})
+
+
 def fingerprint_ambiguity(silver: DataFrame) -> DataFrame:
     """Each line's joined and safe fingerprints, and whether the joined one also stands for a different line.
 

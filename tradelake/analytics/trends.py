@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tradelake.functions.arithmetic import exact_sum
+from tradelake.functions.arithmetic import exact_sum, sum_or_zero
 from tradelake.functions.periods import month_key, month_of, month_ordinal, year_of
-from tradelake.schema import MONTH
+from tradelake.operators.lineage import materialize
+from tradelake.operators.months import into_trailing_windows, month_array
+from tradelake.schema import EXPORTER_ID, MONTH
 from tradelake.sources.tables import empty_frame
 
 
@@ -44,6 +46,35 @@ def moving_average(facts: DataFrame, months: int = 3) -> DataFrame:
     return facts.select(MONTH, "total_fob_usd", used.cast("int").alias("months_used"), mean.alias("moving_average"))
 
 
+def change_breakdown(facts: DataFrame) -> DataFrame:
+    """Split each month's change against the month present before among its exporter ids, from company facts.
+
+    An id has ``entered``, ``left``, ``grown``, ``shrunk`` or stayed ``level``. A month's rows add up to its change.
+    """
+    change = F.col("change_usd")
+    movement = (
+        F.when(~F.col("was_there"), "entered")
+        .when(~F.col("is_there"), "left")
+        .when(change > 0, "grown")
+        .when(change < 0, "shrunk")
+        .otherwise("level")
+    )
+    facts = materialize(facts.select(MONTH, EXPORTER_ID, "total_fob"))
+    is_own = F.col(MONTH) == F.col("window_end")
+    return (
+        into_trailing_windows(facts, month_array(facts), 2)
+        .where(F.col("window_end") > facts.agg(F.min(MONTH)).scalar())
+        .groupBy("window_end", EXPORTER_ID)
+        .agg(
+            F.bool_or(is_own).alias("is_there"),
+            F.bool_or(~is_own).alias("was_there"),
+            sum_or_zero(F.col("total_fob") * F.when(is_own, 1).otherwise(-1)).alias("change_usd"),
+        )
+        .groupBy(F.col("window_end").alias(MONTH), movement.alias("movement"))
+        .agg(F.count("*").alias("exporter_count"), exact_sum(change).alias("change_usd"))
+    )
+
+
 def month_coverage(spark: SparkSession, keys: Mapping[str, DataFrame | None]) -> DataFrame:
     """Where each month occurs, and which is the latest, over tables that spell their months differently.
 

@@ -11,7 +11,7 @@ from tradelake.jobs import bronze, catalog, conversion, deliveries, discovery, g
 from tradelake.jobs.ingest import SAMPLE_ROWS, list_source
 from tradelake.jobs.report import deliver_report
 from tradelake.lake import Lake, checked_months
-from tradelake.plans.registry import named_queries
+from tradelake.plans.registry import analyses, named_queries
 from tradelake.schema import BRONZE_LINES_SCHEMA, DELIVERED_LINES_SCHEMA, MissingColumnsError
 from tradelake.session import build_session
 from tradelake.sources.folders import read_files
@@ -43,6 +43,7 @@ ARGUMENTS = {
     "statement": {"help": "Spark SQL over silver and the gold tables"},
     "job": {"choices": LINE_STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a named query; `queries` lists them"},
+    "analysis": {"choices": analyses(), "metavar": "analysis", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder of a snapshot's Parquet tables"},
     "--landing": {"help": "the landing folder; default: `incoming` in the lake"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: stop when caught up"},
@@ -177,6 +178,12 @@ def _dedupe(lake: Lake) -> dict[str, int]:
     return {"rows_written": maintenance.dedupe_lines(lake, lake.silver.read()).count()}
 
 
+@command("names", "months", "--output")
+def _names(lake: Lake, months: list[str]) -> DataFrame:
+    """Merge the exporters' names of silver months into the dimension of most recent names."""
+    return maintenance.upsert_names(lake, lake.silver.read(months or None))
+
+
 @command("compact", "months", "--rows-per-file")
 def _compact(lake: Lake, months: list[str], rows_per_file: int) -> list[str]:
     """Rewrite silver months that have piled up as small files."""
@@ -195,6 +202,12 @@ def _sql(lake: Lake, statement: str) -> DataFrame:
     return catalog.ask(lake, statement)
 
 
+@command("analyze", "analysis", "--output")
+def _analyze(lake: Lake, analysis: str) -> DataFrame:
+    """Run a report, audit or model over the lake's silver and gold."""
+    return analyses()[analysis](lake.spark, lake)
+
+
 @command("queries")
 def _queries(_lake: Lake) -> dict[str, str]:
     """List the named queries."""

@@ -9,27 +9,37 @@ from pyspark.sql.types import ArrayType, DataType, NumericType
 # A sign, digits with at most one point and an exponent, with nothing around them but ASCII whitespace.
 DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
+# What nearly all amounts look like, with and without commas. They are too short to overflow a double.
+ORDINARY_AMOUNT = r"\A\d[\d,]{0,300}+\.?+\d*+\z"
+ORDINARY_NUMBER = r"\A\d{1,300}+\.?+\d*+\z"
+
 # One number inside free text, under the lenient reading.
 NUMBER_TOKEN = r"[-+]?[0-9]*\.?[0-9]+"
 
+# A digit after the first such number, which has one point or comma at most, before or among its digits.
+SEVERAL_TOKENS = r"\A\D*+(?>(?<=[.,])\d++|\d++(?:[.,]\d++)?+)\D*+\d"
+
 # A comma after the point, or one that does not set off exactly three digits.
 DECIMAL_COMMA = r"(?s)\..*,|,(?!\d{3}(?!\d))"
 
 
-def parse_number(text: Column) -> Column:
-    """The text as a finite double, or null.
+def is_number(text: Column) -> Column:
+    """Whether the text is a decimal number that a double can hold.
 
     A plain cast would also accept ``NaN``, ``Infinity``, ``12d`` and hexadecimal floats.
     """
-    value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    # The remainder leaves finite values alone and makes an overflowed one NaN. A test for infinity would
-    # name the value twice, and Spark would then parse the text twice in every filter.
-    return F.nanvl(value % math.inf, F.lit(None))
+    return text.rlike(DECIMAL_NUMBER) & (F.abs(text.try_cast("double")) < math.inf)
+
+
+def parse_number(text: Column) -> Column:
+    """The text as a finite double, or null."""
+    return F.when(text.rlike(ORDINARY_NUMBER) | is_number(text), text.try_cast("double"))
 
 
 def parse_amount(text: Column) -> Column:
     """The amount as silver reads it: commas separate thousands, and anything unreadable is null."""
-    return parse_number(F.replace(text, F.lit(",")))
+    bare = F.replace(text, F.lit(","))
+    return F.when(text.rlike(ORDINARY_AMOUNT) | is_number(bare), bare.try_cast("double"))
 
 
 def has_decimal_comma(text: Column) -> Column:
@@ -42,6 +52,11 @@ def number_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.replace(text, F.lit(","), F.lit(".")), F.lit(NUMBER_TOKEN), 0)
 
 
+def has_several_numbers(text: Column) -> Column:
+    """Whether ``number_tokens`` would find more than one, without extracting them."""
+    return text.rlike(SEVERAL_TOKENS)
+
+
 def sum_numbers(numbers: Column) -> Column:
     """The sum of an array of numbers or numeric texts; 0 if it is null or holds anything else."""
     total = F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number.try_cast("double"))
@@ -50,7 +65,7 @@ def sum_numbers(numbers: Column) -> Column:
 
 def token_sum(text: Column) -> Column:
     """The lenient reading of a text: the sum of all numbers in it. ``1,234,567.89`` gives 2.691."""
-    return sum_numbers(number_tokens(text))
+    return F.when(text.rlike(ORDINARY_NUMBER), text.try_cast("double")).otherwise(sum_numbers(number_tokens(text)))
 
 
 def number_or_zero(value: Column) -> Column:

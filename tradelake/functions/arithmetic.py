@@ -53,6 +53,11 @@ def sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(exact_sum(amount), F.lit(0.0))
 
 
+def rounded_sum(value: Column) -> Column:
+    """The sum of statistics near 1, each taken to six decimals. That too is the same in any order."""
+    return F.sum(F.rint(value * 1e6)) / 1e6
+
+
 def exceeds(value: Column, limit: Column, magnitude: Column | None = None) -> Column:
     """Whether ``value`` is above ``limit`` by more than floating-point noise.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradelake.functions.amounts import parse_number
+from tradelake.functions.amounts import is_number
 
 # Labels that reports show for a missing id and a missing name.
 NO_ID = "sin_nit"
@@ -43,7 +43,7 @@ def _plain_digits(number: Column) -> Column:
 
 def format_id(exporter_id: Column) -> Column:
     """An id for display: ``5100.0``, ``5.1E3`` and ``005100`` become ``5100``; other text stays."""
-    needs_work = ~exporter_id.rlike(r"\A[1-9]\d*\z") & parse_number(exporter_id).isNotNull()
+    needs_work = ~exporter_id.rlike(r"\A[1-9]\d*\z") & is_number(exporter_id)
     return F.coalesce(F.when(needs_work, _plain_digits(exporter_id)), exporter_id, F.lit(NO_ID))
 
 

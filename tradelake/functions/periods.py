@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 86_400
+
 # yyyyMMdd or yyyy-MM-dd, with nothing around it.
 DATE_LAYOUTS = r"\A(?!0000)\d{4}(-?)\d\d\1\d\d\z"
 
@@ -36,6 +38,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_LAYOUTS), iso.try_cast("date"))
 
 
+def utc_day(moment: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+
+
 def month_key(value: Column) -> Column:
     """``YYYYMM`` from a key that may be a number, padded or end in ``.0``; null if it is no month."""
     key = F.regexp_extract(value.cast("string"), rf"\A *({MONTH_KEY})(?:\.0+)? *\z", 1)

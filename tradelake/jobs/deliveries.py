@@ -1,18 +1,18 @@
 """Months that are delivered again: replacing them, or merging in only what is new."""
 
-from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.analytics.revisions import newest_deliveries
 from tradelake.functions.arithmetic import exact_sum
 from tradelake.jobs.gold import build_gold
-from tradelake.jobs.silver import append_missing_lines, conform, fingerprint, load_lines, record_months, to_silver
+from tradelake.jobs.silver import append_missing_lines, load_lines, record_months, to_silver
 from tradelake.lake import Lake, checked_months
+from tradelake.operators.joins import lookup_by_month
 from tradelake.operators.lineage import materialize
-from tradelake.operators.months import collect_months, gather_months
-from tradelake.schema import FOB, MONTH, line_key
+from tradelake.operators.months import collect_months
+from tradelake.schema import FOB, MONTH, require_columns
 
 
 def _delivery_numbers(lines: DataFrame) -> dict[str, int]:
@@ -29,11 +29,12 @@ def apply_deliveries(lake: Lake, delivered: DataFrame) -> list[str]:
     stored = _delivery_numbers(lake.silver.read(checked_months(offered)))
     newer = [month for month, number in offered.items() if month not in stored or number > stored[month]]
     continued = [month for month, number in offered.items() if number == stored.get(month)]
-    newest = newest_deliveries(delivered)
+    highest = F.create_map(*map(F.lit, chain.from_iterable(offered.items())))
+    is_newest = F.col("delivery_no") == highest[F.col(MONTH)]
     if newer:
-        load_lines(lake, newest, newer)
+        load_lines(lake, delivered.where(is_newest), newer)
     if continued:
-        append_missing_lines(lake, newest.where(F.col(MONTH).isin(continued)))
+        append_missing_lines(lake, delivered.where(is_newest & F.col(MONTH).isin(continued)))
     return sorted(newer + continued)
 
 
@@ -44,23 +45,36 @@ def redeliver(lake: Lake, delivered: DataFrame) -> list[str]:
     return months
 
 
-def first_arrivals(lines: DataFrame, within: Sequence[str] = (), **measures: Column) -> DataFrame:
-    """Per set of equal bronze lines: its fingerprint as a ``digest``, the ``line`` that came first, and ``measures``.
-
-    This is an aggregate and not a window, so a huge set of copies shrinks before it is shuffled.
-    """
-    first = F.min_by(F.struct("*"), F.struct("landed_at", *line_key(lines))).alias("line")
-    aggregates = (measure.alias(name) for name, measure in measures.items())
-    return lines.groupBy(*within, F.unhex(fingerprint(lines)).alias("digest")).agg(first, *aggregates)
+def _contested_lines(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fingerprints that are offered more than once or stored already, and which line, if any, may enter."""
+    digest = F.unhex("row_hash").alias("digest")
+    return (
+        offered.select(MONTH, digest, "line_id")
+        .unionByName(stored.select(MONTH, digest), allowMissingColumns=True)
+        .groupBy(MONTH, "digest")
+        .agg(F.count("*").alias("copies"), F.count("line_id").alias("offers"), F.min("line_id").alias("first_id"))
+        .where((F.col("offers") > 0) & (F.col("copies") > 1))
+        .select(
+            MONTH,
+            F.lower(F.hex("digest")).alias("row_hash"),
+            F.lit(True).alias("is_contested"),
+            F.when(F.col("copies") == F.col("offers"), F.col("first_id")).alias("admitted_id"),
+        )
+    )
 
 
 def merge_new_lines(lake: Lake, offered: DataFrame) -> dict[str, int]:
-    """Insert, once, each offered line whose fingerprint its month lacks; return the months' row counts."""
-    offered = conform(offered)
+    """Insert, once, each offered line whose fingerprint its month lacks; return the months' row counts.
+
+    Every offered line has its own ``line_id``. What enters is decided on fingerprints and ids alone.
+    """
+    offered = to_silver(offered)
+    require_columns(offered, ["line_id"])
     months = checked_months(collect_months(offered))
-    stored = lake.silver.read(months).select(MONTH, F.unhex("row_hash").alias("digest")).distinct()
-    new_lines = first_arrivals(offered, [MONTH]).join(stored, [MONTH, "digest"], "left_anti").select("line.*")
-    lake.silver.without_shuffle().append(to_silver(gather_months(new_lines)))
+    contested = _contested_lines(offered, lake.silver.read(months))
+    is_new = F.col("is_contested").isNull() | (F.col("line_id") == F.col("admitted_id"))
+    new_lines = lookup_by_month(offered, contested, [MONTH, "row_hash"], "left").where(is_new)
+    lake.silver.without_shuffle().append(new_lines.drop("is_contested", "admitted_id"))
     return record_months(lake, months)
 
 

@@ -40,8 +40,11 @@ def _build_companies(lake: Lake, silver: DataFrame, months: list[str] | None) ->
 
 def _build_destinations(lake: Lake, silver: DataFrame, months: list[str] | None) -> None:
     facts = _store(lake.destination_totals, destination_totals(silver), months)
-    lake.month_totals.replace(month_totals(facts, "total_fob"))
-    lake.countries.replace(facts.select(DESTINATION).distinct())
+    concurrently(
+        lake.spark,
+        lambda: lake.month_totals.replace(month_totals(facts, "total_fob")),
+        lambda: lake.countries.replace(facts.select(DESTINATION).distinct()),
+    )
 
 
 def _build_products(lake: Lake, silver: DataFrame, months: list[str] | None) -> int:

@@ -12,6 +12,9 @@ from tradelake.functions.paths import path_under
 from tradelake.functions.periods import file_period
 from tradelake.lake import Lake
 from tradelake.operators.lineage import materialize
+from tradelake.operators.months import collect_months
+from tradelake.schema import MONTH
+from tradelake.session import concurrently
 from tradelake.sources import storage
 from tradelake.sources.folders import copy_files, list_files, with_content, write_files
 from tradelake.sources.tables import Table
@@ -47,17 +50,25 @@ def write_previews(lake: Lake, blocks: DataFrame) -> None:
     write_files(sheets.select(path.alias("path"), join_records(F.col("rows"), ",").alias("content")))
 
 
-def accept_names(lake: Lake, files: DataFrame) -> DataFrame:
-    """The well-named files with the month they report on. The others are reported, each once."""
-    judged = materialize(files.withColumns(file_period(F.col("file_name"))))
-    is_ok = F.col("verdict") == "ok"
-    rejected = judged.where(~is_ok).select("file_name", F.col("verdict").alias("reason"))
+def _report_names(lake: Lake, rejected: DataFrame) -> None:
     report = rejected_names(lake)
     unreported = rejected.join(report.read(), "file_name", "left_anti")
     if count := unreported.count():
-        report.append(unreported)
+        report.append(unreported.hint("rebalance"))
         log.warning("%d files were rejected for their name; see %s", count, report.path)
-    return judged.where(is_ok).drop("verdict")
+
+
+def accept_names(lake: Lake, files: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The well-named files with the month each reports on, and these months. The others are reported, once."""
+    judged = materialize(files.withColumns(file_period(F.col("file_name"))))
+    is_ok = F.col("verdict") == "ok"
+    accepted = judged.where(is_ok).drop("verdict")
+    months, _ = concurrently(
+        lake.spark,
+        lambda: collect_months(accepted.withColumnRenamed("yyyymm", MONTH)),
+        lambda: _report_names(lake, judged.where(~is_ok).select("file_name", F.col("verdict").alias("reason"))),
+    )
+    return accepted, months
 
 
 def bronze_path(lake: Lake) -> Column:

@@ -3,16 +3,13 @@
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.jobs.deliveries import first_arrivals
-from tradelake.jobs.silver import to_bronze, to_silver
 from tradelake.lake import COMPANY_SCHEMA, Lake, checked_months
-from tradelake.operators.joins import join_null_safe
+from tradelake.operators.joins import join_null_safe, lookup, lookup_by_month
 from tradelake.operators.lineage import materialize
-from tradelake.operators.months import gather_months
-from tradelake.schema import EXPORTER_ID, EXPORTER_NAME, MONTH, SILVER_SCHEMA
+from tradelake.schema import EXPORTER_ID, EXPORTER_NAME, MONTH, SILVER_SCHEMA, line_key
 from tradelake.sources.tables import MonthlyTable, Table
 
 ROWS_PER_FILE = 1_000_000
@@ -20,15 +17,34 @@ ROWS_PER_FILE = 1_000_000
 
 def unique_lines(lake: Lake) -> MonthlyTable:
     """Silver without repeats: each line with how often, and in how many months, it came."""
-    return lake.monthly_table("silver_unique", f"{SILVER_SCHEMA}, copy_count bigint, month_count bigint")
+    return lake.line_table("silver_unique", f"{SILVER_SCHEMA}, copy_count bigint, month_count bigint")
+
+
+def _sets_of_copies(silver: DataFrame, arrival: Column) -> DataFrame:
+    """For at least every ``row_hash`` that repeats: its first ``arrival``, and its numbers of lines and months.
+
+    Few lines repeat, so counting by eight bytes of the fingerprint first spares the rest a costlier aggregate.
+    """
+    lines = silver.select(F.xxhash64("row_hash").alias("short_hash"), "row_hash", MONTH, arrival.alias("arrival"))
+    repeated = lines.groupBy("short_hash").count().where(F.col("count") > 1).drop("count")
+    return (
+        lookup(lines, repeated, ["short_hash"], "left_semi")
+        .groupBy("row_hash")
+        .agg(
+            F.min("arrival").alias("first_arrival"),
+            F.count("*").alias("copy_count"),
+            F.size(F.collect_set(MONTH)).cast("bigint").alias("month_count"),
+        )
+    )
 
 
 def dedupe_lines(lake: Lake, silver: DataFrame) -> DataFrame:
     """Write and return the first arrival of every set of equal lines, within or across months."""
-    month_count = F.size(F.collect_set(MONTH)).cast("bigint")
-    firsts = first_arrivals(to_bronze(silver), copy_count=F.count("*"), month_count=month_count)
+    arrival = F.struct("landed_at", *line_key(silver), MONTH)
+    lines = lookup_by_month(silver, _sets_of_copies(silver, arrival), ["row_hash"], "left")
+    firsts = lines.where(F.col("first_arrival").isNull() | (F.col("first_arrival") == arrival)).drop("first_arrival")
     table = unique_lines(lake)
-    table.without_shuffle().replace(to_silver(gather_months(firsts.select("line.*", "copy_count", "month_count"))))
+    table.without_shuffle().replace(firsts.fillna(1, ["copy_count", "month_count"]))
     return table.read()
 
 
@@ -81,6 +97,7 @@ def upsert_names(lake: Lake, lines: DataFrame) -> DataFrame:
         [EXPORTER_ID],
         "full",
     )
-    merged = materialize(both.withColumn("winner", winner).select(EXPORTER_ID, "winner.*", action.alias("merge_action")))
+    decided = both.withColumns({"winner": winner, "merge_action": action})
+    merged = materialize(decided.select(EXPORTER_ID, "winner.*", "merge_action"))
     dimension.rewrite(merged.drop("merge_action"))
     return merged

@@ -51,11 +51,11 @@ def quality_metrics(silver: DataFrame) -> DataFrame:
     return metrics if SERIAL in silver.columns else metrics.drop(UNIQUE_RATIO)
 
 
-def write_quality_records(lake: Lake, metrics: DataFrame, months: Iterable[str]) -> dict[str, dict]:
-    """Replace and return the months' JSON records. A month without figures has no rows and no ratio."""
-    measured = {row[MONTH]: row.asDict() for row in metrics.collect()}
+def write_quality_records(lake: Lake, metrics: DataFrame, months: Iterable[str] = ()) -> dict[str, dict]:
+    """Replace and return the JSON records of the measured months, and of further ``months`` that have no rows."""
     no_rows = dict.fromkeys(metrics.columns) | dict.fromkeys(COUNTS, 0)
-    records = {month: measured.get(month, no_rows | {MONTH: month}) for month in months}
+    records = {month: no_rows | {MONTH: month} for month in months}
+    records |= {row[MONTH]: row.asDict() for row in metrics.collect()}
     for month, record in records.items():
         lake.write_record(f"quality_{month}", record)
     return records
@@ -76,7 +76,7 @@ def read_quality_records(lake: Lake) -> DataFrame:
 
 def quarantined_lines(lake: Lake) -> MonthlyTable:
     """The lines that failed the gate, each with all its ``reasons``."""
-    return lake.monthly_table("quarantine/lines", f"{SILVER_SCHEMA}, reasons array<string>")
+    return lake.line_table("quarantine/lines", f"{SILVER_SCHEMA}, reasons array<string>")
 
 
 def published_totals(lake: Lake) -> MonthlyTable:
@@ -86,7 +86,7 @@ def published_totals(lake: Lake) -> MonthlyTable:
 
 def gate_months(lake: Lake, silver: DataFrame, max_bad_share: float = MAX_BAD_SHARE) -> DataFrame:
     """Quarantine faulty lines, publish the months with at most ``max_bad_share`` of them, record verdicts."""
-    reasons = F.array_compact(F.array(*(F.when(fault, name) for name, fault in _faults().items())))
+    reasons = F.array_remove(F.array(*(F.when(fault, name).otherwise("") for name, fault in _faults().items())), "")
     is_bad = F.greatest(*_faults().values())
     is_published = F.col("bad_count") <= F.col("line_count") * F.lit(Decimal(str(max_bad_share)))
     verdicts = materialize(

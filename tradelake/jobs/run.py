@@ -14,24 +14,11 @@ from tradelake.jobs.discovery import add_to_index, list_landing, unknown_names
 from tradelake.jobs.gold import build_gold
 from tradelake.jobs.ingest import SAMPLE_ROWS, accept_names, bronze_path, land, list_source
 from tradelake.jobs.quality import check_quality
-from tradelake.jobs.run_log import GOLD, INGEST, QUALITY, SILVER, STAGES, logged, unfinished_months
+from tradelake.jobs.run_log import GOLD, INGEST, QUALITY, SILVER, STAGES, RunLog
 from tradelake.jobs.silver import append_bronze_files, load_bronze_months, load_lines
 from tradelake.lake import Lake
 from tradelake.operators.months import collect_months
-from tradelake.schema import MONTH
-
-
-def _months_of(accepted: DataFrame) -> list[str]:
-    return collect_months(accepted.withColumnRenamed("yyyymm", MONTH))
-
-
-def _ingest(lake: Lake, accepted: DataFrame, months: Sequence[str], keep_samples: bool, sample_rows: int) -> DataFrame:
-    with logged(lake, INGEST, months):
-        records = land(lake, accepted, keep_samples, sample_rows)
-    # The index comes last: up to here, a stopped run leaves the files new and they are landed again.
-    if months:
-        add_to_index(lake.file_index, records.withColumnRenamed("source_name", "file_name"))
-    return records
+from tradelake.session import concurrently
 
 
 def ingest(
@@ -41,17 +28,26 @@ def ingest(
 
     The later stages of their months become stale, so ``resume`` or the next run carries them on.
     """
-    accepted = accept_names(lake, list_source(lake, source))
-    return _ingest(lake, accepted, _months_of(accepted), keep_samples, sample_rows)
+    accepted, months = accept_names(lake, list_source(lake, source))
+    with RunLog(lake).attempt(INGEST, months):
+        records = land(lake, accepted, keep_samples, sample_rows)
+    if months:
+        _mark_processed(lake, records)
+    return records
 
 
-def resume(lake: Lake, lines: DataFrame | None = None) -> dict[str, str]:
+def _mark_processed(lake: Lake, records: DataFrame) -> None:
+    """The last step of an ingest: up to here, a stopped run leaves the files new and they are landed again."""
+    add_to_index(lake.file_index, records.withColumnRenamed("source_name", "file_name"))
+
+
+def resume(lake: Lake, lines: DataFrame | None = None, run_log: RunLog | None = None) -> dict[str, str]:
     """Run every month's first stale stage and all later ones; return where each month was resumed.
 
     Bronze is the lake's month folders or, if given, the row table ``lines``.
     """
-    bronze_months = lake.bronze_months() if lines is None else collect_months(lines)
-    unfinished = unfinished_months(lake.stage_runs.read(), bronze_months)
+    run_log = run_log or RunLog(lake)
+    unfinished = run_log.unfinished(lake.bronze_months() if lines is None else collect_months(lines))
     steps = {
         SILVER: lambda months: load_bronze_months(lake, months) if lines is None else load_lines(lake, lines, months),
         QUALITY: lambda months: check_quality(lake, months),
@@ -59,18 +55,17 @@ def resume(lake: Lake, lines: DataFrame | None = None) -> dict[str, str]:
     }
     for stage, step in steps.items():
         if due := [month for month, first in unfinished.items() if STAGES.index(first) <= STAGES.index(stage)]:
-            with logged(lake, stage, due):
+            with run_log.attempt(stage, due):
                 step(due)
     return unfinished
 
 
-def _growing_months(lake: Lake, accepted: DataFrame, months: Sequence[str]) -> list[str]:
+def _growing_months(lake: Lake, run_log: RunLog, accepted: DataFrame, months: Sequence[str]) -> list[str]:
     """The months whose silver mirrors their bronze folder, and in which no ``accepted`` file replaces another."""
     landed = sorted(set(months).intersection(lake.bronze_months()))
     to_rebuild = set(months).difference(landed).intersection(lake.silver.months())
     if landed:
-        unfinished = unfinished_months(lake.stage_runs.read(), landed)
-        to_rebuild.update(month for month, stage in unfinished.items() if stage == SILVER)
+        to_rebuild.update(month for month, stage in run_log.unfinished(landed).items() if stage == SILVER)
         arrivals = accepted.select(bronze_path(lake).alias("path"))
         to_rebuild.update(collect_months(list_bronze(lake, landed).join(arrivals, "path", "left_semi")))
     return [month for month in months if month not in to_rebuild]
@@ -82,14 +77,17 @@ def take_in(lake: Lake, files: DataFrame) -> list[str]:
     Normally only the new files are decoded, and their lines appended. A month that a stop left in
     doubt, or in which a file is replaced, is rebuilt from its whole bronze folder instead.
     """
-    accepted = accept_names(lake, unknown_names(files, lake.file_index.read()))
-    if months := _months_of(accepted):
-        growing = _growing_months(lake, accepted, months)
-        records = _ingest(lake, accepted, months, keep_samples=False, sample_rows=SAMPLE_ROWS)
+    new = unknown_names(files, lake.file_index.read())
+    (accepted, months), run_log = concurrently(lake.spark, lambda: accept_names(lake, new), lambda: RunLog(lake))
+    if months:
+        growing = _growing_months(lake, run_log, accepted, months)
+        with run_log.attempt(INGEST, months):
+            records = land(lake, accepted)
+        _mark_processed(lake, records)
         if growing:
-            with logged(lake, SILVER, growing):
+            with run_log.attempt(SILVER, growing):
                 append_bronze_files(lake, describe_bronze(records.withColumnRenamed("dest_path", "path")), growing)
-    return sorted(resume(lake))
+    return sorted(resume(lake, run_log=run_log))
 
 
 def run_lake(lake: Lake, landing: str | os.PathLike | None = None) -> list[str]:

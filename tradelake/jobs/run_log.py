@@ -1,63 +1,70 @@
 """The log of stage attempts per month, and what it says is left to do."""
 
-from collections.abc import Iterator, Sequence
+import secrets
+import time
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tradelake.functions.periods import month_key
 from tradelake.lake import Lake
-from tradelake.schema import MONTH
 
 INGEST, SILVER, QUALITY, GOLD = STAGES = ("ingest_bronze", "bronze_to_silver", "quality_checks", "silver_to_gold")
 
 
-def _log_attempt(lake: Lake, stage: str, months: Sequence[str], outcome: str, started_at: datetime) -> None:
-    # Stages are ordered by their ends, so an end is put after all logged ones even if clocks disagree.
-    after_all = lake.stage_runs.read().agg(F.max("ended_at")).scalar() + F.expr("INTERVAL 1 MICROSECOND")
-    attempts = lake.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(months))).alias("month_arg"))
-    lake.stage_runs.append(
-        attempts.select(
-            F.shiftrightunsigned(F.xxhash64(F.lit(stage), "month_arg", F.lit(started_at)), 1).alias("run_id"),
-            F.lit(stage).alias("stage"),
-            "month_arg",
-            F.lit(1).alias("try_number"),
-            F.lit(outcome).alias("outcome"),
-            F.lit(started_at).alias("started_at"),
-            F.greatest(F.current_timestamp(), after_all).alias("ended_at"),
-        )
-    )
-
-
-@contextmanager
-def logged(lake: Lake, stage: str, months: Sequence[str]) -> Iterator[None]:
-    """Log the block as an attempt at ``stage`` for each of ``months``, with its outcome."""
-    started_at, outcome = datetime.now(UTC), "failed"
-    try:
-        yield
-        outcome = "success"
-    finally:
-        if months:
-            _log_attempt(lake, stage, months, outcome, started_at)
-
-
-def _is_stale(stage: str) -> Column:
-    earlier = STAGES[: STAGES.index(stage)]
-    return F.col(stage).isNull() | (F.array_max(F.array(*earlier)) > F.col(stage))
-
-
-def unfinished_months(stage_runs: DataFrame, months: Sequence[str]) -> dict[str, str]:
-    """Those of ``months`` that have a stale stage, each with the first.
-
-    A stage after ingest is stale if it never succeeded, or an earlier stage has succeeded since.
-    """
-    last_successes = (
-        stage_runs.where(F.col("outcome") == "success")
-        .groupBy(month_key(F.col("month_arg")).alias(MONTH))
-        .agg(*(F.max(F.when(F.col("stage") == stage, F.col("ended_at"))).alias(stage) for stage in STAGES))
-    )
-    first_stale = F.coalesce(*(F.when(_is_stale(stage), stage) for stage in STAGES[1:]))
-    logged_months = dict(last_successes.select(MONTH, first_stale).collect())
-    return {month: stage for month in months if (stage := logged_months.get(month, SILVER))}
+def _now_in_micros() -> int:
+    return time.time_ns() // 1000
+
+
+def _last_successes(stage_runs: DataFrame) -> dict[tuple[str, str], int]:
+    """When each month last passed each stage, in microseconds: four entries a month, however long the log."""
+    is_success = (F.col("outcome") == "success") & F.col("stage").isin(*STAGES) & F.col("ended_at").isNotNull()
+    attempts = stage_runs.where(is_success).groupBy(month_key(F.col("month_arg")), "stage")
+    return {(month, stage): end for month, stage, end in attempts.agg(F.unix_micros(F.max("ended_at"))).collect()}
+
+
+class RunLog:
+    """A lake's log as one run sees it: read at the start, and added to as stages end."""
+
+    def __init__(self, lake: Lake):
+        self._table = lake.stage_runs
+        self._successes = _last_successes(self._table.read())
+
+    def unfinished(self, months: Iterable[str]) -> dict[str, str]:
+        """Those of ``months`` that have a stale stage, each with the first.
+
+        A stage after ingest is stale if it never succeeded, or an earlier stage has succeeded since.
+        """
+        stale = {month: [stage for stage in STAGES[1:] if self._is_stale(month, stage)] for month in months}
+        return {month: stages[0] for month, stages in stale.items() if stages}
+
+    @contextmanager
+    def attempt(self, stage: str, months: Sequence[str]) -> Iterator[None]:
+        """Log the block as an attempt at ``stage`` for each of ``months``, with its outcome."""
+        start, outcome = _now_in_micros(), "failed"
+        try:
+            yield
+            outcome = "success"
+        finally:
+            if months:
+                self._add(stage, months, outcome, start)
+
+    def _is_stale(self, month: str, stage: str) -> bool:
+        end = self._successes.get((month, stage))
+        earlier = STAGES[: STAGES.index(stage)]
+        return end is None or any(self._successes.get((month, other), end) > end for other in earlier)
+
+    def _add(self, stage: str, months: Sequence[str], outcome: str, start: int) -> None:
+        # Stages are ordered by their ends, so an end is put after all logged ones even if clocks disagree.
+        end = max(_now_in_micros(), max(self._successes.values(), default=0) + 1)
+        attempt = {"stage": stage, "try_number": 1, "outcome": outcome, "started_at": start, "ended_at": end}
+        rows = [attempt | {"run_id": secrets.randbits(63), "month_arg": month} for month in months]
+        entries = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(self._table.schema)))
+        self._table.append(self._table.spark.createDataFrame(entries).coalesce(1))
+        if outcome == "success":
+            self._successes |= {(month, stage): end for month in months}

@@ -42,7 +42,7 @@ def conform(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def fingerprint(lines: DataFrame) -> Column:
+def _fingerprint(lines: DataFrame) -> Column:
     """The ``row_hash`` of conformed lines. A source column that they lack counts as null."""
     present = set(lines.columns)
     texts = [F.col(name) if name in present else F.lit(None) for name in SOURCE_COLUMNS]
@@ -51,10 +51,7 @@ def fingerprint(lines: DataFrame) -> Column:
 
 
 def to_silver(lines: DataFrame) -> DataFrame:
-    """Clean bronze lines, in a batch or a stream. No line is dropped: what cannot be read becomes null.
-
-    Cleaning doubles a line's size in a shuffle, so jobs do it after their last one.
-    """
+    """Clean bronze lines, in a batch or a stream. No line is dropped: what cannot be read becomes null."""
     lines = conform(lines)
     return lines.withColumns(
         {
@@ -63,16 +60,11 @@ def to_silver(lines: DataFrame) -> DataFrame:
             QUANTITY: parse_amount(F.col(RAW_QUANTITY)),
             DATE: parse_date(F.col(RAW_DATE)),
             "ingest_ts": F.current_timestamp(),
-            "row_hash": fingerprint(lines),
+            "row_hash": _fingerprint(lines),
         }
     )
 
 
-def to_bronze(silver: DataFrame) -> DataFrame:
-    """Lines without what ``to_silver`` adds."""
-    return silver.drop(FOB, PESOS, QUANTITY, DATE, "ingest_ts", "row_hash")
-
-
 def record_months(lake: Lake, months: Sequence[str]) -> dict[str, int]:
     """Write the run records of silver months as they now are, and return their row counts."""
     counts = lake.silver.row_counts(months)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tradelake.functions.periods import MONTH_KEY
 from tradelake.schema import DESTINATION, EXPORTER_ID, EXPORTER_NAME, MONTH, PRODUCT, SILVER_SCHEMA
 from tradelake.sources import storage
-from tradelake.sources.tables import MonthlyTable, Table
+from tradelake.sources.tables import LINE_ENCODING, MonthlyTable, Table
 
 COMPANY_SCHEMA = f"{EXPORTER_ID} string, {EXPORTER_NAME} string"
 FILE_INDEX_SCHEMA = "source_name string, checksum_sha256 string, ingest_ts timestamp, size_bytes bigint"
@@ -45,7 +45,7 @@ class Lake:
 
         self.file_index = self.table("metadata/processed_files", FILE_INDEX_SCHEMA)
         self.stage_runs = self.table("metadata/stage_runs", STAGE_RUNS_SCHEMA)
-        self.silver = self.monthly_table("silver", SILVER_SCHEMA)
+        self.silver = self.line_table("silver", SILVER_SCHEMA)
 
         self.month_totals = self.table("gold/total_fob_mes", f"{MONTH} string, total_fob_usd double")
         self.company_totals = self.monthly_table(
@@ -72,6 +72,10 @@ class Lake:
         """A table in this lake that is partitioned by month."""
         return MonthlyTable(self.spark, f"{self.root}/{relative_path}", schema)
 
+    def line_table(self, relative_path: str, schema: str) -> MonthlyTable:
+        """A ``monthly_table`` that holds whole lines, and is encoded for them."""
+        return MonthlyTable(self.spark, f"{self.root}/{relative_path}", schema, LINE_ENCODING)
+
     def bronze_months(self) -> list[str]:
         """The months that have a bronze folder, ascending."""
         names = (entry.base_name for entry in storage.entries(self.bronze) if not entry.is_file)

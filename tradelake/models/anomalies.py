@@ -8,7 +8,7 @@ market, which is all there is for a newcomer or a line without an exporter.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.arithmetic import exact_sum
+from tradelake.functions.arithmetic import rounded_sum
 from tradelake.functions.identifiers import format_id, name_key, strip_id_marks
 from tradelake.models.prices import fit_unit_values, log_unit_value, with_usual_price
 from tradelake.operators.joins import lookup
@@ -41,15 +41,19 @@ HABITS = {
 
 def _observations(silver: DataFrame) -> DataFrame:
     """Lines with tidied keys, their ``price`` in robust deviations from the usual, and their log ``volume``."""
-    exporter = F.when(F.trim(EXPORTER_ID) != "", format_id(F.col("bare_id")))
     price = (log_unit_value() - F.col("usual.log_price")) / F.greatest("usual.spread", F.lit(LEAST_SPREAD))
-    priced = with_usual_price(silver, fit_unit_values(silver), LEAST_PRICE_SUPPORT)
-    return priced.withColumn("bare_id", strip_id_marks(F.col(EXPORTER_ID))).select(
+    # Tidying is costly, so it is done once per spelling and not once per line.
+    ids = silver.groupBy(EXPORTER_ID).agg(format_id(strip_id_marks(F.col(EXPORTER_ID))).alias("tidy_id"))
+    damaged_ids = materialize(ids).where(F.col("tidy_id") != F.col(EXPORTER_ID))
+    places = silver.groupBy(DESTINATION).agg(name_key(F.col(DESTINATION)).alias("place"))
+    lines = with_usual_price(silver, fit_unit_values(silver), LEAST_PRICE_SUPPORT)
+    lines = lookup(lines, damaged_ids, [EXPORTER_ID], "left")
+    return lookup(lines, places, [DESTINATION], "left").select(
         *line_key(silver),
         *SHOWN_COLUMNS,
-        exporter.alias("exporter"),
+        F.when(F.trim(EXPORTER_ID) != "", F.coalesce("tidy_id", EXPORTER_ID)).alias("exporter"),
         "code",
-        name_key(F.col(DESTINATION)).alias("place"),
+        "place",
         price.alias("price"),
         F.log(QUANTITY).alias("volume"),
     )
@@ -59,9 +63,8 @@ def _habit(measures: list[str]) -> Column:
     """An aggregate: the number of ``lines``, and the moments of each measure."""
 
     def moments(value: Column) -> Column:
-        return F.struct(
-            F.count(value).alias("count"), exact_sum(value).alias("sum"), exact_sum(value * value).alias("squares")
-        )
+        total, squares = rounded_sum(value), rounded_sum(value * value)
+        return F.struct(F.count(value).alias("count"), total.alias("sum"), squares.alias("squares"))
 
     return F.struct(F.count("*").alias("lines"), *(moments(F.col(name)).alias(name) for name in measures))
 

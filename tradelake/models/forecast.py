@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake.analytics.facts import chapter_totals
-from tradelake.functions.arithmetic import exact_sum
+from tradelake.functions.arithmetic import exact_sum, rounded_sum
 from tradelake.operators.lineage import materialize
 from tradelake.operators.months import collect_months
 from tradelake.schema import MONTH
@@ -42,23 +42,26 @@ def _term_values(spark: SparkSession, training: Sequence[str], targets: Sequence
 
 def _own_fits(totals: DataFrame, terms: DataFrame, month_count: int) -> DataFrame:
     """Per chapter: its mean ``level`` and, relative to that, its coefficients and residual ``noise``."""
-    value = F.greatest("total_fob", F.lit(0.0))
-    level = exact_sum(value) / month_count
-    coefficients = {name: F.try_divide(exact_sum(value * F.col(name)), level) for name in TERMS}
-    variation = F.try_divide(F.sum(value * value), level * level) - month_count
-    unexplained = variation - sum(coefficient * coefficient for coefficient in coefficients.values())
-    noise = F.greatest(F.round(unexplained / max(month_count - 1 - len(TERMS), 1), 9), F.lit(LEAST_NOISE))
-    named = (coefficient.alias(name) for name, coefficient in coefficients.items())
-    return totals.join(terms, MONTH).groupBy("hs2").agg(level.alias("level"), noise.alias("noise"), *named)
+    value, relative = F.greatest("total_fob", F.lit(0.0)), F.col("relative")
+    coefficients = (rounded_sum(relative * F.col(name)).alias(name) for name in TERMS)
+    unexplained = F.col("squares") - month_count - sum(F.col(name) ** 2 for name in TERMS)
+    return (
+        totals.join(terms, MONTH)
+        .withColumn("level", exact_sum(value, Window.partitionBy("hs2")) / month_count)
+        .withColumn("relative", F.try_divide(value, "level"))
+        .groupBy("hs2", "level")
+        .agg(rounded_sum(relative**2).alias("squares"), *coefficients)
+        .withColumn("noise", F.greatest(unexplained / max(month_count - 1 - len(TERMS), 1), F.lit(LEAST_NOISE)))
+    )
 
 
 def _shrunken(fits: DataFrame) -> DataFrame:
     """Blend each coefficient with its precision-weighted mean over all chapters."""
     weight = 1 / F.col("noise")
-    moments = []
+    total_weight, moments = rounded_sum(weight), []
     for name in TERMS:
-        mean = exact_sum(weight * F.col(name)) / exact_sum(weight)
-        beyond_noise = (exact_sum(weight * F.col(name) ** 2) - F.count("*")) / exact_sum(weight) - mean**2
+        mean = rounded_sum(weight * F.col(name)) / total_weight
+        beyond_noise = (rounded_sum(weight * F.col(name) ** 2) - F.count("*")) / total_weight - mean**2
         moments.append(F.struct(F.coalesce(mean, F.lit(0.0)), F.greatest(beyond_noise, F.lit(0.0))).alias(name))
     pooled = fits.where(F.col("level") > 0).agg(*moments).first()
     return fits.withColumns(

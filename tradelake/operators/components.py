@@ -1,15 +1,39 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain
-of n links needs about log n iterations, and no step gathers a node's neighbours in one place.
+of n links needs about log n iterations, and no step gathers a node's neighbours in one place. Like
+a partial aggregate, every task first merges what its own links connect, which saves iterations.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.operators.joins import lookup
 from tradelake.operators.lineage import materialize
 
+LINKS_PER_TASK = 500_000
+
+
+def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from each node to the smallest that they connect it to."""
+    if not (batches := list(batches)):
+        return
+    links = pa.concat_batches(batches)
+    nodes = pa.concat_arrays(links.columns).unique().sort()
+    ends = np.array([pc.index_in(end, nodes) for end in links.columns])
+    roots = np.arange(len(nodes))
+    while np.not_equal(*roots[ends]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    yield pa.record_batch({"node": nodes, "parent": nodes.take(roots)}).filter(roots != np.arange(len(nodes)))
+
 
 def _with_lowest_parent(links: DataFrame, of: str) -> DataFrame:
     """Add ``lowest``: the smallest of the link's end ``of`` and all that this end points to."""
@@ -35,14 +59,15 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("is_child") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(edges: DataFrame, left: str, right: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest node it is connected to.
 
     These smallest nodes have no row, like nodes without an edge: both are their own component.
     """
     links = edges.where(F.col(left) != F.col(right))
-    links = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
-    links = materialize(links.distinct())
+    links = materialize(links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")))
+    if tasks := math.ceil(links.count() / links_per_task):
+        links = materialize(links.repartitionByRange(tasks, "parent", "node").mapInArrow(_merge_in_task, links.schema))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from tradelake.operators.lineage import materialize
+from tradelake.operators.months import arrange_by_month, gather_months
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_VALUE = 16
@@ -27,13 +28,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure how much memory the rows would take."""
-    lengths = [
-        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-        for field in rows.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
-    row_bytes = reduce(add, lengths, F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("bigint"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    sizes = (_value_bytes(rows[index], field.dataType) for index, field in enumerate(rows.schema))
+    return rows.agg(F.sum(reduce(add, sizes))).first()[0] or 0
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return reduce(add, (_value_bytes(value[field.name], field.dataType) for field in data_type))
+    if isinstance(data_type, NumericType):
+        return F.lit(BYTES_PER_VALUE)
+    return F.zeroifnull(F.octet_length(value.cast("string"))) + BYTES_PER_VALUE
 
 
 def salted_join(
@@ -41,8 +45,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits each hot key of ``rows`` over several tasks.
 
-    Only the entries of hot keys are copied. The salt is a hash of the whole row, so a retried task
-    routes its rows as before; rows must therefore differ in some column, such as an id.
+    Only the entries of hot keys are copied. A row's salt is the partition it comes from. That spreads
+    even rows that are equal in every column, and a retried task routes its rows as it did before.
     """
     key_hash = F.xxhash64(*keys)
     hot_keys = (
@@ -54,23 +58,30 @@ def salted_join(
     hot_keys = F.broadcast(materialize(hot_keys))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        return side.join(hot_keys, key_hash == F.col("_key"), "left").select(*side.columns, salt.alias("_salt"))
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, key_hash == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    spread = salted(rows, F.spark_partition_id() % salts)
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many, possibly skewed ``rows`` to a ``table`` with few entries per key.
 
     The table is computed and measured first. If it is small it is broadcast and the rows are not
     shuffled at all; otherwise the join is salted.
     """
     table = materialize(table)
-    if size_in_bytes(table) <= broadcast_bytes:
+    if size_in_bytes(table) <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
+
+
+def lookup_by_month(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``lookup``, leaving the rows fit to be written by month. Where possible, they never move."""
+    table = materialize(table)
+    if size_in_bytes(table) <= BROADCAST_BYTES:
+        arranged, _ = arrange_by_month(rows)
+        return join_null_safe(arranged, F.broadcast(table), keys, how)
+    return gather_months(salted_join(rows, table, keys, how))

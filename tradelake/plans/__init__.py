@@ -1,6 +1,7 @@
-"""Named queries: each job and analysis, run from start to end on a snapshot of a lake's inputs.
+"""Named queries: each job and analysis from start to end, as a function that returns a DataFrame.
 
-Every query takes a session and the snapshot's folder, and returns a DataFrame. One that writes does so
-into a new lake under ``spark.checkpoint.dir`` and returns what it reads back, so a job can be tried on
-real inputs without touching a real lake.
+Every query takes a session and the folder of a snapshot of a lake's inputs. One that writes does so into
+a new lake under ``spark.checkpoint.dir`` and returns what it reads back, so a job can be tried on real
+inputs without touching a real lake. The analyses, in ``reports``, ``audits`` and ``estimates``, also
+take a ``Lake`` in place of the folder, and then read its written silver and gold.
 """

@@ -1,97 +1,96 @@
-"""Queries that look for damage and doubt in the lines."""
+"""Analyses that look for damage and doubt in the lines, and in the runs that loaded them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.analytics import cleaning, identity, master_data, trends, validation
+from tradelake.analytics import cleaning, identity, master_data, operations, validation
 from tradelake.jobs.gold import publish
-from tradelake.plans.snapshot import Snapshot
-from tradelake.schema import MONTH, RAW_FOB
+from tradelake.plans.inputs import Source, inputs_of
+from tradelake.schema import MONTH, RAW_FOB, line_key
 
 
-def cleaning_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_failures(spark: SparkSession, source: Source) -> DataFrame:
     """Per month and field, the values that cleaning finds missing, cannot read or may misread."""
-    return cleaning.field_failures(Snapshot(spark, data_dir).silver())
+    return cleaning.field_failures(inputs_of(spark, source).silver())
 
 
-def multi_number_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_number_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """The lines whose dollar amount holds several numbers under the lenient reading."""
-    lines = cleaning.multi_number_lines(Snapshot(spark, data_dir).table("export_lines"))
-    return lines.select("line_id", MONTH, RAW_FOB, "tokens", "token_sum")
+    lines = cleaning.multi_number_lines(inputs_of(spark, source).silver())
+    return lines.select(*line_key(lines), MONTH, RAW_FOB, "tokens", "token_sum")
 
 
-def amount_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_rule_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, how far the cleaned, the raw and the lenient reading of the dollar amount disagree."""
-    return cleaning.compare_amount_readings(Snapshot(spark, data_dir).silver())
+    return cleaning.compare_amount_readings(inputs_of(spark, source).silver())
 
 
-def format_exporter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_exporter_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Every spelling of an exporter id with the id it means."""
-    return cleaning.exporter_id_spellings(Snapshot(spark, data_dir).table("export_lines"))
+    return cleaning.exporter_id_spellings(inputs_of(spark, source).silver())
 
 
-def tariff_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_code_repair(spark: SparkSession, source: Source) -> DataFrame:
     """Every spelling of a tariff code with the code it means, and the value booked under it."""
-    return cleaning.tariff_code_spellings(Snapshot(spark, data_dir).silver())
+    return cleaning.tariff_code_spellings(inputs_of(spark, source).silver())
 
 
-def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's joined and safe fingerprints, and whether the joined one confuses it with another."""
-    return cleaning.fingerprint_ambiguity(Snapshot(spark, data_dir).silver())
+def destination_spellings(spark: SparkSession, source: Source) -> DataFrame:
+    """Every spelling of a destination with its usual one, and the country's value over all its spellings."""
+    return cleaning.destination_spellings(inputs_of(spark, source).silver())
 
 
-def month_keys_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each month occurs among the lines, the repeated deliveries and the run log."""
-    snapshot = Snapshot(spark, data_dir)
-    keys = {
-        "export_rows": snapshot.optional_table("export_lines", MONTH),
-        "resent_rows": snapshot.optional_table("resent_lines", MONTH),
-        "run_rows": snapshot.optional_table("stage_runs", "month_arg"),
-    }
-    return trends.month_coverage(spark, keys)
+def row_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
+    """Each line's joined and safe fingerprints, and whether the joined one confuses it with another."""
+    return cleaning.fingerprint_ambiguity(inputs_of(spark, source).silver())
 
 
-def fob_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def fob_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The lines whose value is far outside the usual range of their tariff chapter."""
-    return validation.value_outliers(Snapshot(spark, data_dir).silver())
+    return validation.value_outliers(inputs_of(spark, source).silver())
 
 
-def exchange_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def exchange_rate_check(spark: SparkSession, source: Source) -> DataFrame:
     """The lines whose pesos and dollars are over 10% off the rate that the day's lines imply."""
-    return validation.exchange_rate_outliers(Snapshot(spark, data_dir).silver())
+    return validation.exchange_rate_outliers(inputs_of(spark, source).silver())
 
 
-def late_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_declarations(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each reporting month was declared in earlier or later months."""
-    return validation.declaration_lags(Snapshot(spark, data_dir).silver())
+    return validation.declaration_lags(inputs_of(spark, source).silver())
 
 
-def serial_number_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def serial_number_check(spark: SparkSession, source: Source) -> DataFrame:
     """The declarations whose line numbers are repeated, missing or unreadable."""
-    return validation.serial_number_faults(Snapshot(spark, data_dir).table("export_lines"))
+    return validation.serial_number_faults(inputs_of(spark, source).silver())
 
 
-def unit_value_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_value_clipping(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's typical value per unit, once outlying lines are removed until none is left."""
-    return validation.typical_unit_values(Snapshot(spark, data_dir).silver())
+    return validation.typical_unit_values(inputs_of(spark, source).silver())
 
 
-def exporter_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def exporter_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of exporter ids that shared names link, directly or through a chain of renames."""
-    return identity.identity_groups(Snapshot(spark, data_dir).table("export_lines"))
+    return identity.identity_groups(inputs_of(spark, source).silver())
 
 
-def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_company_names(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of company names that are one typing error apart."""
-    return identity.similar_names(Snapshot(spark, data_dir).table("export_lines"))
+    return identity.similar_names(inputs_of(spark, source).silver())
 
 
-def company_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     """Which company each month's stored ids and names belong to, and on what evidence."""
-    return master_data.resolve_companies(Snapshot(spark, data_dir).silver())
+    return master_data.resolve_companies(inputs_of(spark, source).silver())
 
 
-def company_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_master_records(spark: SparkSession, source: Source) -> DataFrame:
     """Write and return one record per real company, with its total restated over all its spellings."""
-    snapshot = Snapshot(spark, data_dir)
-    crosswalk = publish(snapshot.lake, "company_crosswalk", master_data.resolve_companies(snapshot.silver()))
-    return publish(snapshot.lake, "dim_empresa_master", master_data.master_records(crosswalk))
+    inputs = inputs_of(spark, source)
+    crosswalk = publish(inputs.lake, "company_crosswalk", master_data.resolve_companies(inputs.silver()))
+    return publish(inputs.lake, "dim_empresa_master", master_data.master_records(crosswalk))
+
+
+def stage_run_health(spark: SparkSession, source: Source) -> DataFrame:
+    """How often each stage failed, hung or needed a retry, and how long it took, by month of running."""
+    return operations.stage_health(inputs_of(spark, source).stage_runs())

@@ -1,4 +1,4 @@
-"""Queries answered by sketches and by learned models."""
+"""Analyses answered by sketches and by learned models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,48 +6,48 @@ from pyspark.sql import functions as F
 from tradelake.analytics import sketches
 from tradelake.jobs.gold import publish
 from tradelake.models import anomalies, forecast, prices, segments
-from tradelake.plans.snapshot import Snapshot
-from tradelake.schema import FOB
+from tradelake.plans.inputs import Source, inputs_of
+from tradelake.schema import FOB, line_key
 
 
-def approx_distinct_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different declarations, serials, exporters, products and lines each month has."""
-    return sketches.distinct_counts(Snapshot(spark, data_dir).table("export_lines"))
+    return sketches.distinct_counts(inputs_of(spark, source).silver())
 
 
-def approx_rolling_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_exporters(spark: SparkSession, source: Source) -> DataFrame:
     """About how many exporters served each destination in rolling six months, from stored sketches."""
-    snapshot = Snapshot(spark, data_dir)
-    stored = publish(snapshot.lake, "exporter_sketches", sketches.exporter_sketches(snapshot.table("export_lines")))
+    inputs = inputs_of(spark, source)
+    stored = publish(inputs.lake, "exporter_sketches", sketches.exporter_sketches(inputs.silver()))
     return sketches.rolling_exporters(stored)
 
 
-def approx_fob_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fob_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate quartiles and 99th percentile of line value per tariff chapter."""
-    return sketches.chapter_quantiles(Snapshot(spark, data_dir).silver())
+    return sketches.chapter_quantiles(inputs_of(spark, source).silver())
 
 
-def approx_dominant_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_dominant_exporters(spark: SparkSession, source: Source) -> DataFrame:
     """The exporters with at least 1% of a month's value, to within 0.2% of that value."""
-    return sketches.dominant_exporters(Snapshot(spark, data_dir).silver())
+    return sketches.dominant_exporters(inputs_of(spark, source).silver())
 
 
-def hs2_fob_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def hs2_fob_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each chapter's value in the last six months, forecast from the months before and as it came."""
-    return forecast.backtest_chapters(Snapshot(spark, data_dir).silver())
+    return forecast.backtest_chapters(inputs_of(spark, source).silver())
 
 
-def expected_fob_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_fob_model(spark: SparkSession, source: Source) -> DataFrame:
     """What each line of the last three months should be worth by earlier prices, and what it declares."""
-    lines = prices.backtest_expected_values(Snapshot(spark, data_dir).silver())
-    return lines.select("line_id", F.col(FOB).alias("declared_fob"), "expected_fob")
+    lines = prices.backtest_expected_values(inputs_of(spark, source).silver())
+    return lines.select(*line_key(lines), F.col(FOB).alias("declared_fob"), "expected_fob")
 
 
-def exporter_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def exporter_segments(spark: SparkSession, source: Source) -> DataFrame:
     """The exporters in five segments of similar size and reach."""
-    return segments.segment_exporters(Snapshot(spark, data_dir).silver())
+    return segments.segment_exporters(inputs_of(spark, source).silver())
 
 
-def line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every line, scored by how unusual its product, destination, price and volume are for its exporter."""
-    return anomalies.anomaly_scores(Snapshot(spark, data_dir).silver())
+    return anomalies.anomaly_scores(inputs_of(spark, source).silver())

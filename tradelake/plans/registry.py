@@ -2,19 +2,31 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tradelake.plans import audits, estimates, files, layers, reports, streams, upkeep
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
-def named_queries() -> dict[str, Query]:
-    """Every function of this package that takes a session and a snapshot's folder."""
+def _functions_of(argument: str, *modules: ModuleType) -> dict[str, Query]:
     return {
         name: function
-        for module in (files, layers, upkeep, reports, audits, estimates, streams)
+        for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters) == ["spark", argument]
     }
+
+
+def analyses() -> dict[str, Query]:
+    """The queries that take a session and either a lake or a snapshot's folder."""
+    return _functions_of("source", reports, audits, estimates)
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries. Each takes a session and a snapshot's folder."""
+    return _functions_of("data_dir", files, layers, upkeep, streams) | analyses()

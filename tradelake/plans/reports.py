@@ -1,127 +1,132 @@
-"""Queries about export value: over time, and by company, destination and product."""
+"""Analyses of export value: over time, and by company, destination and product."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.analytics import companies, concentration, dashboard, destinations, facts, products, trends
+from tradelake.analytics import companies, concentration, dashboard, destinations, products, trends
 from tradelake.jobs.gold import publish
-from tradelake.plans.snapshot import Snapshot
+from tradelake.plans.inputs import Source, inputs_of
 
 
-def monthly_fob_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_fob_series(spark: SparkSession, source: Source) -> DataFrame:
     """Total export value, month by month."""
-    return trends.monthly_series(facts.month_totals(Snapshot(spark, data_dir).silver()))
+    return trends.monthly_series(inputs_of(spark, source).month_facts())
 
 
-def monthly_fob_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_fob_change(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's change against the month before and the same month a year earlier."""
-    return trends.monthly_change(facts.month_totals(Snapshot(spark, data_dir).silver()))
+    return trends.monthly_change(inputs_of(spark, source).month_facts())
 
 
-def monthly_fob_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_fob_moving_average(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly total, smoothed over three calendar months."""
-    return trends.moving_average(facts.month_totals(Snapshot(spark, data_dir).silver()))
+    return trends.moving_average(inputs_of(spark, source).month_facts())
 
 
-def top_companies_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_change_breakdown(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's change in value, split among the exporters that entered, left, grew and shrank."""
+    return trends.change_breakdown(inputs_of(spark, source).company_facts())
+
+
+def top_companies_latest_month(spark: SparkSession, source: Source) -> DataFrame:
     """The ten companies that exported most in the latest month."""
-    return companies.top_companies(facts.company_totals(Snapshot(spark, data_dir).silver()))
+    return companies.top_companies(inputs_of(spark, source).company_facts())
 
 
-def company_ranks_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_ranks_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Write and return every company's rank within each month."""
-    snapshot = Snapshot(spark, data_dir)
-    ranks = companies.company_ranks(facts.company_totals(snapshot.silver()))
-    return publish(snapshot.lake, "company_ranks_by_month", ranks, by_month=True)
+    inputs = inputs_of(spark, source)
+    ranks = companies.company_ranks(inputs.company_facts())
+    return publish(inputs.lake, "company_ranks_by_month", ranks, by_month=True)
 
 
-def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Write and return each exporter's active period, volume, main destination and main chapter."""
-    snapshot = Snapshot(spark, data_dir)
-    return publish(snapshot.lake, "dim_empresa_profile", companies.exporter_profiles(snapshot.silver()))
+    inputs = inputs_of(spark, source)
+    return publish(inputs.lake, "dim_empresa_profile", companies.exporter_profiles(inputs.silver()))
 
 
-def company_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_name_history(spark: SparkSession, source: Source) -> DataFrame:
     """Write and return which name each exporter id carried during which months."""
-    snapshot = Snapshot(spark, data_dir)
-    return publish(snapshot.lake, "dim_empresa_history", companies.name_history(snapshot.table("export_lines")))
+    inputs = inputs_of(spark, source)
+    return publish(inputs.lake, "dim_empresa_history", companies.name_history(inputs.silver()))
 
 
-def company_concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_concentration_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The full Pareto curve of companies over the last twelve months."""
-    return concentration.concentration_curve(facts.company_totals(Snapshot(spark, data_dir).silver()))
+    return concentration.concentration_curve(inputs_of(spark, source).company_facts())
 
 
-def top_company_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_company_shares(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each month's value held by its largest one, three, five and ten companies."""
-    return concentration.leader_shares(facts.company_totals(Snapshot(spark, data_dir).silver()))
+    return concentration.leader_shares(inputs_of(spark, source).company_facts())
 
 
-def concentration_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def concentration_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """The months in which the share of the five largest companies grew."""
-    return concentration.rising_concentration(facts.company_totals(Snapshot(spark, data_dir).silver()))
+    return concentration.rising_concentration(inputs_of(spark, source).company_facts())
 
 
-def rolling_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Over rolling twelve months: how many companies make 80% of the value, and how unequal all are."""
-    return concentration.rolling_curve(facts.company_totals(Snapshot(spark, data_dir).silver()))
+    return concentration.rolling_curve(inputs_of(spark, source).company_facts())
 
 
-def product_exporter_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_exporter_dependence(spark: SparkSession, source: Source) -> DataFrame:
     """How much each product depended on a few exporters over the last twelve months."""
-    return concentration.exporter_dependence(Snapshot(spark, data_dir).silver())
+    return concentration.exporter_dependence(inputs_of(spark, source).silver())
 
 
-def top_destinations_6m(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_destinations_6m(spark: SparkSession, source: Source) -> DataFrame:
     """The fifteen destinations with the most value over the last six months."""
-    return destinations.top_destinations(facts.destination_totals(Snapshot(spark, data_dir).silver()))
+    return destinations.top_destinations(inputs_of(spark, source).destination_facts())
 
 
-def destination_ranks_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_ranks_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Write and return every destination's rank within each month, beside its rank a month before."""
-    snapshot = Snapshot(spark, data_dir)
-    ranks = destinations.destination_ranks(facts.destination_totals(snapshot.silver()))
-    return publish(snapshot.lake, "destination_ranks_by_month", ranks, by_month=True)
+    inputs = inputs_of(spark, source)
+    ranks = destinations.destination_ranks(inputs.destination_facts())
+    return publish(inputs.lake, "destination_ranks_by_month", ranks, by_month=True)
 
 
-def destination_shipment_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_shipment_means(spark: SparkSession, source: Source) -> DataFrame:
     """Each destination's shipments and mean values over the last six months."""
-    return destinations.shipment_means(Snapshot(spark, data_dir).silver())
+    return destinations.shipment_means(inputs_of(spark, source).silver())
 
 
-def destination_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_mix_shift(spark: SparkSession, source: Source) -> DataFrame:
     """The chapters' shares of what each destination buys: the last six months against the six before."""
-    return destinations.mix_shift(Snapshot(spark, data_dir).silver())
+    return destinations.mix_shift(inputs_of(spark, source).silver())
 
 
-def top_products_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_month_pivot(spark: SparkSession, source: Source) -> DataFrame:
     """The ten leading tariff codes month by month; the grid is also written wide, for a heat map."""
-    snapshot = Snapshot(spark, data_dir)
-    grid = products.top_product_grid(snapshot.silver())
-    publish(snapshot.lake, "top_products_by_month", products.widen_grid(grid))
+    inputs = inputs_of(spark, source)
+    grid = products.top_product_grid(inputs.silver())
+    publish(inputs.lake, "top_products_by_month", products.widen_grid(grid))
     return grid
 
 
-def product_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_month_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each tariff code's monthly value, by the cleaned amount and by the lenient reading."""
-    return products.totals_by_both_readings(Snapshot(spark, data_dir).silver())
+    return products.totals_by_both_readings(inputs_of(spark, source).silver())
 
 
-def product_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_trend_slopes(spark: SparkSession, source: Source) -> DataFrame:
     """Rising and falling products: a straight trend through each code's monthly value."""
-    return products.trend_slopes(Snapshot(spark, data_dir).silver())
+    return products.trend_slopes(inputs_of(spark, source).silver())
 
 
-def hs2_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def hs2_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each tariff chapter's value and share, month by month."""
-    return products.chapter_trend(Snapshot(spark, data_dir).silver())
+    return products.chapter_trend(inputs_of(spark, source).silver())
 
 
-def hs2_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def hs2_seasonal_index(spark: SparkSession, source: Source) -> DataFrame:
     """How each chapter's calendar months compare with its average month."""
-    return products.seasonal_index(Snapshot(spark, data_dir).silver())
+    return products.seasonal_index(inputs_of(spark, source).silver())
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Write and return value, lines and exporters by month, destination and chapter, with all subtotals."""
-    snapshot = Snapshot(spark, data_dir)
-    return publish(snapshot.lake, "dashboard_cube", dashboard.value_cube(snapshot.silver()))
+    inputs = inputs_of(spark, source)
+    return publish(inputs.lake, "dashboard_cube", dashboard.value_cube(inputs.silver()))

@@ -11,7 +11,9 @@ stage_runs          the log of earlier attempts at a stage
 """
 
 import math
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,11 @@ from tradelake.operators.lineage import scratch_folder
 from tradelake.schema import BRONZE_LINES_SCHEMA, DELIVERED_LINES_SCHEMA, MONTH
 from tradelake.sources import storage
 from tradelake.sources.folders import write_files
-from tradelake.sources.tables import Table
+from tradelake.sources.tables import LINE_ENCODING, Table
 from tradelake.streaming.runner import watch_folder
 
 REPLAY_BATCHES = 3
+SMALL_FILE_ROWS = 10_000
 
 # The tables that can be replayed as streams, with their schemas.
 STREAM_SCHEMAS = {
@@ -94,24 +97,39 @@ class Snapshot:
         write_files(self.table("bronze_files").select(path.alias("path"), "content"))
         return self.lake.bronze_months()
 
-    def replay(self, name: str) -> DataFrame:
-        """An input table as a stream that arrives in several batches, one of too few files being cut up first."""
-        rows, inbox = self.table(name), self._path(name)
-        file_count = len(rows.inputFiles())
-        if file_count < REPLAY_BATCHES:
-            inbox = scratch_folder(self.spark, "inbox")
-            wanted_files = REPLAY_BATCHES * self.spark.sparkContext.defaultParallelism
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted_files)).parquet(inbox)
-            file_count = sum(entry.extension == "parquet" for entry in storage.entries(inbox))
-        return watch_folder(self.spark, inbox, STREAM_SCHEMAS[name], files_per_replay_batch(file_count))
+    def replay(self, name: str, job: Callable[[Lake, DataFrame], None], columns: Sequence[str] = ("*",)) -> None:
+        """Run a streaming job over an input table, of which it uses ``columns``, in several batches.
+
+        A table of several files is streamed from where it lies. Any other is cut into files first. These
+        are dropped into an inbox lot by lot, and the job stops after each lot and resumes for the next.
+        """
+        rows, schema = self.table(name), STREAM_SCHEMAS[name]
+        if (file_count := len(rows.inputFiles())) >= REPLAY_BATCHES:
+            job(self.lake, watch_folder(self.spark, self._path(name), schema, per_replay_batch(file_count)))
+            return
+        outbox, inbox = f"{self.lake.root}/outbox", f"{self.lake.root}/inbox"
+        file_names = _cut_into_files(rows.select(*columns), outbox)
+        storage.make_folder(inbox)
+        for lot in batched(file_names, per_replay_batch(len(file_names))):
+            for file_name in lot:
+                storage.move(f"{outbox}/{file_name}", f"{inbox}/{file_name}")
+            job(self.lake, watch_folder(self.spark, inbox, schema))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
-def files_per_replay_batch(file_count: int) -> int:
-    """How many of these files each batch of a replay takes."""
-    return max(math.ceil(file_count / REPLAY_BATCHES), 1)
+def per_replay_batch(count: int) -> int:
+    """How many of ``count`` files or rows each batch of a replay takes."""
+    return max(math.ceil(count / REPLAY_BATCHES), 1)
+
+
+def _cut_into_files(rows: DataFrame, folder: str) -> list[str]:
+    """Write the rows as up to one file per core and batch, and return the files' names in row order."""
+    batch_rows = per_replay_batch(rows.count())
+    batch_files = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(batch_rows / SMALL_FILE_ROWS))
+    rows.write.options(**LINE_ENCODING, maxRecordsPerFile=math.ceil(batch_rows / batch_files)).parquet(folder)
+    return sorted(entry.base_name for entry in storage.entries(folder) if entry.extension == "parquet")
 
 
 def snapshot_path(file_path: Column) -> Column:

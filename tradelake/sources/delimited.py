@@ -9,7 +9,6 @@ each range's first record starts and which number it has.
 
 import codecs
 import re
-from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa

@@ -5,8 +5,8 @@ bytes it needs, and bytes never cross a shuffle. Spark's ``binaryFile`` source c
 it leaves out empty files, which the lake has to report.
 """
 
-import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from tradelake.operators.lineage import materialize
-from tradelake.operators.ordering import ranked
 from tradelake.sources import storage
 
 BYTES_PER_TASK = 128 * 1024 * 1024
@@ -27,6 +26,9 @@ FILES_PER_BATCH = 10_000
 # Opening a file takes about as long as reading this many bytes of it.
 OPENING_COST = 128 * 1024
 
+# Files that share a task differ in cost by less than this factor.
+SIZE_CLASS_RATIO = 8.0
+
 _LISTING_SCHEMA = (
     StructType()
     .add("folder", StringType())
@@ -59,17 +61,21 @@ def list_files(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
 
 
 def deal(pieces: DataFrame, size: Column, order: Sequence[str] = ("path",)) -> DataFrame:
-    """Share files, or ranges of them, among tasks so that each has about as many bytes to read.
+    """Partition files, or ranges of them, so that each task has about as many bytes to read.
 
-    Every task gets a stretch of the ``order``. The lines of a month folder thus stay together, and can
-    be written by month without a shuffle.
+    Spark evens out the number of rows, so pieces of very different sizes are partitioned apart. Every
+    task gets a stretch of the ``order``. The lines of a month folder thus stay together, and can be
+    written by month without a shuffle.
     """
-    weighed = pieces.withColumn("_cost", size + OPENING_COST)
-    total_cost = weighed.agg(F.sum("_cost")).first()[0] or 0
-    tasks = max(pieces.sparkSession.sparkContext.defaultParallelism, math.ceil(total_cost / BYTES_PER_TASK))
-    placed = ranked(weighed, [F.asc(name) for name in order], accumulate=["_cost"])
-    midpoint = (F.col("_cost_running") - F.col("_cost") / 2) / F.col("_cost_overall")
-    return placed.repartitionById(tasks, (midpoint * tasks).cast("int")).select(*pieces.columns)
+    cost = size + OPENING_COST
+    size_class = F.floor(F.log(SIZE_CLASS_RATIO, cost / OPENING_COST))
+    class_costs = dict(pieces.groupBy(size_class).agg(F.sum(cost)).collect())
+    task_cost = min(BYTES_PER_TASK, sum(class_costs.values()) / pieces.sparkSession.sparkContext.defaultParallelism)
+    classes = (
+        pieces.where(size_class == number).repartitionByRange(max(round(total / task_cost), 1), *order)
+        for number, total in sorted(class_costs.items(), reverse=True)
+    )
+    return reduce(DataFrame.unionByName, classes, pieces.limit(0))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

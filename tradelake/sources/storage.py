@@ -99,6 +99,12 @@ def copy(source: str, target: str) -> None:
         write_bytes(target, iter(partial(file.read, min(file.size(), COPY_BUFFER_BYTES)), b""))
 
 
+def move(source: str, target: str) -> None:
+    """Give a file a new path, in an existing folder of the same file system."""
+    filesystem, inner = _locate(source)
+    filesystem.move(inner, _locate(target)[1])
+
+
 def read_json(path: str) -> dict | None:
     """A JSON record, or ``None`` if there is none."""
     return json.loads(read_bytes(path)) if exists(path) else None

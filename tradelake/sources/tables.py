@@ -7,9 +7,9 @@ write restores it.
 """
 
 import secrets
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import islice
 from typing import Self
 
@@ -26,6 +26,14 @@ from tradelake.sources.folders import copy_files, list_files
 # Spark takes files and folders whose names begin like this for its own bookkeeping.
 HIDDEN_PREFIXES = (".", "_")
 
+# Most of a line is amounts, free text and a fingerprint, on which dictionaries are wasted work.
+# Light zstd halves the size that snappy leaves and is no slower.
+LINE_ENCODING = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given schema, in a form that the optimizer knows to be empty."""
@@ -43,6 +51,7 @@ class Table:
     spark: SparkSession
     path: str
     schema: str
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -80,10 +89,10 @@ class Table:
         return self.spark.read.schema(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+        return rows.write.options(**self.write_options)
 
     def _publish(self, rows: DataFrame, _months: Sequence[str]) -> None:
-        rows.write.mode("overwrite").parquet(self.path)
+        self._writer(rows).mode("overwrite").parquet(self.path)
 
     def _staged(self, *names: str) -> str:
         return "/".join([self.path.rpartition("/")[0], "_staging", self.name, *names])
@@ -177,9 +186,11 @@ class MonthlyTable(Table):
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Insert ``rows`` or put them in place of those with their month and keys; return their months."""
         months = collect_months(rows)
-        if months:
+        if set(months).intersection(self.months()):
             others = join_null_safe(self.read(months), rows.select(MONTH, *keys), [MONTH, *keys], "left_anti")
             self.rewrite(others.unionByName(rows), months)
+        elif months:
+            self.replace_months(rows, months)
         return months
 
     def compact(self, months: Sequence[str], rows_per_file: int) -> None:
@@ -191,7 +202,7 @@ class MonthlyTable(Table):
             copy_files(data, F.concat_ws("/", F.lit(folder), F.substring_index("path", "/", -2)))
 
         with self._safety_copy(copy_bytes, self.read_as_stored(months).schema, months) as copy:
-            writer = _in_full_files(copy, rows_per_file).write.partitionBy(MONTH)
+            writer = self.without_shuffle()._writer(_in_full_files(copy, rows_per_file))
             self._overwrite(writer.option("maxRecordsPerFile", rows_per_file), months)
 
     def _scan(self, reader: DataFrameReader, months: set[str]) -> DataFrame:
@@ -200,7 +211,7 @@ class MonthlyTable(Table):
         return reader.option("basePath", self.path).parquet(*map(self.month_path, sorted(months)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return (gather_months(rows) if self.gathers_months else rows).write.partitionBy(MONTH)
+        return super()._writer(gather_months(rows) if self.gathers_months else rows).partitionBy(MONTH)
 
     def _publish(self, rows: DataFrame, months: Sequence[str]) -> None:
         self._overwrite(self._writer(rows), months)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tradelake.jobs.discovery import admit_by_checksum, data_files, fingerprints, list_landing
 from tradelake.jobs.run import take_in
 from tradelake.lake import Lake
+from tradelake.session import default_settings
 from tradelake.sources import storage
 from tradelake.streaming.runner import FILES_PER_BATCH, run_stream, watch_folder
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING_COLUMNS = ("file_name", "path", "size_bytes")
+FILES_PER_LISTING_TASK = 200
 
 
 def watch_landing(
@@ -32,9 +34,13 @@ def watch_landing(
         # Spark's file source hides empty files and names with a leading point or underscore.
         is_hidden = (F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[._]")
         hidden = list_landing(lake.spark, folder).where(is_hidden).select(*LISTING_COLUMNS)
-        take_in(lake, data_files(files.unionByName(hidden)))
+        # It also repeats a batch's files for each name in it that looks like a glob, such as "copy [1].xlsx".
+        take_in(lake, data_files(files.unionByName(hidden).distinct()))
 
-    run_stream(lake, "landing", listing, handle, every)
+    # Spark looks up each file of a batch once more, by default in a task of its own.
+    tasks = max(lake.spark.sparkContext.defaultParallelism, files_per_batch // FILES_PER_LISTING_TASK)
+    with default_settings(lake.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
+        run_stream(lake, "landing", listing, handle, every)
 
 
 def keep_checksum_index(lake: Lake, files: DataFrame, every: str | None = None) -> None:

@@ -7,19 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.lake import Lake
 from tradelake.operators.lineage import cached
+from tradelake.session import default_settings
 from tradelake.sources.tables import empty_frame
 
 FILES_PER_BATCH = 1000
 
+# State grows with the number of companies, so it is kept on disk and not on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH, file_format: str = "parquet"
 ) -> DataFrame:
-    """The rows of the files that appear in a folder, in a declared schema."""
+    """The rows of the files that appear in a folder, in a declared schema.
+
+    Keep brackets, braces and wildcards out of the files' paths: Spark reads a batch once more for each such path.
+    """
     # Files that are moved in keep their old times, and must not be passed over as too old.
     return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are fixed at a stream's first start: one per core, if the number of cores is known."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return STATE_ON_DISK
+    return STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def run_stream(
     lake: Lake,
     name: str,
@@ -41,4 +60,6 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{lake.stream_checkpoints}/{name}").awaitTermination()
+    with default_settings(stream.sparkSession, {} if output_mode == "append" else _state_settings(lake.spark)):
+        query = writer.start(checkpointLocation=f"{lake.stream_checkpoints}/{name}")
+    query.awaitTermination()
