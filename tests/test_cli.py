@@ -33,7 +33,10 @@ def test_the_stages_one_by_one(tradelake, spark, lake, tmp_path):
     assert json.loads(tradelake("quality", 202501))["202501"]["negative_valorfob"] == 1
     assert json.loads(tradelake("gold")) == {"rows_silver": 2}
     assert "|ok" in tradelake("reconcile")
+    assert json.loads(tradelake("resume")) == {}
     assert "sin_nombre" in tradelake("report")
+    assert "|inserted" in tradelake("names")
+    assert "|999.0" in tradelake("analyze", "top_company_shares")
     tradelake("sql", "SELECT * FROM total_fob_mes", "--output", tmp_path / "answer")
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [("202501", 999.0)])
 

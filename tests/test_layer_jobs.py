@@ -217,3 +217,22 @@ def test_silver_and_gold_are_registered_with_months_as_text(spark, loaded):
     assert len(catalog.register_tables(loaded)) == 7
     joined = spark.sql("SELECT ingest_month, total_fob FROM top_destinations_by_month JOIN dim_pais USING (pais_destino_final)")
     assert_same_rows(joined, [("202501", 3.0), ("202502", 4.0)])
+
+
+def test_a_stage_run_by_hand_is_logged_with_its_tries_and_makes_later_ones_due(lake):
+    for _ in range(2):
+        with pytest.raises(FileNotFoundError):
+            run.run_stage(lake, run_log.SILVER, ["202501"])
+    put(f"{lake.bronze}/202501", {"a.csv": delimited("1")})
+    for _ in range(2):
+        run.run_stage(lake, run_log.SILVER)
+    attempts = lake.stage_runs.read().select("try_number", "outcome")
+    assert_same_rows(attempts, [(1, "failed"), (2, "failed"), (3, "success"), (1, "success")])
+    assert run.resume(lake) == {"202501": "quality_checks"}
+
+
+def test_kept_lines_have_all_their_columns(spark, lake):
+    silver.load_lines(lake, lines(spark, FEBRUARY, {}, {}, {"fob": "2"}))
+    kept = maintenance.dedupe_lines(lake, lake.silver.read())
+    assert_same_rows(kept.select("line_id", "copy_count", "month_count"), [(1, 3, 2), (4, 1, 1)])
+    assert_same_rows(kept.drop("copy_count", "month_count"), lake.silver.read().where("line_id IN (1, 4)"))

@@ -13,7 +13,7 @@ from tradelake.functions.arithmetic import exact_sum
 from tradelake.functions.identifiers import format_id, name_key, strip_id_marks
 from tradelake.operators.components import connected_components
 from tradelake.operators.edits import one_edit_pairs
-from tradelake.operators.joins import lookup
+from tradelake.operators.joins import lookup, lookup_all
 from tradelake.operators.lineage import materialize
 from tradelake.operators.ordering import leading
 from tradelake.schema import COMPANY, EXPORTER_ID, EXPORTER_NAME, FOB, MONTH
@@ -54,7 +54,8 @@ def _name_matches(spellings: DataFrame, identified: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "text_a", "text_b", "text_b", "text_a").alias("key", "near_key")
     near = materialize(one_edit_pairs(keys, "key").select(both_ways).join(ownerless, "key", "left_semi"))
 
-    by_typo = _main_owner(lookup(identified.withColumnRenamed("key", "near_key"), near, ["near_key"]), ["key"], "by_typo")
+    near_uses = lookup(identified.withColumnRenamed("key", "near_key"), near, ["near_key"])
+    by_typo = _main_owner(near_uses, ["key"], "by_typo")
     among_ownerless = near.join(ownerless.toDF("near_key"), "near_key", "left_semi")
     clusters = connected_components(among_ownerless, "key", "near_key").toDF("key", "cluster")
     return keys.join(by_typo, "key", "left").join(clusters, "key", "left")
@@ -64,9 +65,11 @@ def resolve_companies(silver: DataFrame) -> DataFrame:
     """The crosswalk: each month's stored pairs of id and name, their ``master_id`` and what ``matched_by``."""
     spellings = materialize(_spellings(silver))
     identified = spellings.dropna(subset=["tax_id", "key"])
-    orphans = spellings.where(F.col("tax_id").isNull())
-    orphans = lookup(orphans, _main_owner(identified, [MONTH, "key"], "by_name_and_month"), [MONTH, "key"], "left")
-    orphans = lookup(orphans, _name_matches(spellings, identified), ["key"], "left")
+    matches = {
+        (MONTH, "key"): _main_owner(identified, [MONTH, "key"], "by_name_and_month"),
+        ("key",): _name_matches(spellings, identified),
+    }
+    orphans = lookup_all(spellings.where(F.col("tax_id").isNull()), matches)
     rules = {
         "tax_id": F.col("tax_id"),
         "name_and_month": F.col("by_name_and_month"),

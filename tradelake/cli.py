@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.jobs import bronze, catalog, conversion, deliveries, discovery, gold, maintenance, quality, run, silver
 from tradelake.jobs.ingest import SAMPLE_ROWS, list_source
 from tradelake.jobs.report import deliver_report
+from tradelake.jobs.run_log import GOLD, QUALITY, SILVER
 from tradelake.lake import Lake, checked_months
 from tradelake.plans.registry import analyses, named_queries
 from tradelake.schema import BRONZE_LINES_SCHEMA, DELIVERED_LINES_SCHEMA, MissingColumnsError
@@ -120,7 +121,7 @@ def _sheets(lake: Lake, source: str) -> DataFrame:
 @command("silver", "months")
 def _silver(lake: Lake, months: list[str]) -> dict[str, int]:
     """Rebuild silver months from their bronze folders."""
-    return silver.load_bronze_months(lake, months or None)
+    return run.run_stage(lake, SILVER, months or None)
 
 
 @command("load", "rows", "months")
@@ -151,7 +152,7 @@ def _stream(lake: Lake, job: str, rows: str, every: str | None) -> None:
 @command("quality", "months")
 def _quality(lake: Lake, months: list[str]) -> dict[str, dict]:
     """Measure silver months and write their quality records."""
-    return quality.check_quality(lake, months or None)
+    return run.run_stage(lake, QUALITY, months or None)
 
 
 @command("gate", "months", "--max-bad-share", "--output")
@@ -163,7 +164,7 @@ def _gate(lake: Lake, months: list[str], max_bad_share: float) -> DataFrame:
 @command("gold", "months")
 def _gold(lake: Lake, months: list[str]) -> dict:
     """Rebuild gold, or refresh it for some months."""
-    return gold.build_gold(lake, months or None)
+    return run.run_stage(lake, GOLD, months or None)
 
 
 @command("reconcile", "--output")

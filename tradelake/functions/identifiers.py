@@ -13,6 +13,9 @@ NO_NAME = "sin_nombre"
 ACCENTED_LETTERS = "ÁÉÍÓÚÜÑ"
 PLAIN_LETTERS = "AEIOUUN"
 
+# An id that nothing has damaged.
+PLAIN_ID = r"\A[1-9]\d*\z"
+
 # A code like 1E-999999 is not spelt out as a number with that many zeros.
 MOST_LEADING_ZEROS = 1000
 
@@ -43,7 +46,7 @@ def _plain_digits(number: Column) -> Column:
 
 def format_id(exporter_id: Column) -> Column:
     """An id for display: ``5100.0``, ``5.1E3`` and ``005100`` become ``5100``; other text stays."""
-    needs_work = ~exporter_id.rlike(r"\A[1-9]\d*\z") & is_number(exporter_id)
+    needs_work = ~exporter_id.rlike(PLAIN_ID) & is_number(exporter_id)
     return F.coalesce(F.when(needs_work, _plain_digits(exporter_id)), exporter_id, F.lit(NO_ID))
 
 

@@ -69,8 +69,8 @@ def read_records(files: DataFrame) -> DataFrame:
 
     ``X.csv`` beside ``X.xlsx`` is taken for its conversion and passed over, or lines would count twice.
     """
-    formats = {row["extension"] for row in _of_format(files, "csv", "xlsx").select("extension").distinct().collect()}
-    texts, workbooks = _of_format(files, "csv"), _of_format(files, "xlsx")
+    formats = {row["extension"] for row in of_format(files, "csv", "xlsx").select("extension").distinct().collect()}
+    texts, workbooks = of_format(files, "csv"), of_format(files, "xlsx")
     if "xlsx" not in formats:
         return text_records(text_blocks(texts))
     records = sheet_records(sheet_blocks(read_files(workbooks), max_sheets=1)).drop("sheet_no", "sheet_name")
@@ -81,7 +81,8 @@ def read_records(files: DataFrame) -> DataFrame:
     return records
 
 
-def _of_format(files: DataFrame, *extensions: str) -> DataFrame:
+def of_format(files: DataFrame, *extensions: str) -> DataFrame:
+    """Those of the listed bronze files whose names end in one of ``extensions``."""
     return files.where(F.col("extension").isin(*extensions))
 
 

@@ -73,7 +73,7 @@ def merge_new_lines(lake: Lake, offered: DataFrame) -> dict[str, int]:
     months = checked_months(collect_months(offered))
     contested = _contested_lines(offered, lake.silver.read(months))
     is_new = F.col("is_contested").isNull() | (F.col("line_id") == F.col("admitted_id"))
-    new_lines = lookup_by_month(offered, contested, [MONTH, "row_hash"], "left").where(is_new)
+    new_lines = lookup_by_month(offered, contested, [MONTH, "row_hash"]).where(is_new)
     lake.silver.without_shuffle().append(new_lines.drop("is_contested", "admitted_id"))
     return record_months(lake, months)
 

@@ -53,10 +53,16 @@ def _build_products(lake: Lake, silver: DataFrame, months: list[str] | None) ->
     return counts.agg(F.sum("line_count")).first()[0] or 0
 
 
-def build_gold(lake: Lake, months: Iterable[str] | None = None) -> dict:
-    """Rebuild gold from all of silver, or refresh it for ``months``; return the run record."""
+def build_gold(lake: Lake, months: Iterable[str] | None = None, silver: DataFrame | None = None) -> dict:
+    """Rebuild gold from all of silver, or refresh it for ``months``; return the run record.
+
+    Silver is the lake's own, unless other cleaned lines are given.
+    """
     months = None if months is None else checked_months(months)
-    silver = lake.silver.read(months)
+    if silver is None:
+        silver = lake.silver.read(months)
+    elif months is not None:
+        silver = silver.where(F.col(MONTH).isin(months))
     *_, rows_silver = concurrently(
         lake.spark,
         lambda: _build_companies(lake, silver, months),

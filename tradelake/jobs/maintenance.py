@@ -41,7 +41,7 @@ def _sets_of_copies(silver: DataFrame, arrival: Column) -> DataFrame:
 def dedupe_lines(lake: Lake, silver: DataFrame) -> DataFrame:
     """Write and return the first arrival of every set of equal lines, within or across months."""
     arrival = F.struct("landed_at", *line_key(silver), MONTH)
-    lines = lookup_by_month(silver, _sets_of_copies(silver, arrival), ["row_hash"], "left")
+    lines = lookup_by_month(silver, _sets_of_copies(silver, arrival), ["row_hash"])
     firsts = lines.where(F.col("first_arrival").isNull() | (F.col("first_arrival") == arrival)).drop("first_arrival")
     table = unique_lines(lake)
     table.without_shuffle().replace(firsts.fillna(1, ["copy_count", "month_count"]))

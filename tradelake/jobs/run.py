@@ -6,6 +6,7 @@ finished by the next one, and a run with nothing to do writes nothing.
 
 import os
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +17,13 @@ from tradelake.jobs.ingest import SAMPLE_ROWS, accept_names, bronze_path, land,
 from tradelake.jobs.quality import check_quality
 from tradelake.jobs.run_log import GOLD, INGEST, QUALITY, SILVER, STAGES, RunLog
 from tradelake.jobs.silver import append_bronze_files, load_bronze_months, load_lines
-from tradelake.lake import Lake
+from tradelake.lake import Lake, checked_months
 from tradelake.operators.months import collect_months
 from tradelake.session import concurrently
 
+# The stages after ingest, in order, each with the job that does it for a lake and some months.
+STAGE_JOBS = {SILVER: load_bronze_months, QUALITY: check_quality, GOLD: build_gold}
+
 
 def ingest(
     lake: Lake, source: str | os.PathLike, keep_samples: bool = False, sample_rows: int = SAMPLE_ROWS
@@ -41,6 +45,13 @@ def _mark_processed(lake: Lake, records: DataFrame) -> None:
     add_to_index(lake.file_index, records.withColumnRenamed("source_name", "file_name"))
 
 
+def run_stage(lake: Lake, stage: str, months: Sequence[str] | None = None) -> dict:
+    """Run one stage after ingest, by default for all months, and log it so that ``resume`` knows what follows."""
+    every_month = lake.bronze_months() if stage == SILVER else lake.silver.months()
+    with RunLog(lake).attempt(stage, every_month if months is None else checked_months(months)):
+        return STAGE_JOBS[stage](lake, months)
+
+
 def resume(lake: Lake, lines: DataFrame | None = None, run_log: RunLog | None = None) -> dict[str, str]:
     """Run every month's first stale stage and all later ones; return where each month was resumed.
 
@@ -48,15 +59,11 @@ def resume(lake: Lake, lines: DataFrame | None = None, run_log: RunLog | None =
     """
     run_log = run_log or RunLog(lake)
     unfinished = run_log.unfinished(lake.bronze_months() if lines is None else collect_months(lines))
-    steps = {
-        SILVER: lambda months: load_bronze_months(lake, months) if lines is None else load_lines(lake, lines, months),
-        QUALITY: lambda months: check_quality(lake, months),
-        GOLD: lambda months: build_gold(lake, months),
-    }
-    for stage, step in steps.items():
+    jobs = STAGE_JOBS if lines is None else STAGE_JOBS | {SILVER: partial(load_lines, lines=lines)}
+    for stage, job in jobs.items():
         if due := [month for month, first in unfinished.items() if STAGES.index(first) <= STAGES.index(stage)]:
             with run_log.attempt(stage, due):
-                step(due)
+                job(lake, months=due)
     return unfinished
 
 

@@ -21,19 +21,30 @@ def _now_in_micros() -> int:
     return time.time_ns() // 1000
 
 
-def _last_successes(stage_runs: DataFrame) -> dict[tuple[str, str], int]:
-    """When each month last passed each stage, in microseconds: four entries a month, however long the log."""
-    is_success = (F.col("outcome") == "success") & F.col("stage").isin(*STAGES) & F.col("ended_at").isNotNull()
-    attempts = stage_runs.where(is_success).groupBy(month_key(F.col("month_arg")), "stage")
-    return {(month, stage): end for month, stage, end in attempts.agg(F.unix_micros(F.max("ended_at"))).collect()}
+def _standings(stage_runs: DataFrame) -> DataFrame:
+    """Per month and stage: its ``last_success`` in microseconds, and its ``failed_tries`` since."""
+    succeeded = F.col("outcome") == "success"
+    return (
+        stage_runs.where(F.col("stage").isin(*STAGES))
+        .groupBy(month_key(F.col("month_arg")).alias("month"), "stage")
+        .agg(
+            F.unix_micros(F.max(F.when(succeeded, F.col("ended_at")))).alias("last_success"),
+            F.max_by(F.when(succeeded, 0).otherwise(F.col("try_number")), "started_at").alias("failed_tries"),
+        )
+    )
 
 
 class RunLog:
-    """A lake's log as one run sees it: read at the start, and added to as stages end."""
+    """A lake's log as one run sees it: read at the start, and added to as stages end.
+
+    It holds one entry per month and stage, however long the log is.
+    """
 
     def __init__(self, lake: Lake):
         self._table = lake.stage_runs
-        self._successes = _last_successes(self._table.read())
+        standings = {(row.month, row.stage): row for row in _standings(self._table.read()).collect()}
+        self._successes = {key: row.last_success for key, row in standings.items() if row.last_success is not None}
+        self._failed_tries = {key: row.failed_tries for key, row in standings.items()}
 
     def unfinished(self, months: Iterable[str]) -> dict[str, str]:
         """Those of ``months`` that have a stale stage, each with the first.
@@ -62,9 +73,15 @@ class RunLog:
     def _add(self, stage: str, months: Sequence[str], outcome: str, start: int) -> None:
         # Stages are ordered by their ends, so an end is put after all logged ones even if clocks disagree.
         end = max(_now_in_micros(), max(self._successes.values(), default=0) + 1)
-        attempt = {"stage": stage, "try_number": 1, "outcome": outcome, "started_at": start, "ended_at": end}
-        rows = [attempt | {"run_id": secrets.randbits(63), "month_arg": month} for month in months]
+        tries = {month: self._failed_tries.pop((month, stage), 0) + 1 for month in months}
+        attempt = {"stage": stage, "outcome": outcome, "started_at": start, "ended_at": end}
+        rows = [
+            attempt | {"run_id": secrets.randbits(63), "month_arg": month, "try_number": number}
+            for month, number in tries.items()
+        ]
         entries = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(self._table.schema)))
         self._table.append(self._table.spark.createDataFrame(entries).coalesce(1))
         if outcome == "success":
             self._successes |= {(month, stage): end for month in months}
+        else:
+            self._failed_tries |= {(month, stage): number for month, number in tries.items()}

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.arithmetic import rounded_sum
-from tradelake.functions.identifiers import format_id, name_key, strip_id_marks
+from tradelake.functions.identifiers import PLAIN_ID, format_id, name_key, strip_id_marks
 from tradelake.models.prices import fit_unit_values, log_unit_value, with_usual_price
-from tradelake.operators.joins import lookup
+from tradelake.operators.joins import lookup_all
 from tradelake.operators.lineage import materialize
 from tradelake.schema import DESTINATION, EXPORTER_ID, FOB, MONTH, PRODUCT, QUANTITY, line_key
 
@@ -31,11 +31,11 @@ SHOWN_COLUMNS = (MONTH, EXPORTER_ID, PRODUCT, DESTINATION, FOB)
 
 # The habits that are learned: by which keys, and of which measures beside the number of lines.
 HABITS = {
-    "of_product": (["code"], ["volume"]),
-    "of_place": (["place"], []),
-    "own": (["exporter"], []),
-    "own_product": (["exporter", "code"], ["price", "volume"]),
-    "own_place": (["exporter", "place"], []),
+    "of_product": (("code",), ["volume"]),
+    "of_place": (("place",), []),
+    "own": (("exporter",), []),
+    "own_place": (("exporter", "place"), []),
+    "own_product": (("exporter", "code"), ["price", "volume"]),
 }
 
 
@@ -43,12 +43,11 @@ def _observations(silver: DataFrame) -> DataFrame:
     """Lines with tidied keys, their ``price`` in robust deviations from the usual, and their log ``volume``."""
     price = (log_unit_value() - F.col("usual.log_price")) / F.greatest("usual.spread", F.lit(LEAST_SPREAD))
     # Tidying is costly, so it is done once per spelling and not once per line.
-    ids = silver.groupBy(EXPORTER_ID).agg(format_id(strip_id_marks(F.col(EXPORTER_ID))).alias("tidy_id"))
-    damaged_ids = materialize(ids).where(F.col("tidy_id") != F.col(EXPORTER_ID))
+    damaged = silver.where(~F.col(EXPORTER_ID).rlike(PLAIN_ID))
+    ids = damaged.groupBy(EXPORTER_ID).agg(format_id(strip_id_marks(F.col(EXPORTER_ID))).alias("tidy_id"))
     places = silver.groupBy(DESTINATION).agg(name_key(F.col(DESTINATION)).alias("place"))
-    lines = with_usual_price(silver, fit_unit_values(silver), LEAST_PRICE_SUPPORT)
-    lines = lookup(lines, damaged_ids, [EXPORTER_ID], "left")
-    return lookup(lines, places, [DESTINATION], "left").select(
+    priced = with_usual_price(silver, fit_unit_values(silver), LEAST_PRICE_SUPPORT)
+    return lookup_all(priced, {(DESTINATION,): places, (EXPORTER_ID,): ids}).select(
         *line_key(silver),
         *SHOWN_COLUMNS,
         F.when(F.trim(EXPORTER_ID) != "", F.coalesce("tidy_id", EXPORTER_ID)).alias("exporter"),
@@ -95,11 +94,11 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     A surprise is 0 where the line lacks what it would be measured on.
     """
     observed = materialize(_observations(silver))
-    lines = observed
-    for name, (keys, measures) in HABITS.items():
-        habits = observed.dropna(subset=keys).groupBy(*keys).agg(_habit(measures).alias(name))
-        lines = lookup(lines, habits, keys, "left")
-    lines = lines.withColumn("market", materialize(observed.agg(_habit(["volume"]))).scalar())
+    habits = {
+        keys: observed.dropna(subset=keys).groupBy(*keys).agg(_habit(measures).alias(name))
+        for name, (keys, measures) in HABITS.items()
+    }
+    lines = lookup_all(observed, habits).withColumn("market", materialize(observed.agg(_habit(["volume"]))).scalar())
 
     standard = volume = (F.lit(0.0), F.lit(1.0))
     for habit in ("market", "of_product", "own_product"):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.identifiers import chapter, repair_tariff_code
-from tradelake.operators.joins import lookup
+from tradelake.operators.joins import lookup_all
 from tradelake.operators.lineage import materialize
 from tradelake.operators.months import in_latest_months
 from tradelake.schema import FOB, PRODUCT, QUANTITY
@@ -69,8 +69,7 @@ def with_usual_price(silver: DataFrame, model: DataFrame, least_support: int = 1
     by_product = supported.where(F.col("level") == OF_PRODUCT).select("code", estimate.alias("of_product"))
     by_chapter = supported.where(F.col("level") == OF_CHAPTER).select("hs2", estimate.alias("of_chapter"))
     overall = model.where(F.col("level") == OF_ALL).select(estimate).scalar()
-    lines = lookup(with_product_keys(silver), by_product.dropna(), ["code"], "left")
-    lines = lookup(lines, by_chapter.dropna(), ["hs2"], "left")
+    lines = lookup_all(with_product_keys(silver), {("code",): by_product.dropna(), ("hs2",): by_chapter.dropna()})
     return lines.withColumn("usual", F.coalesce("of_product", "of_chapter", overall)).drop("of_product", "of_chapter")
 
 

@@ -1,7 +1,7 @@
 """Joins in which null is a key like any other and one key may hold much of the data."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, NumericType, StructType
 
 from tradelake.operators.lineage import materialize
 from tradelake.operators.months import arrange_by_month, gather_months
+from tradelake.session import concurrently
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_VALUE = 16
@@ -66,22 +67,37 @@ def salted_join(
     return join_null_safe(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, computed, and whether it has turned out small enough to broadcast."""
+    table = materialize(table)
+    return table, size_in_bytes(table) <= BROADCAST_BYTES
+
+
+def _join_by_size(rows: DataFrame, table: DataFrame, is_small: bool, keys: Sequence[str], how: str) -> DataFrame:
+    return join_null_safe(rows, F.broadcast(table), keys, how) if is_small else salted_join(rows, table, keys, how)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many, possibly skewed ``rows`` to a ``table`` with few entries per key.
 
     The table is computed and measured first. If it is small it is broadcast and the rows are not
     shuffled at all; otherwise the join is salted.
     """
-    table = materialize(table)
-    if size_in_bytes(table) <= BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    return _join_by_size(rows, *_measured(table), keys, how)
 
 
-def lookup_by_month(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """``lookup``, leaving the rows fit to be written by month. Where possible, they never move."""
-    table = materialize(table)
-    if size_in_bytes(table) <= BROADCAST_BYTES:
+def lookup_all(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """A left ``lookup`` in each of several tables, given by their keys and computed side by side."""
+    measured = concurrently(rows.sparkSession, *(partial(_measured, table) for table in tables.values()))
+    for keys, (table, is_small) in zip(tables, measured):
+        rows = _join_by_size(rows, table, is_small, keys, "left")
+    return rows
+
+
+def lookup_by_month(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` that leaves the rows fit to be written by month. Where possible, they never move."""
+    table, is_small = _measured(table)
+    if is_small:
         arranged, _ = arrange_by_month(rows)
-        return join_null_safe(arranged, F.broadcast(table), keys, how)
-    return gather_months(salted_join(rows, table, keys, how))
+        return join_null_safe(arranged, F.broadcast(table), keys, "left")
+    return gather_months(salted_join(rows, table, keys, "left"))

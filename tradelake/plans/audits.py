@@ -1,13 +1,29 @@
-"""Analyses that look for damage and doubt in the lines, and in the runs that loaded them."""
+"""Analyses that look for damage and doubt in the files, the lines and the runs that loaded them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.analytics import cleaning, identity, master_data, operations, validation
+from tradelake.analytics import cleaning, file_schemas, identity, master_data, operations, validation
+from tradelake.jobs.bronze import read_records
 from tradelake.jobs.gold import publish
 from tradelake.plans.inputs import Source, inputs_of
 from tradelake.schema import MONTH, RAW_FOB, line_key
 
 
+def header_normalization(spark: SparkSession, source: Source) -> DataFrame:
+    """Every header field of every delimited file, with the distinct column name it is given."""
+    return file_schemas.header_columns(inputs_of(spark, source).bronze_headers())
+
+
+def schema_drift_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """The columns that appear in and vanish from the delimited files from month to month."""
+    return file_schemas.schema_drift(inputs_of(spark, source).bronze_headers())
+
+
+def company_labels_by_schema(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly value by company label, over files that name the company under different headers."""
+    return file_schemas.totals_by_company_label(read_records(inputs_of(spark, source).bronze_files()))
+
+
 def cleaning_failures(spark: SparkSession, source: Source) -> DataFrame:
     """Per month and field, the values that cleaning finds missing, cannot read or may misread."""
     return cleaning.field_failures(inputs_of(spark, source).silver())

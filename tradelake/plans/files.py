@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.analytics.file_schemas import header_columns, schema_drift, totals_by_company_label
-from tradelake.functions.delimited import header_record
 from tradelake.functions.periods import file_period
-from tradelake.jobs.bronze import list_bronze, load_sheets, quarantine_bronze, read_records
+from tradelake.jobs.bronze import load_sheets, quarantine_bronze
 from tradelake.jobs.conversion import convert_workbooks, read_converted
 from tradelake.jobs.discovery import admit_by_checksum, fingerprints, ingest_queue, list_landing
 from tradelake.jobs.ingest import PERIOD_COLUMNS, SAMPLE_ROWS, preview_name, write_previews
@@ -71,28 +69,8 @@ def load_all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_sheets(snapshot.lake, snapshot.spread_table("landing_files"))
 
 
-def _bronze_headers(snapshot: Snapshot) -> DataFrame:
-    return snapshot.table("bronze_files").withColumn("header", header_record(F.col("content")))
-
-
-def header_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every header field of every delimited file, with the distinct column name it is given."""
-    return header_columns(_bronze_headers(Snapshot(spark, data_dir)))
-
-
-def schema_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that appear in and vanish from the delimited files from month to month."""
-    return schema_drift(_bronze_headers(Snapshot(spark, data_dir)))
-
-
 def delimited_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the delimited files and records that cannot be loaded, each with its reason."""
     snapshot = Snapshot(spark, data_dir)
     rejects = quarantine_bronze(snapshot.lake, snapshot.unpack_bronze())
     return rejects.withColumn("file_path", snapshot_path(F.col("file_path"))).drop("detail")
-
-
-def company_labels_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly value by company label, over files that name the company under different headers."""
-    snapshot = Snapshot(spark, data_dir)
-    return totals_by_company_label(read_records(list_bronze(snapshot.lake, snapshot.unpack_bronze())))

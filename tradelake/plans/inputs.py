@@ -3,10 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.analytics import facts
+from tradelake.functions.delimited import header_record
+from tradelake.jobs.bronze import list_bronze, of_format
 from tradelake.lake import Lake
 from tradelake.plans.snapshot import Snapshot
+from tradelake.sources.delimited import with_headers
 
 # A lake, or the folder of a snapshot.
 Source = Lake | str
@@ -14,10 +18,16 @@ Source = Lake | str
 
 @dataclass(frozen=True)
 class LakeInputs:
-    """Written silver and gold. What an analysis publishes goes into the same lake."""
+    """A lake's written layers. What an analysis publishes goes into the same lake."""
 
     lake: Lake
 
+    def bronze_files(self) -> DataFrame:
+        return list_bronze(self.lake, self.lake.bronze_months())
+
+    def bronze_headers(self) -> DataFrame:
+        return with_headers(of_format(self.bronze_files(), "csv"))
+
     def silver(self) -> DataFrame:
         return self.lake.silver.read()
 
@@ -35,7 +45,13 @@ class LakeInputs:
 
 
 class SnapshotInputs(Snapshot):
-    """Silver and gold as they would be built from a snapshot, fused into the analysis's own plan."""
+    """The layers as they would be built from a snapshot, fused into the analysis's own plan."""
+
+    def bronze_files(self) -> DataFrame:
+        return list_bronze(self.lake, self.unpack_bronze())
+
+    def bronze_headers(self) -> DataFrame:
+        return self.table("bronze_files").withColumn("header", header_record(F.col("content")))
 
     def month_facts(self) -> DataFrame:
         return facts.month_totals(self.silver())

@@ -89,22 +89,36 @@ def _split_files(files: DataFrame, block_bytes: int) -> DataFrame:
     return files.join(materialize(blocks), "path")
 
 
-def _header(file: pa.NativeFile) -> bytes | None:
+def _header(file: pa.NativeFile) -> str | None:
     """The file's first record, if it has a complete one."""
     start, length = _line_start(file, 0), _PEEK_BYTES
     while True:
         text = file.read_at(length, start)
         record = _RECORD.search(text)
         if len(text) < length or (record and record.end() < length):
-            return record[0] if record and not _UNCLOSED_RECORD.match(record[0]) else None
+            return record[0].decode(errors="replace") if record and not _UNCLOSED_RECORD.match(record[0]) else None
         length *= 4
 
 
+def _read_header(path: str) -> str | None:
+    with storage.open_file(path) as file:
+        return _header(file)
+
+
 def _read_block(path: str, start: int, end: int) -> dict:
     with storage.open_file(path) as file:
         start = start or _line_start(file, 0)
-        header, text = _header(file), file.read_at(end - start, start)
-    return {"header": header and header.decode(errors="replace"), "text": text.decode(errors="replace")}
+        return {"header": _header(file), "text": file.read_at(end - start, start).decode(errors="replace")}
+
+
+def with_headers(files: DataFrame) -> DataFrame:
+    """Add each listed UTF-8 file's ``header`` record, and leave the rest of it unread."""
+
+    @F.pandas_udf("string")
+    def read(paths: pd.Series) -> pd.Series:
+        return paths.map(_read_header)
+
+    return deal(files, F.least("size_bytes", F.lit(_PEEK_BYTES))).withColumn("header", read("path"))
 
 
 def text_blocks(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataFrame:

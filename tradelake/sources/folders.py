@@ -7,7 +7,7 @@ it leaves out empty files, which the lake has to report.
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -42,12 +42,13 @@ def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for source in chain.from_iterable(batch["source"].to_pylist() for batch in batches):
         info = storage.stat(source)
         folder = source.rpartition("/")[0] if info.is_file else source
-        files = [
+        files = (
             {"folder": folder, "file_name": entry.base_name, "size_bytes": entry.size, "modified_at": entry.mtime}
             for entry in ([info] if info.is_file else storage.entries(source))
             if entry.is_file
-        ]
-        yield from pa.Table.from_pylist(files, to_arrow_schema(_LISTING_SCHEMA)).to_batches(FILES_PER_BATCH)
+        )
+        for rows in batched(files, FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_LISTING_SCHEMA))
 
 
 def list_files(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
