@@ -6,10 +6,11 @@ from hashlib import sha256
 
 import pytest
 
-from tests.builders import HEADER, file_times, local, put, sheet, workbook
+from tests.builders import HEADER, delimited, file_times, local, put, sheet, workbook
 from tests.comparison import assert_same_rows
 from tradelake.jobs import bronze, conversion, discovery, run
 from tradelake.jobs.ingest import rejected_names
+from tradelake.sources import workbooks
 from tradelake.sources.folders import read_files
 
 JANUARY, JANUARY_TOO = "1_Exportaciones_2025_Enero.xlsx", "2_Exportaciones_2025_Enero.xlsx"
@@ -98,9 +99,18 @@ def test_conversion_skips_workbooks_unless_their_content_changed(spark, lake):
     assert (local(lake.converted) / "b.xlsx.csv").read_text() == 'h|i\n"a|b"|3\n'
 
 
+def test_a_workbook_shared_among_tasks_is_converted_in_order(spark, lake, monkeypatch):
+    monkeypatch.setattr(workbooks, "SMALLEST_PART_BYTES", 1000)
+    amounts = list(map(str, range(3000)))
+    put(lake.landing, {"a.xlsx": workbook(sheet(*amounts)), "b.xlsx": workbook(sheet("1"))})
+    assert conversion.convert_workbooks(lake, discovery.list_landing(spark, lake.landing)).count() == 2
+    assert (local(lake.converted) / "a.xlsx.csv").read_text() == delimited(*amounts)
+    assert (local(lake.converted) / "b.xlsx.csv").read_text() == delimited("1")
+
+
 def test_all_sheets_with_the_required_columns_reach_the_row_table(spark, lake):
-    files = [("a.xlsx", workbook([["Notas"], ["x"]], sheet("1", "2"))), ("b.xlsx", b"")]
-    bronze.load_sheets(lake, spark.createDataFrame(files, "file_name string, content binary"))
+    put(lake.landing, {"a.xlsx": workbook([["Notas"], ["x"]], sheet("1", "2")), "b.xlsx": b""})
+    bronze.load_sheets(lake, discovery.list_landing(spark, lake.landing))
     loaded = bronze.sheet_lines(lake).read().select("file_name", "sheet_no", "row_no", "valor_fob_usd")
     assert_same_rows(loaded, [("a.xlsx", 2, 1, "1"), ("a.xlsx", 2, 2, "2")])
     assert_same_rows(bronze.unreadable_workbooks(lake).read().select("file_name"), [("b.xlsx",)])

@@ -10,7 +10,7 @@ from tests import brute_force as slow
 from tests import odd_snapshot
 from tests.builders import file_times, local, put, raw_workbook, sheet, workbook
 from tests.comparison import assert_same_rows
-from tradelake.sources import storage
+from tradelake.sources import storage, workbooks
 from tradelake.sources.delimited import text_blocks, text_records
 from tradelake.sources.folders import list_files, read_files, write_files
 from tradelake.sources.tables import MonthlyTable, Table
@@ -84,6 +84,31 @@ def test_long_sheets_are_numbered_across_blocks(spark, count):
     assert_same_rows(records.select("row_no", F.col("cells")[1]), [(n, str(n)) for n in range(1, count + 1)])
 
 
+def numbered_rows(numbers):
+    return "".join(f"<row><c><v>{number}</v></c><c><v>{'9' * 200}</v></c></row>" for number in numbers)
+
+
+@pytest.mark.parametrize(
+    ("sheets", "is_split"),
+    [
+        ({"Datos": numbered_rows(range(3000)), "Vacía": "", "Notas": numbered_rows([7])}, True),
+        ({"Late header": "<row><c/></row>" * 9000 + "<row><c><v>h</v></c></row>" + numbered_rows(range(900))}, True),
+        ({"Commented": f"{numbered_rows(range(9))}<!--{numbered_rows(range(3000))}-->{numbered_rows([9])}"}, False),
+        ({"Broken": numbered_rows(range(3000)) + '<row><c t="s"><v>99</v></c></row>'}, False),
+    ],
+    ids=["several sheets", "late header", "rows in a comment", "broken at the end"],
+)
+def test_sharing_a_workbook_among_tasks_changes_no_row(spark, lake, monkeypatch, sheets, is_split):
+    monkeypatch.setattr(workbooks, "SMALLEST_PART_BYTES", 700)
+    put(lake.landing, {"large.xlsx": raw_workbook(sheets), "small.xlsx": workbook(sheet("1"))})
+    listing = list_files(spark, [lake.landing])
+    blocks = workbooks.read_sheets(listing)
+    shared, whole = sheet_records(blocks), sheet_records(sheet_blocks(listing))
+    assert_same_rows(shared.select(*whole.columns), whole)
+    tasks = {row.task for row in blocks.withColumn("task", F.spark_partition_id()).collect() if "large" in row.file_name}
+    assert (len(tasks) > 1) == is_split
+
+
 def test_a_workbook_that_breaks_late_gives_no_rows(spark):
     rows = "<row><c><v>1</v></c></row>" * (ROWS_PER_BLOCK + 1) + '<row><c t="s"><v>99</v></c></row>'
     files = spark.createDataFrame([("a", raw_workbook({"Datos": rows}))], "name string, content binary")

@@ -115,7 +115,7 @@ def _convert(lake: Lake, source: str) -> DataFrame:
 @command("sheets", "source", "--output")
 def _sheets(lake: Lake, source: str) -> DataFrame:
     """Load every sheet of the workbooks, not only the first, into a row table."""
-    return bronze.load_sheets(lake, read_files(list_source(lake, source)))
+    return bronze.load_sheets(lake, list_source(lake, source))
 
 
 @command("silver", "months")

@@ -18,9 +18,9 @@ from tradelake.lake import Lake
 from tradelake.operators.lineage import cached, materialize
 from tradelake.schema import EXTRA_COLUMNS, MONTH, RAW_FOB, REQUIRED_COLUMNS, SOURCE_COLUMNS
 from tradelake.sources.delimited import text_blocks, text_records
-from tradelake.sources.folders import list_files, read_files
+from tradelake.sources.folders import list_files
 from tradelake.sources.tables import MonthlyTable, Table
-from tradelake.sources.workbooks import only_workbooks, sheet_blocks, sheet_records
+from tradelake.sources.workbooks import only_workbooks, read_sheets, sheet_records
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ def read_records(files: DataFrame) -> DataFrame:
     texts, workbooks = of_format(files, "csv"), of_format(files, "xlsx")
     if "xlsx" not in formats:
         return text_records(text_blocks(texts))
-    records = sheet_records(sheet_blocks(read_files(workbooks), max_sheets=1)).drop("sheet_no", "sheet_name")
+    records = sheet_records(read_sheets(workbooks, max_sheets=1)).drop("sheet_no", "sheet_name")
     if "csv" in formats:
         stem = F.regexp_replace("file_path", r"(?i)(\.xlsx)?(\.csv)?\z", "").alias("stem")
         originals = texts.select("*", stem).join(workbooks.select(stem), "stem", "left_anti").drop("stem")
@@ -133,9 +133,9 @@ def quarantine_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
     return quarantine.read(months)
 
 
-def load_sheets(lake: Lake, files: DataFrame) -> DataFrame:
-    """Write the lines of every sheet that has the required columns, and return what each sheet held."""
-    blocks = sheet_blocks(only_workbooks(files).select("file_name", "content"))
+def load_sheets(lake: Lake, listing: DataFrame) -> DataFrame:
+    """Write the lines of every listed workbook's sheets that have the required columns; say what each sheet held."""
+    blocks = read_sheets(only_workbooks(listing).select("file_name", "path", "size_bytes"))
     is_sheet = F.col("sheet_no").isNotNull()
     with cached(match_columns(sheet_records(blocks), SHEET)) as matched:
         sheet_lines(lake).replace(matched.where(is_line()).select(*SHEET, *LINE_COLUMNS))

@@ -13,7 +13,7 @@ from tradelake.operators.lineage import materialize
 from tradelake.sources.delimited import text_blocks, text_records
 from tradelake.sources.folders import list_files, read_files, write_files
 from tradelake.sources.tables import Table
-from tradelake.sources.workbooks import only_workbooks, sheet_blocks
+from tradelake.sources.workbooks import only_workbooks, read_sheets
 
 log = logging.getLogger(__name__)
 
@@ -30,25 +30,28 @@ def latest_conversions(lake: Lake) -> DataFrame:
     return conversion_log(lake).read().groupBy("file_name").agg(last.alias("last")).select("file_name", "last.*")
 
 
+def _unconverted(lake: Lake, listing: DataFrame) -> DataFrame:
+    """The listed workbooks whose present content has not been converted, with its checksum."""
+    workbooks = read_files(only_workbooks(listing).select("file_name", "path", "size_bytes"))
+    hashed = workbooks.withColumns(file_fingerprint(F.col("content"))).drop("content")
+    return materialize(hashed.join(latest_conversions(lake), ["file_name", "checksum_sha256"], "left_anti"))
+
+
 def convert_workbooks(lake: Lake, listing: DataFrame) -> DataFrame:
     """Write the first sheet of each listed workbook that is new or changed; return the new log entries."""
-    earlier = latest_conversions(lake).select("file_name", F.col("checksum_sha256").alias("earlier_checksum"))
-    candidates = only_workbooks(listing).select("file_name", "path", "size_bytes").join(earlier, "file_name", "left")
-    changed = (
-        read_files(materialize(candidates))
-        .withColumns(file_fingerprint(F.col("content")))
-        .where(~F.col("checksum_sha256").eqNullSafe(F.col("earlier_checksum")))
-        .select("file_name", "checksum_sha256", "content")
-    )
-    texts = sheet_blocks(changed, max_sheets=1).select(
+    texts = read_sheets(_unconverted(lake, listing), max_sheets=1).select(
         "file_name",
         "checksum_sha256",
         path_under(lake.converted, F.concat("file_name", F.lit(".csv"))).alias("path"),
         "error",
         "first_row_no",
+        "is_split",
         join_records(F.col("rows"), "|").alias("content"),
     )
-    entries = write_files(texts).where(F.col("first_row_no") == 0).drop("first_row_no")
+    # One task writes a file, so the finished pieces of a split workbook's text are streamed through one.
+    rejoined = texts.where("is_split").repartition("path").sortWithinPartitions("path", "first_row_no")
+    written = write_files(texts.where(~F.col("is_split")).unionByName(rejoined))
+    entries = written.where(F.col("first_row_no") == 0).drop("first_row_no", "is_split")
     attempted, unreadable = entries.agg(F.count("*"), F.count("error")).first()
     if attempted:
         conversion_log(lake).append(entries.withColumn("converted_at", F.current_timestamp()).hint("rebalance"))

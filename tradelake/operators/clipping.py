@@ -3,7 +3,7 @@
 What survives clipping is always an interval, so a group's whole state is its two bounds. A pass over
 the data condenses each group's surviving values into a histogram, and clipping is replayed on that.
 The replay is exact as long as every limit falls between bins. When one cuts through a bin, the group
-waits for the next pass, which applies the new bounds to the values themselves.
+waits for the next pass, which applies the new bounds to the values and has much finer bins near them.
 """
 
 from functools import reduce
@@ -19,6 +19,9 @@ from tradelake.operators.lineage import materialize
 # Suits logarithms: all that doubles can yield fit into 750,000 bins, and real ones into a few thousand.
 BIN_WIDTH = 1 / 256
 
+# Once a group has bounds, the outer third of its interval is also cut on a grid of this many steps.
+FINE_STEPS = 100_000
+
 # Added to the limit, so that floating-point noise removes nothing from a group of equal values.
 SLACK = 1e-9
 
@@ -45,16 +48,18 @@ def _replay(histogram: np.ndarray, deviations: float) -> tuple:
 
 
 def _clip_pass(values: DataFrame, group: str, deviations: float) -> DataFrame:
-    """One pass over ``values``, which carry their group's ``row_count`` and ``removals`` so far."""
+    """One pass over ``values``, which carry their group's bounds, ``row_count`` and ``removals`` so far."""
 
     @F.pandas_udf(_OUTCOME)
     def replay(histograms: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_replay(histogram, deviations) for histogram in histograms])
 
     value = F.col("value")
+    place = F.try_divide(value - F.col("low"), F.col("high") - F.col("low"))
+    fine_step = F.when(F.abs(place - 0.5) > 1 / 3, F.floor(place * FINE_STEPS))
     summary = F.array(F.min(value), F.max(value), F.count("*").cast("double"), F.avg(value), F.var_pop(value))
     return (
-        values.groupBy(group, "row_count", "removals", F.floor(value / BIN_WIDTH))
+        values.groupBy(group, "row_count", "removals", F.floor(value / BIN_WIDTH), fine_step)
         .agg(summary.alias("bin"), F.count("*").alias("rows"))
         .groupBy(group, "row_count", F.col("removals").alias("earlier_removals"))
         .agg(F.flatten(F.sort_array(F.collect_list("bin"))).alias("histogram"), F.sum("rows").alias("rows"))
@@ -73,7 +78,8 @@ def sigma_clip(rows: DataFrame, group: str, value: str, deviations: float = 3.0)
     if deviations < 1:
         raise ValueError("with less than one deviation, a group could lose all its values")
     values = materialize(rows.select(group, F.col(value).alias("value"))).where(F.col("value").isNotNull())
-    remaining = values.withColumns({"row_count": F.lit(None).cast("bigint"), "removals": F.lit(0)})
+    unknown = F.lit(None).cast("bigint")
+    remaining = values.withColumns({"low": unknown, "high": unknown, "row_count": unknown, "removals": F.lit(0)})
     finished = []
     while True:
         outcomes = materialize(_clip_pass(remaining, group, deviations))

@@ -66,7 +66,8 @@ def sheet_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines of every sheet of every workbook into one row table, and say what each sheet held."""
     snapshot = Snapshot(spark, data_dir)
-    return load_sheets(snapshot.lake, snapshot.spread_table("landing_files"))
+    snapshot.unpack_landing()
+    return load_sheets(snapshot.lake, list_landing(spark, snapshot.lake.landing))
 
 
 def delimited_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

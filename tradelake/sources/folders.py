@@ -62,7 +62,7 @@ def list_files(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
 
 
 def deal(pieces: DataFrame, size: Column, order: Sequence[str] = ("path",)) -> DataFrame:
-    """Partition files, or ranges of them, so that each task has about as many bytes to read.
+    """Partition files, or ranges of them, so that all cores have work and no task too many bytes.
 
     Spark evens out the number of rows, so pieces of very different sizes are partitioned apart. Every
     task gets a stretch of the ``order``. The lines of a month folder thus stay together, and can be
@@ -70,13 +70,13 @@ def deal(pieces: DataFrame, size: Column, order: Sequence[str] = ("path",)) -> D
     """
     cost = size + OPENING_COST
     size_class = F.floor(F.log(SIZE_CLASS_RATIO, cost / OPENING_COST))
-    class_costs = dict(pieces.groupBy(size_class).agg(F.sum(cost)).collect())
-    task_cost = min(BYTES_PER_TASK, sum(class_costs.values()) / pieces.sparkSession.sparkContext.defaultParallelism)
-    classes = (
-        pieces.where(size_class == number).repartitionByRange(max(round(total / task_cost), 1), *order)
-        for number, total in sorted(class_costs.items(), reverse=True)
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    classes = pieces.groupBy(size_class).agg(F.count("*"), F.ceil(F.sum(cost) / BYTES_PER_TASK)).collect()
+    largest_first = (
+        pieces.where(size_class == number).repartitionByRange(min(count, max(cores, full_tasks)), *order)
+        for number, count, full_tasks in sorted(classes, reverse=True)
     )
-    return reduce(DataFrame.unionByName, classes, pieces.limit(0))
+    return reduce(DataFrame.unionByName, largest_first, pieces.limit(0))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,29 +1,34 @@
 """Workbooks as rows.
 
-A workbook is a compressed stream that cannot be split, so one task decodes it; the format caps a
-sheet at about a million rows. Rows leave Python in blocks, and all further work is Spark's.
+Python only turns a sheet's XML into blocks of rows; all further work is Spark's. Usually one task
+decodes a whole workbook. One that would keep the cluster waiting is shared among several, each of which
+inflates it, which is quick, and parses only its own stretch of rows, which is not.
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched, islice
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tradelake.functions.headers import column_names
 from tradelake.functions.paths import extension
-from tradelake.sources.folders import BYTES_PER_BATCH
+from tradelake.operators.joins import lookup
+from tradelake.operators.lineage import materialize
+from tradelake.sources import storage
+from tradelake.sources.folders import BYTES_PER_BATCH, deal
 from tradelake.sources.xlsx import DECODING_ERRORS, Workbook
 
 ROWS_PER_BLOCK = 2000
 
-_BLOCK_DDL = (
-    "sheet_no int, sheet_name string, header array<string>, first_row_no bigint, "
-    "rows array<array<string>>, error string"
-)
+# Every part repeats the inflating, so smaller or more parts than these would gain nothing.
+SMALLEST_PART_BYTES = 1024 * 1024
+MOST_PARTS = 32
+
 _BLOCK = pa.schema(
     {
         "sheet_no": pa.int32(),
@@ -36,27 +41,28 @@ _BLOCK = pa.schema(
 )
 
 
-def _blocks(content: bytes, max_sheets: int | None, max_rows: int | None) -> Iterator[dict]:
-    workbook = Workbook(content)
+def _blocks(workbook: Workbook, part: int, parts: int, max_sheets: int | None, max_rows: int | None) -> Iterator[dict]:
     for sheet_no, (sheet_name, member) in enumerate(workbook.sheets[:max_sheets], 1):
-        rows = islice(workbook.rows(member), None if max_rows is None else max_rows + 1)
-        block = list(islice(rows, ROWS_PER_BLOCK))
-        sheet = {"sheet_no": sheet_no, "sheet_name": sheet_name, "header": block[0] if block else None}
-        first_row_no = 0
-        while block or first_row_no == 0:
-            yield {**sheet, "first_row_no": first_row_no, "rows": block}
-            first_row_no += ROWS_PER_BLOCK
-            block = list(islice(rows, ROWS_PER_BLOCK))
+        sheet = {"sheet_no": sheet_no, "sheet_name": sheet_name}
+        header = workbook.header(member) if parts > 1 else None
+        rows = islice(workbook.rows(member, part, parts), None if max_rows is None else max_rows + 1)
+        for index, block in enumerate(batched(rows, ROWS_PER_BLOCK)):
+            header = header or block[0]
+            yield sheet | {"header": header, "first_row_no": index * ROWS_PER_BLOCK, "rows": block}
+        if header is None and part == 0:
+            yield sheet | {"first_row_no": 0, "rows": []}
 
 
 def _describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
-def _decode(content: bytes, max_sheets: int | None, max_rows: int | None) -> list[pa.RecordBatch]:
-    """All of a workbook's blocks or, if it breaks anywhere, none of them and its error."""
+def _decode(file: dict, max_sheets: int | None, max_rows: int | None) -> list[pa.RecordBatch]:
+    """All of a file's blocks or, if it breaks anywhere, none of them and its error."""
+    content = file["content"] if "content" in file else storage.read_bytes(file["path"])
     try:
-        return [pa.RecordBatch.from_pylist([block], _BLOCK) for block in _blocks(content, max_sheets, max_rows)]
+        blocks = _blocks(Workbook(content), file.get("part", 0), file.get("parts", 1), max_sheets, max_rows)
+        return [pa.RecordBatch.from_pylist([block], _BLOCK) for block in blocks]
     except DECODING_ERRORS as error:
         return [pa.RecordBatch.from_pylist([{"first_row_no": 0, "error": _describe(error)}], _BLOCK)]
 
@@ -94,19 +100,20 @@ def only_workbooks(files: DataFrame) -> DataFrame:
 
 
 def sheet_blocks(files: DataFrame, max_sheets: int | None = None, max_rows: int | None = None) -> DataFrame:
-    """Decode each file's ``content`` into consecutive blocks of sheet rows, keeping its other columns.
+    """Decode each file's ``content``, or else its ``path``, into blocks of sheet rows, keeping its other columns.
 
     A block has ``sheet_no``, ``sheet_name``, the sheet's ``header``, and ``rows`` numbered from
     ``first_row_no``; the header is row 0. An empty sheet gives one block without rows, and an
     unreadable workbook one with only its ``error``. ``max_rows`` limits the data rows, for previews.
     """
+    kept = files.drop("content").schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.drop_columns("content")
+            others = batch.select(kept.names)
             owners, blocks, size = [], [], 0
-            for index, content in enumerate(batch["content"]):
-                for block in _decode(content.as_py(), max_sheets, max_rows):
+            for index, file in enumerate(batch.to_struct_array()):
+                for block in _decode(file.as_py(), max_sheets, max_rows):
                     owners.append(index)
                     blocks.append(block)
                     size += block.get_total_buffer_size()
@@ -116,8 +123,48 @@ def sheet_blocks(files: DataFrame, max_sheets: int | None = None, max_rows: int
             if blocks:
                 yield _beside(others, owners, blocks)
 
-    schema = StructType(files.drop("content").schema.fields + StructType.fromDDL(_BLOCK_DDL).fields)
-    return files.mapInArrow(decode, schema)
+    return files.mapInArrow(decode, StructType(kept.fields + from_arrow_schema(_BLOCK).fields))
+
+
+def _read_in_parts(listing: DataFrame, part_bytes: float, max_sheets: int | None) -> tuple[DataFrame, DataFrame]:
+    """The blocks of workbooks that are decoded in parts, and the listing of those for which that failed."""
+    parts = listing.withColumn("parts", F.least(F.ceil(F.col("size_bytes") / part_bytes), F.lit(MOST_PARTS)))
+    parts = parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = materialize(sheet_blocks(deal(parts, F.col("size_bytes") / F.col("parts"), ["path", "part"]), max_sheets))
+
+    # Each part has numbered its rows from 0.
+    rows_so_far = F.sum("rows").over(Window.partitionBy("path", "sheet_no").orderBy("part"))
+    failed = F.bool_or("failed").over(Window.partitionBy("path"))
+    offsets = materialize(
+        blocks.groupBy("path", "sheet_no", "part")
+        .agg(F.sum(F.size("rows")).alias("rows"), F.bool_or(F.col("error").isNotNull()).alias("failed"))
+        .select("path", "sheet_no", "part", (rows_so_far - F.col("rows")).alias("offset"), failed.alias("failed"))
+    )
+    numbered = (
+        lookup(blocks, offsets.where(~F.col("failed")), ["path", "sheet_no", "part"])
+        .withColumn("first_row_no", F.col("first_row_no") + F.col("offset"))
+        .drop("part", "parts", "offset", "failed")
+    )
+    return numbered, listing.join(offsets.where("failed"), "path", "left_semi")
+
+
+def read_sheets(listing: DataFrame, max_sheets: int | None = None) -> DataFrame:
+    """``sheet_blocks`` of listed workbooks, spread evenly over the cluster however their sizes differ.
+
+    A workbook's blocks follow each other in one partition, unless it ``is_split``.
+    """
+
+    def read_whole(files: DataFrame) -> DataFrame:
+        return sheet_blocks(deal(files, F.col("size_bytes")), max_sheets).withColumn("is_split", F.lit(False))
+
+    total, largest = listing.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
+    part_bytes = max(total / listing.sparkSession.sparkContext.defaultParallelism / 2, SMALLEST_PART_BYTES)
+    if largest <= 2 * part_bytes:
+        return read_whole(listing)
+    is_large = F.col("size_bytes") > 2 * part_bytes
+    blocks, unsplittable = _read_in_parts(listing.where(is_large), part_bytes, max_sheets)
+    others = materialize(listing.where(~is_large).unionByName(unsplittable))
+    return blocks.withColumn("is_split", F.lit(True)).unionByName(read_whole(others))
 
 
 def sheet_records(blocks: DataFrame) -> DataFrame:
@@ -131,5 +178,5 @@ def sheet_records(blocks: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("rows").alias("position", "cells"))
         .withColumn("row_no", F.col("first_row_no") + F.coalesce("position", F.lit(0)))
         .withColumnRenamed("error", "detail")
-        .drop("header", "rows", "first_row_no", "position")
+        .drop("header", "rows", "first_row_no", "position", "is_split")
     )

@@ -8,8 +8,8 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 # What damaged, encrypted or foreign bytes can raise on the way through ZIP and XML.
@@ -21,21 +21,36 @@ MAX_COLUMNS = 16_384
 XML_CHUNK_BYTES = 16 * 1024
 
 
-def _children(archive: zipfile.ZipFile, member: str, container: str) -> Iterator[Element]:
-    """Stream the children of the element at the path ``container``, forgetting each after use."""
+def _children(chunks: Iterable[bytes], container: str) -> Iterator[Element]:
+    """Stream the children of a document's element at the path ``container``, forgetting each after use."""
     builder = TreeBuilder()
     document = builder.start("document", {})
-    parser, parent = XMLParser(target=builder), None
-    with archive.open(member) as xml:
-        while chunk := xml.read(XML_CHUNK_BYTES):
-            parser.feed(chunk)
-            if (parent := document.find(container)) is not None:
-                # The last child may go on in the next chunk.
-                yield from parent[:-1]
-                del parent[:-1]
+    parser = XMLParser(target=builder)
+    for chunk in chunks:
+        parser.feed(chunk)
+        if (parent := document.find(container)) is not None:
+            # The last child may go on in the next chunk.
+            yield from parent[:-1]
+            del parent[:-1]
     parser.close()
-    if parent is not None:
-        yield from parent
+    yield from document.iterfind(f"{container}/*")
+
+
+def _sheet_part(chunks: Iterator[bytes], size: int, part: int, parts: int) -> Iterator[bytes]:
+    """A sheet's XML of ``size`` bytes, without the rows that end outside one of ``parts`` even stretches.
+
+    Rows are told by their tags alone. Where that misleads, some part is not well-formed and fails to parse.
+    """
+    opening, mark, rest = next(chunks, b"").partition(b"<sheetData>")
+    if not mark and b"<sheetData/>" not in opening:
+        raise ValueError("the sheet cannot be split")
+    yield opening + mark
+    chunks, rest = chain([rest], chunks), b""
+    for index, chunk in enumerate(chunks):
+        rows, mark, rest = (rest + chunk).rpartition(b"</row>")
+        if index * XML_CHUNK_BYTES * parts // size == part:
+            yield rows + mark
+    yield rest
 
 
 def _rich_text(item: Element) -> str:
@@ -69,22 +84,37 @@ class Workbook:
             member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
             members[link.attrib["Id"]] = member
             if link.get("Type", "").endswith("/sharedStrings"):
-                self._unread_strings = map(_rich_text, _children(self._archive, member, "{*}sst"))
+                self._unread_strings = map(_rich_text, _children(self._chunks(member), "{*}sst"))
         attributes = ({name.rpartition("}")[2]: value for name, value in sheet.items()} for sheet in sheets)
         self.sheets = [(sheet["name"], members[sheet["id"]]) for sheet in attributes]
         if not self.sheets:
             raise ValueError("the workbook has no sheets")
 
+    def _chunks(self, member: str) -> Iterator[bytes]:
+        with self._archive.open(member) as xml:
+            while chunk := xml.read(XML_CHUNK_BYTES):
+                yield chunk
+
     def _shared_string(self, index: int) -> str:
         """Shared strings are decoded only as far as cells ask for them, which keeps previews cheap."""
         if index >= len(self._strings):
             self._strings += islice(self._unread_strings, index + 1 - len(self._strings))
         return self._strings[index]
 
-    def rows(self, member: str) -> Iterator[list[str | None]]:
-        """A sheet's rows that have a non-empty cell, all as wide as the first; ``None`` for empty cells."""
-        width, index_of = 0, _ColumnIndex()
-        for row in _children(self._archive, member, "*/{*}sheetData"):
+    def header(self, member: str) -> list[str | None] | None:
+        """A sheet's first row that has a non-empty cell, up to its last such cell."""
+        return next(self.rows(member), None)
+
+    def rows(self, member: str, part: int = 0, parts: int = 1) -> Iterator[list[str | None]]:
+        """The rows of a sheet, or of one of its ``parts``, that have a non-empty cell.
+
+        All are as wide as the header, with ``None`` for empty cells.
+        """
+        chunks, width, index_of = self._chunks(member), 0, _ColumnIndex()
+        if parts > 1:
+            chunks = _sheet_part(chunks, self._archive.getinfo(member).file_size, part, parts)
+            width = len(self.header(member) or ())
+        for row in _children(chunks, "*/{*}sheetData"):
             namespace = row.tag.removesuffix("row")
             value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
             texts, column = {}, -1
