@@ -1,12 +1,12 @@
 """The headers of bronze files: how they are normalised, how they drift, and whom they name."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.amounts import parse_amount
-from tradelake.functions.arithmetic import sum_or_zero
+from tradelake.functions.arithmetic import exact_sum, sum_or_zero
 from tradelake.functions.delimited import split_cells
-from tradelake.functions.headers import cell, column_names, plain_names
+from tradelake.functions.headers import column_names, plain_names, position
 from tradelake.functions.identifiers import format_id, name_label
 from tradelake.operators.lineage import materialize
 from tradelake.schema import COMPANY_NAME_HEADERS, EXPORTER_ID, MONTH, RAW_FOB
@@ -54,19 +54,24 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_company_label(records: DataFrame) -> DataFrame:
-    """Monthly value by company over files that name it under different headers, or only by id.
+def label_layout() -> dict[str, Column]:
+    """From a header: the ``label_source`` it offers, a name or else the id, and where that and the amount stand."""
+    offered = F.get(F.array_intersect(F.lit([*COMPANY_NAME_HEADERS, EXPORTER_ID]), "column_names"), 0)
+    source = F.coalesce(offered, F.lit("none"))
+    return {"label_source": source, "label_position": position(offered), "fob_position": position(RAW_FOB)}
 
-    ``label_source`` is the header that a record's file offers: a name if there is one, else the id.
-    """
-    offered = F.array_intersect(F.lit([*COMPANY_NAME_HEADERS, EXPORTER_ID]), "column_names")
+
+def totals_by_company_label(records: DataFrame) -> DataFrame:
+    """Monthly value by company over records, read with ``label_layout``, of files that name it differently."""
     source, text = F.col("label_source"), F.col("text")
     label = F.when(source == EXPORTER_ID, format_id(text)).otherwise(name_label(text))
     return (
-        records.where(F.col("fault").isNull() & (F.col("row_no") > 0) & F.array_contains("column_names", RAW_FOB))
-        .withColumn("label_source", F.coalesce(F.get(offered, 0), F.lit("none")))
-        .select(MONTH, source, cell(source).alias("text"), cell(RAW_FOB).alias(RAW_FOB))
-        .select(MONTH, source, label.alias("company_label"), parse_amount(F.col(RAW_FOB)).alias("fob"))
-        .groupBy(MONTH, source, "company_label")
-        .agg(F.count("*").alias("line_count"), sum_or_zero("fob").alias("total_fob"))
+        records.where((F.col("row_no") > 0) & (F.col("fob_position") >= 0))
+        .withColumns({"text": F.get("cells", "label_position"), RAW_FOB: F.get("cells", "fob_position")})
+        .withColumn("fob", parse_amount(F.col(RAW_FOB)))
+        .where(F.col("fault").isNull())
+        .groupBy(MONTH, source, text)
+        .agg(F.count("*").alias("lines"), exact_sum("fob").alias("fob"))
+        .groupBy(MONTH, source, label.alias("company_label"))
+        .agg(F.sum("lines").alias("line_count"), sum_or_zero("fob").alias("total_fob"))
     )

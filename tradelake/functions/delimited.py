@@ -43,8 +43,8 @@ def _field_text(field: Column) -> Column:
 def split_cells(record: Column) -> Column:
     """The texts of a record's fields; null for an empty field, quoted or not."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit("|"), record), F.lit(rf"\|({_FIELD})"), 1)
-    fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, r"\|"))
-    return F.transform(fields, _field_text)
+    without_quotes = F.transform(F.split(record, r"\|"), lambda field: F.when(field != "", field))
+    return F.when(record.contains('"'), F.transform(with_quotes, _field_text)).otherwise(without_quotes)
 
 
 def join_records(rows: Column, separator: str) -> Column:

@@ -1,4 +1,4 @@
-"""Column names of files whose headers drift, and finding a record's cells by name."""
+"""Column names of files whose headers drift, and finding columns by name."""
 
 from collections.abc import Iterable
 from itertools import chain, count
@@ -34,11 +34,11 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*given)
 
 
-def cell(name: Column | str) -> Column:
-    """The element of a record's ``cells`` that its ``column_names`` call ``name``; null if none is."""
-    return F.get("cells", F.array_position("column_names", name).cast("int") - 1)
+def position(name: Column | str) -> Column:
+    """Where ``name`` stands among a file's ``column_names``, from 0. If nowhere it is -1, where no cell is."""
+    return F.array_position("column_names", name).cast("int") - 1
 
 
 def absent_names(wanted: Iterable[str]) -> Column:
-    """Those of ``wanted`` that are not among a record's ``column_names``, in the order given."""
+    """Those of ``wanted`` that are not among a file's ``column_names``, in the order given."""
     return F.array_except(F.lit(list(wanted)), "column_names")

@@ -6,13 +6,14 @@ the reason, and the rest is loaded.
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.amounts import parse_amount
 from tradelake.functions.arithmetic import exact_sum
-from tradelake.functions.headers import absent_names, cell
+from tradelake.functions.headers import absent_names, position
 from tradelake.functions.paths import extension
 from tradelake.lake import Lake
 from tradelake.operators.lineage import cached, materialize
@@ -28,6 +29,9 @@ LINE_COLUMNS = ("row_no", *SOURCE_COLUMNS, EXTRA_COLUMNS)
 REJECT_COLUMNS = ("row_no", "reason", "missing_columns", "detail")
 SHEET = ("file_name", "sheet_no", "sheet_name")
 
+# Decoded records take up to ten times the size of their files. Beyond this many bytes of files, they are not kept.
+CACHED_BYTES_PER_CORE = 1024**3
+
 
 def rejected_records(lake: Lake) -> MonthlyTable:
     """Bronze files (``row_no`` 0) and records that cannot be loaded; ``detail`` is the raw text or error."""
@@ -64,7 +68,7 @@ def list_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
     return describe_bronze(list_files(lake.spark, [f"{lake.bronze}/{month}" for month in months]))
 
 
-def read_records(files: DataFrame) -> DataFrame:
+def read_records(files: DataFrame, **from_header: Column) -> DataFrame:
     """The records of listed bronze files: all of each delimited file, the first sheet of each workbook.
 
     ``X.csv`` beside ``X.xlsx`` is taken for its conversion and passed over, or lines would count twice.
@@ -72,12 +76,12 @@ def read_records(files: DataFrame) -> DataFrame:
     formats = {row["extension"] for row in of_format(files, "csv", "xlsx").select("extension").distinct().collect()}
     texts, workbooks = of_format(files, "csv"), of_format(files, "xlsx")
     if "xlsx" not in formats:
-        return text_records(text_blocks(texts))
-    records = sheet_records(read_sheets(workbooks, max_sheets=1)).drop("sheet_no", "sheet_name")
+        return text_records(text_blocks(texts), **from_header)
+    records = sheet_records(read_sheets(workbooks, max_sheets=1), **from_header).drop("sheet_no", "sheet_name")
     if "csv" in formats:
         stem = F.regexp_replace("file_path", r"(?i)(\.xlsx)?(\.csv)?\z", "").alias("stem")
         originals = texts.select("*", stem).join(workbooks.select(stem), "stem", "left_anti").drop("stem")
-        records = records.unionByName(text_records(text_blocks(materialize(originals))))
+        records = records.unionByName(text_records(text_blocks(materialize(originals)), **from_header))
     return records
 
 
@@ -86,44 +90,60 @@ def of_format(files: DataFrame, *extensions: str) -> DataFrame:
     return files.where(F.col("extension").isin(*extensions))
 
 
-def match_columns(records: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """Put each record's cells under the source columns by name, or give the ``reason`` why it cannot be."""
-    reason = F.when(F.size("missing_columns") > 0, "missing_columns").otherwise(F.col("fault"))
+def _layout() -> dict[str, Column]:
+    """What a header says: the required columns it lacks, and where the source columns and all others stand."""
+    missing = absent_names(REQUIRED_COLUMNS)
     extra_names = F.array_except("column_names", F.lit(list(SOURCE_COLUMNS)))
-    return records.withColumns({"missing_columns": absent_names(REQUIRED_COLUMNS), "extra_names": extra_names}).select(
+    return {
+        "missing_columns": F.when(F.size(missing) > 0, missing),
+        "positions": F.transform(F.lit(list(SOURCE_COLUMNS)), position),
+        "extra_positions": F.map_from_arrays(extra_names, F.transform(extra_names, position)),
+    }
+
+
+def _match_columns(records: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """Put each record's cells under the source columns by its ``_layout``, or give the ``reason`` why not."""
+    return records.select(
         *origin,
         "row_no",
-        *(cell(name).alias(name) for name in SOURCE_COLUMNS),
-        F.map_from_arrays("extra_names", F.transform("extra_names", cell)).alias(EXTRA_COLUMNS),
-        reason.alias("reason"),
-        F.when(F.size("missing_columns") > 0, F.col("missing_columns")).alias("missing_columns"),
+        *(F.get("cells", F.col("positions")[index]).alias(name) for index, name in enumerate(SOURCE_COLUMNS)),
+        F.transform_values("extra_positions", lambda _, at: F.get("cells", at)).alias(EXTRA_COLUMNS),
+        F.when(F.col("missing_columns").isNotNull(), "missing_columns").otherwise(F.col("fault")).alias("reason"),
+        "missing_columns",
         "detail",
     )
 
 
-def is_line() -> Column:
+def _is_line() -> Column:
     """Whether a matched record is a declaration line."""
     return F.col("reason").isNull() & (F.col("row_no") > 0)
 
 
-def is_reject() -> Column:
+def _is_reject() -> Column:
     """Whether a matched record is to be reported. A file that lacks columns is reported once."""
     return F.col("reason").isNotNull() & ((F.col("row_no") == 0) | F.col("missing_columns").isNull())
 
 
 def read_matched(files: DataFrame) -> DataFrame:
-    """``match_columns`` over the records of listed bronze files."""
-    return match_columns(read_records(files), ["file_path", MONTH])
+    """The records of listed bronze files under the source columns, each with any ``reason`` to reject it."""
+    return _match_columns(read_records(files, **_layout()), ["file_path", MONTH])
+
+
+def decoded_once(matched: DataFrame, files: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Share the records of listed ``files`` among a block's actions, unless they would fill the executors' disks."""
+    size = files.agg(F.sum("size_bytes")).first()[0] or 0
+    fits = size <= CACHED_BYTES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    return cached(matched) if fits else nullcontext(matched)
 
 
 def lines_of(matched: DataFrame) -> DataFrame:
     """The declaration lines among the result of ``read_matched``."""
-    return matched.where(is_line()).select("file_path", MONTH, *LINE_COLUMNS)
+    return matched.where(_is_line()).select("file_path", MONTH, *LINE_COLUMNS)
 
 
 def rejects_of(matched: DataFrame) -> DataFrame:
     """The rejected files and records among the result of ``read_matched``."""
-    return matched.where(is_reject()).select("file_path", MONTH, *REJECT_COLUMNS)
+    return matched.where(_is_reject()).select("file_path", MONTH, *REJECT_COLUMNS)
 
 
 def quarantine_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
@@ -135,20 +155,20 @@ def quarantine_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
 
 def load_sheets(lake: Lake, listing: DataFrame) -> DataFrame:
     """Write the lines of every listed workbook's sheets that have the required columns; say what each sheet held."""
-    blocks = read_sheets(only_workbooks(listing).select("file_name", "path", "size_bytes"))
-    is_sheet = F.col("sheet_no").isNotNull()
-    with cached(match_columns(sheet_records(blocks), SHEET)) as matched:
-        sheet_lines(lake).replace(matched.where(is_line()).select(*SHEET, *LINE_COLUMNS))
-        unreadable = matched.where(~is_sheet).select("file_name", "detail")
-        unreadable_workbooks(lake).replace(unreadable.hint("rebalance"))
-        if count := unreadable.count():
-            log.warning("%d workbooks are unreadable; see %s", count, unreadable_workbooks(lake).path)
-        return materialize(
-            matched.where(is_sheet)
-            .groupBy(*SHEET)
+    workbooks = only_workbooks(listing).select("file_name", "path", "size_bytes")
+    with decoded_once(_match_columns(sheet_records(read_sheets(workbooks), **_layout()), SHEET), workbooks) as matched:
+        sheet_lines(lake).replace(matched.where(_is_line()).select(*SHEET, *LINE_COLUMNS))
+        sheets = materialize(
+            matched.withColumn("fob", F.when(_is_line(), parse_amount(F.col(RAW_FOB))))
+            .groupBy(*SHEET, "detail")
             .agg(
                 F.max("row_no").alias("data_rows"),
                 F.bool_and(F.col("reason").isNull()).alias("is_loaded"),
-                exact_sum(F.when(is_line(), parse_amount(F.col(RAW_FOB)))).alias("total_fob"),
+                exact_sum("fob").alias("total_fob"),
             )
         )
+    unreadable = sheets.where(F.col("sheet_no").isNull()).select("file_name", "detail")
+    unreadable_workbooks(lake).replace(unreadable.hint("rebalance"))
+    if count := unreadable.count():
+        log.warning("%d workbooks are unreadable; see %s", count, unreadable_workbooks(lake).path)
+    return sheets.where(F.col("sheet_no").isNotNull()).drop("detail")

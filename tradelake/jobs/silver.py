@@ -10,9 +10,8 @@ from tradelake.functions.amounts import parse_amount
 from tradelake.functions.fingerprints import row_hash
 from tradelake.functions.headers import normalize_columns
 from tradelake.functions.periods import parse_date
-from tradelake.jobs.bronze import lines_of, list_bronze, read_matched, rejected_records, rejects_of
+from tradelake.jobs.bronze import decoded_once, lines_of, list_bronze, read_matched, rejected_records, rejects_of
 from tradelake.lake import Lake, checked_months
-from tradelake.operators.lineage import cached
 from tradelake.operators.months import arrange_by_month, gather_months
 from tradelake.schema import (
     DATE,
@@ -85,9 +84,9 @@ def load_lines(lake: Lake, lines: DataFrame, months: Iterable[str] | None = None
 
 
 def _load_files(lake: Lake, files: DataFrame, write: Callable[[MonthlyTable, DataFrame], None]) -> None:
-    """Decode listed bronze files once, and ``write`` their lines to silver and their rejects to quarantine."""
+    """Decode listed bronze files, and ``write`` their lines to silver and their rejects to quarantine."""
     quarantine = rejected_records(lake)
-    with cached(read_matched(files)) as matched:
+    with decoded_once(read_matched(files), files) as matched:
         write(lake.silver.without_shuffle(), to_silver(lines_of(matched)))
         rejects = rejects_of(matched)
         counts, _ = concurrently(

@@ -21,7 +21,8 @@ def schema_drift_by_month(spark: SparkSession, source: Source) -> DataFrame:
 
 def company_labels_by_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly value by company label, over files that name the company under different headers."""
-    return file_schemas.totals_by_company_label(read_records(inputs_of(spark, source).bronze_files()))
+    records = read_records(inputs_of(spark, source).bronze_files(), **file_schemas.label_layout())
+    return file_schemas.totals_by_company_label(records)
 
 
 def cleaning_failures(spark: SparkSession, source: Source) -> DataFrame:

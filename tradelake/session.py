@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # Results do not depend on these settings; they suit long and large runs.
 RECOMMENDED_SETTINGS = {
+    # This takes effect only without spark-submit, where Spark's 1 GB is too little for wide workbooks.
+    "spark.driver.memory": "6g",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -12,7 +12,7 @@ import re
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.delimited import RECORD, UNCLOSED_RECORD, is_unclosed, split_cells, split_records
@@ -144,24 +144,26 @@ def text_blocks(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataFra
     )
 
 
-def text_records(blocks: DataFrame) -> DataFrame:
-    """One row per record, with ``row_no``, ``cells``, ``column_names``, ``fault`` and ``detail``.
+def text_records(blocks: DataFrame, **from_header: Column) -> DataFrame:
+    """One row per record, with ``row_no``, ``cells``, ``fault`` and ``detail``.
 
-    Every file has a record 0, whose fault says if there is no header. The detail of a faulty record
-    is its raw text.
+    Every file has a record 0, whose fault says if there is no header. The detail of a faulty record is its
+    raw text. ``from_header`` adds expressions over the file's ``column_names``, worked out once per block.
     """
+    # A look-up by sign names the cells once, so that a filter on the fault splits a record only once.
     misfits = F.create_map(F.lit(-1.0), F.lit("too_few_fields"), F.lit(1.0), F.lit("too_many_fields"))
     fault = (
-        F.when(F.col("column_names").isNull(), "no_header")
+        F.when(F.col("width").isNull(), "no_header")
         .when(is_unclosed(F.col("record")), "unclosed_quote")
-        .otherwise(F.try_element_at(misfits, F.sign(F.size("cells") - F.size("column_names"))))
+        .otherwise(F.try_element_at(misfits, F.sign(F.size("cells") - F.col("width"))))
     )
     return (
         blocks.withColumn("column_names", column_names(split_cells(F.col("header"))))
+        .withColumns({"width": F.array_size("column_names"), **from_header})
         .select("*", F.posexplode_outer(split_records(F.col("text"))).alias("position", "record"))
         .withColumn("row_no", F.col("first_row_no") + F.coalesce("position", F.lit(0)))
         .withColumn("cells", split_cells(F.col("record")))
         .withColumn("fault", fault)
         .withColumn("detail", F.when(F.col("fault").isNotNull(), F.col("record")))
-        .drop("header", "text", "first_row_no", "position", "record")
+        .drop("header", "column_names", "width", "text", "first_row_no", "position", "record")
     )

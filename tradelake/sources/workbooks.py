@@ -167,16 +167,18 @@ def read_sheets(listing: DataFrame, max_sheets: int | None = None) -> DataFrame:
     return blocks.withColumn("is_split", F.lit(True)).unionByName(read_whole(others))
 
 
-def sheet_records(blocks: DataFrame) -> DataFrame:
-    """One record per sheet row, with ``row_no``, ``cells``, ``column_names``, ``fault`` and ``detail``.
+def sheet_records(blocks: DataFrame, **from_header: Column) -> DataFrame:
+    """One record per sheet row, with ``row_no``, ``cells``, ``fault`` and ``detail``.
 
     Every sheet and every unreadable workbook has a record 0, whose fault says if there is no header.
+    ``from_header`` adds expressions over the sheet's ``column_names``, worked out once per block.
     """
     fault = F.when(F.col("error").isNotNull(), "unreadable_workbook").when(F.col("header").isNull(), "no_header")
     return (
-        blocks.withColumns({"column_names": column_names(F.col("header")), "fault": fault})
+        blocks.withColumn("column_names", column_names(F.col("header")))
+        .withColumns({"fault": fault, **from_header})
         .select("*", F.posexplode_outer("rows").alias("position", "cells"))
         .withColumn("row_no", F.col("first_row_no") + F.coalesce("position", F.lit(0)))
         .withColumnRenamed("error", "detail")
-        .drop("header", "rows", "first_row_no", "position", "is_split")
+        .drop("header", "column_names", "rows", "first_row_no", "position", "is_split")
     )
