@@ -28,9 +28,8 @@ SHORT_NAMES = {
     "pesos": schema.RAW_PESOS,
     "text": schema.DESCRIPTION,
 }
-USUAL_LINE = dict(
-    zip(SHORT_NAMES, ["202501", "700", "1", "20250115", "900", "ACME", "PERU", "0101000000", "1", "10", "40000", "cafe"])
-)
+USUAL_VALUES = ["202501", "700", "1", "20250115", "900", "ACME", "PERU", "0101000000", "1", "10", "40000", "cafe"]
+USUAL_LINE = dict(zip(SHORT_NAMES, USUAL_VALUES))
 LINE_FIELDS = {
     "line_id": pa.int64(),
     schema.MONTH: pa.string(),

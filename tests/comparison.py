@@ -26,7 +26,7 @@ def as_tuples(rows: DataFrame | pa.Table | list) -> list[tuple]:
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         rows = zip(*(column.to_pylist() for column in rows.columns))
-    return [tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in rows]
+    return [tuple(cell.replace(tzinfo=None) if isinstance(cell, datetime) else cell for cell in row) for row in rows]
 
 
 def _order(row: tuple) -> tuple:

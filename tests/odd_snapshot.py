@@ -13,15 +13,18 @@ from tests.builders import HEADER, SHORT_NAMES, START, archive, delimited, line_
 BOM = "\N{BYTE ORDER MARK}"
 AMOUNTS = [
     *("0.1", "0.2", "0.3", "100", "100.0", "1e2", "1,234.5", "1.234,56", "507,53", "-100", "0", "-0", "+7", ".5", "5."),
-    *(" 12\t", "3\n", "1.5E7", "1,2345", "10 20", "10-4", "NaN", "Infinity", "12d", "0x1p3", "1e999", "\xa05", "", " ", None),
+    *(" 12\t", "3\n", "1.5E7", "1,2345", "10 20", "10-4", "NaN", "Infinity", "12d", "0x1p3", "1e999"),
+    *("\xa05", "", " ", None),
 ]
+DATES = ["20240229", "2024-02-29", "20230229", "2024-0229", "2024-2-9", "20240229\n", "00000101", "15821010"]
+NAMES = ["ACME", "acme ", "ACNE", "A  B", "A B", "ÑU", "N\N{COMBINING TILDE}U", "\N{FULLWIDTH TILDE}", "😀"]
 CHOICES = {
     "month": ["202312", "202401", "202402", "202404", "202405", "202411", "202412", "202501"],
     "declaration": ["700", "701", "702", "", None],
     "serial": ["1", "2", "02", "2.0", "2.00", "7", "0", "1234567890", "3\n", "", None],
-    "date": ["20240229", "2024-02-29", "20230229", "2024-0229", "2024-2-9", "20240229\n", "00000101", "15821010", "", None],
+    "date": [*DATES, "", None],
     "nit": ["900", "900.0", "9E2", " 900", "00900", "12.50", "-0.50", "901", "902", "A-1", "9,00", " ", "", None],
-    "name": ["ACME", "acme ", "ACNE", "A  B", "A B", "ÑU", "N\N{COMBINING TILDE}U", "\N{FULLWIDTH TILDE}", "😀", "", " ", None],
+    "name": [*NAMES, "", " ", None],
     "country": ["PERU", "Peru", "PERÚ", "😀", "\N{FULLWIDTH TILDE}", "", None],
     "code": ["0101000000", "101000000", "0101000000.0", "0101.00.00.00", " 0202000000", "0", "😀😀😀", "S/C", "", None],
     "quantity": AMOUNTS,
@@ -52,9 +55,11 @@ def _export_lines() -> list[dict]:
     without_amounts = [{"month": "202310", "fob": "N/D", "nit": None, "code": None}]
     adding_up_to_zero = [{"month": "202311", "nit": fob, "fob": fob} for fob in ("0.1", "0.2", "-0.3")]
     on_the_outlier_limit = [{"code": "7700000000", "fob": fob} for fob in ("0.1", "0.1", "0.2", "0.3", "0.6")]
-    on_the_rate_limit = [{"date": "20200101", "fob": "3", "pesos": pesos} for pesos in ("1", "1", "1", "1.1", "0.9", "2")]
+    in_pesos = ("1", "1", "1", "1.1", "0.9", "2")
+    on_the_rate_limit = [{"date": "20200101", "fob": "3", "pesos": pesos} for pesos in in_pesos]
     special = same_joined_text + tie + without_amounts + adding_up_to_zero + on_the_outlier_limit + on_the_rate_limit
-    return [row | {"landed_at": START + timedelta(hours=9 * (index % 7))} for index, row in enumerate(rows + repeats + special)]
+    rows += repeats + special
+    return [row | {"landed_at": START + timedelta(hours=9 * (index % 7))} for index, row in enumerate(rows)]
 
 
 def _resent_lines(exported: list[dict]) -> list[dict]:
@@ -89,7 +94,9 @@ def landing_files() -> dict[str, bytes]:
             [HEADER],
             names=long_names,
         ),
-        "3_Exportaciones_2024_Setiembre.xlsx": workbook([[*HEADER, None, "Valor_Fob_Usd"], [None, "8", *"123", "x", "9"]]),
+        "3_Exportaciones_2024_Setiembre.xlsx": workbook(
+            [[*HEADER, None, "Valor_Fob_Usd"], [None, "8", *"123", "x", "9"]]
+        ),
         "4_Exportaciones_2024_Marzo.xlsx": workbook([[f"{BOM}Notas"], ["una"], [None, "otra"]], sheet("7")),
         "5_Exportaciones_2024_Abril.xlsx": b"",
         "6_Exportaciones_2025_Enero.xlsx": plain[:200],
@@ -131,7 +138,9 @@ def bronze_files() -> dict[str, str]:
         "bronze/202402/open header.csv": 'a|"b\nc|d\n',
         "bronze/202403/sample 100%2F.csv": 'valor_fob_usd,empresa\n"1,5",x\n',
         "bronze/202404/header only.csv": header,
-        "elsewhere/collide.csv": f"B|b_2| b ||Cód. Aduana||ingest_month|{header}|valor_fob_usd\n1|2|3|4|5|6|7|0012.0|1|1|1||2\n",
+        "elsewhere/collide.csv": (
+            f"B|b_2| b ||Cód. Aduana||ingest_month|{header}|valor_fob_usd\n1|2|3|4|5|6|7|0012.0|1|1|1||2\n"
+        ),
         "bronze/202404/named.csv": "nit_exportador|EMPRESA|razon_social|valor_fob_usd\n1|X|Y|1\n1|X||2\n1|X\n",
         "bronze/202404/nameless.csv": 'valor_fob_usd\n1\n""\nx\n',
     }

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force as slow
 from tests.builders import lines
 from tests.comparison import as_tuples, assert_same_rows, duckdb_over
 from tradelake.analytics.master_data import master_records, resolve_companies
@@ -17,7 +18,7 @@ from tradelake.models.forecast import backtest_chapters
 from tradelake.models.prices import backtest_expected_values
 from tradelake.models.segments import segment_exporters
 from tradelake.plans import audits, estimates
-from tradelake.plans.sql import over_cleaned_inputs
+from tradelake.plans.sql import baseline_sql
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +31,8 @@ def any_dir(request, large_dir, odd_dir):
     return odd_dir if request.param == "odd" else large_dir
 
 
-def exact(data_dir, statement):
-    return duckdb_over(data_dir).sql(over_cleaned_inputs(statement)).fetchall()
+def exact(data_dir, baseline):
+    return duckdb_over(data_dir).sql(baseline_sql(baseline)).fetchall()
 
 
 def assert_counts_are_close(estimated, true, key_length):
@@ -42,26 +43,17 @@ def assert_counts_are_close(estimated, true, key_length):
 
 
 def test_distinct_counts(spark, any_dir):
-    values = ("[numero_formulario]", "[numero_serie]", "[nit_exportador]", "[subpartida]", "source")
-    counts = ", ".join(f"count(DISTINCT {value})" for value in values)
-    true = exact(any_dir, f"SELECT ingest_month, count(*), {counts} FROM lines GROUP BY ALL")
+    true = exact(any_dir, "exact_distinct_counts")
     assert_counts_are_close(estimates.approx_distinct_by_month(spark, any_dir), true, 2)
 
 
 def test_rolling_exporters(spark, any_dir):
-    statement = """
-        WITH dated AS (SELECT pais_destino_final, ingest_month, months_back, nit_exportador FROM lines NATURAL JOIN months)
-        SELECT ends.pais_destino_final, ends.ingest_month, count(*), count(DISTINCT nullif(nit_exportador, ''))
-        FROM (SELECT DISTINCT * EXCLUDE (nit_exportador) FROM dated) ends
-        JOIN dated ON dated.pais_destino_final IS NOT DISTINCT FROM ends.pais_destino_final
-                  AND dated.months_back - ends.months_back BETWEEN 0 AND 5
-        GROUP BY ALL"""
-    assert_counts_are_close(estimates.approx_rolling_exporters(spark, any_dir), exact(any_dir, statement), 3)
+    true = exact(any_dir, "exact_rolling_exporters")
+    assert_counts_are_close(estimates.approx_rolling_exporters(spark, any_dir), true, 3)
 
 
 def test_quantiles(spark, any_dir):
-    statement = "SELECT hs2, list_sort(list(dollars)) FROM lines WHERE hs2 NOTNULL AND dollars NOTNULL GROUP BY ALL"
-    true = dict(exact(any_dir, statement))
+    true = dict(exact(any_dir, "sorted_chapter_values"))
     for chapter, count, *quantiles in estimates.approx_fob_quantiles(spark, any_dir).collect():
         values = true.pop(chapter)
         assert count == len(values) and quantiles == sorted(quantiles)
@@ -72,11 +64,8 @@ def test_quantiles(spark, any_dir):
 
 
 def test_dominant_exporters(spark, any_dir):
-    statement = """
-        SELECT ingest_month, nit_exportador, sum(dollars), sum(sum(dollars)) OVER (PARTITION BY ingest_month)
-        FROM lines WHERE dollars > 0 AND nit_exportador <> '' GROUP BY 1, 2"""
     found = {row[:2]: row[2:] for row in as_tuples(estimates.approx_dominant_exporters(spark, any_dir))}
-    for month, exporter, value, month_value in exact(any_dir, statement):
+    for month, exporter, value, month_value in exact(any_dir, "exact_exporter_values"):
         if reported := found.pop((month, exporter), None):
             assert reported == (pytest.approx(value, abs=0.002 * month_value), pytest.approx(month_value))
             assert value >= 0.005 * month_value
@@ -87,10 +76,7 @@ def test_dominant_exporters(spark, any_dir):
 
 @pytest.mark.parametrize(("scale", "factor"), [("sf0.001", 1.3), ("sf0.01", 1.3), ("sf0.1", 1.0)])
 def test_forecasts_hold_up_against_each_chapters_mean(spark, data_root, scale, factor):
-    statement = """
-        SELECT hs2, coalesce(sum(dollars), 0) / (SELECT count(*) - 6 FROM months)
-        FROM lines NATURAL JOIN months WHERE months_back >= 6 AND hs2 NOTNULL GROUP BY hs2"""
-    means = dict(exact(data_root / scale, statement))
+    means = dict(exact(data_root / scale, "chapter_training_means"))
     rows = estimates.hs2_fob_forecast(spark, data_root / scale).collect()
     assert len(rows) == 6 * len(means) and all(0 <= row.forecast_fob < math.inf for row in rows)
     error = sum(abs(row.forecast_fob - row.actual_fob) for row in rows)
@@ -111,12 +97,7 @@ def test_forecasts_recover_each_chapters_own_trend_and_season(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_expected_values_halve_the_error_of_one_price_for_all(spark, data_root, scale):
-    statement = """
-        WITH dated AS (FROM lines NATURAL JOIN months WHERE quantity > 0)
-        SELECT count(*), median(abs(ln(quantity / if(dollars > 0, dollars, NULL) *
-               (SELECT median(dollars / quantity) FROM dated WHERE months_back >= 3 AND dollars > 0))))
-        FROM dated WHERE months_back < 3"""
-    [(count, plain_error)] = exact(data_root / scale, statement)
+    [(count, plain_error)] = exact(data_root / scale, "single_price_error")
     rows = estimates.expected_fob_model(spark, data_root / scale).collect()
     assert len(rows) == count and all(0 < row.expected_fob < math.inf for row in rows)
     errors = [abs(math.log(row.expected_fob / row.declared_fob)) for row in rows if (row.declared_fob or 0) > 0]
@@ -134,7 +115,10 @@ def test_expected_values_fall_back_from_product_to_chapter_to_all(spark):
 
 @pytest.mark.parametrize(
     ("backtest", "columns"),
-    [(backtest_chapters, ["hs2", "ingest_month", "forecast_fob"]), (backtest_expected_values, ["line_id", "expected_fob"])],
+    [
+        (backtest_chapters, ["hs2", "ingest_month", "forecast_fob"]),
+        (backtest_expected_values, ["line_id", "expected_fob"]),
+    ],
 )
 def test_predictions_ignore_held_out_amounts_and_partitioning(spark, odd_dir, backtest, columns):
     rows = spark.read.parquet(f"{odd_dir}/export_lines.parquet")
@@ -149,12 +133,8 @@ def test_predictions_ignore_held_out_amounts_and_partitioning(spark, odd_dir, ba
 
 
 def test_segments_are_tight_and_their_features_exact(spark, large_dir):
-    statement = """
-        SELECT nit_exportador, coalesce(sum(fob) FILTER (fob > 0), 0)::DOUBLE, count(*), count(DISTINCT pais_destino_final),
-               count(DISTINCT subpartida), count(DISTINCT ingest_month)
-        FROM lines WHERE nit_exportador <> '' GROUP BY ALL"""
     rows = as_tuples(estimates.exporter_segments(spark, large_dir))
-    assert_same_rows([row[:6] for row in rows], exact(large_dir, statement))
+    assert_same_rows([row[:6] for row in rows], exact(large_dir, "exporter_features"))
     logs, segments = np.log1p([row[1:6] for row in rows]), np.array([row[6] for row in rows])
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     members = [points[segments == segment] for segment in range(5)]
@@ -181,12 +161,14 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
     harmless = [line(1, country=" pais 1") | {"nit": "1.0"}, line(2, code="201000000"), line(3, fob=None, quantity="x")]
     silver = to_silver(lines(spark, *planted, *harmless, *(line(nit) for nit in range(1, 5) for _ in range(300))))
     scores = anomaly_scores(silver).sort(F.desc("anomaly_score")).collect()
-    assert {row.line_id: row.main_reason for row in scores[:4]} == {1: "price", 2: "volume", 3: "destination", 4: "product"}
+    reasons = {row.line_id: row.main_reason for row in scores[:4]}
+    assert reasons == {1: "price", 2: "volume", 3: "destination", 4: "product"}
 
 
 def test_every_line_gets_one_finite_score(spark, odd_dir):
     scores = estimates.line_anomaly_scores(spark, odd_dir).collect()
-    assert sorted((row.line_id,) for row in scores) == exact(odd_dir, "SELECT line_id FROM lines ORDER BY 1")
+    line_ids = [line["line_id"] for line in slow.table(odd_dir, "export_lines")]
+    assert sorted(row.line_id for row in scores) == sorted(line_ids)
     assert all(0 <= row.anomaly_score < math.inf for row in scores)
 
 
@@ -207,14 +189,16 @@ def test_companies_are_resolved_by_id_first_and_then_by_name(spark):
     crosswalk = resolve_companies(silver)
     assert_same_rows([row[:5] for row in crosswalk.collect()], [(*stored, *resolved) for stored, resolved in cases])
     andino = master_records(crosswalk).where("master_id = '900'").first()
-    assert (andino.master_name, andino.line_count, andino.recovered_lines, andino.total_fob) == ("CAFÉ ANDINO S.A.", 5, 2, 50)
+    assert andino.master_name == "CAFÉ ANDINO S.A."
+    assert (andino.line_count, andino.recovered_lines, andino.total_fob) == (5, 2, 50)
 
 
 def test_hidden_ids_are_recovered_from_names(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.01/export_lines.parquet")
     is_hidden = F.col("nit_exportador").rlike(r"^[1-9]\d+$") & (F.pmod(F.hash("line_id"), F.lit(10)) == 0)
     masked = F.when(is_hidden, F.concat(F.lit("was "), "nit_exportador")).otherwise(F.col("nit_exportador"))
-    hidden = resolve_companies(to_silver(rows.withColumn("nit_exportador", masked))).where("nit_exportador LIKE 'was %'")
+    crosswalk = resolve_companies(to_silver(rows.withColumn("nit_exportador", masked)))
+    hidden = crosswalk.where("nit_exportador LIKE 'was %'")
     recovered = F.sum(F.when(F.col("nit_exportador") == F.concat(F.lit("was "), "master_id"), F.col("line_count")))
     assert hidden.agg(recovered / F.sum("line_count")).first()[0] > 0.95
 
@@ -222,4 +206,5 @@ def test_hidden_ids_are_recovered_from_names(spark, data_root):
 def test_master_records_account_for_every_line_and_dollar(spark, data_dir):
     records = audits.company_master_records(spark, data_dir)
     overall = records.agg(F.sum("line_count"), F.sum("total_fob"), F.count("*") == F.count_distinct("master_id"))
-    assert_same_rows(overall, exact(data_dir, "SELECT count(*), sum(fob)::DOUBLE, true FROM lines"))
+    amounts = [line["valor_fob_usd"] for line in slow.table(data_dir, "export_lines")]
+    assert_same_rows(overall, [(len(amounts), slow.total(amounts), True)])

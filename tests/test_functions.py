@@ -96,7 +96,8 @@ def test_decimal_commas_are_noticed(check):
 
 
 def test_dates_have_two_strict_layouts(check):
-    wrong = [None, "", "20250230", "2025-1-2", "2025-0102", "01/02/2025", "2025-01-02 00:00:00", " 20250102", "00000101"]
+    wrong = [None, "", "20250230", "2025-1-2", "2025-0102", "01/02/2025", "00000101"]
+    wrong += ["2025-01-02 00:00:00", " 20250102"]
     check(periods.parse_date, {"20250102": date(2025, 1, 2), "2024-02-29": date(2024, 2, 29)} | dict.fromkeys(wrong))
 
 
@@ -160,8 +161,11 @@ def test_colliding_names_are_suffixed_in_files_and_frames_alike(spark, apply, he
 
 
 def test_every_short_delimited_text_is_split_as_plain_python_splits_it(apply):
+    def cells(record):
+        return F.when(~delimited.is_unclosed(record), delimited.split_cells(record))
+
     def parse(text):
-        return F.transform(delimited.split_records(text), lambda r: F.when(~delimited.is_unclosed(r), delimited.split_cells(r)))
+        return F.transform(delimited.split_records(text), cells)
 
     texts = all_texts('a|"\r\n', 6)
     assert apply(parse, texts) == list(map(slow.records, texts))

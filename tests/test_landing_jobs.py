@@ -135,6 +135,17 @@ def test_a_run_writes_every_layer_and_the_next_only_what_is_new(lake):
     assert_same_rows(lake.month_totals.read(), [("202501", 7.0)])
 
 
+def test_a_run_by_checksum_skips_copies_and_takes_corrections(lake):
+    content = workbook(sheet("1", "2"))
+    put(lake.landing, {"0 copia.xlsx": content, JANUARY: content})
+    assert run.run_lake(lake, by_checksum=True) == ["202501"]
+    put(lake.landing, {JANUARY_TOO: content})
+    assert run.run_lake(lake, by_checksum=True) == []
+    put(lake.landing, {JANUARY: workbook(sheet("1", "5"))})
+    assert run.run_lake(lake, by_checksum=True) == ["202501"]
+    assert_same_rows(lake.month_totals.read(), [("202501", 6.0)])
+
+
 @pytest.mark.parametrize("step", ["land", "add_to_index", "append_bronze_files", "check_quality", "build_gold"])
 def test_a_run_stopped_after_any_step_is_finished_by_the_next(lake, monkeypatch, step):
     put(lake.landing, {JANUARY: workbook(sheet("1", "2"))})

@@ -72,7 +72,8 @@ def test_a_month_may_mix_formats_and_a_conversion_does_not_count_twice(lake):
     put(f"{lake.bronze}/202501", files)
     silver.load_bronze_months(lake)
     assert_same_rows(amounts(lake), [("202501", 1.0), ("202501", 2.0)])
-    assert_same_rows(bronze.rejected_records(lake).read().select("row_no", "reason", "detail"), [(2, "too_few_fields", "x")])
+    rejects = bronze.rejected_records(lake).read().select("row_no", "reason", "detail")
+    assert_same_rows(rejects, [(2, "too_few_fields", "x")])
 
     put(f"{lake.bronze}/202501", {"b.csv": delimited("3")})
     silver.load_bronze_months(lake)
@@ -215,7 +216,7 @@ def test_resume_settles_a_month_that_another_clock_logged_in_the_future(spark, l
 def test_silver_and_gold_are_registered_with_months_as_text(spark, loaded):
     gold.build_gold(loaded)
     assert len(catalog.register_tables(loaded)) == 7
-    joined = spark.sql("SELECT ingest_month, total_fob FROM top_destinations_by_month JOIN dim_pais USING (pais_destino_final)")
+    joined = spark.sql("SELECT ingest_month, total_fob FROM top_destinations_by_month NATURAL JOIN dim_pais")
     assert_same_rows(joined, [("202501", 3.0), ("202502", 4.0)])
 
 

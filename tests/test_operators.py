@@ -43,9 +43,8 @@ def test_sliced_ranks_and_running_totals_equal_one_window(skewed, group):
     order = largest_first("amount", "id")
     whole = Window.partitionBy(*group)
     so_far = whole.orderBy(*order)
-    expected = skewed.select(
-        "*", F.row_number().over(so_far), F.count("*").over(whole), exact_sum("amount", so_far), exact_sum("amount", whole)
-    )
+    totals = (exact_sum("amount", so_far), exact_sum("amount", whole))
+    expected = skewed.select("*", F.row_number().over(so_far), F.count("*").over(whole), *totals)
     assert sorted(ranked_with_running_total(skewed, "amount", order, group).collect()) == sorted(expected.collect())
 
 
@@ -104,7 +103,8 @@ def test_clipping_equals_brute_force_in_dense_and_sparse_groups(spark):
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, links_per_task):
     chain = random.Random(0).sample(range(300), 300)
     hub = [(2000, spoke) for spoke in range(1000, 1500)]
-    edges = [*zip(chain, chain[1:]), *hub, (3001, 3002), (3002, 3003), (3003, 3001), (3001, 3002), (4000, 4000), (5, None)]
+    cycle = [(3001, 3002), (3002, 3003), (3003, 3001), (3001, 3002)]
+    edges = [*zip(chain, chain[1:]), *hub, *cycle, (4000, 4000), (5, None)]
     expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1500), 2000]]
     components = connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b", links_per_task)
     assert_same_rows(components, [*expected, (3002, 3001), (3003, 3001)])

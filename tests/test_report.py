@@ -63,7 +63,8 @@ def test_the_company_label_is_the_best_column_present(spark, lake, columns, labe
         [("202501", 899999068.0, "A", "ACME", "7"), ("202501", None, "B", None, "N/D")],
         "ingest_month string, nit_exportador double, empresa string, razon_social string, total_fob string",
     )
-    facts.select("ingest_month", "total_fob", *columns).write.partitionBy("ingest_month").parquet(lake.company_totals.path)
+    stored = facts.select("ingest_month", "total_fob", *columns)
+    stored.write.partitionBy("ingest_month").parquet(lake.company_totals.path)
     assert_same_rows(section(build_report(lake).summary, "companies"), [(1, labels[0], 7.0), (2, labels[1], 0.0)])
 
 

@@ -62,7 +62,8 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, lake):
     put(lake.landing, {"large.csv": f"{long_name}|text\n" + "".join(f'{n}|"two\nlines"\n' for n in range(1, 50_001))})
     records = text_records(text_blocks(list_files(spark, [lake.landing]), 50_000)).where("row_no > 0")
     misplaced = F.count_if(F.col("cells")[0] != F.col("row_no"))
-    summary = records.withColumn("task", F.spark_partition_id()).agg(F.count("*"), misplaced, F.count_distinct("task") > 1)
+    is_shared = F.count_distinct("task") > 1
+    summary = records.withColumn("task", F.spark_partition_id()).agg(F.count("*"), misplaced, is_shared)
     assert tuple(summary.first()) == (50_000, 0, True)
 
 
@@ -74,12 +75,14 @@ def test_cells_of_all_kinds_are_read_as_stored():
         '<row><c r="B3"/><c t="inlineStr"><is><t>NA</t></is></c></row>'
     )
     book = Workbook(raw_workbook({"Datos": rows}, shared))
-    assert list(book.rows(book.sheets[0][1])) == [["rich", "1.50", *[None] * 24, "007"], [None, None, "NA", *[None] * 24]]
+    gap = [None] * 24
+    assert list(book.rows(book.sheets[0][1])) == [["rich", "1.50", *gap, "007"], [None, None, "NA", *gap]]
 
 
 @pytest.mark.parametrize("count", [ROWS_PER_BLOCK - 1, 2 * ROWS_PER_BLOCK + 5])
 def test_long_sheets_are_numbered_across_blocks(spark, count):
-    files = spark.createDataFrame([("a", workbook(sheet(*map(str, range(1, count + 1)))))], "name string, content binary")
+    content = workbook(sheet(*map(str, range(1, count + 1))))
+    files = spark.createDataFrame([("a", content)], "name string, content binary")
     records = sheet_records(sheet_blocks(files)).where("row_no > 0")
     assert_same_rows(records.select("row_no", F.col("cells")[1]), [(n, str(n)) for n in range(1, count + 1)])
 
@@ -105,7 +108,8 @@ def test_sharing_a_workbook_among_tasks_changes_no_row(spark, lake, monkeypatch,
     blocks = workbooks.read_sheets(listing)
     shared, whole = sheet_records(blocks), sheet_records(sheet_blocks(listing))
     assert_same_rows(shared.select(*whole.columns), whole)
-    tasks = {row.task for row in blocks.withColumn("task", F.spark_partition_id()).collect() if "large" in row.file_name}
+    placed = blocks.select("file_name", F.spark_partition_id()).collect()
+    tasks = {task for file_name, task in placed if file_name == "large.xlsx"}
     assert (len(tasks) > 1) == is_split
 
 
@@ -117,7 +121,8 @@ def test_a_workbook_that_breaks_late_gives_no_rows(spark):
 
 def test_no_damage_to_a_workbook_stops_the_job(spark):
     rng, intact = random.Random(0), workbook(sheet("1", "2"))
-    damaged = [intact[:at] + bytes([rng.randrange(256)]) + intact[at + 1 :] for at in range(len(intact)) for _ in range(3)]
+    places = [at for at in range(len(intact)) for _ in range(3)]
+    damaged = [intact[:at] + bytes([rng.randrange(256)]) + intact[at + 1 :] for at in places]
     files = spark.createDataFrame(list(enumerate(damaged)), "number int, content binary")
     assert sheet_blocks(files).select("number").distinct().count() == len(damaged)
 

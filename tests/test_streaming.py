@@ -120,7 +120,8 @@ def test_a_late_line_withdraws_an_alert(lake, inbox):
 
 def test_admitted_contents_are_remembered_across_restarts(lake, inbox):
     for contents in ({"a.csv": b"", "b.txt": b"1"}, {"c.csv": b"", "a.csv": b"1"}):
-        inbox.drop_table(pa.table({"file_name": [*contents], "modified_at": [START] * 2, "content": [*contents.values()]}))
+        arrivals = {"file_name": [*contents], "modified_at": [START] * 2, "content": [*contents.values()]}
+        inbox.drop_table(pa.table(arrivals))
         inbox.run_twice(files.keep_checksum_index, "file_name string, modified_at timestamp, content binary")
     assert_same_rows(lake.file_index.read().select("source_name", "size_bytes"), [("a.csv", 0), ("a.csv", 1)])
 

@@ -29,7 +29,7 @@ def _spellings(silver: DataFrame) -> DataFrame:
     stored_id, stored_name = F.col(EXPORTER_ID), F.col(EXPORTER_NAME)
     tax_id = F.nullif(F.regexp_extract("formatted_id", TAX_ID, 1), F.lit(""))
     name_in_id_column = F.when(~stored_id.rlike(r"\d"), stored_id)
-    name = F.when(name_key(stored_name).isNotNull(), stored_name).otherwise(name_in_id_column)
+    name = F.when(stored_name.rlike(r"[\p{L}\p{N}]"), stored_name).otherwise(name_in_id_column)
     return (
         silver.groupBy(MONTH, *COMPANY)
         .agg(F.count("*").alias("line_count"), exact_sum(FOB).alias("total_fob"))

@@ -47,6 +47,7 @@ ARGUMENTS = {
     "analysis": {"choices": analyses(), "metavar": "analysis", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder of a snapshot's Parquet tables"},
     "--landing": {"help": "the landing folder; default: `incoming` in the lake"},
+    "--by-checksum": {"action": "store_true", "help": "know files by content: skip copies, take corrections"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: stop when caught up"},
     "--keep-samples": {"action": "store_true", "help": "write a preview of each sheet"},
     "--sample-rows": {"type": int, "default": SAMPLE_ROWS, "help": "data rows to sample per sheet"},
@@ -69,10 +70,10 @@ def command(name: str, *arguments: str) -> Callable:
     return register
 
 
-@command("run", "--landing")
-def _run(lake: Lake, landing: str | None) -> list[str]:
+@command("run", "--landing", "--by-checksum")
+def _run(lake: Lake, landing: str | None, by_checksum: bool) -> list[str]:
     """Take new landing files through bronze, silver, quality and gold."""
-    return run.run_lake(lake, landing)
+    return run.run_lake(lake, landing, by_checksum)
 
 
 @command("watch", "--landing", "--every")

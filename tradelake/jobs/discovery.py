@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.fingerprints import file_fingerprint
 from tradelake.functions.paths import extension
+from tradelake.functions.periods import file_period
 from tradelake.operators.joins import lookup
 from tradelake.operators.lineage import materialize
 from tradelake.operators.ordering import ranked
 from tradelake.sources import storage
-from tradelake.sources.folders import list_files
+from tradelake.sources.folders import list_files, read_files
 from tradelake.sources.tables import Table
 
 # File name endings that count as data in the landing folder.
@@ -84,6 +85,16 @@ def judge_by_checksum(files: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def unknown_contents(listing: DataFrame, index: DataFrame) -> DataFrame:
+    """The listed files, less the workbooks whose bytes the index knows or an earlier workbook has too.
+
+    A badly named file will not be ingested, so it is not read and makes no other file a copy.
+    """
+    workbooks = listing.where(file_period(F.col("file_name"))["verdict"] == "ok")
+    verdicts = judge_by_checksum(fingerprints(read_files(workbooks)), index)
+    return listing.join(verdicts.where(F.col("verdict").isin("known", "copy")), "file_name", "left_anti")
+
+
 def admit_by_checksum(index: Table, files: DataFrame) -> DataFrame:
     """Add the new and the changed of fingerprinted files to the index; return the verdicts from before."""
     verdicts = materialize(judge_by_checksum(files, index.read()))

@@ -6,12 +6,11 @@ finished by the next one, and a run with nothing to do writes nothing.
 
 import os
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tradelake.jobs.bronze import describe_bronze, list_bronze
-from tradelake.jobs.discovery import add_to_index, list_landing, unknown_names
+from tradelake.jobs.discovery import add_to_index, list_landing, unknown_contents, unknown_names
 from tradelake.jobs.gold import build_gold
 from tradelake.jobs.ingest import SAMPLE_ROWS, accept_names, bronze_path, land, list_source
 from tradelake.jobs.quality import check_quality
@@ -21,9 +20,6 @@ from tradelake.lake import Lake, checked_months
 from tradelake.operators.months import collect_months
 from tradelake.session import concurrently
 
-# The stages after ingest, in order, each with the job that does it for a lake and some months.
-STAGE_JOBS = {SILVER: load_bronze_months, QUALITY: check_quality, GOLD: build_gold}
-
 
 def ingest(
     lake: Lake, source: str | os.PathLike, keep_samples: bool = False, sample_rows: int = SAMPLE_ROWS
@@ -45,11 +41,17 @@ def _mark_processed(lake: Lake, records: DataFrame) -> None:
     add_to_index(lake.file_index, records.withColumnRenamed("source_name", "file_name"))
 
 
+def _carry_out(lake: Lake, stage: str, months: Sequence[str] | None, lines: DataFrame | None = None) -> dict:
+    if stage == SILVER and lines is not None:
+        return load_lines(lake, lines, months)
+    return {SILVER: load_bronze_months, QUALITY: check_quality, GOLD: build_gold}[stage](lake, months)
+
+
 def run_stage(lake: Lake, stage: str, months: Sequence[str] | None = None) -> dict:
     """Run one stage after ingest, by default for all months, and log it so that ``resume`` knows what follows."""
     every_month = lake.bronze_months() if stage == SILVER else lake.silver.months()
     with RunLog(lake).attempt(stage, every_month if months is None else checked_months(months)):
-        return STAGE_JOBS[stage](lake, months)
+        return _carry_out(lake, stage, months)
 
 
 def resume(lake: Lake, lines: DataFrame | None = None, run_log: RunLog | None = None) -> dict[str, str]:
@@ -59,11 +61,10 @@ def resume(lake: Lake, lines: DataFrame | None = None, run_log: RunLog | None =
     """
     run_log = run_log or RunLog(lake)
     unfinished = run_log.unfinished(lake.bronze_months() if lines is None else collect_months(lines))
-    jobs = STAGE_JOBS if lines is None else STAGE_JOBS | {SILVER: partial(load_lines, lines=lines)}
-    for stage, job in jobs.items():
+    for stage in STAGES[1:]:
         if due := [month for month, first in unfinished.items() if STAGES.index(first) <= STAGES.index(stage)]:
             with run_log.attempt(stage, due):
-                job(lake, months=due)
+                _carry_out(lake, stage, due, lines)
     return unfinished
 
 
@@ -78,13 +79,14 @@ def _growing_months(lake: Lake, run_log: RunLog, accepted: DataFrame, months: Se
     return [month for month in months if month not in to_rebuild]
 
 
-def take_in(lake: Lake, files: DataFrame) -> list[str]:
+def take_in(lake: Lake, files: DataFrame, by_checksum: bool = False) -> list[str]:
     """Carry those listed files that are new through to gold; return the months brought up to date.
 
+    Files are known by name or, ``by_checksum``, by content, which skips copies and takes corrections.
     Normally only the new files are decoded, and their lines appended. A month that a stop left in
     doubt, or in which a file is replaced, is rebuilt from its whole bronze folder instead.
     """
-    new = unknown_names(files, lake.file_index.read())
+    new = (unknown_contents if by_checksum else unknown_names)(files, lake.file_index.read())
     (accepted, months), run_log = concurrently(lake.spark, lambda: accept_names(lake, new), lambda: RunLog(lake))
     if months:
         growing = _growing_months(lake, run_log, accepted, months)
@@ -97,6 +99,6 @@ def take_in(lake: Lake, files: DataFrame) -> list[str]:
     return sorted(resume(lake, run_log=run_log))
 
 
-def run_lake(lake: Lake, landing: str | os.PathLike | None = None) -> list[str]:
+def run_lake(lake: Lake, landing: str | os.PathLike | None = None, by_checksum: bool = False) -> list[str]:
     """Run once over the landing folder, by default the lake's own; return the months brought up to date."""
-    return take_in(lake, list_landing(lake.spark, landing or lake.landing))
+    return take_in(lake, list_landing(lake.spark, landing or lake.landing), by_checksum)

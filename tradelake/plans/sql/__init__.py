@@ -10,14 +10,14 @@ def _text(name: str) -> str:
     return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def over_cleaned_inputs(statement: str) -> str:
-    """A statement with the shared table expressions in scope."""
-    return f"{_text(SHARED)}SELECT * FROM (\n{statement})"
-
-
 def duckdb_sql(query: str) -> str:
     """The statement for a query, over views named after the snapshot's tables."""
-    return over_cleaned_inputs(_text(query))
+    return f"{_text(SHARED)}SELECT * FROM (\n{_text(query)})"
+
+
+def baseline_sql(name: str) -> str:
+    """The statement of exact figures, or of a plain guess, against which an estimate is held."""
+    return duckdb_sql(f"baselines/{name}")
 
 
 def stated_queries() -> list[str]:

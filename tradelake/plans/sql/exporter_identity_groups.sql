@@ -1,5 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT nit_exportador, nullif(regexp_replace(trim(lower(razon_social_exportador), ' '), ' +', ' ', 'g'), '') AS name,
+    SELECT nit_exportador,
+           nullif(regexp_replace(trim(lower(razon_social_exportador), ' '), ' +', ' ', 'g'), '') AS name,
            count(*) AS line_count
     FROM export_lines WHERE trim(nit_exportador, ' ') <> '' GROUP BY ALL
 ),

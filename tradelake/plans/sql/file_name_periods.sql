@@ -1,6 +1,7 @@
 WITH parts AS (
     SELECT file_name,
-           regexp_extract(lower(file_name), '^\d+_exportaciones_(\d{4})_([a-záéíóúñ]+)\.xlsx$', ['digits', 'word']) AS part,
+           regexp_extract(lower(file_name), '^\d+_exportaciones_(\d{4})_([a-záéíóúñ]+)\.xlsx$',
+                          ['digits', 'word']) AS part,
            list_position(['enero', 'febrero', 'marzo', 'abril', 'mayo', 'junio', 'julio', 'agosto', 'septiembre',
                           'octubre', 'noviembre', 'diciembre'],
                          replace(part['word'], 'setiembre', 'septiembre')) AS month_no

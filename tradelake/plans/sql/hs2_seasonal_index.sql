@@ -7,7 +7,8 @@ series AS (
     FROM grid LEFT JOIN lines USING (hs2, ingest_month)
     GROUP BY hs2, ingest_month
 )
-SELECT hs2, ingest_month[5:]::INTEGER AS calendar_month, count(*)::INTEGER AS year_count, avg(value)::DOUBLE AS mean_fob,
+SELECT hs2, ingest_month[5:]::INTEGER AS calendar_month, count(*)::INTEGER AS year_count,
+       avg(value)::DOUBLE AS mean_fob,
        mean_fob / nullif(any_value(overall_mean), 0)::DOUBLE AS seasonal_index
 FROM series
 GROUP BY 1, 2
