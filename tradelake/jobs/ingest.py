@@ -16,9 +16,9 @@ from tradelake.operators.months import collect_months
 from tradelake.schema import MONTH
 from tradelake.session import concurrently
 from tradelake.sources import storage
-from tradelake.sources.folders import copy_files, list_files, with_content, write_files
+from tradelake.sources.folders import copy_files, list_files, write_files
 from tradelake.sources.tables import Table
-from tradelake.sources.workbooks import sheet_blocks, sheet_inventory
+from tradelake.sources.workbooks import sheet_blocks, with_inventory
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +82,8 @@ def _ingest_records(lake: Lake, copies: DataFrame, keep_samples: bool, sample_ro
         return sheet.withField("sample_path", path if keep_samples else F.lit(None).cast("string"))
 
     utc_now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    content = F.col("content")
-    return copies.withColumns({**file_fingerprint(content), "inventory": sheet_inventory(content, sample_rows)}).select(
+    described = with_inventory(copies, sample_rows).withColumns(file_fingerprint(F.col("content")))
+    return described.select(
         F.col("file_name").alias("source_name"),
         "source_path",
         F.col("path").alias("dest_path"),
@@ -91,8 +91,8 @@ def _ingest_records(lake: Lake, copies: DataFrame, keep_samples: bool, sample_ro
         "size_bytes",
         F.date_format(utc_now, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("ingest_ts"),
         *PERIOD_COLUMNS,
-        F.transform("inventory.sheets", with_sample_path).alias("sheets"),
-        F.col("inventory.error").alias("sheets_error"),
+        F.transform("sheets", with_sample_path).alias("sheets"),
+        "sheets_error",
     )
 
 
@@ -103,9 +103,9 @@ def land(lake: Lake, accepted: DataFrame, keep_samples: bool = False, sample_row
     unreadable workbook is kept, with the error in its record. Landing a file again replaces both.
     """
     sources = accepted.select("file_name", "path", "size_bytes", *PERIOD_COLUMNS)
-    copies = with_content(copy_files(sources, bronze_path(lake)))
+    copies = copy_files(sources, bronze_path(lake))
     if keep_samples:
-        write_previews(lake, sheet_blocks(copies.select("file_name", "content"), max_rows=sample_rows))
+        write_previews(lake, sheet_blocks(copies.select("file_name", "path"), max_rows=sample_rows))
 
     records = _ingest_records(lake, copies, keep_samples, sample_rows)
     as_files = {

@@ -9,6 +9,7 @@ each range's first record starts and which number it has.
 
 import codecs
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tradelake.functions.delimited import RECORD, UNCLOSED_RECORD, is_unclosed,
 from tradelake.functions.headers import column_names
 from tradelake.operators.lineage import materialize
 from tradelake.sources import storage
-from tradelake.sources.folders import deal
+from tradelake.sources.folders import deal, one_row, read_each
 
 BYTES_PER_BLOCK = 4 * 1024 * 1024
 _PEEK_BYTES = 64 * 1024
@@ -27,7 +28,10 @@ _PEEK_BYTES = 64 * 1024
 _RECORD = re.compile(RECORD.encode())
 _UNCLOSED_RECORD = re.compile(UNCLOSED_RECORD.encode())
 
-_READING = "struct<start: bigint, records: bigint, ends_quoted: boolean>"
+_READING = pa.struct({"start": pa.int64(), "records": pa.int64(), "ends_quoted": pa.bool_()})
+_READINGS = pa.schema({"unquoted": _READING, "quoted": _READING})
+_HEADER = pa.schema({"header": pa.string()})
+_BLOCK = pa.schema({"header": pa.string(), "text": pa.string()})
 
 
 def _line_start(file: pa.NativeFile, offset: int) -> int:
@@ -52,11 +56,11 @@ def _reading(lines: bytes, offset: int, starts_quoted: bool) -> dict:
     }
 
 
-def _scan_range(path: str, begin: int, end: int) -> dict:
-    with storage.open_file(path) as file:
-        begin = _line_start(file, begin)
-        lines = file.read_at(_line_start(file, end) - begin, begin)
-    return {"unquoted": _reading(lines, begin, False), "quoted": _reading(lines, begin, True)}
+def _scan_range(byte_range: dict) -> Iterator[pa.RecordBatch]:
+    with storage.open_file(byte_range["path"]) as file:
+        begin = _line_start(file, byte_range["begin"])
+        lines = file.read_at(_line_start(file, byte_range["end"]) - begin, begin)
+    yield one_row(_READINGS, unquoted=_reading(lines, begin, False), quoted=_reading(lines, begin, True))
 
 
 def _chain_ranges(ranges: pd.DataFrame) -> pd.DataFrame:
@@ -73,16 +77,11 @@ def _chain_ranges(ranges: pd.DataFrame) -> pd.DataFrame:
 
 
 def _split_files(files: DataFrame, block_bytes: int) -> DataFrame:
-    @F.pandas_udf(f"unquoted {_READING}, quoted {_READING}")
-    def scan(paths: pd.Series, begins: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_scan_range(path, begin, begin + block_bytes) for path, begin in zip(paths, begins)])
-
     begins = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes))
     ranges = files.select("path", "size_bytes", F.explode(begins).alias("begin"))
+    ranges = deal(ranges.withColumn("end", F.col("begin") + block_bytes), F.lit(block_bytes), ["path", "begin"])
     blocks = (
-        deal(ranges, F.lit(block_bytes), ["path", "begin"])
-        .withColumn("summary", scan("path", "begin"))
-        .select("path", "size_bytes", "begin", "summary.*")
+        read_each(ranges, _scan_range, _READINGS)
         .groupBy("path")
         .applyInPandas(_chain_ranges, "path string, start bigint, end bigint, first_row_no bigint")
     )
@@ -100,25 +99,21 @@ def _header(file: pa.NativeFile) -> str | None:
         length *= 4
 
 
-def _read_header(path: str) -> str | None:
-    with storage.open_file(path) as file:
-        return _header(file)
+def _read_header(listed: dict) -> Iterator[pa.RecordBatch]:
+    with storage.open_file(listed["path"]) as file:
+        yield one_row(_HEADER, header=_header(file))
 
 
-def _read_block(path: str, start: int, end: int) -> dict:
-    with storage.open_file(path) as file:
-        start = start or _line_start(file, 0)
-        return {"header": _header(file), "text": file.read_at(end - start, start).decode(errors="replace")}
+def _read_block(block: dict) -> Iterator[pa.RecordBatch]:
+    with storage.open_file(block["path"]) as file:
+        start = block["start"] or _line_start(file, 0)
+        text = file.read_at(block["end"] - start, start).decode(errors="replace")
+        yield one_row(_BLOCK, header=_header(file), text=text)
 
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Add each listed UTF-8 file's ``header`` record, and leave the rest of it unread."""
-
-    @F.pandas_udf("string")
-    def read(paths: pd.Series) -> pd.Series:
-        return paths.map(_read_header)
-
-    return deal(files, F.least("size_bytes", F.lit(_PEEK_BYTES))).withColumn("header", read("path"))
+    return read_each(deal(files, F.least("size_bytes", F.lit(_PEEK_BYTES))), _read_header, _HEADER)
 
 
 def text_blocks(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataFrame:
@@ -127,21 +122,13 @@ def text_blocks(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataFra
     A block has its ``text``, the number of its first record as ``first_row_no``, and its file's
     ``header`` record, which is record 0. Every file gives at least one block.
     """
-
-    @F.pandas_udf("header string, text string")
-    def read(paths: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_read_block(*block) for block in zip(paths, starts, ends)])
-
     is_large = F.col("size_bytes") > block_bytes
     zero = F.lit(0).cast("bigint")
     blocks = files.where(~is_large).withColumns({"start": zero, "end": F.col("size_bytes"), "first_row_no": zero})
     if not files.where(is_large).isEmpty():
         blocks = blocks.unionByName(_split_files(files.where(is_large), block_bytes))
-    return (
-        deal(blocks, F.col("end") - F.col("start"), ["path", "start"])
-        .withColumn("block", read.asNondeterministic()("path", "start", "end"))
-        .select(*files.columns, "first_row_no", "block.*")
-    )
+    blocks = deal(blocks, F.col("end") - F.col("start"), ["path", "start"])
+    return read_each(blocks, _read_block, _BLOCK).drop("start", "end")
 
 
 def text_records(blocks: DataFrame, **from_header: Column) -> DataFrame:

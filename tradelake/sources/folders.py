@@ -5,7 +5,7 @@ bytes it needs, and bytes never cross a shuffle. Spark's ``binaryFile`` source c
 it leaves out empty files, which the lake has to report.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
@@ -13,8 +13,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tradelake.operators.lineage import materialize
 from tradelake.sources import storage
@@ -29,13 +29,10 @@ OPENING_COST = 128 * 1024
 # Files that share a task differ in cost by less than this factor.
 SIZE_CLASS_RATIO = 8.0
 
-_LISTING_SCHEMA = (
-    StructType()
-    .add("folder", StringType())
-    .add("file_name", StringType())
-    .add("size_bytes", LongType())
-    .add("modified_at", TimestampType())
+_LISTING = pa.schema(
+    {"folder": "string", "file_name": "string", "size_bytes": "int64", "modified_at": pa.timestamp("us", "UTC")}
 )
+_CONTENT = pa.schema({"content": pa.binary()})
 
 
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +45,7 @@ def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if entry.is_file
         )
         for rows in batched(files, FILES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_LISTING_SCHEMA))
+            yield pa.RecordBatch.from_pylist(rows, _LISTING)
 
 
 def list_files(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
@@ -57,7 +54,7 @@ def list_files(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
     Columns: ``folder``, ``file_name``, ``size_bytes``, ``modified_at`` and ``path``.
     """
     places = spark.createDataFrame(pa.table({"source": pa.array(sources, pa.string())}))
-    listing = materialize(places.mapInArrow(_list, _LISTING_SCHEMA))
+    listing = materialize(places.mapInArrow(_list, from_arrow_schema(_LISTING)))
     return listing.withColumn("path", F.concat_ws("/", "folder", "file_name"))
 
 
@@ -79,26 +76,44 @@ def deal(pieces: DataFrame, size: Column, order: Sequence[str] = ("path",)) -> D
     return reduce(DataFrame.unionByName, largest_first, pieces.limit(0))
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        contents, size = [], 0
-        for done, path in enumerate(batch["path"].to_pylist(), 1):
-            contents.append(storage.read_bytes(path))
-            size += len(contents[-1])
-            if size >= BYTES_PER_BATCH or done == batch.num_rows:
-                rows = batch.slice(done - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+def one_row(schema: pa.Schema, **values: object) -> pa.RecordBatch:
+    """A result for ``read_each``; fields without a value are null."""
+    return pa.RecordBatch.from_pylist([values], schema)
+
+
+def _beside(files: pa.RecordBatch, owners: list[int], results: list[pa.RecordBatch]) -> pa.RecordBatch:
+    left, right = files.take(owners), pa.concat_batches(results)
+    return pa.RecordBatch.from_arrays(left.columns + right.columns, left.schema.names + right.schema.names)
+
 
+def read_each(files: DataFrame, read: Callable[[dict], Iterable[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
+    """Put what ``read`` makes of each file's row, any number of ``one_row`` results, beside its columns.
+
+    Results leave in batches of bounded size, however much a task reads. A ``content`` column is consumed.
+    """
+    kept = files.drop("content").schema
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, results, size = [], [], 0
+            for index, file in enumerate(batch.to_struct_array()):
+                for result in read(file.as_py()):
+                    owners.append(index)
+                    results.append(result)
+                    size += result.get_total_buffer_size()
+                    if size >= BYTES_PER_BATCH:
+                        yield _beside(batch.select(kept.names), owners, results)
+                        owners, results, size = [], [], 0
+            if results:
+                yield _beside(batch.select(kept.names), owners, results)
 
-def with_content(files: DataFrame) -> DataFrame:
-    """Add the ``content`` of each ``path``, in the task that holds its row."""
-    return files.mapInArrow(_read, files.withColumn("content", F.lit(None).cast("binary")).schema)
+    return files.mapInArrow(read_all, StructType(kept.fields + from_arrow_schema(schema).fields))
 
 
 def read_files(listing: DataFrame) -> DataFrame:
     """Deal listed files out to tasks by their size, and add their ``content``."""
-    return with_content(deal(listing, F.col("size_bytes")))
+    files = deal(listing, F.col("size_bytes"))
+    return read_each(files, lambda file: [one_row(_CONTENT, content=storage.read_bytes(file["path"]))], _CONTENT)
 
 
 def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

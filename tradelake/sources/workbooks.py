@@ -6,21 +6,19 @@ inflates it, which is quick, and parses only its own stretch of rows, which is n
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched, islice
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from tradelake.functions.headers import column_names
 from tradelake.functions.paths import extension
 from tradelake.operators.joins import lookup
 from tradelake.operators.lineage import materialize
 from tradelake.sources import storage
-from tradelake.sources.folders import BYTES_PER_BATCH, deal
+from tradelake.sources.folders import deal, one_row, read_each
 from tradelake.sources.xlsx import DECODING_ERRORS, Workbook
 
 ROWS_PER_BLOCK = 2000
@@ -39,6 +37,8 @@ _BLOCK = pa.schema(
         "error": pa.string(),
     }
 )
+_SHEETS = pa.list_(pa.struct({"sheet_name": pa.string(), "sample_rows": pa.int64()}))
+_INVENTORY = pa.schema({"content": pa.binary(), "sheets": _SHEETS, "sheets_error": pa.string()})
 
 
 def _blocks(workbook: Workbook, part: int, parts: int, max_sheets: int | None, max_rows: int | None) -> Iterator[dict]:
@@ -62,17 +62,13 @@ def _decode(file: dict, max_sheets: int | None, max_rows: int | None) -> list[pa
     content = file["content"] if "content" in file else storage.read_bytes(file["path"])
     try:
         blocks = _blocks(Workbook(content), file.get("part", 0), file.get("parts", 1), max_sheets, max_rows)
-        return [pa.RecordBatch.from_pylist([block], _BLOCK) for block in blocks]
+        return [one_row(_BLOCK, **block) for block in blocks]
     except DECODING_ERRORS as error:
-        return [pa.RecordBatch.from_pylist([{"first_row_no": 0, "error": _describe(error)}], _BLOCK)]
+        return [one_row(_BLOCK, first_row_no=0, error=_describe(error))]
 
 
-def _beside(files: pa.RecordBatch, owners: list[int], blocks: list[pa.RecordBatch]) -> pa.RecordBatch:
-    columns = files.take(owners).columns + pa.concat_batches(blocks).columns
-    return pa.RecordBatch.from_arrays(columns, files.schema.names + _BLOCK.names)
-
-
-def _inventory(content: bytes, max_rows: int) -> dict:
+def _take_stock(file: dict, max_rows: int) -> list[pa.RecordBatch]:
+    content = storage.read_bytes(file["path"])
     try:
         workbook = Workbook(content)
         sheets = [
@@ -80,18 +76,13 @@ def _inventory(content: bytes, max_rows: int) -> dict:
             for name, member in workbook.sheets
         ]
     except DECODING_ERRORS as error:
-        return {"sheets": [], "error": _describe(error)}
-    return {"sheets": sheets, "error": None}
-
-
-def sheet_inventory(content: Column, max_rows: int) -> Column:
-    """A workbook's ``sheets`` in order, each with its data rows counted up to ``max_rows``, or its ``error``."""
+        return [one_row(_INVENTORY, content=content, sheets=[], sheets_error=_describe(error))]
+    return [one_row(_INVENTORY, content=content, sheets=sheets)]
 
-    @F.pandas_udf("sheets array<struct<sheet_name: string, sample_rows: bigint>>, error string")
-    def take_stock(contents: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_inventory(workbook, max_rows) for workbook in contents])
 
-    return take_stock(content)
+def with_inventory(files: DataFrame, max_rows: int) -> DataFrame:
+    """Add each ``path``'s ``content``, and its ``sheets`` with up to ``max_rows`` counted or its ``sheets_error``."""
+    return read_each(files, partial(_take_stock, max_rows=max_rows), _INVENTORY)
 
 
 def only_workbooks(files: DataFrame) -> DataFrame:
@@ -106,24 +97,7 @@ def sheet_blocks(files: DataFrame, max_sheets: int | None = None, max_rows: int
     ``first_row_no``; the header is row 0. An empty sheet gives one block without rows, and an
     unreadable workbook one with only its ``error``. ``max_rows`` limits the data rows, for previews.
     """
-    kept = files.drop("content").schema
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            others = batch.select(kept.names)
-            owners, blocks, size = [], [], 0
-            for index, file in enumerate(batch.to_struct_array()):
-                for block in _decode(file.as_py(), max_sheets, max_rows):
-                    owners.append(index)
-                    blocks.append(block)
-                    size += block.get_total_buffer_size()
-                    if size >= BYTES_PER_BATCH:
-                        yield _beside(others, owners, blocks)
-                        owners, blocks, size = [], [], 0
-            if blocks:
-                yield _beside(others, owners, blocks)
-
-    return files.mapInArrow(decode, StructType(kept.fields + from_arrow_schema(_BLOCK).fields))
+    return read_each(files, partial(_decode, max_sheets=max_sheets, max_rows=max_rows), _BLOCK)
 
 
 def _read_in_parts(listing: DataFrame, part_bytes: float, max_sheets: int | None) -> tuple[DataFrame, DataFrame]:
