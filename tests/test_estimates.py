@@ -193,6 +193,12 @@ def test_companies_are_resolved_by_id_first_and_then_by_name(spark):
     assert (andino.line_count, andino.recovered_lines, andino.total_fob) == (5, 2, 50)
 
 
+def test_a_renamed_company_has_one_record_with_both_names(spark):
+    uses = [{"month": "202401", "name": "Vieja"}] * 3 + [{"name": "Nueva"}] * 2 + [{"name": "Nuevx"}, {"name": None}]
+    records = master_records(resolve_companies(to_silver(lines(spark, *uses))))
+    assert_same_rows(records.select("master_name", "latest_name", "line_count"), [("VIEJA", "NUEVA", 7)])
+
+
 def test_hidden_ids_are_recovered_from_names(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.01/export_lines.parquet")
     is_hidden = F.col("nit_exportador").rlike(r"^[1-9]\d+$") & (F.pmod(F.hash("line_id"), F.lit(10)) == 0)

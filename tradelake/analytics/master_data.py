@@ -96,7 +96,8 @@ def resolve_companies(silver: DataFrame) -> DataFrame:
 def master_records(crosswalk: DataFrame) -> DataFrame:
     """One record per company, under its most used name, with its total restated over all its spellings.
 
-    ``recovered_lines`` are those that had no usable tax id and were placed by their name.
+    ``latest_name`` differs from that after a rename. ``recovered_lines`` are those that had no usable tax id
+    and were placed by their name.
     """
     recovered = F.when(~F.col("matched_by").isin("tax_id", "nothing"), F.col("line_count")).otherwise(0)
     measures = [
@@ -106,7 +107,9 @@ def master_records(crosswalk: DataFrame) -> DataFrame:
         F.sum("recovered_lines").alias("recovered_lines"),
         exact_sum("total_fob").alias("total_fob"),
     ]
-    usual_name = leading("tidy_name", F.col("line_count"))
+    usual_name = leading("tidy_name", F.col("line_count")).alias("master_name")
+    recency = F.when(F.col("tidy_name").isNotNull(), F.struct("last_month", "line_count", "tidy_name"))
+    latest_name = F.max(recency)["tidy_name"].alias("latest_name")
     return (
         crosswalk.withColumns({"first_month": F.col(MONTH), "last_month": F.col(MONTH), "recovered_lines": recovered})
         .groupBy("master_id", "tidy_name", *COMPANY)
@@ -114,5 +117,5 @@ def master_records(crosswalk: DataFrame) -> DataFrame:
         .groupBy("master_id", "tidy_name")
         .agg(F.count("*").alias("spellings"), *measures)
         .groupBy("master_id")
-        .agg(usual_name.alias("master_name"), F.sum("spellings").alias("spelling_count"), *measures)
+        .agg(usual_name, latest_name, F.sum("spellings").alias("spelling_count"), *measures)
     )
