@@ -16,6 +16,7 @@ from tradelake.functions.arithmetic import exact_sum
 from tradelake.functions.headers import absent_names, position
 from tradelake.functions.paths import extension
 from tradelake.lake import Lake
+from tradelake.operators.joins import never_broadcast
 from tradelake.operators.lineage import cached, materialize
 from tradelake.schema import EXTRA_COLUMNS, MONTH, RAW_FOB, REQUIRED_COLUMNS, SOURCE_COLUMNS
 from tradelake.sources.delimited import text_blocks, text_records
@@ -80,7 +81,8 @@ def read_records(files: DataFrame, **from_header: Column) -> DataFrame:
     records = sheet_records(read_sheets(workbooks, max_sheets=1), **from_header).drop("sheet_no", "sheet_name")
     if "csv" in formats:
         stem = F.regexp_replace("file_path", r"(?i)(\.xlsx)?(\.csv)?\z", "").alias("stem")
-        originals = texts.select("*", stem).join(workbooks.select(stem), "stem", "left_anti").drop("stem")
+        converted = never_broadcast(workbooks.select(stem))
+        originals = texts.select("*", stem).join(converted, "stem", "left_anti").drop("stem")
         records = records.unionByName(text_records(text_blocks(materialize(originals)), **from_header))
     return records
 

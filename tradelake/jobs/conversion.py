@@ -9,6 +9,7 @@ from tradelake.functions.delimited import join_records
 from tradelake.functions.fingerprints import file_fingerprint
 from tradelake.functions.paths import path_under
 from tradelake.lake import Lake
+from tradelake.operators.joins import never_broadcast
 from tradelake.operators.lineage import materialize
 from tradelake.sources.delimited import text_blocks, text_records
 from tradelake.sources.folders import list_files, read_files, write_files
@@ -63,6 +64,6 @@ def convert_workbooks(lake: Lake, listing: DataFrame) -> DataFrame:
 def read_converted(lake: Lake) -> DataFrame:
     """The converted texts as ``cells`` per workbook and ``row_no``; the header is row 0."""
     readable = latest_conversions(lake).where(F.col("error").isNull()).select("file_name", "path")
-    files = list_files(lake.spark, [lake.converted]).select("path", "size_bytes").join(readable, "path")
-    records = text_records(text_blocks(materialize(files)))
+    files = never_broadcast(list_files(lake.spark, [lake.converted]).select("path", "size_bytes"))
+    records = text_records(text_blocks(materialize(files.join(readable, "path"))))
     return records.where(F.col("cells").isNotNull()).select("file_name", "row_no", "cells")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.fingerprints import file_fingerprint
 from tradelake.functions.paths import extension
 from tradelake.functions.periods import file_period
-from tradelake.operators.joins import lookup
+from tradelake.operators.joins import lookup, never_broadcast
 from tradelake.operators.lineage import materialize
 from tradelake.operators.ordering import ranked
 from tradelake.sources import storage
@@ -92,7 +92,8 @@ def unknown_contents(listing: DataFrame, index: DataFrame) -> DataFrame:
     """
     workbooks = listing.where(file_period(F.col("file_name"))["verdict"] == "ok")
     verdicts = judge_by_checksum(fingerprints(read_files(workbooks)), index)
-    return listing.join(verdicts.where(F.col("verdict").isin("known", "copy")), "file_name", "left_anti")
+    seen = verdicts.where(F.col("verdict").isin("known", "copy"))
+    return listing.join(never_broadcast(seen), "file_name", "left_anti")
 
 
 def admit_by_checksum(index: Table, files: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tradelake.jobs.quality import check_quality
 from tradelake.jobs.run_log import GOLD, INGEST, QUALITY, SILVER, STAGES, RunLog
 from tradelake.jobs.silver import append_bronze_files, load_bronze_months, load_lines
 from tradelake.lake import Lake, checked_months
+from tradelake.operators.joins import never_broadcast
 from tradelake.operators.months import collect_months
 from tradelake.session import concurrently
 
@@ -74,7 +75,7 @@ def _growing_months(lake: Lake, run_log: RunLog, accepted: DataFrame, months: Se
     to_rebuild = set(months).difference(landed).intersection(lake.silver.months())
     if landed:
         to_rebuild.update(month for month, stage in run_log.unfinished(landed).items() if stage == SILVER)
-        arrivals = accepted.select(bronze_path(lake).alias("path"))
+        arrivals = never_broadcast(accepted.select(bronze_path(lake).alias("path")))
         to_rebuild.update(collect_months(list_bronze(lake, landed).join(arrivals, "path", "left_semi")))
     return [month for month in months if month not in to_rebuild]
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.operators.joins import never_broadcast
+
 
 def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     """All pairs ``text_a`` < ``text_b`` at edit distance 1 among distinct, non-empty texts.
@@ -15,11 +17,13 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     ``texts`` is read several times; pass a materialized table.
     """
     hashed = texts.select(F.col(column).alias("text"), F.xxhash64(column).alias("id"))
-    deletions = hashed.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("text")))).select(
+    spread = hashed.repartition(texts.sparkSession.sparkContext.defaultParallelism, "id")
+    deletions = spread.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("text")))).select(
         "id", "position", F.xxhash64(F.overlay("text", F.lit(""), "position", 1)).alias("rest")
     )
-    replaced = deletions.join(deletions.withColumnRenamed("id", "other"), ["rest", "position"])
-    replaced = replaced.where(F.col("id") < F.col("other")).select("id", "other")
+    # Both sides are the same plan, so Spark shuffles the deletions only once.
+    replaced = deletions.alias("a").join(never_broadcast(deletions).alias("b"), ["rest", "position"])
+    replaced = replaced.where(F.col("a.id") < F.col("b.id")).select("a.id", F.col("b.id").alias("other"))
     shortened = deletions.select("id", F.col("rest").alias("other"))
     return (
         replaced.unionByName(shortened)

@@ -27,6 +27,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle these rows.
+
+    Spark takes what comes out of an explode or a Python function, such as a file listing, to be as
+    small as what went in, and would broadcast it whatever its real size.
+    """
+    return rows.hint("merge")
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure how much memory the rows would take."""
     sizes = (_value_bytes(rows[index], field.dataType) for index, field in enumerate(rows.schema))
@@ -64,7 +73,7 @@ def salted_join(
 
     spread = salted(rows, F.spark_partition_id() % salts)
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(spread, copied, [*keys, "_salt"], how).drop("_salt")
+    return join_null_safe(spread, never_broadcast(copied), [*keys, "_salt"], how).drop("_salt")
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.delimited import RECORD, UNCLOSED_RECORD, is_unclosed, split_cells, split_records
 from tradelake.functions.headers import column_names
+from tradelake.operators.joins import never_broadcast
 from tradelake.operators.lineage import materialize
 from tradelake.sources import storage
 from tradelake.sources.folders import deal, one_row, read_each
@@ -85,7 +86,7 @@ def _split_files(files: DataFrame, block_bytes: int) -> DataFrame:
         .groupBy("path")
         .applyInPandas(_chain_ranges, "path string, start bigint, end bigint, first_row_no bigint")
     )
-    return files.join(materialize(blocks), "path")
+    return files.join(never_broadcast(materialize(blocks)), "path")
 
 
 def _header(file: pa.NativeFile) -> str | None:
