@@ -52,6 +52,24 @@ def test_row_tables_are_loaded_streamed_and_tidied(tradelake, tmp_path):
     assert "|true" in tradelake("gate", "--max-bad-share", 0.5)
 
 
+def test_workbooks_are_run_watched_converted_and_loaded_by_sheet(tradelake, lake):
+    put(lake.landing, {JANUARY: workbook(sheet("1"), sheet("2"))})
+    assert json.loads(tradelake("run", "--by-checksum")) == ["202501"]
+    put(lake.landing, {f"1{JANUARY}": workbook(sheet("4"))})
+    tradelake("watch")
+    assert_same_rows(lake.month_totals.read(), [("202501", 5.0)])
+    assert f"{JANUARY}.csv" in tradelake("convert", "lake/incoming")
+    assert "Hoja2" in tradelake("sheets", f"lake/incoming/{JANUARY}")
+
+
+def test_deliveries_are_merged_or_replace_their_month(tradelake, lake, tmp_path):
+    pq.write_table(line_table([{"delivery_no": 1}] * 2), tmp_path / "first.parquet")
+    pq.write_table(line_table([{"delivery_no": 2, "fob": "7"}]), tmp_path / "second.parquet")
+    assert "|10.0" in tradelake("merge", tmp_path / "first.parquet")
+    assert json.loads(tradelake("redeliver", tmp_path / "second.parquet")) == ["202501"]
+    assert_same_rows(lake.month_totals.read(), [("202501", 7.0)])
+
+
 def test_named_queries_are_listed_and_run(tradelake, odd_dir):
     assert all(json.loads(tradelake("queries")).values())
     assert "202502" in tradelake("query", "monthly_fob_series", odd_dir)

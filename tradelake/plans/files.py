@@ -17,7 +17,7 @@ from tradelake.sources.workbooks import only_workbooks, sheet_blocks, sheet_reco
 def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing files whose names have not been ingested yet, in processing order."""
     snapshot = Snapshot(spark, data_dir)
-    snapshot.unpack_landing()
+    snapshot.unpack_landing(names_only=True)
     snapshot.restore("processed_files", snapshot.lake.file_index)
     return ingest_queue(spark, snapshot.lake.landing, snapshot.lake.file_index.read())
 

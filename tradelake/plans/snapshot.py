@@ -85,11 +85,12 @@ class Snapshot:
         if (rows := self.optional_table(name)) is not None:
             target.replace(rows)
 
-    def unpack_landing(self) -> DataFrame:
-        """Write the landing files into the lake's landing folder, and return their paths."""
+    def unpack_landing(self, names_only: bool = False) -> DataFrame:
+        """Write the landing files, or empty ones of their names, into the lake's landing folder; return the paths."""
         storage.make_folder(self.lake.landing)
         path = path_under(self.lake.landing, F.col("file_name"))
-        return write_files(self.table("landing_files").select(path.alias("path"), "content"))
+        content = F.lit("") if names_only else F.col("content")
+        return write_files(self.table("landing_files").select(path.alias("path"), content.alias("content")))
 
     def unpack_bronze(self) -> list[str]:
         """Write the delimited files, named after their paths, into the lake's bronze months; return these."""
