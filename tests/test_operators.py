@@ -17,7 +17,7 @@ from tradelake.operators import joins
 from tradelake.operators.clipping import sigma_clip
 from tradelake.operators.components import connected_components
 from tradelake.operators.edits import one_edit_pairs
-from tradelake.operators.joins import join_null_safe, lookup, salted_join
+from tradelake.operators.joins import hot_keys, join_null_safe, lookup, salted_join
 from tradelake.operators.lineage import shared_folder
 from tradelake.operators.ordering import largest_first, ranked_with_running_total
 from tradelake.operators.quantiles import exact_quantiles
@@ -52,13 +52,13 @@ def test_sliced_ranks_and_running_totals_equal_one_window(skewed, group):
 def test_salted_and_broadcast_lookups_equal_a_plain_join(spark, skewed, how):
     table = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), (None, 4), ("unused", 5)], "key string, extra int")
     expected = join_null_safe(skewed, table, ["key"], how).toArrow()
-    assert_same_rows(salted_join(skewed, table, ["key"], how, rows_per_task=100), expected)
+    assert_same_rows(salted_join(skewed, table, ["key"], how, hot_keys(skewed, ["key"], 100)), expected)
     assert_same_rows(lookup(skewed, table, ["key"], how), expected)
 
 
 def test_salting_spreads_a_hot_key_whose_rows_are_all_equal(skewed):
     copies = skewed.select("key", F.create_map(F.lit("modo"), F.lit("mar")).alias("extras"))
-    joined = salted_join(copies, skewed.groupBy("key").count(), ["key"], "left", rows_per_task=50)
+    joined = salted_join(copies, skewed.groupBy("key").count(), ["key"], "left", hot_keys(copies, ["key"], 50))
     tasks = [row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == "hot"]
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 

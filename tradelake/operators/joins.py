@@ -1,6 +1,6 @@
 """Joins in which null is a key like any other and one key may hold much of the data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import add
 
@@ -50,26 +50,23 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     return F.zeroifnull(F.octet_length(value.cast("string"))) + BYTES_PER_VALUE
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """An inner, left, semi or anti join that splits each hot key of ``rows`` over several tasks.
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The hashes of the keys that have too many rows for one task, each with the number of tasks it needs."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+    # Two numbers per ``rows_per_task`` rows at most: 8 MB for a trillion rows.
+    return F.broadcast(materialize(counts.where(F.col("_salts") > 1)))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+    """An inner, left, semi or anti join that splits each of the rows' ``hot_keys`` over several tasks.
 
     Only the entries of hot keys are copied. A row's salt is the partition it comes from. That spreads
     even rows that are equal in every column, and a retried task routes its rows as it did before.
     """
-    key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
-    # Two numbers per ``rows_per_task`` rows at most: 8 MB for a trillion rows.
-    hot_keys = F.broadcast(materialize(hot_keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    is_hot, salts = F.xxhash64(*keys) == F.col("_key"), F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, key_hash == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_salts")
+        return side.join(hot, is_hot, "left").withColumn("_salt", salt).drop("_key", "_salts")
 
     spread = salted(rows, F.spark_partition_id() % salts)
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -82,8 +79,11 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     return table, size_in_bytes(table) <= BROADCAST_BYTES
 
 
-def _join_by_size(rows: DataFrame, table: DataFrame, is_small: bool, keys: Sequence[str], how: str) -> DataFrame:
-    return join_null_safe(rows, F.broadcast(table), keys, how) if is_small else salted_join(rows, table, keys, how)
+def _choose_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> Callable[[DataFrame], DataFrame]:
+    table, is_small = _measured(table)
+    if is_small:
+        return partial(join_null_safe, right=F.broadcast(table), keys=keys, how=how)
+    return partial(salted_join, table=table, keys=keys, how=how, hot=hot_keys(rows, keys))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -92,14 +92,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     The table is computed and measured first. If it is small it is broadcast and the rows are not
     shuffled at all; otherwise the join is salted.
     """
-    return _join_by_size(rows, *_measured(table), keys, how)
+    return rows.transform(_choose_join(rows, table, keys, how))
 
 
 def lookup_all(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
     """A left ``lookup`` in each of several tables, given by their keys and computed side by side."""
-    measured = concurrently(rows.sparkSession, *(partial(_measured, table) for table in tables.values()))
-    for keys, (table, is_small) in zip(tables, measured):
-        rows = _join_by_size(rows, table, is_small, keys, "left")
+    choices = (partial(_choose_join, rows, table, keys, "left") for keys, table in tables.items())
+    for join in concurrently(rows.sparkSession, *choices):
+        rows = join(rows)
     return rows
 
 
@@ -109,4 +109,4 @@ def lookup_by_month(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> D
     if is_small:
         arranged, _ = arrange_by_month(rows)
         return join_null_safe(arranged, F.broadcast(table), keys, "left")
-    return gather_months(salted_join(rows, table, keys, "left"))
+    return gather_months(salted_join(rows, table, keys, "left", hot_keys(rows, keys)))
