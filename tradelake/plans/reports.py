@@ -126,6 +126,11 @@ def hs2_seasonal_index(spark: SparkSession, source: Source) -> DataFrame:
     return products.seasonal_index(inputs_of(spark, source).silver())
 
 
+def hs2_price_volume(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each chapter's growth over the year came from its prices or from its quantities."""
+    return products.price_and_volume(inputs_of(spark, source).silver())
+
+
 def dashboard_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Write and return value, lines and exporters by month, destination and chapter, with all subtotals."""
     inputs = inputs_of(spark, source)
