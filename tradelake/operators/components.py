@@ -20,18 +20,23 @@ from tradelake.operators.lineage import materialize
 LINKS_PER_TASK = 500_000
 
 
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links between positions to ``roots``, which gives every position the lowest that it is connected to."""
+    ends = np.array([left, right])
+    while np.not_equal(*(tops := roots[ends])).any():
+        np.minimum.at(roots, tops.max(axis=0), tops.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one from each node to the smallest that they connect it to."""
     if not (batches := list(batches)):
         return
     links = pa.concat_batches(batches)
     nodes = pa.concat_arrays(links.columns).unique().sort()
-    ends = np.array([pc.index_in(end, nodes) for end in links.columns])
-    roots = np.arange(len(nodes))
-    while np.not_equal(*roots[ends]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
+    roots = merge_roots(np.arange(len(nodes)), *(pc.index_in(end, nodes).to_numpy() for end in links.columns))
     yield pa.record_batch({"node": nodes, "parent": nodes.take(roots)}).filter(roots != np.arange(len(nodes)))
 
 
@@ -66,8 +71,9 @@ def connected_components(edges: DataFrame, left: str, right: str, links_per_task
     """
     links = edges.where(F.col(left) != F.col(right))
     links = materialize(links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")))
-    if tasks := math.ceil(links.count() / links_per_task):
-        links = materialize(links.repartitionByRange(tasks, "parent", "node").mapInArrow(_merge_in_task, links.schema))
-    while not _are_stars(links):
+    tasks = math.ceil(links.count() / links_per_task)
+    shares = links.repartitionByRange(tasks, "parent", "node") if tasks > 1 else links.coalesce(1)
+    links = materialize(shares.mapInArrow(_merge_in_task, links.schema))
+    while tasks > 1 and not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")

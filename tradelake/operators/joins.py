@@ -57,11 +57,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER
     return F.broadcast(materialize(counts.where(F.col("_salts") > 1)))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame, strategy: str = "merge"
+) -> DataFrame:
     """An inner, left, semi or anti join that splits each of the rows' ``hot_keys`` over several tasks.
 
     Only the entries of hot keys are copied. A row's salt is the partition it comes from. That spreads
     even rows that are equal in every column, and a retried task routes its rows as it did before.
+    ``strategy`` is the hint for one of Spark's shuffling joins: ``merge`` or ``shuffle_hash``.
     """
     is_hot, salts = F.xxhash64(*keys) == F.col("_key"), F.coalesce("_salts", F.lit(1))
 
@@ -70,7 +73,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     spread = salted(rows, F.spark_partition_id() % salts)
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(spread, never_broadcast(copied), [*keys, "_salt"], how).drop("_salt")
+    return join_null_safe(spread, copied.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
