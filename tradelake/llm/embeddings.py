@@ -13,6 +13,7 @@ and the arithmetic within one label is then quadratic, though spread over tasks
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -197,10 +198,10 @@ class _BlockJoin:
         return pa.record_batch({"node": nodes, "parent": nodes.take(roots), "reaches": reaches}).filter(reaches > 0)
 
     def join_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``join`` each pair of blocks. The second is null where a block meets itself."""
-        for batch in batches:
-            for pair in zip(*batch.columns):
-                yield self.join([block for block in pair if block.is_valid])
+        """``join`` each ``pair``: two rows in a row, or one where a block meets itself."""
+        rows = (row for batch in batches for row in zip(batch["pair"].to_pylist(), batch["content"]))
+        for _, blocks in groupby(rows, key=lambda row: row[0]):
+            yield self.join([content for _, content in blocks])
 
 
 def _halves(interval: slice) -> list[slice]:
@@ -216,13 +217,15 @@ def _links(classes: DataFrame, threshold: float, block_vectors: int) -> DataFram
     tasks, per_task = (1 + (last or 0) for last in blocks.agg(F.max("task"), F.max("number")).first())
     blocks = blocks.withColumn("interval", F.col("task") * per_task + F.col("number"))
 
+    # Blocks are dealt by pair, so the work is even however many partners one block has.
     pairs = close_intervals(blocks, tasks * per_task, epsilon)
-    for side in ("left", "right"):
-        pairs = pairs.join(_side(blocks.select("space", "interval", "content"), side), ["space", f"{side}_interval"])
-    other = F.when(F.col("left_interval") != F.col("right_interval"), F.col("right_content"))
+    ends = F.explode(F.array_distinct(F.array("left_interval", "right_interval")))
+    wanted = pairs.select(F.struct("*").alias("pair"), "space", ends.alias("interval"))
+    dealt = wanted.join(never_broadcast(blocks), ["space", "interval"]).select("pair", "interval", "content")
+    partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.repartition(partitions, "pair").sortWithinPartitions("pair", "interval")
     join_all = _BlockJoin(axes, epsilon, threshold).join_all
-    found = pairs.select("left_content", other.alias("right_content"))
-    return materialize(found.mapInArrow(join_all, "node string, parent string, reaches bigint"))
+    return materialize(dealt.mapInArrow(join_all, "node string, parent string, reaches bigint"))
 
 
 def embedding_groups(
