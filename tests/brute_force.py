@@ -41,14 +41,15 @@ def day(text: str | None) -> date | None:
 
 
 def formatted_id(text: str | None) -> str:
-    if (value := number(text)) is None:
+    if not (match := NUMBER.fullmatch(text or "")):
         return "sin_nit" if text is None else text
-    with localcontext(prec=1000):
-        return f"{value.normalize() + 0:f}"
+    with localcontext(prec=5000):
+        return f"{Decimal(match[1]).normalize() + 0:f}"
 
 
-def reporting_month(file_name: str) -> str | None:
-    match = re.fullmatch(r"\d+_exportaciones_(\d{4})_(\w+)\.xlsx", file_name.lower().replace("_setiem", "_septiem"))
+def reporting_month(file_name: str, endings: str = "xlsx") -> str | None:
+    plain_name = file_name.lower().replace("_setiem", "_septiem")
+    match = re.fullmatch(rf"\d+_exportaciones_(\d{{4}})_(\w+)\.(?:{endings})", plain_name)
     return f"{match[1]}{MONTH_NAMES.index(match[2]) + 1:02}" if match and match[2] in MONTH_NAMES else None
 
 

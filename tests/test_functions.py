@@ -121,11 +121,43 @@ def test_file_names_give_a_month_or_a_reason(check):
 def test_ids_are_formatted_exactly_at_any_length(check):
     long_id = "1234567890" * 5 + "1"
     repaired = dict.fromkeys(["5100.0", "5.1E3", " 5100", "005100", "+510000e-2"], "5100")
-    kept = {text: text for text in ["", " ", "5,100", "A-1", "12E456", "1e-99999999999"]}
+    kept = {text: text for text in ["", " ", "5,100", "A-1", "Infinity"]}
     others = {None: "sin_nit", "12.50": "12.5", "-0.0": "0", "-5e-3": "-0.005", f"{long_id}.0": long_id}
     check(identifiers.format_id, repaired | kept | others)
 
 
+def test_ids_of_any_length_are_spelt_out_or_named_in_an_error(check, apply):
+    digits = "1234567891" * 31
+    spelt = {"1E-1002": f"0.{'0' * 1001}1", "12E456": f"12{'0' * 456}", "0e99999999999": "0"}
+    check(identifiers.format_id, spelt | dict.fromkeys([f"{digits}.0", f"0{digits}"], digits))
+    with pytest.raises(Exception, match="all digits of the id 1e-99999999999"):
+        apply(identifiers.format_id, ["1e-99999999999"])
+
+
+def test_digits_too_many_for_a_double_are_no_amount(check):
+    check(amounts.parse_amount, {"9" * 400: None, f"1{'0' * 305}": 1e305})
+
+
+def test_amounts_are_repaired(check):
+    commas = {"1.234,56": 1234.56, " 507,5\t": 507.5, "$ -1.000,25": -1000.25, "1,234": 1234.0, "1,2,34": 1234.0}
+    amid_text = {"USD 1,234.56": 1234.56, "10 20": 30.0, "12d": 12.0, "1.5E7": 1.5e7, "1e999": 1000.0}
+    check(amounts.repair_amount, commas | amid_text | dict.fromkeys([None, "", "N/D", "NaN", "9" * 400]))
+
+
+def test_dates_are_repaired(check):
+    day = date(2025, 1, 15)
+    layouts = {
+        "compact": {"20250115": day, " 20250115.0\n": day, "20250230": None, "00000000": None},
+        "iso": {"2025-1-15": day, "2025-01-15T10:00\nZ": day, "2025-01-15 00:00": day, "0000-01-01": None},
+        "day_first": {"15/1/2025": day, "01/15/2025": None, "02/01/2025": date(2025, 1, 2)},
+        "day_number": {"45672": day, "45672.75": day, "00000": date(1899, 12, 30)},
+        "missing": dict.fromkeys([None, "", " \t"]),
+        "unknown": dict.fromkeys(["4567", "45672.", "20250115.00", "2025/01/15", "2025-01-15x", "15/01/25"]),
+    }
+    check(periods.date_layout, {text: layout for layout, days in layouts.items() for text in days})
+    check(periods.repair_date, {text: day for days in layouts.values() for text, day in days.items()})
+
+
 def test_tariff_codes_are_repaired(check):
     repaired = dict.fromkeys(["0101000000", "101000000", " 101000000.0 ", "0101.00.00.00"], "0101000000")
     check(identifiers.repair_tariff_code, repaired | dict.fromkeys([None, "", "S/C", "0101", "01010000000"]))

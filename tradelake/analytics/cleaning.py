@@ -14,6 +14,7 @@ from tradelake.functions.amounts import (
 from tradelake.functions.arithmetic import exact_sum, exceeds
 from tradelake.functions.fingerprints import joined_hash
 from tradelake.functions.identifiers import chapter, format_id, is_filled, name_key, repair_tariff_code
+from tradelake.functions.periods import date_layout, repair_date
 from tradelake.operators.joins import lookup
 from tradelake.operators.ordering import largest_first
 from tradelake.schema import (
@@ -108,12 +109,22 @@ def tariff_code_spellings(silver: DataFrame) -> DataFrame:
     )
 
 
+def repaired_dates(silver: DataFrame) -> DataFrame:
+    """Each line's raw declaration date, what cleaning made of it, its ``layout``, and the day that it names."""
+    raw = F.col(RAW_DATE)
+    repaired = F.coalesce(DATE, repair_date(raw))
+    readings = {"parsed_date": F.col(DATE), "layout": date_layout(raw), "repaired_date": repaired}
+    return silver.withColumns(readings).select(*line_key(silver), RAW_DATE, *readings)
+
+
 def destination_spellings(silver: DataFrame) -> DataFrame:
     """Every stored destination with the commonest spelling of its country, and that country's whole value.
 
     Spellings are of one country if they differ only in case, spacing, punctuation, accents or Unicode form.
+    A value without a letter or digit, such as null or ``??``, names no country and stands alone.
     """
-    country = Window.partitionBy(name_key(F.col(DESTINATION)))
+    key = name_key(F.col(DESTINATION))
+    country = Window.partitionBy(key, F.when(key.isNull(), F.col(DESTINATION)))
     spellings = silver.groupBy(DESTINATION).agg(F.count("*").alias("line_count"), exact_sum(FOB).alias("total_fob"))
     usual = F.first(DESTINATION).over(country.orderBy(*largest_first("line_count", DESTINATION)))
     return spellings.withColumns({"usual_spelling": usual, "country_fob": exact_sum("total_fob", country)})

@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType, DataType, NumericType
 DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
 # What nearly all amounts look like, with and without commas. They are too short to overflow a double.
-ORDINARY_AMOUNT = r"\A\d[\d,]{0,300}+\.?+\d*+\z"
-ORDINARY_NUMBER = r"\A\d{1,300}+\.?+\d*+\z"
+ORDINARY_AMOUNT = r"\A\d[\d,]{0,300}+(?:\.\d*+)?+\z"
+ORDINARY_NUMBER = r"\A\d{1,300}+(?:\.\d*+)?+\z"
 
 # One number inside free text, under the lenient reading.
 NUMBER_TOKEN = r"[-+]?[0-9]*\.?[0-9]+"
@@ -22,6 +22,9 @@ SEVERAL_TOKENS = r"\A\D*+(?>(?<=[.,])\d++|\d++(?:[.,]\d++)?+)\D*+\d"
 # A comma after the point, or one that does not set off exactly three digits.
 DECIMAL_COMMA = r"(?s)\..*,|,(?!\d{3}(?!\d))"
 
+# The only comma of a text, with just one or two digits after it.
+FINAL_DECIMAL_COMMA = r"\A[^,]*+,\d{1,2}\s*+\z"
+
 
 def is_number(text: Column) -> Column:
     """Whether the text is a decimal number that a double can hold.
@@ -68,6 +71,18 @@ def token_sum(text: Column) -> Column:
     return F.when(text.rlike(ORDINARY_NUMBER), text.try_cast("double")).otherwise(sum_numbers(number_tokens(text)))
 
 
+def repair_amount(text: Column) -> Column:
+    """``parse_amount``, corrected for decimal commas and for numbers amid other text.
+
+    ``1.234,56`` and ``USD 1,234.56`` both give 1234.56. Several numbers, as in ``10 20``, are added up.
+    A text without a number, or whose sum is not finite, gives null.
+    """
+    bare = F.when(text.rlike(FINAL_DECIMAL_COMMA), F.translate(text, ",.", ".")).otherwise(F.replace(text, F.lit(",")))
+    total = sum_numbers(number_tokens(bare))
+    repaired = F.coalesce(parse_number(bare), F.when(text.rlike("[0-9]") & (F.abs(total) < math.inf), total))
+    return F.when(text.rlike(ORDINARY_NUMBER), text.try_cast("double")).otherwise(repaired)
+
+
 def number_or_zero(value: Column) -> Column:
     """A number or numeric text as a double, with 0 for null, NaN and other text."""
     return F.nanvl(F.coalesce(value.try_cast("double"), F.lit(0.0)), F.lit(0.0))

@@ -13,7 +13,12 @@ def plain_names(header: Column) -> Column:
 
 
 def column_names(header: Column) -> Column:
-    """Distinct plain names: one that is taken gets the first free suffix of ``_2``, ``_3`` and so on."""
+    """The ``distinct_names`` of a header's ``plain_names``."""
+    return distinct_names(plain_names(header))
+
+
+def distinct_names(names: Column) -> Column:
+    """The names made distinct: one that is taken gets the first free suffix of ``_2``, ``_3`` and so on."""
 
     def give(given: Column, name: Column) -> Column:
         suffixes = F.sequence(F.lit(2), F.size(given) + 1)
@@ -21,7 +26,7 @@ def column_names(header: Column) -> Column:
         free = F.when(F.array_contains(given, name), F.array_except(variants, given)[0]).otherwise(name)
         return F.array_append(given, free)
 
-    return F.aggregate(plain_names(header), F.array().cast("array<string>"), give)
+    return F.aggregate(names, F.array().cast("array<string>"), give)
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:

@@ -1,23 +1,35 @@
 """Exporter ids, company names and tariff codes, and the damage that spreadsheets do to them."""
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradelake.functions.amounts import is_number
+from tradelake.functions.amounts import DECIMAL_NUMBER
 
 # Labels that reports show for a missing id and a missing name.
 NO_ID = "sin_nit"
 NO_NAME = "sin_nombre"
 
-# Accented capitals and the letters they are filed under.
-ACCENTED_LETTERS = "ÁÉÍÓÚÜÑ"
-PLAIN_LETTERS = "AEIOUUN"
-
 # An id that nothing has damaged.
 PLAIN_ID = r"\A[1-9]\d*\z"
 
-# A code like 1E-999999 is not spelt out as a number with that many zeros.
-MOST_LEADING_ZEROS = 1000
+# The longest text that Spark can hold, in bytes.
+LONGEST_TEXT = 2**31 - 16
+
+
+def _plain_letters() -> dict[str, str]:
+    """Every Latin, Greek and Cyrillic capital with an accent or a stroke, and the letter that it is filed under."""
+    letters = {}
+    for letter in filter(str.isupper, map(chr, range(0x80, 0x2000))):
+        latin = re.fullmatch(r"LATIN CAPITAL LETTER (\w) WITH (?!SMALL).*", unicodedata.name(letter))
+        if (plain := latin[1] if latin else unicodedata.normalize("NFD", letter)[0]) != letter:
+            letters[letter] = plain
+    return letters
+
+
+PLAIN_LETTERS = _plain_letters()
 
 
 def is_filled(text: Column) -> Column:
@@ -36,17 +48,22 @@ def _plain_digits(number: Column) -> Column:
     exponent = F.when(number.rlike("[eE]"), F.regexp_extract(number, r"[eE]([+-]?\d+)", 1)).otherwise("0")
     decimals = F.length(F.regexp_extract(number, r"\.(\d*)", 1))
     point = exponent.try_cast("int").cast("bigint") + F.length(significant) - decimals
+    complaint = F.raise_error(F.concat(F.lit("no text can hold all digits of the id "), number))
     unsigned = (
-        F.when(point >= F.length(digits), F.rpad(digits, point, "0"))
+        F.when(point.isNull() | (F.abs(point) + F.length(digits) > LONGEST_TEXT), complaint)
+        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
         .when(point > 0, F.overlay(digits, F.lit("."), point + 1, 0))
-        .when(point >= -MOST_LEADING_ZEROS, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
     )
     return F.when(digits == "", "0").otherwise(F.concat(F.regexp_extract(number, r"\A\s*(-?)", 1), unsigned))
 
 
 def format_id(exporter_id: Column) -> Column:
-    """An id for display: ``5100.0``, ``5.1E3`` and ``005100`` become ``5100``; other text stays."""
-    needs_work = ~exporter_id.rlike(PLAIN_ID) & is_number(exporter_id)
+    """An id for display: ``5100.0``, ``5.1E3`` and ``005100`` become ``5100``; other text stays.
+
+    Numbers of every length are spelt out. One whose digits no text could hold is an error that names it.
+    """
+    needs_work = ~exporter_id.rlike(PLAIN_ID) & exporter_id.rlike(DECIMAL_NUMBER)
     return F.coalesce(F.when(needs_work, _plain_digits(exporter_id)), exporter_id, F.lit(NO_ID))
 
 
@@ -68,7 +85,7 @@ def plain_name(name: Column) -> Column:
 def name_key(name: Column) -> Column:
     """A name's letters and digits, whatever its case, accents, Unicode form and punctuation."""
     letters = F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]+", "")
-    return F.nullif(F.translate(letters, ACCENTED_LETTERS, PLAIN_LETTERS), F.lit(""))
+    return F.nullif(F.translate(letters, "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values())), F.lit(""))
 
 
 def chapter(tariff_code: Column) -> Column:

@@ -1,5 +1,8 @@
 """Dates, ``YYYYMM`` month keys, and the month that a file's name reports on."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,10 +11,21 @@ SECONDS_PER_DAY = 86_400
 # yyyyMMdd or yyyy-MM-dd, with nothing around it.
 DATE_LAYOUTS = r"\A(?!0000)\d{4}(-?)\d\d\1\d\d\z"
 
+# The forms of a date that can be repaired, each with how to spell its groups as year-month-day.
+CALENDAR_LAYOUTS = {
+    "compact": (r"(\d{4})(\d\d)(\d\d)(?:\.0)?", "$1-$2-$3"),
+    "iso": (r"(\d{4})-(\d\d?)-(\d\d?)(?:[ T].*)?", "$1-$2-$3"),
+    "day_first": (r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$2-$1"),
+}
+
+# A spreadsheet stores a date cell as the number of days since this one, with the time of day as a fraction.
+DAY_NUMBER = r"(\d{5})(?:\.\d+)?"
+SPREADSHEET_EPOCH = date(1899, 12, 30)
+
 MONTH_KEY = r"[0-9]{4}(?:0[1-9]|1[0-2])"
 
-# The name of a monthly workbook, such as 17_Exportaciones_2024_Julio.xlsx. Groups: year, month name.
-WORKBOOK_NAME = r"(?i)\A\d+_Exportaciones_(\d{4})_([a-záéíóúñÁÉÍÓÚÑ]+)\.xlsx\z"
+# The name of a monthly file, such as 17_Exportaciones_2024_Julio.xlsx, up to its ending. Groups: year, month name.
+MONTHLY_NAME = r"(?i)\A\d+_Exportaciones_(\d{4})_([a-záéíóúñÁÉÍÓÚÑ]+)\."
 
 # Spanish month names and their numbers.
 SPANISH_MONTHS = {
@@ -38,6 +52,27 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_LAYOUTS), iso.try_cast("date"))
 
 
+def _whole(form: str) -> str:
+    return rf"(?s)\A\s*+{form}\s*\z"
+
+
+def date_layout(text: Column) -> Column:
+    """The form of a date without its outer white space: a calendar layout, day_number, missing or unknown."""
+    layout = F.when(text.isNull() | text.rlike(_whole("")), "missing")
+    for name, (form, _) in CALENDAR_LAYOUTS.items():
+        layout = layout.when(text.rlike(_whole(form)), name)
+    return layout.when(text.rlike(_whole(DAY_NUMBER)), "day_number").otherwise("unknown")
+
+
+def repair_date(text: Column) -> Column:
+    """The day that a text names in any ``date_layout``, else null. Day and month are never swapped."""
+    days = F.regexp_extract(text, _whole(DAY_NUMBER), 1).try_cast("int")
+    forms = ((_whole(form), spelling) for form, spelling in CALENDAR_LAYOUTS.values())
+    spelt = F.coalesce(*(F.when(text.rlike(form), F.regexp_replace(text, form, spelling)) for form, spelling in forms))
+    from_calendar = F.regexp_replace(spelt, r"\A0000.*", "").try_cast("date")
+    return F.coalesce(from_calendar, F.date_add(F.lit(SPREADSHEET_EPOCH.isoformat()).cast("date"), days))
+
+
 def utc_day(moment: Column) -> Column:
     """The day of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
@@ -64,12 +99,13 @@ def month_ordinal(month: Column) -> Column:
     return year_of(month) * 12 + month_of(month)
 
 
-def file_period(file_name: Column) -> dict[str, Column]:
+def file_period(file_name: Column, formats: Sequence[str] = ("xlsx",)) -> dict[str, Column]:
     """Columns with a file name's ``verdict`` and, where that is ``ok``, the month it reports on."""
-    numbers = F.create_map(*(F.lit(part) for entry in SPANISH_MONTHS.items() for part in entry))
-    month = F.try_element_at(numbers, F.lower(F.regexp_extract(file_name, WORKBOOK_NAME, 2)))
-    year = F.when(month.isNotNull(), F.regexp_extract(file_name, WORKBOOK_NAME, 1))
-    verdict = F.when(month.isNotNull(), "ok").when(file_name.rlike(WORKBOOK_NAME), "unknown_month")
+    pattern = rf"{MONTHLY_NAME}(?:{'|'.join(formats)})\z"
+    numbers = F.map_from_arrays(F.lit(list(SPANISH_MONTHS)), F.lit(list(SPANISH_MONTHS.values())))
+    month = F.try_element_at(numbers, F.lower(F.regexp_extract(file_name, pattern, 2)))
+    year = F.when(month.isNotNull(), F.regexp_extract(file_name, pattern, 1))
+    verdict = F.when(month.isNotNull(), "ok").when(file_name.rlike(pattern), "unknown_month")
     return {
         "verdict": verdict.otherwise("bad_pattern"),
         "year": year,

@@ -51,6 +51,11 @@ def tariff_code_repair(spark: SparkSession, source: Source) -> DataFrame:
     return cleaning.tariff_code_spellings(inputs_of(spark, source).silver())
 
 
+def declaration_date_repair(spark: SparkSession, source: Source) -> DataFrame:
+    """Every line's declaration date, recovered where cleaning leaves it null, spreadsheet day numbers included."""
+    return cleaning.repaired_dates(inputs_of(spark, source).silver())
+
+
 def destination_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """Every spelling of a destination with its usual one, and the country's value over all its spellings."""
     return cleaning.destination_spellings(inputs_of(spark, source).silver())

@@ -1,8 +1,10 @@
-SELECT pais_destino_final, count(*) AS line_count, sum(fob)::DOUBLE AS total_fob,
-       first_value(pais_destino_final) OVER (country ORDER BY count(*) DESC, pais_destino_final) AS usual_spelling,
-       (sum(sum(fob)) OVER country)::DOUBLE AS country_fob
-FROM lines
-GROUP BY pais_destino_final
-WINDOW country AS (
-    PARTITION BY nullif(regexp_replace(strip_accents(upper(pais_destino_final)), '[^\pL\pN]', '', 'g'), '')
+WITH spellings AS (
+    SELECT pais_destino_final, count(*) AS line_count, sum(fob) AS fob,
+           regexp_replace(strip_accents(upper(pais_destino_final)), '[^\pL\pN]', '', 'g') AS letters
+    FROM lines GROUP BY pais_destino_final
 )
+SELECT pais_destino_final, line_count, fob::DOUBLE AS total_fob,
+       first_value(pais_destino_final) OVER (country ORDER BY line_count DESC, pais_destino_final) AS usual_spelling,
+       (sum(fob) OVER country)::DOUBLE AS country_fob
+FROM spellings
+WINDOW country AS (PARTITION BY coalesce(nullif(letters, ''), pais_destino_final))
