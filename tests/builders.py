@@ -8,6 +8,7 @@ from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake import schema
@@ -69,6 +70,14 @@ def delimited(*amounts: str) -> str:
     return "".join("|".join(row) + "\n" for row in sheet(*amounts))
 
 
+def parquet(*amounts: object, **more_columns: list) -> bytes:
+    """``sheet`` as a Parquet file, whose amounts may be of any type."""
+    header, *rows = sheet(*amounts)
+    buffer = io.BytesIO()
+    pq.write_table(pa.table(dict(zip(header, zip(*rows))) | more_columns), buffer, row_group_size=1500)
+    return buffer.getvalue()
+
+
 def archive(members: Mapping[str, str]) -> bytes:
     """A ZIP archive that is the same in every run."""
     buffer = io.BytesIO()

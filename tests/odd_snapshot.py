@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests import builders
 from tests.builders import HEADER, SHORT_NAMES, START, archive, delimited, line_table, raw_workbook, sheet, workbook
 
 BOM = "\N{BYTE ORDER MARK}"
@@ -108,6 +109,11 @@ def landing_files() -> dict[str, bytes]:
         "12_Exportaciones_2024_Márzo.xlsx": workbook(sheet("13")),
         "13_Exportaciones_2024_Mayo.xlsx ": plain,
         "14_Exportaciones_2024_Mayo.xlsx\n": plain,
+        "1_Exportaciones_2025_Enero.csv": delimited("15").encode(),
+        "6_Exportaciones_2025_Enero.CSV": (delimited("16", "x") + "too|short\n").encode(),
+        "15_Exportaciones_2026_Enero.csv": delimited("17", "ñ").encode("latin-1"),
+        "16_Exportaciones_2026_Febrero.parquet": builders.parquet("18", "", None),
+        "17_Exportaciones_2025_Enero.Parquet": builders.parquet("19")[:-9],
         "~$1 [copia] 100%2F*?.xlsx": workbook(sheet("14")),
         "_oculto.xlsx": workbook([]),
         ".csv": b"",

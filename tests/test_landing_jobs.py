@@ -6,9 +6,9 @@ from hashlib import sha256
 
 import pytest
 
-from tests.builders import HEADER, delimited, file_times, local, put, sheet, workbook
+from tests.builders import HEADER, delimited, file_times, lines, local, parquet, put, raw_workbook, sheet, workbook
 from tests.comparison import assert_same_rows
-from tradelake.jobs import bronze, conversion, discovery, run
+from tradelake.jobs import bronze, conversion, discovery, gold, run, silver
 from tradelake.jobs.ingest import rejected_names
 from tradelake.sources import workbooks
 from tradelake.sources.folders import read_files
@@ -171,3 +171,74 @@ def test_losing_the_index_does_not_double_any_line(lake):
     lake.file_index.rewrite(lake.file_index.read().limit(0))
     assert run.run_lake(lake) == ["202501"]
     assert_same_rows(lake.month_totals.read(), [("202501", 3.0)])
+
+
+@pytest.mark.parametrize("fault", ["<row><c>", '<row><c t="s"><v>99</v></c></row>'], ids=["cut", "no such string"])
+def test_a_sheet_that_breaks_late_makes_its_workbook_unreadable_for_every_job(spark, lake, fault):
+    row = "<row><c><v>1</v></c></row>"
+    put(lake.landing, {JANUARY: raw_workbook({"Sound": row, "Broken": row * 1800 + fault})})
+    record = run.ingest(lake, lake.landing, keep_samples=True).first()
+    assert record.sheets == [] and record.sheets_error and not file_times(lake.previews)
+    for wanted in ({"max_rows": 50}, {"max_sheets": 1}, {}):
+        blocks = workbooks.sheet_blocks(discovery.list_landing(spark, lake.landing), **wanted)
+        assert [block.error for block in blocks.collect()] == [record.sheets_error]
+
+
+def outcome(lake):
+    """January's total, and the reason for each file or record that was set aside."""
+    reasons = bronze.rejected_records(lake).read().collect()
+    return lake.month_totals.read().first().total_fob_usd, sorted(row.reason for row in reasons)
+
+
+def test_a_run_and_a_rebuild_keep_the_lines_that_came_from_rows(spark, lake):
+    silver.load_lines(lake, lines(spark, {"fob": "1"}, {"fob": "2"}, {"fob": "3"}))
+    put(lake.landing, {JANUARY: workbook(sheet("100"))})
+    run.run_lake(lake)
+    assert outcome(lake) == (106, [])
+    put(lake.landing, {JANUARY: workbook(sheet("200"))})
+    run.run_lake(lake, by_checksum=True)
+    assert outcome(lake) == (206, []) and lake.read_record(gold.SUMMARY_RECORD) == {"rows_silver": 4}
+
+
+AS_TEXT = JANUARY.replace("xlsx", "csv")
+TEXT, WORKBOOK, BROKEN = {AS_TEXT: delimited("7")}, {JANUARY: workbook(sheet("8"))}, {JANUARY: b"<html>"}
+
+
+@pytest.mark.parametrize(
+    ("first", "second", "expected"),
+    [
+        (TEXT, WORKBOOK, (8, ["beside_workbook"])),
+        (WORKBOOK, TEXT, (8, ["beside_workbook"])),
+        (BROKEN | TEXT, {}, (7, ["unreadable_workbook"])),
+        (TEXT, {JANUARY: workbook([["Notas"]])}, (7, ["missing_columns"])),
+    ],
+    ids=["text first", "workbook first", "broken workbook", "workbook without lines"],
+)
+def test_a_text_gives_way_only_to_a_loaded_workbook_in_any_order(lake, first, second, expected):
+    for files in (first, second):
+        put(lake.landing, files)
+        run.run_lake(lake)
+    assert outcome(lake) == expected
+
+
+def test_files_put_into_or_taken_from_a_finished_bronze_month_are_noticed(lake):
+    put(lake.landing, WORKBOOK)
+    run.run_lake(lake)
+    before = file_times(lake.silver.month_path("202501"))
+    put(f"{lake.bronze}/202501", {"by hand.csv": delimited("7")})
+    assert run.run_lake(lake) == ["202501"] and outcome(lake) == (15, [])
+    assert before.items() < file_times(lake.silver.month_path("202501")).items()
+    (local(lake.bronze) / "202501/by hand.csv").unlink()
+    assert run.run_lake(lake) == ["202501"] and outcome(lake) == (8, [])
+    assert run.run_lake(lake) == []
+
+
+def test_parquet_files_of_any_types_are_loaded_whole_or_not_at_all(lake):
+    sound = parquet(*range(1, 4001), Peso=[0.5] * 4000, tags=[["a"]] * 4000, row_hash=["own"] * 4000)
+    middle = len(sound) // 2
+    damaged = sound[:middle] + bytes(9000) + sound[middle + 9000 :]
+    put(f"{lake.bronze}/202501", {"a.parquet": sound, "b.parquet": damaged})
+    silver.load_bronze_months(lake)
+    loaded = lake.silver.read().select("row_no", "valor_fob_usd", "peso", "tags", "row_hash_source")
+    assert_same_rows(loaded, [(number, str(number), "0.5", "['a']", "own") for number in range(1, 4001)])
+    assert_same_rows(bronze.rejected_records(lake).read().select("reason"), [("unreadable_parquet",)])

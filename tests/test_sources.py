@@ -10,7 +10,7 @@ from tests import brute_force as slow
 from tests import odd_snapshot
 from tests.builders import file_times, local, put, raw_workbook, sheet, workbook
 from tests.comparison import assert_same_rows
-from tradelake.sources import storage, workbooks
+from tradelake.sources import folders, storage, workbooks
 from tradelake.sources.delimited import text_blocks, text_records
 from tradelake.sources.folders import list_files, read_files, write_files
 from tradelake.sources.tables import MonthlyTable, Table
@@ -27,6 +27,12 @@ def test_listing_includes_empty_and_oddly_named_files_but_no_subfolders(spark, l
     assert_same_rows(read_files(listing).select("file_name", "content"), list(files.items()))
 
 
+def test_one_folders_listing_is_spread_over_all_cores(spark, lake):
+    put(lake.landing, dict.fromkeys(map(str, range(800)), b""))
+    shares = list_files(spark, [lake.landing]).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == spark.sparkContext.defaultParallelism and sum(row["count"] for row in shares) == 800
+
+
 def test_consecutive_rows_are_parts_of_one_file_across_arrow_batches(spark, lake, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     parts = spark.range(0, 5, numPartitions=1).select(F.lit(f"{lake.root}/a.gz"), F.col("id").cast("string"))
@@ -67,6 +73,28 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, lake):
     assert tuple(summary.first()) == (50_000, 0, True)
 
 
+@pytest.mark.parametrize("block_bytes", [50, 10**6])
+def test_one_byte_that_is_not_utf8_rejects_the_whole_file(spark, lake, block_bytes):
+    put(lake.landing, {"latin.csv": ("a|b\n" * 100 + "ñ|b\n" + "a|b\n" * 100).encode("latin-1")})
+    records = text_records(text_blocks(list_files(spark, [lake.landing]), block_bytes))
+    assert_same_rows(records.select("row_no", "fault", "detail"), [(0, "not_utf8", "byte 400 is not UTF-8")])
+
+
+def test_a_quote_that_never_closes_does_not_make_one_huge_block(spark, lake):
+    put(lake.landing, {"open.csv": 'a|b\n1|2\n3|"open\n' + "4|5\n" * 10_000})
+    blocks = text_blocks(list_files(spark, [lake.landing]), 1000)
+    assert blocks.agg(F.max(F.length("text"))).first()[0] < 1100
+    assert_same_rows(text_records(blocks).select("row_no", "fault"), [(0, None), (1, None), (2, "unclosed_quote")])
+
+
+def test_a_workbook_too_large_to_hold_is_streamed_with_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(folders, "HELD_BYTES", 100)
+    rows = "<row><c><v>1</v></c></row>" * (2 * ROWS_PER_BLOCK + 1)
+    contents = [("sound", raw_workbook({"Datos": rows})), ("broken", raw_workbook({"Datos": f"{rows}<row>"}))]
+    records = sheet_records(sheet_blocks(spark.createDataFrame(contents, "name string, content binary")))
+    assert_same_rows(records.groupBy("name").count(), [("sound", 2 * ROWS_PER_BLOCK + 1), ("broken", 1)])
+
+
 def test_cells_of_all_kinds_are_read_as_stored():
     shared = "<si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     rows = (

@@ -7,20 +7,22 @@ the reason, and the rest is loaded.
 import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradelake.functions.amounts import parse_amount
 from tradelake.functions.arithmetic import exact_sum
-from tradelake.functions.headers import absent_names, position
+from tradelake.functions.headers import absent_names, distinct_names, plain_names, position
 from tradelake.functions.paths import extension
 from tradelake.lake import Lake
 from tradelake.operators.joins import never_broadcast
 from tradelake.operators.lineage import cached, materialize
 from tradelake.schema import EXTRA_COLUMNS, MONTH, RAW_FOB, REQUIRED_COLUMNS, SOURCE_COLUMNS
 from tradelake.sources.delimited import text_blocks, text_records
-from tradelake.sources.folders import list_files
+from tradelake.sources.folders import list_files, measure
+from tradelake.sources.parquet_files import parquet_records
 from tradelake.sources.tables import MonthlyTable, Table
 from tradelake.sources.workbooks import only_workbooks, read_sheets, sheet_records
 
@@ -28,11 +30,15 @@ log = logging.getLogger(__name__)
 
 LINE_COLUMNS = ("row_no", *SOURCE_COLUMNS, EXTRA_COLUMNS)
 REJECT_COLUMNS = ("row_no", "reason", "missing_columns", "detail")
+# No real name starts like this, as names are trimmed.
+UNNAMED = " unnamed "
 SHEET = ("file_name", "sheet_no", "sheet_name")
 
 # Decoded records take up to ten times the size of their files. Beyond this many bytes of files, they are not kept.
 CACHED_BYTES_PER_CORE = 1024**3
 
+MOST_EXTRA_COLUMNS = 10_000
+
 
 def rejected_records(lake: Lake) -> MonthlyTable:
     """Bronze files (``row_no`` 0) and records that cannot be loaded; ``detail`` is the raw text or error."""
@@ -52,39 +58,68 @@ def unreadable_workbooks(lake: Lake) -> Table:
     return lake.table("quarantine/workbooks", "file_name string, detail string")
 
 
-def describe_bronze(files: DataFrame) -> DataFrame:
-    """Bronze files, given by ``path`` and size, with their ``file_path`` in the lake, month and ``extension``."""
+def loaded_files(lake: Lake) -> Table:
+    """The bronze files, as they then were, whose lines and rejects silver and the quarantine hold."""
+    schema = f"file_path string, {MONTH} string, size_bytes bigint, modified_at timestamp"
+    return lake.table("metadata/loaded_files", schema)
+
+
+def list_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
+    """The listing of bronze months, with each file's ``file_path`` in the lake, its month and its ``extension``."""
     file_path = F.substring_index("path", "/", -3)
-    return files.select(
+    return list_files(lake.spark, [f"{lake.bronze}/{month}" for month in months]).select(
         file_path.alias("file_path"),
         F.split(file_path, "/")[1].alias(MONTH),
         extension(file_path).alias("extension"),
         "path",
         "size_bytes",
+        "modified_at",
     )
 
 
-def list_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
-    """``describe_bronze`` for all files of bronze months."""
-    return describe_bronze(list_files(lake.spark, [f"{lake.bronze}/{month}" for month in months]))
+def measure_bronze(files: DataFrame) -> list[Row]:
+    """The ``measure`` of listed bronze files, by ``extension``."""
+    return measure(of_format(files, "csv", "xlsx", "parquet"), F.col("size_bytes"), "extension")
+
+
+def stem() -> Column:
+    """What the ``file_path`` of a workbook and that of its conversion to text have in common."""
+    return F.regexp_replace("file_path", r"(?i)(\.xlsx)?(\.csv)?\z", "").alias("stem")
+
 
+def _with_workbooks(texts: DataFrame, workbooks: DataFrame) -> DataFrame | None:
+    """Delimited files, each with any loadable workbook of its stem as ``detail``; ``None`` if no stem is shared."""
+    texts = texts.select("*", stem())
+    twins = materialize(workbooks.select("*", stem()).join(never_broadcast(texts), "stem", "left_semi"))
+    if twins.isEmpty():
+        return None
+    headers = read_sheets(twins, max_sheets=1).withColumn("column_names", plain_names(F.col("header")))
+    loadable = headers.where((F.col("first_row_no") == 0) & (F.array_size(absent_names(REQUIRED_COLUMNS)) == 0))
+    originals = loadable.groupBy("stem").agg(F.min("file_path").alias("detail"))
+    return materialize(texts.join(never_broadcast(originals), "stem", "left").drop("stem"))
 
-def read_records(files: DataFrame, **from_header: Column) -> DataFrame:
-    """The records of listed bronze files: all of each delimited file, the first sheet of each workbook.
 
-    ``X.csv`` beside ``X.xlsx`` is taken for its conversion and passed over, or lines would count twice.
+def read_records(files: DataFrame, sizes: Sequence[Row] | None = None, **from_header: Column) -> DataFrame:
+    """The records of listed bronze files: all of each delimited or Parquet file, the first sheet of each workbook.
+
+    ``X.csv`` beside an ``X.xlsx`` that can be loaded is taken for its conversion, whose lines would count twice.
+    It gives only a record 0 with the fault ``beside_workbook``.
     """
-    formats = {row["extension"] for row in of_format(files, "csv", "xlsx").select("extension").distinct().collect()}
-    texts, workbooks = of_format(files, "csv"), of_format(files, "xlsx")
-    if "xlsx" not in formats:
-        return text_records(text_blocks(texts), **from_header)
-    records = sheet_records(read_sheets(workbooks, max_sheets=1), **from_header).drop("sheet_no", "sheet_name")
-    if "csv" in formats:
-        stem = F.regexp_replace("file_path", r"(?i)(\.xlsx)?(\.csv)?\z", "").alias("stem")
-        converted = never_broadcast(workbooks.select(stem))
-        originals = texts.select("*", stem).join(converted, "stem", "left_anti").drop("stem")
-        records = records.unionByName(text_records(text_blocks(materialize(originals)), **from_header))
-    return records
+    sizes = measure_bronze(files) if sizes is None else sizes
+    sizes_of = {name: [group for group in sizes if group.extension == name] for name in ("csv", "xlsx", "parquet")}
+    texts, workbooks, parts = of_format(files, "csv"), of_format(files, "xlsx"), []
+    if sizes_of["xlsx"]:
+        blocks = read_sheets(workbooks, max_sheets=1, sizes=sizes_of["xlsx"])
+        parts.append(sheet_records(blocks, **from_header).drop("sheet_no", "sheet_name"))
+    if sizes_of["parquet"]:
+        parts.append(parquet_records(of_format(files, "parquet"), sizes_of["parquet"], **from_header))
+    if sizes_of["xlsx"] and sizes_of["csv"] and (judged := _with_workbooks(texts, workbooks)) is not None:
+        passed_over = {"row_no": F.lit(0).cast("bigint"), "fault": F.lit("beside_workbook")}
+        parts.append(judged.dropna(subset="detail").withColumns(passed_over))
+        parts.append(text_records(text_blocks(judged.where(F.isnull("detail")).drop("detail")), **from_header))
+    elif sizes_of["csv"] or not parts:
+        parts.append(text_records(text_blocks(texts, sizes=sizes_of["csv"]), **from_header))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def of_format(files: DataFrame, *extensions: str) -> DataFrame:
@@ -93,16 +128,25 @@ def of_format(files: DataFrame, *extensions: str) -> DataFrame:
 
 
 def _layout() -> dict[str, Column]:
-    """What a header says: the required columns it lacks, and where the source columns and all others stand."""
+    """What a header says: the required columns it lacks, and where the source columns and all others stand.
+
+    A column without a name goes by ``UNNAMED`` and its place.
+    """
     missing = absent_names(REQUIRED_COLUMNS)
-    extra_names = F.array_except("column_names", F.lit(list(SOURCE_COLUMNS)))
+    plain = plain_names(F.col("header_cells"))
+    names = distinct_names(F.transform(plain, lambda name, at: F.when(name != "", name).otherwise(_unnamed(at))))
+    positions = F.map_from_entries(F.transform(names, lambda name, at: F.struct(name, at)))
     return {
         "missing_columns": F.when(F.size(missing) > 0, missing),
         "positions": F.transform(F.lit(list(SOURCE_COLUMNS)), position),
-        "extra_positions": F.map_from_arrays(extra_names, F.transform(extra_names, position)),
+        "extra_positions": F.map_filter(positions, lambda name, _: ~name.isin(*SOURCE_COLUMNS)),
     }
 
 
+def _unnamed(place: Column) -> Column:
+    return F.concat(F.lit(UNNAMED), (place + 1).cast("string"))
+
+
 def _match_columns(records: DataFrame, origin: Sequence[str]) -> DataFrame:
     """Put each record's cells under the source columns by its ``_layout``, or give the ``reason`` why not."""
     return records.select(
@@ -126,16 +170,15 @@ def _is_reject() -> Column:
     return F.col("reason").isNotNull() & ((F.col("row_no") == 0) | F.col("missing_columns").isNull())
 
 
-def read_matched(files: DataFrame) -> DataFrame:
+def read_matched(files: DataFrame, sizes: Sequence[Row] | None = None) -> DataFrame:
     """The records of listed bronze files under the source columns, each with any ``reason`` to reject it."""
-    return _match_columns(read_records(files, **_layout()), ["file_path", MONTH])
+    return _match_columns(read_records(files, sizes, **_layout()), ["file_path", MONTH])
 
 
-def decoded_once(matched: DataFrame, files: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Share the records of listed ``files`` among a block's actions, unless they would fill the executors' disks."""
-    size = files.agg(F.sum("size_bytes")).first()[0] or 0
-    fits = size <= CACHED_BYTES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
-    return cached(matched) if fits else nullcontext(matched)
+def decoded_once(matched: DataFrame, sizes: Sequence[Row]) -> AbstractContextManager[DataFrame]:
+    """Share the records of measured files among a block's actions, unless they would fill the executors' disks."""
+    room = CACHED_BYTES_PER_CORE * matched.sparkSession.sparkContext.defaultParallelism
+    return cached(matched) if sum(group.bytes for group in sizes) <= room else nullcontext(matched)
 
 
 def lines_of(matched: DataFrame) -> DataFrame:
@@ -148,6 +191,20 @@ def rejects_of(matched: DataFrame) -> DataFrame:
     return matched.where(_is_reject()).select("file_path", MONTH, *REJECT_COLUMNS)
 
 
+def inspect_records(matched: DataFrame) -> tuple[DataFrame, dict[str, int], list[str]]:
+    """From one pass over the result of ``read_matched``: the rejects, their count by reason, the extra columns."""
+    reject = F.when(_is_reject(), F.struct("file_path", MONTH, *REJECT_COLUMNS)).alias("reject")
+    extra_names = F.when(_is_line(), F.map_keys(EXTRA_COLUMNS)).alias("names")
+    findings = materialize(matched.select(reject, extra_names).distinct())
+    reasons_and_names = findings.select("reject.reason", F.explode_outer("names").alias("name"))
+    found = reasons_and_names.groupBy("reason", "name").count().take(MOST_EXTRA_COLUMNS + 1)
+    if len(found) > MOST_EXTRA_COLUMNS:
+        raise ValueError(f"the files' headers name some {MOST_EXTRA_COLUMNS} columns or more, too many for one table")
+    names = sorted(name for _, name, _ in found if name and not name.startswith(UNNAMED))
+    rejects = findings.where(F.col("reject").isNotNull()).select("reject.*")
+    return rejects, {reason: count for reason, _, count in found if reason}, names
+
+
 def quarantine_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
     """Write and return what cannot be loaded from these bronze months, without loading the rest."""
     quarantine = rejected_records(lake)
@@ -158,7 +215,9 @@ def quarantine_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
 def load_sheets(lake: Lake, listing: DataFrame) -> DataFrame:
     """Write the lines of every listed workbook's sheets that have the required columns; say what each sheet held."""
     workbooks = only_workbooks(listing).select("file_name", "path", "size_bytes")
-    with decoded_once(_match_columns(sheet_records(read_sheets(workbooks), **_layout()), SHEET), workbooks) as matched:
+    sizes = measure(workbooks, F.col("size_bytes"))
+    records = sheet_records(read_sheets(workbooks, sizes=sizes), **_layout())
+    with decoded_once(_match_columns(records, SHEET), sizes) as matched:
         sheet_lines(lake).replace(matched.where(_is_line()).select(*SHEET, *LINE_COLUMNS))
         sheets = materialize(
             matched.withColumn("fob", F.when(_is_line(), parse_amount(F.col(RAW_FOB))))

@@ -1,13 +1,19 @@
 """SQL over the lake: silver and gold under their names, for the session."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradelake.lake import Lake
+from tradelake.operators.ordering import leading
+from tradelake.schema import MONTH, quoted, source_name
 
+# Amounts are added as whole dollars and whole billionths, so that the order of addition does not matter.
 YEARLY_VALUE_BY_COMPANY_AND_CHAPTER = """
 WITH by_product AS (
     SELECT CAST(left(ingest_month, 4) AS INT) AS year, nit_exportador, subpartida,
-           count(*) AS line_count, sum(valor_fob_usd_num) AS fob
+           count(*) AS line_count,
+           sum(rint(valor_fob_usd_num)) AS dollars,
+           sum(rint((valor_fob_usd_num - rint(valor_fob_usd_num)) * 1e9)) AS billionths
     FROM silver
     GROUP BY ALL
 ),
@@ -15,7 +21,7 @@ by_chapter AS (
     SELECT year, nit_exportador, hs2,
            sum(line_count) AS line_count,
            count(by_product.subpartida) AS product_count,
-           sum(fob) AS total_fob
+           sum(dollars) + sum(billionths) / 1e9 AS total_fob
     FROM by_product LEFT JOIN dim_producto ON by_product.subpartida <=> dim_producto.subpartida
     GROUP BY ALL
 )
@@ -37,3 +43,18 @@ def ask(lake: Lake, statement: str) -> DataFrame:
     """Answer a SQL statement over the registered tables."""
     register_tables(lake)
     return lake.spark.sql(statement)
+
+
+def profile_extra_columns(lake: Lake) -> DataFrame:
+    """Per month and extra column of the registered silver: its lines, filled and distinct values, and the commonest."""
+    register_tables(lake)
+    names = lake.silver.extra_columns()
+    values = F.create_map(*(part for name in names for part in (F.lit(source_name(name)), F.col(quoted(name)))))
+    cells = F.explode(values.cast("map<string,string>")).alias("column_name", "value")
+    counts = lake.spark.table(lake.silver.name).select(MONTH, cells).groupBy(MONTH, "column_name", "value").count()
+    return counts.groupBy(MONTH, "column_name").agg(
+        F.sum("count").alias("line_count"),
+        F.sum(F.nvl2("value", "count", F.lit(0))).alias("filled_count"),
+        F.count("value").alias("distinct_count"),
+        leading("value", F.col("count")).alias("commonest_value"),
+    )

@@ -1,6 +1,7 @@
 """Finding out which landing files are new, by name or by content."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,13 +86,13 @@ def judge_by_checksum(files: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def unknown_contents(listing: DataFrame, index: DataFrame) -> DataFrame:
-    """The listed files, less the workbooks whose bytes the index knows or an earlier workbook has too.
+def unknown_contents(listing: DataFrame, index: DataFrame, formats: Sequence[str] = DATA_EXTENSIONS) -> DataFrame:
+    """The listed files, less those whose bytes the index knows or an earlier file has too.
 
     A badly named file will not be ingested, so it is not read and makes no other file a copy.
     """
-    workbooks = listing.where(file_period(F.col("file_name"))["verdict"] == "ok")
-    verdicts = judge_by_checksum(fingerprints(read_files(workbooks)), index)
+    well_named = listing.where(file_period(F.col("file_name"), formats)["verdict"] == "ok")
+    verdicts = judge_by_checksum(fingerprints(read_files(well_named)), index)
     seen = verdicts.where(F.col("verdict").isin("known", "copy"))
     return listing.join(never_broadcast(seen), "file_name", "left_anti")
 

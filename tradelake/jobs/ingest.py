@@ -1,13 +1,16 @@
-"""Landing workbooks in bronze: an unchanged copy, a JSON record and, on request, previews."""
+"""Landing files in bronze: an unchanged copy, a JSON record and, on request, previews."""
 
+import hashlib
 import logging
 import os
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.delimited import join_records
-from tradelake.functions.fingerprints import file_fingerprint
 from tradelake.functions.paths import path_under
 from tradelake.functions.periods import file_period
 from tradelake.lake import Lake
@@ -16,9 +19,9 @@ from tradelake.operators.months import collect_months
 from tradelake.schema import MONTH
 from tradelake.session import concurrently
 from tradelake.sources import storage
-from tradelake.sources.folders import copy_files, list_files, write_files
+from tradelake.sources.folders import deal, list_files, one_row, read_each, write_files
 from tradelake.sources.tables import Table
-from tradelake.sources.workbooks import sheet_blocks, with_inventory
+from tradelake.sources.workbooks import INVENTORY, only_workbooks, sheet_blocks, take_stock
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,8 @@ SHEET_NAME_IN_PREVIEW = 30
 
 PERIOD_COLUMNS = ("year", "month", "yyyymm", "friendly_label")
 
+_LANDED = pa.schema({"checksum_sha256": pa.string(), "size_bytes": pa.int64(), **INVENTORY})
+
 
 def rejected_names(lake: Lake) -> Table:
     """The files that were turned away for their name, each with the reason."""
@@ -58,9 +63,9 @@ def _report_names(lake: Lake, rejected: DataFrame) -> None:
         log.warning("%d files were rejected for their name; see %s", count, report.path)
 
 
-def accept_names(lake: Lake, files: DataFrame) -> tuple[DataFrame, list[str]]:
+def accept_names(lake: Lake, files: DataFrame, formats: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The well-named files with the month each reports on, and these months. The others are reported, once."""
-    judged = materialize(files.withColumns(file_period(F.col("file_name"))))
+    judged = materialize(files.withColumns(file_period(F.col("file_name"), formats)))
     is_ok = F.col("verdict") == "ok"
     accepted = judged.where(is_ok).drop("verdict")
     months, _ = concurrently(
@@ -76,17 +81,34 @@ def bronze_path(lake: Lake) -> Column:
     return path_under(lake.bronze, F.col("yyyymm"), F.col("file_name"))
 
 
+def _copy(file: dict, sample_rows: int) -> list[pa.RecordBatch]:
+    """Copy a file to its ``dest_path``, and take checksum and stock of the same bytes on their way."""
+    checksum, inventory = hashlib.sha256(), {"sheets": []}
+
+    def hashed(parts: Iterator[bytes]) -> Iterator[bytes]:
+        for part in parts:
+            checksum.update(part)
+            yield part
+
+    with storage.open_file(file["path"]) as source:
+        parts = iter(partial(source.read, min(source.size(), storage.COPY_BUFFER_BYTES)), b"")
+        if file["file_name"].lower().endswith(".xlsx"):
+            content = source.read()
+            parts, inventory = iter([content]), take_stock(content, sample_rows)
+        storage.write_bytes(file["dest_path"], hashed(parts))
+        return [one_row(_LANDED, checksum_sha256=checksum.hexdigest(), size_bytes=source.tell(), **inventory)]
+
+
 def _ingest_records(lake: Lake, copies: DataFrame, keep_samples: bool, sample_rows: int) -> DataFrame:
     def with_sample_path(sheet: Column, index: Column) -> Column:
         path = _preview_path(lake, index + 1, sheet["sheet_name"])
         return sheet.withField("sample_path", path if keep_samples else F.lit(None).cast("string"))
 
     utc_now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    described = with_inventory(copies, sample_rows).withColumns(file_fingerprint(F.col("content")))
-    return described.select(
+    return copies.select(
         F.col("file_name").alias("source_name"),
-        "source_path",
-        F.col("path").alias("dest_path"),
+        F.col("path").alias("source_path"),
+        "dest_path",
         "checksum_sha256",
         "size_bytes",
         F.date_format(utc_now, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("ingest_ts"),
@@ -99,14 +121,15 @@ def _ingest_records(lake: Lake, copies: DataFrame, keep_samples: bool, sample_ro
 def land(lake: Lake, accepted: DataFrame, keep_samples: bool = False, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Copy accepted files to their bronze months and write a record for each; return the records.
 
-    Checksum and sheets are taken from the copy, so they describe what the lake really holds. An
-    unreadable workbook is kept, with the error in its record. Landing a file again replaces both.
+    A file is read once for its copy, its checksum and its sheets, so the record describes what the lake really
+    holds. An unreadable workbook is kept, with the error in its record. Landing a file again replaces both.
     """
-    sources = accepted.select("file_name", "path", "size_bytes", *PERIOD_COLUMNS)
-    copies = copy_files(sources, bronze_path(lake))
+    sources = deal(accepted.select("file_name", "path", "size_bytes", *PERIOD_COLUMNS), F.col("size_bytes"))
     if keep_samples:
-        write_previews(lake, sheet_blocks(copies.select("file_name", "path"), max_rows=sample_rows))
+        write_previews(lake, sheet_blocks(only_workbooks(sources).select("file_name", "path"), max_rows=sample_rows))
 
+    sources = sources.withColumn("dest_path", bronze_path(lake))
+    copies = read_each(sources, partial(_copy, sample_rows=sample_rows), _LANDED)
     records = _ingest_records(lake, copies, keep_samples, sample_rows)
     as_files = {
         "path": path_under(lake.ingest_records, F.col("yyyymm"), F.concat("source_name", F.lit("_metadata.json"))),

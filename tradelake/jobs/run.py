@@ -6,21 +6,27 @@ finished by the next one, and a run with nothing to do writes nothing.
 
 import os
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tradelake.jobs.bronze import describe_bronze, list_bronze
-from tradelake.jobs.discovery import add_to_index, list_landing, unknown_contents, unknown_names
+from tradelake.jobs.bronze import list_bronze, loaded_files, stem
+from tradelake.jobs.discovery import DATA_EXTENSIONS, add_to_index, list_landing, unknown_contents, unknown_names
 from tradelake.jobs.gold import build_gold
-from tradelake.jobs.ingest import SAMPLE_ROWS, accept_names, bronze_path, land, list_source
+from tradelake.jobs.ingest import SAMPLE_ROWS, accept_names, land, list_source
 from tradelake.jobs.quality import check_quality
 from tradelake.jobs.run_log import GOLD, INGEST, QUALITY, SILVER, STAGES, RunLog
 from tradelake.jobs.silver import append_bronze_files, load_bronze_months, load_lines
 from tradelake.lake import Lake, checked_months
 from tradelake.operators.joins import never_broadcast
+from tradelake.operators.lineage import materialize
 from tradelake.operators.months import collect_months
+from tradelake.schema import MONTH
 from tradelake.session import concurrently
 
+WORKBOOKS = ("xlsx",)
+
 
 def ingest(
     lake: Lake, source: str | os.PathLike, keep_samples: bool = False, sample_rows: int = SAMPLE_ROWS
@@ -29,7 +35,7 @@ def ingest(
 
     The later stages of their months become stale, so ``resume`` or the next run carries them on.
     """
-    accepted, months = accept_names(lake, list_source(lake, source))
+    accepted, months = accept_names(lake, list_source(lake, source), WORKBOOKS)
     with RunLog(lake).attempt(INGEST, months):
         records = land(lake, accepted, keep_samples, sample_rows)
     if months:
@@ -69,37 +75,72 @@ def resume(lake: Lake, lines: DataFrame | None = None, run_log: RunLog | None =
     return unfinished
 
 
-def _growing_months(lake: Lake, run_log: RunLog, accepted: DataFrame, months: Sequence[str]) -> list[str]:
-    """The months whose silver mirrors their bronze folder, and in which no ``accepted`` file replaces another."""
-    landed = sorted(set(months).intersection(lake.bronze_months()))
-    to_rebuild = set(months).difference(landed).intersection(lake.silver.months())
-    if landed:
-        to_rebuild.update(month for month, stage in run_log.unfinished(landed).items() if stage == SILVER)
-        arrivals = never_broadcast(accepted.select(bronze_path(lake).alias("path")))
-        to_rebuild.update(collect_months(list_bronze(lake, landed).join(arrivals, "path", "left_semi")))
-    return [month for month in months if month not in to_rebuild]
-
+def _unloaded_files(lake: Lake, months: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
+    """Hold bronze months against what was loaded: the files that were not, the months that differ, the unsettled.
 
-def take_in(lake: Lake, files: DataFrame, by_checksum: bool = False) -> list[str]:
+    A month is unsettled if adding lines cannot put it right: a loaded file has changed or gone, a new file is
+    the workbook or the conversion of a loaded one, or nothing is on record of what the month was loaded from.
+    """
+    state = F.struct("size_bytes", "modified_at")
+    was_loaded, is_new = F.col("loaded").isNotNull(), F.col("loaded").isNull()
+    loaded = loaded_files(lake).read().where(F.col(MONTH).isin(*months))
+    loaded = never_broadcast(loaded.select(MONTH, "file_path", state.alias("loaded")))
+    files = list_bronze(lake, months).join(loaded, [MONTH, "file_path"], "full")
+    has_changed = was_loaded & ~F.col("loaded").eqNullSafe(state)
+    meets_its_twin = is_new & F.bool_or(was_loaded).over(Window.partitionBy(stem()))
+    files = materialize(files.withColumn("unsettles", has_changed | meets_its_twin))
+    verdicts = files.groupBy(MONTH).agg(F.bool_or(is_new), F.bool_or("unsettles") | F.bool_and(is_new)).collect()
+    differing = [month for month, has_grown, is_unsettled in verdicts if has_grown or is_unsettled]
+    unsettled = [month for month, _, is_unsettled in verdicts if is_unsettled]
+    return files.where(is_new).drop("loaded", "unsettles"), differing, unsettled
+
+
+def take_in(
+    lake: Lake,
+    files: DataFrame,
+    by_checksum: bool = False,
+    formats: Sequence[str] = DATA_EXTENSIONS,
+    watched: Sequence[str] = (),
+) -> list[str]:
     """Carry those listed files that are new through to gold; return the months brought up to date.
 
-    Files are known by name or, ``by_checksum``, by content, which skips copies and takes corrections.
-    Normally only the new files are decoded, and their lines appended. A month that a stop left in
-    doubt, or in which a file is replaced, is rebuilt from its whole bronze folder instead.
+    Files are known by name or, ``by_checksum``, by content, which skips copies and takes corrections. Files
+    that were put straight into the bronze folders of their months, or of the ``watched`` ones, come along.
+
+    Normally only new files are decoded, and their lines appended. A month that is unsettled, or that a stop
+    left in doubt, is loaded again from its whole folder. Either way it ends as a rebuild would leave it.
     """
-    new = (unknown_contents if by_checksum else unknown_names)(files, lake.file_index.read())
-    (accepted, months), run_log = concurrently(lake.spark, lambda: accept_names(lake, new), lambda: RunLog(lake))
+    index, earlier = lake.file_index.read(), set(lake.bronze_months())
+    new = unknown_contents(files, index, formats) if by_checksum else unknown_names(files, index)
+    accept = partial(accept_names, lake, new, formats)
+    (accepted, months), run_log = concurrently(lake.spark, accept, lambda: RunLog(lake))
+    in_doubt = {month for month, stage in run_log.unfinished(earlier).items() if stage == SILVER}
     if months:
-        growing = _growing_months(lake, run_log, accepted, months)
         with run_log.attempt(INGEST, months):
             records = land(lake, accepted)
         _mark_processed(lake, records)
-        if growing:
-            with run_log.attempt(SILVER, growing):
-                append_bronze_files(lake, describe_bronze(records.withColumnRenamed("dest_path", "path")), growing)
+
+    if earlier.intersection(looked_at := sorted({*months, *watched})):
+        unloaded, differing, unsettled = _unloaded_files(lake, looked_at)
+        # A month that was landed in and yet looks the same has had a file replaced within one tick of the clock.
+        in_doubt |= earlier.intersection(unsettled) | set(months).difference(differing)
+        # What was put into bronze by hand counts as ingested now, which makes the later stages due.
+        with run_log.attempt(INGEST, sorted(set(differing).difference(months))):
+            months = differing
+    elif months:
+        unloaded = list_bronze(lake, months)
+    if growing := sorted(set(months) - in_doubt):
+        with run_log.attempt(SILVER, growing):
+            append_bronze_files(lake, unloaded, growing)
     return sorted(resume(lake, run_log=run_log))
 
 
-def run_lake(lake: Lake, landing: str | os.PathLike | None = None, by_checksum: bool = False) -> list[str]:
-    """Run once over the landing folder, by default the lake's own; return the months brought up to date."""
-    return take_in(lake, list_landing(lake.spark, landing or lake.landing), by_checksum)
+def run_lake(
+    lake: Lake,
+    landing: str | os.PathLike | None = None,
+    by_checksum: bool = False,
+    formats: Sequence[str] = DATA_EXTENSIONS,
+) -> list[str]:
+    """Run once over the landing folder, by default the lake's own, and all bronze; return the months updated."""
+    files = list_landing(lake.spark, landing or lake.landing)
+    return take_in(lake, files, by_checksum, formats, watched=lake.bronze_months())

@@ -1,7 +1,8 @@
 """Bronze to silver: every line keeps its raw text and gains typed values, a load time and a fingerprint."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tradelake.functions.amounts import parse_amount
 from tradelake.functions.fingerprints import row_hash
 from tradelake.functions.headers import normalize_columns
 from tradelake.functions.periods import parse_date
-from tradelake.jobs.bronze import decoded_once, lines_of, list_bronze, read_matched, rejected_records, rejects_of
+from tradelake.jobs import bronze
 from tradelake.lake import Lake, checked_months
 from tradelake.operators.months import arrange_by_month, gather_months
 from tradelake.schema import (
@@ -27,9 +28,9 @@ from tradelake.schema import (
     REQUIRED_COLUMNS,
     SOURCE_COLUMNS,
     require_columns,
+    stored_name,
 )
 from tradelake.session import concurrently
-from tradelake.sources.tables import MonthlyTable
 
 log = logging.getLogger(__name__)
 
@@ -83,35 +84,69 @@ def load_lines(lake: Lake, lines: DataFrame, months: Iterable[str] | None = None
     return record_months(lake, months)
 
 
-def _load_files(lake: Lake, files: DataFrame, write: Callable[[MonthlyTable, DataFrame], None]) -> None:
-    """Decode listed bronze files, and ``write`` their lines to silver and their rejects to quarantine."""
-    quarantine = rejected_records(lake)
-    with decoded_once(read_matched(files), files) as matched:
-        write(lake.silver.without_shuffle(), to_silver(lines_of(matched)))
-        rejects = rejects_of(matched)
-        counts, _ = concurrently(
-            lake.spark, rejects.groupBy("reason").count().collect, lambda: write(quarantine, rejects)
-        )
+@contextmanager
+def _decoded(lake: Lake, files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """The silver lines of listed bronze files, their rejects, and their entries for ``loaded_files``.
+
+    Every named extra column becomes a column of its own. Those without a name count only in the fingerprint.
+    """
+    sizes = bronze.measure_bronze(files)
+    with bronze.decoded_once(bronze.read_matched(files, sizes), sizes) as matched:
+        rejects, counts, extra_names = bronze.inspect_records(matched)
+        extras = {stored_name(name): F.col(EXTRA_COLUMNS)[name] for name in extra_names}
+        lines = to_silver(bronze.lines_of(matched)).withColumns(extras).drop(EXTRA_COLUMNS)
+        yield lines, rejects, files.drop("path", "extension").hint("rebalance")
     if counts:
-        log.warning("bronze files and records were set aside: %s; see %s", dict(counts), quarantine.path)
+        log.warning("bronze files and records were set aside: %s; see %s", counts, bronze.rejected_records(lake).path)
 
 
 def load_bronze_months(lake: Lake, months: Iterable[str] | None = None) -> dict[str, int]:
-    """Replace silver months, by default all, from the files in their bronze folders."""
+    """Replace what silver months, by default all, hold from files by what is in their bronze folders.
+
+    Lines that came from a table of rows are in no folder, and stay.
+    """
     available = lake.bronze_months()
     months = available if months is None else checked_months(months)
     if absent := sorted(set(months) - set(available)):
         raise FileNotFoundError(f"{lake.bronze} has no folder for {', '.join(absent)}")
-    _load_files(lake, list_bronze(lake, months), lambda table, rows: table.replace_months(rows, months))
+    from_rows, loaded = lake.silver.read(months).where(F.col("file_path").isNull()), bronze.loaded_files(lake)
+
+    def write(lines: DataFrame) -> None:
+        if from_rows.isEmpty():
+            lake.silver.without_shuffle().replace_months(lines, months)
+        else:
+            lake.silver.rewrite(lines.unionByName(from_rows, allowMissingColumns=True), months)
+
+    with _decoded(lake, bronze.list_bronze(lake, months)) as (lines, rejects, entries):
+        concurrently(
+            lake.spark,
+            lambda: write(lines),
+            lambda: bronze.rejected_records(lake).replace_months(rejects, months),
+        )
+    loaded.rewrite(loaded.read().where(~F.col(MONTH).isin(months)).unionByName(entries))
     return record_months(lake, months)
 
 
 def append_bronze_files(lake: Lake, files: DataFrame, months: Sequence[str]) -> dict[str, int]:
     """Add the lines of those listed bronze files that belong to ``months``. Silver must not hold them yet."""
-    _load_files(lake, files.where(F.col(MONTH).isin(*months)), MonthlyTable.append)
+    with _decoded(lake, files.where(F.col(MONTH).isin(*months))) as (lines, rejects, entries):
+        concurrently(
+            lake.spark,
+            lambda: lake.silver.without_shuffle().append(lines),
+            lambda: bronze.rejected_records(lake).append(rejects),
+            lambda: bronze.loaded_files(lake).append(entries),
+        )
     return record_months(lake, months)
 
 
+def each_id_once(lines: DataFrame) -> DataFrame:
+    """The lines with one of any that share month and ``line_id``. Whole lines are shuffled only if some do."""
+    keys, has_id = [MONTH, "line_id"], F.col("line_id").isNotNull()
+    if "line_id" not in lines.columns or lines.where(has_id).groupBy(*keys).count().where("count > 1").isEmpty():
+        return lines
+    return lines.where(has_id).dropDuplicates(keys).unionByName(lines.where(~has_id))
+
+
 def append_missing_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
     """Clean and add the bronze lines whose ``line_id`` their month lacks, so that doing it twice adds nothing.
 
@@ -119,7 +154,7 @@ def append_missing_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
     all that is stored, and whole lines go through a join only if some of them have come before.
     """
     keys = [MONTH, "line_id"]
-    lines = conform(lines)
+    lines = each_id_once(conform(lines))
     months, lowest, highest = lines.agg(F.collect_set(MONTH), F.min("line_id"), F.max("line_id")).first()
     months = checked_months(months)
     if not months:

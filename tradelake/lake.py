@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tradelake.functions.periods import MONTH_KEY
 from tradelake.schema import DESTINATION, EXPORTER_ID, EXPORTER_NAME, MONTH, PRODUCT, SILVER_SCHEMA
 from tradelake.sources import storage
-from tradelake.sources.tables import LINE_ENCODING, MonthlyTable, Table
+from tradelake.sources.tables import LINE_ENCODING, LineTable, MonthlyTable, Table
 
 COMPANY_SCHEMA = f"{EXPORTER_ID} string, {EXPORTER_NAME} string"
 FILE_INDEX_SCHEMA = "source_name string, checksum_sha256 string, ingest_ts timestamp, size_bytes bigint"
@@ -58,11 +58,15 @@ class Lake:
         self.countries = self.table("gold/dim_pais", f"{DESTINATION} string")
         self.products = self.table("gold/dim_producto", f"{PRODUCT} string, hs2 string")
 
+    @property
+    def gold_facts(self) -> tuple[Table, ...]:
+        """The totals by month, by month and company, and by month and destination."""
+        return self.month_totals, self.company_totals, self.destination_totals
+
     @property
     def gold_tables(self) -> tuple[Table, ...]:
         """The three facts and the three dimensions."""
-        facts = (self.month_totals, self.company_totals, self.destination_totals)
-        return (*facts, self.companies, self.countries, self.products)
+        return (*self.gold_facts, self.companies, self.countries, self.products)
 
     def table(self, relative_path: str, schema: str) -> Table:
         """An unpartitioned table in this lake."""
@@ -72,9 +76,9 @@ class Lake:
         """A table in this lake that is partitioned by month."""
         return MonthlyTable(self.spark, f"{self.root}/{relative_path}", schema)
 
-    def line_table(self, relative_path: str, schema: str) -> MonthlyTable:
-        """A ``monthly_table`` that holds whole lines, and is encoded for them."""
-        return MonthlyTable(self.spark, f"{self.root}/{relative_path}", schema, LINE_ENCODING)
+    def line_table(self, relative_path: str, schema: str) -> LineTable:
+        """A ``monthly_table`` that holds whole lines with all their columns, and is encoded for them."""
+        return LineTable(self.spark, f"{self.root}/{relative_path}", schema, LINE_ENCODING)
 
     def bronze_months(self) -> list[str]:
         """The months that have a bronze folder, ascending."""

@@ -29,7 +29,8 @@ class LakeInputs:
         return with_headers(of_format(self.bronze_files(), "csv"))
 
     def silver(self) -> DataFrame:
-        return self.lake.silver.read()
+        # No named analysis uses an extra column, and its name might be one that the analysis gives out itself.
+        return self.lake.silver.read().drop(*self.lake.silver.extra_columns())
 
     def month_facts(self) -> DataFrame:
         return self.lake.month_totals.read()

@@ -1,5 +1,6 @@
 """Column names of an export declaration line, and checks on which of them a table has."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ PESOS = "valor_fob_pesos_num"
 QUANTITY = "cantidad_unidades_fisicas_num"
 DATE = "fecha_declaracion_exportacion_parsed"
 
-# Columns that a file has beyond the source columns, as a map from name to text.
+# Columns that a file has beyond the source columns, as a map from name to text, until silver unfolds them.
 EXTRA_COLUMNS = "extra_columns"
 
 # What the customs source says about a line, in its own order. All of it is text.
@@ -66,10 +67,15 @@ DELIVERED_LINES_SCHEMA = f"{BRONZE_LINES_SCHEMA}, delivery_no int"
 
 # Lines loaded from a row table are identified by line_id, those from files by file_path and row_no.
 SILVER_SCHEMA = (
-    f"{DELIVERED_LINES_SCHEMA}, file_path string, row_no bigint, {EXTRA_COLUMNS} map<string,string>, "
+    f"{DELIVERED_LINES_SCHEMA}, file_path string, row_no bigint, "
     f"{FOB} double, {PESOS} double, {QUANTITY} double, {DATE} date, ingest_ts timestamp, row_hash string"
 )
 
+# The columns that the lake adds to a line. A file's column of such a name is stored with this suffix.
+OWN_COLUMNS = (*re.findall(r"(\w+) \w+", SILVER_SCHEMA), EXTRA_COLUMNS, "copy_count", "month_count", "reasons")
+SOURCE_SUFFIX = "_source"
+_NEEDS_SUFFIX = re.compile(f"(?:{'|'.join(set(OWN_COLUMNS) - set(SOURCE_COLUMNS))})(?:{SOURCE_SUFFIX})*")
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job cannot do without."""
@@ -89,6 +95,21 @@ def first_present(rows: DataFrame, candidates: Iterable[str]) -> str | None:
     return next((name for name in candidates if name in present), None)
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark and SQL need it if it may hold points, spaces or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def stored_name(name: str) -> str:
+    """The name under which silver keeps a file's extra column. No two names get the same."""
+    return name + SOURCE_SUFFIX if _NEEDS_SUFFIX.fullmatch(name) else name
+
+
+def source_name(name: str) -> str:
+    """The inverse of ``stored_name``."""
+    return name.removesuffix(SOURCE_SUFFIX) if _NEEDS_SUFFIX.fullmatch(name) else name
+
+
 def line_key(lines: DataFrame) -> list[str]:
     """The columns that identify a line: its id, its place in a file, or both."""
     return [name for name in ("line_id", "file_path", "row_no") if name in lines.columns]

@@ -9,11 +9,11 @@ each range's first record starts and which number it has.
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradelake.functions.delimited import RECORD, UNCLOSED_RECORD, is_unclosed, split_cells, split_records
@@ -21,7 +21,7 @@ from tradelake.functions.headers import column_names
 from tradelake.operators.joins import never_broadcast
 from tradelake.operators.lineage import materialize
 from tradelake.sources import storage
-from tradelake.sources.folders import deal, one_row, read_each
+from tradelake.sources.folders import deal, measure, one_row, read_each
 
 BYTES_PER_BLOCK = 4 * 1024 * 1024
 _PEEK_BYTES = 64 * 1024
@@ -30,9 +30,9 @@ _RECORD = re.compile(RECORD.encode())
 _UNCLOSED_RECORD = re.compile(UNCLOSED_RECORD.encode())
 
 _READING = pa.struct({"start": pa.int64(), "records": pa.int64(), "ends_quoted": pa.bool_()})
-_READINGS = pa.schema({"unquoted": _READING, "quoted": _READING})
+_READINGS = pa.schema({"unquoted": _READING, "quoted": _READING, "lines": pa.list_(pa.int64()), "is_text": pa.bool_()})
 _HEADER = pa.schema({"header": pa.string()})
-_BLOCK = pa.schema({"header": pa.string(), "text": pa.string()})
+_BLOCK = pa.schema({"header": pa.string(), "text": pa.string(), "error": pa.string()})
 
 
 def _line_start(file: pa.NativeFile, offset: int) -> int:
@@ -61,20 +61,29 @@ def _scan_range(byte_range: dict) -> Iterator[pa.RecordBatch]:
     with storage.open_file(byte_range["path"]) as file:
         begin = _line_start(file, byte_range["begin"])
         lines = file.read_at(_line_start(file, byte_range["end"]) - begin, begin)
-    yield one_row(_READINGS, unquoted=_reading(lines, begin, False), quoted=_reading(lines, begin, True))
+    readings = {"unquoted": _reading(lines, begin, False), "quoted": _reading(lines, begin, True)}
+    is_text = len(lines.decode(errors="ignore").encode()) == len(lines)
+    yield one_row(_READINGS, **readings, lines=[begin, begin + len(lines)], is_text=is_text)
 
 
 def _chain_ranges(ranges: pd.DataFrame) -> pd.DataFrame:
-    """Turn the summaries of one file's ranges into blocks of whole records."""
-    starts, is_quoted, row_no = [], False, 0
+    """Turn the summaries of one file's ranges into blocks of whole records.
+
+    A file that is not UTF-8 gets one block, the first that shows it. A quote that never closes would make all
+    the rest of a file one record, so that record is read only to the end of the range in which it starts.
+    """
+    file, starts, is_quoted, row_no = ranges.iloc[0], [], False, 0
     for summary in ranges.sort_values("begin").itertuples():
+        begin, end = summary.lines
+        if not summary.is_text:
+            return pd.DataFrame([{"path": file["path"], "start": begin, "end": end, "first_row_no": 0}])
         reading = summary.quoted if is_quoted else summary.unquoted
         if reading["records"]:
-            starts.append((reading["start"], row_no))
+            starts.append((reading["start"], row_no, end))
         is_quoted, row_no = reading["ends_quoted"], row_no + reading["records"]
-    blocks = pd.DataFrame(starts or [(0, 0)], columns=["start", "first_row_no"])
-    file = ranges.iloc[0]
-    return blocks.assign(path=file["path"], end=blocks["start"].shift(-1, fill_value=file["size_bytes"]))
+    blocks = pd.DataFrame(starts or [(0, 0, 0)], columns=["start", "first_row_no", "end"])
+    last_end = blocks["end"].iloc[-1] if is_quoted else file["size_bytes"]
+    return blocks.assign(path=file["path"], end=blocks["start"].shift(-1, fill_value=last_end))
 
 
 def _split_files(files: DataFrame, block_bytes: int) -> DataFrame:
@@ -108,8 +117,12 @@ def _read_header(listed: dict) -> Iterator[pa.RecordBatch]:
 def _read_block(block: dict) -> Iterator[pa.RecordBatch]:
     with storage.open_file(block["path"]) as file:
         start = block["start"] or _line_start(file, 0)
-        text = file.read_at(block["end"] - start, start).decode(errors="replace")
-        yield one_row(_BLOCK, header=_header(file), text=text)
+        try:
+            text = file.read_at(block["end"] - start, start).decode()
+        except UnicodeDecodeError as error:
+            yield one_row(_BLOCK, error=f"byte {start + error.start} is not UTF-8")
+        else:
+            yield one_row(_BLOCK, header=_header(file), text=text)
 
 
 def with_headers(files: DataFrame) -> DataFrame:
@@ -117,18 +130,20 @@ def with_headers(files: DataFrame) -> DataFrame:
     return read_each(deal(files, F.least("size_bytes", F.lit(_PEEK_BYTES))), _read_header, _HEADER)
 
 
-def text_blocks(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataFrame:
+def text_blocks(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK, sizes: Sequence[Row] | None = None) -> DataFrame:
     """Read listed UTF-8 files as blocks of whole records, keeping the listing's columns.
 
     A block has its ``text``, the number of its first record as ``first_row_no``, and its file's
-    ``header`` record, which is record 0. Every file gives at least one block.
+    ``header`` record, which is record 0. Every file gives at least one block, and one that is not UTF-8
+    just a block with its ``error``. ``sizes`` is the listing's ``measure``, if that is known.
     """
+    sizes = measure(files, F.col("size_bytes")) if sizes is None else sizes
     is_large = F.col("size_bytes") > block_bytes
     zero = F.lit(0).cast("bigint")
     blocks = files.where(~is_large).withColumns({"start": zero, "end": F.col("size_bytes"), "first_row_no": zero})
-    if not files.where(is_large).isEmpty():
-        blocks = blocks.unionByName(_split_files(files.where(is_large), block_bytes))
-    blocks = deal(blocks, F.col("end") - F.col("start"), ["path", "start"])
+    if any(group.largest > block_bytes for group in sizes):
+        blocks, sizes = blocks.unionByName(_split_files(files.where(is_large), block_bytes)), None
+    blocks = deal(blocks, F.col("end") - F.col("start"), ["path", "start"], sizes)
     return read_each(blocks, _read_block, _BLOCK).drop("start", "end")
 
 
@@ -136,22 +151,24 @@ def text_records(blocks: DataFrame, **from_header: Column) -> DataFrame:
     """One row per record, with ``row_no``, ``cells``, ``fault`` and ``detail``.
 
     Every file has a record 0, whose fault says if there is no header. The detail of a faulty record is its
-    raw text. ``from_header`` adds expressions over the file's ``column_names``, worked out once per block.
+    raw text. ``from_header`` adds expressions over the file's ``header_cells`` and ``column_names``, once per block.
     """
     # A look-up by sign names the cells once, so that a filter on the fault splits a record only once.
     misfits = F.create_map(F.lit(-1.0), F.lit("too_few_fields"), F.lit(1.0), F.lit("too_many_fields"))
     fault = (
-        F.when(F.col("width").isNull(), "no_header")
+        F.when(F.col("error").isNotNull(), "not_utf8")
+        .when(F.col("width").isNull(), "no_header")
         .when(is_unclosed(F.col("record")), "unclosed_quote")
         .otherwise(F.try_element_at(misfits, F.sign(F.size("cells") - F.col("width"))))
     )
     return (
-        blocks.withColumn("column_names", column_names(split_cells(F.col("header"))))
+        blocks.withColumn("header_cells", split_cells(F.col("header")))
+        .withColumn("column_names", column_names(F.col("header_cells")))
         .withColumns({"width": F.array_size("column_names"), **from_header})
         .select("*", F.posexplode_outer(split_records(F.col("text"))).alias("position", "record"))
         .withColumn("row_no", F.col("first_row_no") + F.coalesce("position", F.lit(0)))
         .withColumn("cells", split_cells(F.col("record")))
         .withColumn("fault", fault)
-        .withColumn("detail", F.when(F.col("fault").isNotNull(), F.col("record")))
-        .drop("header", "column_names", "width", "text", "first_row_no", "position", "record")
+        .withColumn("detail", F.when(F.col("fault").isNotNull(), F.coalesce("error", "record")))
+        .drop("header", "header_cells", "column_names", "width", "text", "error", "first_row_no", "position", "record")
     )

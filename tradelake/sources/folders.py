@@ -5,13 +5,14 @@ bytes it needs, and bytes never cross a shuffle. Spark's ``binaryFile`` source c
 it leaves out empty files, which the lake has to report.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +22,7 @@ from tradelake.sources import storage
 
 BYTES_PER_TASK = 128 * 1024 * 1024
 BYTES_PER_BATCH = 8 * 1024 * 1024
-FILES_PER_BATCH = 10_000
+HELD_BYTES = 256 * 1024 * 1024
 
 # Opening a file takes about as long as reading this many bytes of it.
 OPENING_COST = 128 * 1024
@@ -41,39 +42,55 @@ def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = source.rpartition("/")[0] if info.is_file else source
         files = (
             {"folder": folder, "file_name": entry.base_name, "size_bytes": entry.size, "modified_at": entry.mtime}
-            for entry in ([info] if info.is_file else storage.entries(source))
-            if entry.is_file
+            for entry in ([info] if info.is_file else storage.files_in(source))
         )
-        for rows in batched(files, FILES_PER_BATCH):
+        for rows in batched(files, storage.FILES_PER_PAGE):
             yield pa.RecordBatch.from_pylist(rows, _LISTING)
 
 
 def list_files(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
     """A fixed listing of the files that are, or lie directly in, ``sources``; missing sources add none.
 
-    Columns: ``folder``, ``file_name``, ``size_bytes``, ``modified_at`` and ``path``.
+    Columns: ``folder``, ``file_name``, ``size_bytes``, ``modified_at`` and ``path``. A folder is listed by
+    one task, but its entries are dealt to all cores before anything is done with them.
     """
     places = spark.createDataFrame(pa.table({"source": pa.array(sources, pa.string())}))
-    listing = materialize(places.mapInArrow(_list, from_arrow_schema(_LISTING)))
+    entries = places.mapInArrow(_list, from_arrow_schema(_LISTING))
+    listing = materialize(entries.repartition(spark.sparkContext.defaultParallelism, "folder", "file_name"))
     return listing.withColumn("path", F.concat_ws("/", "folder", "file_name"))
 
 
-def deal(pieces: DataFrame, size: Column, order: Sequence[str] = ("path",)) -> DataFrame:
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(SIZE_CLASS_RATIO, (size + OPENING_COST) / OPENING_COST))
+
+
+def measure(pieces: DataFrame, size: Column, *kinds: str) -> list[Row]:
+    """The ``files``, ``bytes`` and ``largest`` file of each ``size_class``, also by any further ``kinds``.
+
+    These few rows are all that a reader needs to know of a listing, so it is measured once and they are passed on.
+    """
+    classes = pieces.groupBy(_size_class(size).alias("size_class"), *kinds)
+    return classes.agg(F.count("*").alias("files"), F.sum(size).alias("bytes"), F.max(size).alias("largest")).collect()
+
+
+def deal(
+    pieces: DataFrame, size: Column, order: Sequence[str] = ("path",), sizes: Sequence[Row] | None = None
+) -> DataFrame:
     """Partition files, or ranges of them, so that all cores have work and no task too many bytes.
 
     Spark evens out the number of rows, so pieces of very different sizes are partitioned apart. Every
     task gets a stretch of the ``order``. The lines of a month folder thus stay together, and can be
-    written by month without a shuffle.
+    written by month without a shuffle. ``sizes`` is the pieces' ``measure``, if that is known.
     """
-    cost = size + OPENING_COST
-    size_class = F.floor(F.log(SIZE_CLASS_RATIO, cost / OPENING_COST))
     cores = pieces.sparkSession.sparkContext.defaultParallelism
-    classes = pieces.groupBy(size_class).agg(F.count("*"), F.ceil(F.sum(cost) / BYTES_PER_TASK)).collect()
-    largest_first = (
-        pieces.where(size_class == number).repartitionByRange(min(count, max(cores, full_tasks)), *order)
-        for number, count, full_tasks in sorted(classes, reverse=True)
-    )
-    return reduce(DataFrame.unionByName, largest_first, pieces.limit(0))
+
+    def dealt(group: Row) -> DataFrame:
+        full_tasks = math.ceil((group.bytes + group.files * OPENING_COST) / BYTES_PER_TASK)
+        alike = pieces.where(_size_class(size) == group.size_class)
+        return alike.repartitionByRange(min(group.files, max(cores, full_tasks)), *order)
+
+    largest_first = sorted(measure(pieces, size) if sizes is None else sizes, reverse=True)
+    return reduce(DataFrame.unionByName, map(dealt, largest_first), pieces.limit(0))
 
 
 def one_row(schema: pa.Schema, **values: object) -> pa.RecordBatch:
@@ -81,6 +98,20 @@ def one_row(schema: pa.Schema, **values: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([values], schema)
 
 
+def read_through(read: Callable[[], Iterator[pa.RecordBatch]]) -> Iterable[pa.RecordBatch]:
+    """The results of ``read``, once it has run to its end without an error.
+
+    A file that breaks late must give nothing at all. Its results are held back while they are few; beyond
+    ``HELD_BYTES`` they are forgotten as they come, and a sound file is then read again.
+    """
+    held, size = [], 0
+    for result in read():
+        held.append(result)
+        if (size := size + result.get_total_buffer_size()) > HELD_BYTES:
+            held.clear()
+    return held if size <= HELD_BYTES else read()
+
+
 def _beside(files: pa.RecordBatch, owners: list[int], results: list[pa.RecordBatch]) -> pa.RecordBatch:
     left, right = files.take(owners), pa.concat_batches(results)
     return pa.RecordBatch.from_arrays(left.columns + right.columns, left.schema.names + right.schema.names)
@@ -89,9 +120,10 @@ def _beside(files: pa.RecordBatch, owners: list[int], results: list[pa.RecordBat
 def read_each(files: DataFrame, read: Callable[[dict], Iterable[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
     """Put what ``read`` makes of each file's row, any number of ``one_row`` results, beside its columns.
 
-    Results leave in batches of bounded size, however much a task reads. A ``content`` column is consumed.
+    Results leave in batches of bounded size, however much a task reads. A ``content`` column is consumed,
+    and a result's field takes the place of a column of its name.
     """
-    kept = files.drop("content").schema
+    kept = files.drop("content", *schema.names).schema
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,13 +8,15 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 8 * 1024 * 1024
+FILES_PER_PAGE = 10_000
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -63,6 +65,15 @@ def entries(folder: str) -> list[fs.FileInfo]:
     return filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
 
 
+def files_in(folder: str) -> Iterator[fs.FileInfo]:
+    """The files among a folder's ``entries``. A mounted folder is read page by page; Arrow lists others at once."""
+    filesystem, inner = _locate(folder)
+    if isinstance(filesystem, fs.LocalFileSystem) and os.path.isdir(inner):
+        pages = batched((entry.path for entry in os.scandir(inner)), FILES_PER_PAGE)
+        return (entry for page in pages for entry in filesystem.get_file_info(page) if entry.is_file)
+    return (entry for entry in entries(folder) if entry.is_file)
+
+
 def make_folder(folder: str) -> None:
     """Create a folder unless it exists."""
     filesystem, inner = _locate(folder)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tradelake.operators.joins import join_null_safe, lookup
 from tradelake.operators.months import collect_months, gather_months
-from tradelake.schema import MONTH
+from tradelake.schema import MONTH, quoted
 from tradelake.sources import storage
 from tradelake.sources.folders import copy_files, list_files
 
@@ -60,13 +60,16 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(_data_entries(self.path))
+        return bool(_data_entries(self.path) or self._pending_copy())
+
+    def location(self) -> str:
+        """The folder that holds the rows just now, which during a ``rewrite`` is that of the safety copy."""
+        pending = self._pending_copy()
+        return self._staged(pending["copy"]) if pending and not pending["months"] else self.path
 
     def read(self) -> DataFrame:
         """All rows, in the declared schema."""
-        if pending := self._pending_copy():
-            return self._reader().parquet(self._staged(pending["copy"]))
-        return self._reader().parquet(self.path) if self.exists() else empty_frame(self.spark, self.schema)
+        return self._reader().parquet(self.location()) if self.exists() else empty_frame(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
@@ -81,12 +84,18 @@ class Table:
         writer.mode("append").parquet(self.path)
 
     def rewrite(self, rows: DataFrame) -> None:
-        """``replace`` for rows that come from the table itself. A stop at any moment loses nothing."""
+        """``replace`` without a moment at which the table is absent, so the rows may come from the table itself."""
+        if not self.exists():
+            self.replace(rows)
+            return
         with self._safety_copy(rows.write.parquet, rows.schema) as copy:
             self._publish(copy, [])
 
+    def _read_schema(self) -> str:
+        return self.schema
+
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self.schema)
+        return self.spark.read.schema(self._read_schema())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.options(**self.write_options)
@@ -159,7 +168,7 @@ class MonthlyTable(Table):
         if staged:
             copy = self._reader().parquet(self._staged(pending["copy"]))
             rows = rows.unionByName(copy.where(F.col(MONTH).isin(*staged)))
-        return rows.select(*StructType.fromDDL(self.schema).names)
+        return rows.select(*map(quoted, StructType.fromDDL(self._read_schema()).names))
 
     def read_as_stored(self, months: Iterable[str]) -> DataFrame:
         """Like ``read``, but with exactly the columns that the months' files have."""
@@ -207,7 +216,7 @@ class MonthlyTable(Table):
 
     def _scan(self, reader: DataFrameReader, months: set[str]) -> DataFrame:
         if not months:
-            return empty_frame(self.spark, self.schema)
+            return empty_frame(self.spark, self._read_schema())
         return reader.option("basePath", self.path).parquet(*map(self.month_path, sorted(months)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -226,6 +235,30 @@ class MonthlyTable(Table):
                 nothing.write.mode("overwrite").parquet(self.month_path(month))
 
 
+@dataclass(frozen=True)
+class LineTable(MonthlyTable):
+    """A monthly table that also keeps, as text, all columns beyond the declared ones that are ever written to it.
+
+    Their names are noted beside the table, so a read shows them all, null where absent, without opening a file.
+    """
+
+    def extra_columns(self) -> list[str]:
+        """The names of the columns beyond the declared ones."""
+        return (storage.read_json(self._columns_note()) or {}).get("extra_columns", [])
+
+    def _columns_note(self) -> str:
+        return f"{self.path.rpartition('/')[0]}/_columns/{self.name}.json"
+
+    def _read_schema(self) -> str:
+        return ", ".join([self.schema, *(f"{quoted(name)} string" for name in self.extra_columns())])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if extras := set(rows.columns).difference(StructType.fromDDL(self.schema).names):
+            storage.write_json(self._columns_note(), {"extra_columns": sorted(extras.union(self.extra_columns()))})
+            rows = rows.withColumns({name: F.col(quoted(name)).cast("string") for name in extras})
+        return super()._writer(rows)
+
+
 def _in_full_files(scanned: DataFrame, rows_per_file: int) -> DataFrame:
     """Shuffle the rows of a Parquet scan into lots of ``rows_per_file`` within each month.
 

@@ -5,12 +5,12 @@ decodes a whole workbook. One that would keep the cluster waiting is shared amon
 inflates it, which is quick, and parses only its own stretch of rows, which is not.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.headers import column_names
@@ -18,7 +18,7 @@ from tradelake.functions.paths import extension
 from tradelake.operators.joins import lookup
 from tradelake.operators.lineage import materialize
 from tradelake.sources import storage
-from tradelake.sources.folders import deal, one_row, read_each
+from tradelake.sources.folders import deal, measure, one_row, read_each, read_through
 from tradelake.sources.xlsx import DECODING_ERRORS, Workbook
 
 ROWS_PER_BLOCK = 2000
@@ -27,7 +27,10 @@ ROWS_PER_BLOCK = 2000
 SMALLEST_PART_BYTES = 1024 * 1024
 MOST_PARTS = 32
 
-_BLOCK = pa.schema(
+# A workbook of more than twice this size is shared among tasks however many others there are.
+LARGEST_PART_BYTES = 32 * 1024 * 1024
+
+BLOCK = pa.schema(
     {
         "sheet_no": pa.int32(),
         "sheet_name": pa.string(),
@@ -37,8 +40,10 @@ _BLOCK = pa.schema(
         "error": pa.string(),
     }
 )
-_SHEETS = pa.list_(pa.struct({"sheet_name": pa.string(), "sample_rows": pa.int64()}))
-_INVENTORY = pa.schema({"content": pa.binary(), "sheets": _SHEETS, "sheets_error": pa.string()})
+INVENTORY = {
+    "sheets": pa.list_(pa.struct({"sheet_name": pa.string(), "sample_rows": pa.int64()})),
+    "sheets_error": pa.string(),
+}
 
 
 def _blocks(workbook: Workbook, part: int, parts: int, max_sheets: int | None, max_rows: int | None) -> Iterator[dict]:
@@ -51,38 +56,39 @@ def _blocks(workbook: Workbook, part: int, parts: int, max_sheets: int | None, m
             yield sheet | {"header": header, "first_row_no": index * ROWS_PER_BLOCK, "rows": block}
         if header is None and part == 0:
             yield sheet | {"first_row_no": 0, "rows": []}
+    # A workbook is readable as a whole or not at all, however little of it is wanted.
+    if part == 0:
+        decoded = workbook.sheets[:max_sheets] if max_rows is None else []
+        for _, member in workbook.sheets[len(decoded) :]:
+            workbook.check(member)
 
 
-def _describe(error: Exception) -> str:
+def describe_error(error: Exception) -> str:
+    """An error as a reject's or a record's text."""
     return f"{type(error).__name__}: {error}"
 
 
-def _decode(file: dict, max_sheets: int | None, max_rows: int | None) -> list[pa.RecordBatch]:
+def _decode(file: dict, max_sheets: int | None, max_rows: int | None) -> Iterable[pa.RecordBatch]:
     """All of a file's blocks or, if it breaks anywhere, none of them and its error."""
     content = file["content"] if "content" in file else storage.read_bytes(file["path"])
+    wanted = file.get("part", 0), file.get("parts", 1), max_sheets, max_rows
     try:
-        blocks = _blocks(Workbook(content), file.get("part", 0), file.get("parts", 1), max_sheets, max_rows)
-        return [one_row(_BLOCK, **block) for block in blocks]
+        return read_through(lambda: (one_row(BLOCK, **block) for block in _blocks(Workbook(content), *wanted)))
     except DECODING_ERRORS as error:
-        return [one_row(_BLOCK, first_row_no=0, error=_describe(error))]
+        return [one_row(BLOCK, first_row_no=0, error=describe_error(error))]
 
 
-def _take_stock(file: dict, max_rows: int) -> list[pa.RecordBatch]:
-    content = storage.read_bytes(file["path"])
+def take_stock(content: bytes, max_rows: int) -> dict:
+    """A workbook's ``INVENTORY``: its sheets with up to ``max_rows`` counted or, if it breaks anywhere, the error."""
     try:
-        workbook = Workbook(content)
-        sheets = [
-            {"sheet_name": name, "sample_rows": sum(1 for _ in islice(workbook.rows(member), 1, max_rows + 1))}
-            for name, member in workbook.sheets
-        ]
+        workbook, sheets = Workbook(content), []
+        for name, member in workbook.sheets:
+            workbook.check(member)
+            sample_rows = sum(1 for _ in islice(workbook.rows(member), 1, max_rows + 1))
+            sheets.append({"sheet_name": name, "sample_rows": sample_rows})
     except DECODING_ERRORS as error:
-        return [one_row(_INVENTORY, content=content, sheets=[], sheets_error=_describe(error))]
-    return [one_row(_INVENTORY, content=content, sheets=sheets)]
-
-
-def with_inventory(files: DataFrame, max_rows: int) -> DataFrame:
-    """Add each ``path``'s ``content``, and its ``sheets`` with up to ``max_rows`` counted or its ``sheets_error``."""
-    return read_each(files, partial(_take_stock, max_rows=max_rows), _INVENTORY)
+        return {"sheets": [], "sheets_error": describe_error(error)}
+    return {"sheets": sheets}
 
 
 def only_workbooks(files: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def sheet_blocks(files: DataFrame, max_sheets: int | None = None, max_rows: int
     ``first_row_no``; the header is row 0. An empty sheet gives one block without rows, and an
     unreadable workbook one with only its ``error``. ``max_rows`` limits the data rows, for previews.
     """
-    return read_each(files, partial(_decode, max_sheets=max_sheets, max_rows=max_rows), _BLOCK)
+    return read_each(files, partial(_decode, max_sheets=max_sheets, max_rows=max_rows), BLOCK)
 
 
 def _read_in_parts(listing: DataFrame, part_bytes: float, max_sheets: int | None) -> tuple[DataFrame, DataFrame]:
@@ -122,37 +128,40 @@ def _read_in_parts(listing: DataFrame, part_bytes: float, max_sheets: int | None
     return numbered, listing.join(offsets.where("failed"), "path", "left_semi")
 
 
-def read_sheets(listing: DataFrame, max_sheets: int | None = None) -> DataFrame:
+def read_sheets(listing: DataFrame, max_sheets: int | None = None, sizes: Sequence[Row] | None = None) -> DataFrame:
     """``sheet_blocks`` of listed workbooks, spread evenly over the cluster however their sizes differ.
 
-    A workbook's blocks follow each other in one partition, unless it ``is_split``.
+    A workbook's blocks follow each other in one partition, unless it ``is_split``. ``sizes`` is the
+    listing's ``measure``, if that is known.
     """
 
-    def read_whole(files: DataFrame) -> DataFrame:
-        return sheet_blocks(deal(files, F.col("size_bytes")), max_sheets).withColumn("is_split", F.lit(False))
+    def read_whole(files: DataFrame, sizes: Sequence[Row] | None = None) -> DataFrame:
+        dealt = deal(files, F.col("size_bytes"), sizes=sizes)
+        return sheet_blocks(dealt, max_sheets).withColumn("is_split", F.lit(False))
 
-    total, largest = listing.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
-    part_bytes = max(total / listing.sparkSession.sparkContext.defaultParallelism / 2, SMALLEST_PART_BYTES)
-    if largest <= 2 * part_bytes:
-        return read_whole(listing)
+    sizes = measure(listing, F.col("size_bytes")) if sizes is None else sizes
+    even_share = sum(group.bytes for group in sizes) / listing.sparkSession.sparkContext.defaultParallelism
+    part_bytes = min(max(even_share / 2, SMALLEST_PART_BYTES), LARGEST_PART_BYTES)
+    if all(group.largest <= 2 * part_bytes for group in sizes):
+        return read_whole(listing, sizes)
     is_large = F.col("size_bytes") > 2 * part_bytes
     blocks, unsplittable = _read_in_parts(listing.where(is_large), part_bytes, max_sheets)
     others = materialize(listing.where(~is_large).unionByName(unsplittable))
     return blocks.withColumn("is_split", F.lit(True)).unionByName(read_whole(others))
 
 
-def sheet_records(blocks: DataFrame, **from_header: Column) -> DataFrame:
+def sheet_records(blocks: DataFrame, unreadable: str = "unreadable_workbook", **from_header: Column) -> DataFrame:
     """One record per sheet row, with ``row_no``, ``cells``, ``fault`` and ``detail``.
 
     Every sheet and every unreadable workbook has a record 0, whose fault says if there is no header.
-    ``from_header`` adds expressions over the sheet's ``column_names``, worked out once per block.
+    ``from_header`` adds expressions over the sheet's ``header_cells`` and ``column_names``, once per block.
     """
-    fault = F.when(F.col("error").isNotNull(), "unreadable_workbook").when(F.col("header").isNull(), "no_header")
+    fault = F.when(F.col("error").isNotNull(), unreadable).when(F.col("header").isNull(), "no_header")
     return (
-        blocks.withColumn("column_names", column_names(F.col("header")))
+        blocks.withColumns({"header_cells": F.col("header"), "column_names": column_names(F.col("header"))})
         .withColumns({"fault": fault, **from_header})
         .select("*", F.posexplode_outer("rows").alias("position", "cells"))
         .withColumn("row_no", F.col("first_row_no") + F.coalesce("position", F.lit(0)))
         .withColumnRenamed("error", "detail")
-        .drop("header", "column_names", "rows", "first_row_no", "position", "is_split")
+        .drop("header", "header_cells", "column_names", "rows", "first_row_no", "position", "is_split")
     )

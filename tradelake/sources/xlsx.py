@@ -6,6 +6,7 @@ No type is guessed and no style applied, so ids keep their digits, codes their l
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,8 @@ MAX_COLUMNS = 16_384
 
 XML_CHUNK_BYTES = 16 * 1024
 
+_SHARED_INDEX = re.compile(rb't="s"[^<>]*><v>(\d+)<')
+
 
 def _children(chunks: Iterable[bytes], container: str) -> Iterator[Element]:
     """Stream the children of a document's element at the path ``container``, forgetting each after use."""
@@ -96,11 +99,21 @@ class Workbook:
                 yield chunk
 
     def _shared_string(self, index: int) -> str:
-        """Shared strings are decoded only as far as cells ask for them, which keeps previews cheap."""
+        """Shared strings are decoded only as far as cells ask for them."""
         if index >= len(self._strings):
             self._strings += islice(self._unread_strings, index + 1 - len(self._strings))
         return self._strings[index]
 
+    def check(self, member: str) -> None:
+        """Fail if a sheet is cut off or malformed anywhere, or names a string that is not there. No row is built."""
+        parser, highest, tail = XMLParser(target=object()), -1, b""
+        for chunk in self._chunks(member):
+            parser.feed(chunk)
+            highest, tail = max([highest, *map(int, _SHARED_INDEX.findall(tail + chunk))]), chunk[-100:]
+        parser.close()
+        if highest >= 0:
+            self._shared_string(highest)
+
     def header(self, member: str) -> list[str | None] | None:
         """A sheet's first row that has a non-empty cell, up to its last such cell."""
         return next(self.rows(member), None)
