@@ -1,6 +1,8 @@
 """The session, lakes and snapshots that the tests share."""
 
 import os
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -50,6 +52,27 @@ def many_partitions(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def work(spark):
+    """Count the records that Spark's tasks read, shuffle and write during a block."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def last_job() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().jobId()
+
+    @contextmanager
+    def measure():
+        done, first = Counter(), last_job() + 1
+        yield done
+        stages = {stage for job in range(first, last_job()) for stage in tracker.getJobInfo(job).stageIds}
+        for stage in map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)):
+            done.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -11,6 +11,7 @@ from tests.builders import START, file_times, line_table, local, put, sheet, wor
 from tests.comparison import assert_same_rows
 from tradelake.jobs.bronze import rejected_records
 from tradelake.jobs.ingest import rejected_names
+from tradelake.jobs.silver import load_lines
 from tradelake.schema import BRONZE_LINES_SCHEMA, DELIVERED_LINES_SCHEMA
 from tradelake.streaming import files, lines, runner, totals
 
@@ -151,3 +152,53 @@ def test_a_name_that_looks_like_a_glob_does_not_double_its_batch(lake):
     files.watch_landing(lake)
     assert_same_rows(lake.month_totals.read(), [("202501", 1.0)])
     assert lake.file_index.read().count() == rejected_names(lake).read().count() == 1
+
+
+def test_every_file_of_lines_is_read_once_whatever_its_name_or_folder(lake, tmp_path):
+    names = ["a", "f [1]", "g {2}*?", "100% ñ", "ingest_month=202502/b"]
+    (tmp_path / "inbox/ingest_month=202502").mkdir(parents=True)
+    for number, name in enumerate(names):
+        rows = line_table([{}], first_id=number)
+        pq.write_table(rows.drop_columns("ingest_month") if "=" in name else rows, tmp_path / f"inbox/{name}.parquet")
+    totals.keep_company_totals(lake, runner.watch_folder(lake.spark, f"{tmp_path}/inbox", BRONZE_LINES_SCHEMA))
+    counts = totals.running_company_totals(lake).read().select("ingest_month", "line_count")
+    assert_same_rows(counts, [("202501", 4), ("202502", 1)])
+
+
+def test_files_below_the_landing_folder_are_left_alone_and_hidden_ones_reported(lake):
+    put(lake.landing, {"old/1_Exportaciones_2025_Enero.xlsx": workbook(sheet("1")), "_draft.xlsx": b"x"})
+    files.watch_landing(lake)
+    assert lake.bronze_months() == []
+    assert_same_rows(rejected_names(lake).read(), [("_draft.xlsx", "bad_pattern")])
+
+
+def test_a_one_line_batch_shuffles_none_of_its_months_stored_fingerprints(spark, lake, inbox, work):
+    load_lines(lake, spark.createDataFrame(line_table([{"fob": str(fob)} for fob in range(3000)], first_id=1000)))
+    inbox.drop({"fob": "7"})
+    with work() as done:
+        inbox.run(lines.keep_silver_unique)
+    assert done["shuffled"] < 100 and lake.silver.read().count() == 3000
+
+
+@pytest.mark.parametrize(
+    ("job", "month_rows"),
+    [(totals.keep_company_totals, 500), (totals.keep_quality_records, 0), (totals.keep_concentration_alerts, 0)],
+)
+def test_a_one_line_batch_reads_no_other_month_and_writes_its_own_once_at_most(inbox, work, job, month_rows):
+    companies = [{"nit": str(number), "serial": str(number)} for number in range(5000)]
+    inbox.drop(*companies[:500], *(FEBRUARY | company for company in companies))
+    inbox.run(job)
+    inbox.drop(companies[0])
+    with work() as done:
+        inbox.run(job)
+    assert month_rows < done["written"] < month_rows + 20 and done["read"] < 5000
+
+
+def test_a_log_is_cleared_of_outdated_totals(lake, inbox, monkeypatch):
+    monkeypatch.setattr(totals, "FILES_OF_A_SHORT_LOG", 1)
+    monkeypatch.setattr(totals, "MOST_VALUES_PER_KEY", 3)
+    for fob in (None, "1", "2", "4"):
+        inbox.drop({"fob": fob})
+    inbox.run(totals.keep_company_totals)
+    assert_same_rows(totals.running_company_totals(lake).read(), [("202501", "900", "ACME", 4, 7.0)])
+    assert lake.spark.read.parquet(f"{lake.root}/metadata/company_updates").count() == 2

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.arithmetic import exact_sum
 from tradelake.jobs.gold import build_gold
-from tradelake.jobs.silver import append_missing_lines, load_lines, record_months, to_silver
+from tradelake.jobs.silver import append_missing_lines, each_id_once, load_lines, record_months, to_silver
 from tradelake.lake import Lake, checked_months
-from tradelake.operators.joins import lookup_by_month
+from tradelake.operators.joins import lookup, lookup_by_month
 from tradelake.operators.lineage import materialize
 from tradelake.operators.months import collect_months
 from tradelake.schema import FOB, MONTH, require_columns
@@ -32,7 +32,7 @@ def apply_deliveries(lake: Lake, delivered: DataFrame) -> list[str]:
     highest = F.create_map(*map(F.lit, chain.from_iterable(offered.items())))
     is_newest = F.col("delivery_no") == highest[F.col(MONTH)]
     if newer:
-        load_lines(lake, delivered.where(is_newest), newer)
+        load_lines(lake, each_id_once(delivered.where(is_newest & F.col(MONTH).isin(newer))), newer)
     if continued:
         append_missing_lines(lake, delivered.where(is_newest & F.col(MONTH).isin(continued)))
     return sorted(newer + continued)
@@ -45,36 +45,35 @@ def redeliver(lake: Lake, delivered: DataFrame) -> list[str]:
     return months
 
 
-def _contested_lines(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fingerprints that are offered more than once or stored already, and which line, if any, may enter."""
-    digest = F.unhex("row_hash").alias("digest")
-    return (
-        offered.select(MONTH, digest, "line_id")
-        .unionByName(stored.select(MONTH, digest), allowMissingColumns=True)
-        .groupBy(MONTH, "digest")
-        .agg(F.count("*").alias("copies"), F.count("line_id").alias("offers"), F.min("line_id").alias("first_id"))
-        .where((F.col("offers") > 0) & (F.col("copies") > 1))
-        .select(
-            MONTH,
-            F.lower(F.hex("digest")).alias("row_hash"),
-            F.lit(True).alias("is_contested"),
-            F.when(F.col("copies") == F.col("offers"), F.col("first_id")).alias("admitted_id"),
-        )
+def _refused_lines(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids of the offered lines whose fingerprint their month has already, or is offered under a smaller id.
+
+    What is stored is cut down to the offered fingerprints first, so only these are ever shuffled.
+    """
+    keys = [MONTH, "row_hash"]
+    known = lookup(stored.select(*keys), offers.select(*keys).distinct(), keys, "left_semi")
+    is_stored = F.count("*") > F.count("line_id")
+    contested = (
+        offers.unionByName(known, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("copies"), F.when(~is_stored, F.min("line_id")).alias("admitted_id"))
+        .where(F.col("copies") > 1)
     )
+    refused = lookup(offers, contested, keys).where(~F.col("line_id").eqNullSafe(F.col("admitted_id")))
+    return refused.select(MONTH, "line_id", F.lit(True).alias("_is_refused"))
 
 
 def merge_new_lines(lake: Lake, offered: DataFrame) -> dict[str, int]:
     """Insert, once, each offered line whose fingerprint its month lacks; return the months' row counts.
 
-    Every offered line has its own ``line_id``. What enters is decided on fingerprints and ids alone.
+    Every offered line has a ``line_id``. What enters is decided on fingerprints and ids alone.
     """
-    offered = to_silver(offered)
-    require_columns(offered, ["line_id"])
-    months = checked_months(collect_months(offered))
-    contested = _contested_lines(offered, lake.silver.read(months))
-    is_new = F.col("is_contested").isNull() | (F.col("line_id") == F.col("admitted_id"))
-    new_lines = lookup_by_month(offered, contested, [MONTH, "row_hash"]).where(is_new)
-    lake.silver.without_shuffle().append(new_lines.drop("is_contested", "admitted_id"))
+    require_columns(offered := to_silver(offered), ["line_id"])
+    offered = each_id_once(offered)
+    offers = materialize(offered.select(MONTH, "row_hash", "line_id"))
+    months = checked_months(collect_months(offers))
+    lines = lookup_by_month(offered, _refused_lines(offers, lake.silver.read(months)), ["line_id"])
+    lake.silver.without_shuffle().append(lines.where(F.col("_is_refused").isNull()).drop("_is_refused"))
     return record_months(lake, months)
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.lake import COMPANY_SCHEMA, Lake, checked_months
@@ -20,31 +20,35 @@ def unique_lines(lake: Lake) -> MonthlyTable:
     return lake.line_table("silver_unique", f"{SILVER_SCHEMA}, copy_count bigint, month_count bigint")
 
 
-def _sets_of_copies(silver: DataFrame, arrival: Column) -> DataFrame:
-    """For at least every ``row_hash`` that repeats: its first ``arrival``, and its numbers of lines and months.
+def _copies(arrivals: DataFrame) -> DataFrame:
+    """Each ``_arrival`` of a ``_digest`` that repeats: whether it is the first, and the numbers of lines and months.
 
     Few lines repeat, so counting by eight bytes of the fingerprint first spares the rest a costlier aggregate.
     """
-    lines = silver.select(F.xxhash64("row_hash").alias("short_hash"), "row_hash", MONTH, arrival.alias("arrival"))
-    repeated = lines.groupBy("short_hash").count().where(F.col("count") > 1).drop("count")
-    return (
-        lookup(lines, repeated, ["short_hash"], "left_semi")
-        .groupBy("row_hash")
-        .agg(
-            F.min("arrival").alias("first_arrival"),
-            F.count("*").alias("copy_count"),
-            F.size(F.collect_set(MONTH)).cast("bigint").alias("month_count"),
-        )
+    arrivals = arrivals.withColumn("short_hash", F.xxhash64("_digest"))
+    repeated = arrivals.groupBy("short_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = lookup(arrivals, repeated, ["short_hash"], "left_semi").drop("short_hash")
+    sets = suspects.groupBy("_digest").agg(
+        F.min("_arrival").alias("first"),
+        F.count("*").alias("copy_count"),
+        F.size(F.collect_set(MONTH)).cast("bigint").alias("month_count"),
     )
+    copies = lookup(suspects.distinct(), sets, ["_digest"])
+    return copies.withColumn("_is_first", F.col("_arrival") == F.col("first")).drop("first")
 
 
 def dedupe_lines(lake: Lake, silver: DataFrame) -> DataFrame:
-    """Write and return the first arrival of every set of equal lines, within or across months."""
-    arrival = F.struct("landed_at", *line_key(silver), MONTH)
-    lines = lookup_by_month(silver, _sets_of_copies(silver, arrival), ["row_hash"])
-    firsts = lines.where(F.col("first_arrival").isNull() | (F.col("first_arrival") == arrival)).drop("first_arrival")
+    """Write and return, with all its columns, the first arrival of every set of equal lines, within or across months.
+
+    The lines are read twice: for their narrow keys, on which all is decided, and to be written.
+    """
+    keys = {"_digest": F.unhex("row_hash"), "_arrival": F.struct("landed_at", *line_key(silver), MONTH)}
+    lines = silver.withColumns(keys)
+    lines = lookup_by_month(lines, _copies(materialize(lines.select(MONTH, *keys))), list(keys))
+    counts = {name: F.coalesce(name, F.lit(1)) for name in ("copy_count", "month_count")}
+    firsts = lines.where(F.coalesce("_is_first", F.lit(True))).drop("_is_first", *keys).withColumns(counts)
     table = unique_lines(lake)
-    table.without_shuffle().replace(firsts.fillna(1, ["copy_count", "month_count"]))
+    table.without_shuffle().replace(firsts)
     return table.read()
 
 

@@ -4,12 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
 from tradelake.operators.lineage import materialize
-from tradelake.operators.months import arrange_by_month, gather_months
+from tradelake.operators.months import arrange_by_month
+from tradelake.schema import MONTH
 from tradelake.session import concurrently
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -107,9 +108,19 @@ def lookup_all(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame]) ->
 
 
 def lookup_by_month(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left ``lookup`` that leaves the rows fit to be written by month. Where possible, they never move."""
+    """A left ``lookup``, by month and a row's own ``keys``, that leaves the rows fit to be written by month.
+
+    Where the table is small, the rows need not move. Otherwise one shuffle does both: each month is dealt
+    into lots by the keys, and an entry travels as an extra row to the lot of the row that it is for.
+    """
     table, is_small = _measured(table)
     if is_small:
         arranged, _ = arrange_by_month(rows)
-        return join_null_safe(arranged, F.broadcast(table), keys, "left")
-    return gather_months(salted_join(rows, table, keys, "left", hot_keys(rows, keys)))
+        return join_null_safe(arranged, F.broadcast(table), [MONTH, *keys], "left")
+    spark = rows.sparkSession
+    lots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    both = rows.unionByName(table.withColumn("_is_entry", F.lit(True)), allowMissingColumns=True)
+    both = both.withColumn("_lot", F.pmod(F.xxhash64(*keys), F.lit(lots))).repartition(MONTH, "_lot")
+    same_row = Window.partitionBy(MONTH, "_lot", *keys)
+    found = {name: F.first(name, True).over(same_row) for name in table.columns if name not in (MONTH, *keys)}
+    return both.withColumns(found).where(F.col("_is_entry").isNull()).drop("_lot", "_is_entry")

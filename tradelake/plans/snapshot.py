@@ -13,7 +13,7 @@ stage_runs          the log of earlier attempts at a stage
 import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import batched
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,18 +101,16 @@ class Snapshot:
     def replay(self, name: str, job: Callable[[Lake, DataFrame], None], columns: Sequence[str] = ("*",)) -> None:
         """Run a streaming job over an input table, of which it uses ``columns``, in several batches.
 
-        A table of several files is streamed from where it lies. Any other is cut into files first. These
-        are dropped into an inbox lot by lot, and the job stops after each lot and resumes for the next.
+        However the table is stored, it is cut into files. These are dropped into an inbox lot by lot, and
+        the job stops after each lot and resumes for the next.
         """
         rows, schema = self.table(name), STREAM_SCHEMAS[name]
-        if (file_count := len(rows.inputFiles())) >= REPLAY_BATCHES:
-            job(self.lake, watch_folder(self.spark, self._path(name), schema, per_replay_batch(file_count)))
-            return
         outbox, inbox = f"{self.lake.root}/outbox", f"{self.lake.root}/inbox"
         file_names = _cut_into_files(rows.select(*columns), outbox)
         storage.make_folder(inbox)
-        for lot in batched(file_names, per_replay_batch(len(file_names))):
-            for file_name in lot:
+        cuts = {len(file_names) * lot // REPLAY_BATCHES for lot in range(REPLAY_BATCHES + 1)}
+        for first, stop in pairwise(sorted(cuts)):
+            for file_name in file_names[first:stop]:
                 storage.move(f"{outbox}/{file_name}", f"{inbox}/{file_name}")
             job(self.lake, watch_folder(self.spark, inbox, schema))
 

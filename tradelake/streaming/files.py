@@ -1,12 +1,13 @@
 """Streams of arriving files."""
 
 import os
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.jobs.discovery import admit_by_checksum, data_files, fingerprints, list_landing
+from tradelake.jobs.discovery import DATA_EXTENSIONS, admit_by_checksum, data_files, fingerprints, list_landing
 from tradelake.jobs.run import take_in
 from tradelake.lake import Lake
 from tradelake.session import default_settings
@@ -23,24 +24,33 @@ def watch_landing(
     landing: str | os.PathLike | None = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    formats: Sequence[str] = DATA_EXTENSIONS,
 ) -> None:
-    """Carry the files that appear in the landing folder through bronze, silver and quality into gold."""
+    """Carry the files that appear in the landing folder through bronze, silver and quality into gold.
+
+    Spark's file source hides empty files and names with a leading point or underscore. None of these can bring
+    a line, so they are looked for and reported once per start, not in every batch.
+    """
     folder = storage.qualify(lake.spark, landing or lake.landing)
     storage.make_folder(folder)
     arrivals = watch_folder(lake.spark, folder, BINARY_FILE_SCHEMA, files_per_batch, "binaryFile")
     listing = arrivals.select(F.substring_index("path", "/", -1), "path", "length").toDF(*LISTING_COLUMNS)
+    directly_inside = F.concat_ws("/", F.lit(folder.partition(":")[2].lstrip("/")), "file_name")
+
+    is_hidden = (F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[._]")
+    hidden = [list_landing(lake.spark, folder).where(is_hidden).select(*LISTING_COLUMNS)]
 
     def handle(files: DataFrame) -> None:
-        # Spark's file source hides empty files and names with a leading point or underscore.
-        is_hidden = (F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[._]")
-        hidden = list_landing(lake.spark, folder).where(is_hidden).select(*LISTING_COLUMNS)
-        # It also repeats a batch's files for each name in it that looks like a glob, such as "copy [1].xlsx".
-        take_in(lake, data_files(files.unionByName(hidden).distinct()))
+        if hidden:
+            files = files.unionByName(hidden.pop().join(files, "file_name", "left_anti"))
+        take_in(lake, data_files(files), formats=formats)
 
     # Spark looks up each file of a batch once more, by default in a task of its own.
     tasks = max(lake.spark.sparkContext.defaultParallelism, files_per_batch // FILES_PER_LISTING_TASK)
     with default_settings(lake.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
-        run_stream(lake, "landing", listing, handle, every)
+        run_stream(lake, "landing", listing.where(F.col("path").endswith(directly_inside)), handle, every)
+    if hidden:
+        handle(hidden.pop())
 
 
 def keep_checksum_index(lake: Lake, files: DataFrame, every: str | None = None) -> None:

@@ -4,9 +4,11 @@ from collections.abc import Callable
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.lake import Lake
 from tradelake.operators.lineage import cached
+from tradelake.schema import MONTH
 from tradelake.session import default_settings
 from tradelake.sources.tables import empty_frame
 
@@ -24,12 +26,20 @@ STATE_ON_DISK = {
 def watch_folder(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH, file_format: str = "parquet"
 ) -> DataFrame:
-    """The rows of the files that appear in a folder, in a declared schema.
+    """The rows of the files that appear in or below a folder, in a declared schema; each file once, whatever its name.
 
-    Keep brackets, braces and wildcards out of the files' paths: Spark reads a batch once more for each such path.
+    A file that lacks its month takes it from a folder named like ``ingest_month=202501``.
     """
-    # Files that are moved in keep their old times, and must not be passed over as too old.
-    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    options = {
+        "maxFilesPerTrigger": files_per_batch,
+        # Files that are moved in keep their old times, and must not be passed over as too old.
+        "maxFileAge": "36500d",
+        # Spark lists a batch's files once more for each name like "f [1].parquet". This lookup keeps them as a set.
+        "recursiveFileLookup": True,
+    }
+    rows = spark.readStream.load(folder, file_format, schema, **options)
+    folder_month = F.regexp_substr(F.col("_metadata.file_path"), F.lit(f"(?<=/{MONTH}=)[0-9]+(?=/)"))
+    return rows.withColumn(MONTH, F.coalesce(MONTH, folder_month)) if MONTH in rows.columns else rows
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
