@@ -80,3 +80,15 @@ def test_a_malformed_or_absent_month_ends_with_a_message(tradelake, capsys, mont
     with pytest.raises(SystemExit) as stop:
         tradelake("silver", month)
     assert stop.value.code == status and month in capsys.readouterr().err
+
+
+def test_an_extra_column_survives_load_repair_dedupe_and_sql(tradelake, spark, lake, tmp_path):
+    rows = line_table([{"fob": "1,5"}] * 2).append_column("Cód. Aduana", [["A7", "B8"]])
+    pq.write_table(rows, tmp_path / "a.parquet")
+    tradelake("load", tmp_path / "a.parquet")
+    assert "|1.5" in tradelake("repair")
+    tradelake("dedupe")
+    assert_same_rows(spark.read.parquet(f"{lake.root}/silver_unique").select("`cód. aduana`"), [("A7",)])
+    assert "|B8" in tradelake("sql", "SELECT max(`cód. aduana`) FROM silver")
+    assert "|cód. aduana" in tradelake("columns")
+    assert "true" not in tradelake("freshness")

@@ -79,6 +79,8 @@ def test_forecasts_hold_up_against_each_chapters_mean(spark, data_root, scale, f
     means = dict(exact(data_root / scale, "chapter_training_means"))
     rows = estimates.hs2_fob_forecast(spark, data_root / scale).collect()
     assert len(rows) == 6 * len(means) and all(0 <= row.forecast_fob < math.inf for row in rows)
+    actual = {(hs2, month): value for hs2, month, value in exact(data_root / scale, "chapter_month_values")}
+    assert [row.actual_fob for row in rows] == pytest.approx([actual.get(row[:2], 0) for row in rows])
     error = sum(abs(row.forecast_fob - row.actual_fob) for row in rows)
     assert error <= factor * sum(abs(means[row.hs2] - row.actual_fob) for row in rows)
 

@@ -1,15 +1,17 @@
 """Silver, quality, gold and their upkeep, on lakes that the tests build."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import HEADER, delimited, file_times, lines, local, put, sheet, workbook
 from tests.comparison import assert_same_rows
 from tradelake import Lake
-from tradelake.jobs import bronze, catalog, deliveries, gold, maintenance, quality, run, run_log, silver
+from tradelake.jobs import bronze, catalog, deliveries, gold, maintenance, quality, repair, report, run, run_log, silver
 from tradelake.plans.layers import stack_gold
 from tradelake.schema import MissingColumnsError
-from tradelake.sources.tables import MonthlyTable
+from tradelake.sources.tables import MonthlyTable, Table
 
 FEBRUARY = {"month": "202502"}
 
@@ -55,6 +57,8 @@ def test_reloading_a_month_replaces_it_alone(spark, loaded):
 def test_row_tables_keep_unknown_columns_under_normalised_names(spark, lake):
     silver.load_lines(lake, lines(spark, {}).withColumn(" Cód. Aduana", F.lit("7")))
     assert lake.silver.read_as_stored(["202501"]).first()["cód. aduana"] == "7"
+    silver.load_lines(lake, lines(spark, FEBRUARY).withColumn("peso`", F.lit(8)))
+    assert_same_rows(lake.silver.read().select("`cód. aduana`", "`peso```"), [("7", None), (None, "8")])
 
 
 def test_files_are_matched_by_name_and_fingerprinted_in_any_column_order(lake):
@@ -63,7 +67,7 @@ def test_files_are_matched_by_name_and_fingerprinted_in_any_column_order(lake):
     put(f"{lake.bronze}/202501", {name: "\n".join(map("|".join, rows)) for name, rows in texts.items()})
     assert silver.load_bronze_months(lake, ["202501"]) == {"202501": 3}
     a, b, c = lake.silver.read().sort("file_path").collect()
-    assert a.extra_columns == b.extra_columns == {"modo": "mar", "vía": None}
+    assert (a.modo, a.vía) == (b.modo, b.vía) == ("mar", None)
     assert a.row_hash == b.row_hash != c.row_hash
 
 
@@ -73,7 +77,7 @@ def test_a_month_may_mix_formats_and_a_conversion_does_not_count_twice(lake):
     silver.load_bronze_months(lake)
     assert_same_rows(amounts(lake), [("202501", 1.0), ("202501", 2.0)])
     rejects = bronze.rejected_records(lake).read().select("row_no", "reason", "detail")
-    assert_same_rows(rejects, [(2, "too_few_fields", "x")])
+    assert_same_rows(rejects, [(2, "too_few_fields", "x"), (0, "beside_workbook", "bronze/202501/a.xlsx")])
 
     put(f"{lake.bronze}/202501", {"b.csv": delimited("3")})
     silver.load_bronze_months(lake)
@@ -237,3 +241,67 @@ def test_kept_lines_have_all_their_columns(spark, lake):
     kept = maintenance.dedupe_lines(lake, lake.silver.read())
     assert_same_rows(kept.select("line_id", "copy_count", "month_count"), [(1, 3, 2), (4, 1, 1)])
     assert_same_rows(kept.drop("copy_count", "month_count"), lake.silver.read().where("line_id IN (1, 4)"))
+
+
+def test_a_line_id_that_comes_twice_at_once_enters_once(spark, tmp_path):
+    twice = lines(spark, *[{"line_id": 1, "delivery_no": 1}] * 2, {"line_id": 2, "fob": "2", "delivery_no": 1})
+    for job in (silver.append_missing_lines, deliveries.merge_new_lines, deliveries.apply_deliveries):
+        job(lake := Lake(spark, tmp_path / job.__name__), twice)
+        assert_same_rows(lake.silver.read().select("line_id"), [(1,), (2,)])
+
+
+def test_a_refresh_takes_in_the_months_that_never_reached_gold(loaded):
+    assert gold.build_gold(loaded, ["202502"]) == {"rows_silver": 3}
+    assert_same_rows(loaded.companies.read(), [("900", "ACME"), ("901", "BETA")])
+
+
+def test_other_months_facts_are_opened_only_for_ids_that_lose_a_name(spark, loaded):
+    gold.build_gold(loaded)
+    silver.append_missing_lines(loaded, lines(spark, FEBRUARY | {"name": "AAA"}, first_id=9))
+    january = next(local(loaded.company_totals.month_path("202501")).glob("*.parquet"))
+    sound = january.read_bytes()
+    january.write_bytes(b"made-up bytes in place of Parquet")
+    gold.build_gold(loaded, ["202502"])
+    assert_same_rows(loaded.companies.read(), [("900", "AAA"), ("901", "BETA")])
+
+    january.write_bytes(sound)
+    silver.load_lines(loaded, lines(spark, FEBRUARY | {"name": "ZZZ"}))
+    gold.build_gold(loaded, ["202502"])
+    assert_same_rows(loaded.companies.read(), [("900", "ACME")])
+
+
+def test_gold_can_be_read_while_its_folders_are_being_replaced(loaded, monkeypatch):
+    gold.build_gold(loaded)
+    publish, seen = Table._publish, {}
+
+    def publish_slowly(table, *arguments):
+        shutil.rmtree(local(table.path))
+        rows = report.read_facts(table) if table == loaded.month_totals else table.read()
+        seen[table.name] = table.exists() and rows.count()
+        publish(table, *arguments)
+
+    monkeypatch.setattr(Table, "_publish", publish_slowly)
+    gold.build_gold(loaded)
+    assert seen == dict.fromkeys(["total_fob_mes", "dim_empresa", "dim_pais", "dim_producto"], 2)
+
+
+def test_a_repair_restates_only_changed_months_survives_a_stop_and_then_rests(spark, lake, monkeypatch):
+    silver.load_lines(lake, lines(spark, {"fob": "1,5"}, {"fob": "USD 2"}, FEBRUARY).withColumn("a.b", F.lit("x")))
+    gold.build_gold(lake)
+    untouched = lake.silver.read().drop("valor_fob_usd_num").toArrow()
+    february = file_times(lake.silver.month_path("202502"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(repair, "build_gold", stop)
+        repair.repair_amounts(lake)
+    changes = repair.repair_amounts(lake).select("line_id", "old_value", "new_value")
+    assert_same_rows(changes, [(1, 15.0, 1.5), (2, None, 2.0)])
+    assert_same_rows(lake.month_totals.read(), [("202501", 3.5), ("202502", 10.0)])
+    assert_same_rows(lake.silver.read().drop("valor_fob_usd_num").toArrow(), untouched)
+    assert file_times(lake.silver.month_path("202502")) == february
+
+    before = file_times(lake.root)
+    assert repair.repair_amounts(lake).count() == 2 and file_times(lake.root) == before

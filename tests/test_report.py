@@ -81,3 +81,13 @@ def test_the_product_grid_names_the_columns_it_lacks(spark):
 def test_an_absent_table_covers_no_month(spark):
     keys = spark.createDataFrame([(202501.0,), (None,)], "month double")
     assert_same_rows(month_coverage(spark, {"here": keys, "absent": None}), [("202501", 2025, 1, 1, 0, True)])
+
+
+def test_a_lagging_fact_is_named_and_its_older_leaders_are_not_shown(spark, lake):
+    load_lines(lake, lines(spark, {}))
+    build_gold(lake)
+    lake.month_totals.replace(spark.createDataFrame([(202502.0, 1.0)], "ingest_month double, total_fob_usd double"))
+    report = build_report(lake)
+    assert section(report.summary, "companies").isEmpty() and not section(report.summary, "pareto").isEmpty()
+    lagging = ("top_companies_by_month", "top_destinations_by_month")
+    assert report.notices == [f"{name} lags behind: it lacks the report's month, 202502" for name in lagging]

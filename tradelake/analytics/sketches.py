@@ -1,12 +1,10 @@
 """Figures within a known error, from mergeable summaries whose size does not grow with the data."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.analytics.facts import coded_lines
+from tradelake.functions.arithmetic import exact_sum
 from tradelake.functions.identifiers import is_filled
 from tradelake.operators.lineage import materialize
 from tradelake.operators.months import into_trailing_windows, month_array
@@ -72,20 +70,11 @@ def chapter_quantiles(silver: DataFrame) -> DataFrame:
 def dominant_exporters(silver: DataFrame, share: float = 0.01, error: float = 0.002) -> DataFrame:
     """Every exporter with at least ``share`` of a month's positive value, and none under ``share - error``.
 
-    Each batch of lines passes on only the exporters with ``error`` or more of its own value in a
-    month, at most 1 / ``error`` of them, and the rest as one anonymous sum. So the shuffle does not grow
-    with the number of exporters, and no estimate falls short by more than ``error`` of its month.
+    Partial sums fold each task's lines into a row per exporter before the shuffle, however large one exporter
+    is. The sums are therefore exact, and ``error`` only widens the list to those that come close.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sums = batch[batch[FOB] > 0].groupby([MONTH, EXPORTER_ID], as_index=False, sort=False).sum()
-            sums.loc[sums[FOB] < error * sums.groupby(MONTH)[FOB].transform("sum"), EXPORTER_ID] = ""
-            yield sums.groupby([MONTH, EXPORTER_ID], as_index=False, sort=False).sum()
-
     lines = silver.where(is_filled(F.col(EXPORTER_ID))).select(MONTH, EXPORTER_ID, FOB)
-    summaries = lines.mapInPandas(summarize, lines.schema)
-    estimates = materialize(summaries.groupBy(MONTH, EXPORTER_ID).agg(F.sum(FOB).alias("estimated_fob")))
-    months = estimates.groupBy(MONTH).agg(F.sum("estimated_fob").alias("month_fob"))
-    is_dominant = is_filled(F.col(EXPORTER_ID)) & (F.col("estimated_fob") >= (share - error) * F.col("month_fob"))
-    return estimates.join(F.broadcast(months), MONTH).where(is_dominant)
+    sums = lines.groupBy(MONTH, EXPORTER_ID).agg(exact_sum(F.when(F.col(FOB) > 0, F.col(FOB))).alias("estimated_fob"))
+    sums = materialize(sums)
+    months = sums.groupBy(MONTH).agg(exact_sum("estimated_fob").alias("month_fob"))
+    return sums.join(F.broadcast(months), MONTH).where(F.col("estimated_fob") >= (share - error) * F.col("month_fob"))

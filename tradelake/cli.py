@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.jobs import bronze, catalog, conversion, deliveries, discovery, gold, maintenance, quality, run, silver
 from tradelake.jobs.ingest import SAMPLE_ROWS, list_source
-from tradelake.jobs.report import deliver_report
+from tradelake.jobs.repair import repair_amounts
+from tradelake.jobs.report import deliver_report, fact_freshness
 from tradelake.jobs.run_log import GOLD, QUALITY, SILVER
 from tradelake.lake import Lake, checked_months
 from tradelake.plans.registry import analyses, named_queries
@@ -174,6 +175,24 @@ def _reconcile(lake: Lake) -> DataFrame:
     return gold.reconcile_gold(lake)
 
 
+@command("freshness", "--output")
+def _freshness(lake: Lake) -> DataFrame:
+    """Show the report's month, and which gold facts lag behind it."""
+    return fact_freshness(lake)
+
+
+@command("columns", "--output")
+def _columns(lake: Lake) -> DataFrame:
+    """Profile silver's extra source columns by month."""
+    return catalog.profile_extra_columns(lake)
+
+
+@command("repair", "--output")
+def _repair(lake: Lake) -> DataFrame:
+    """Correct silver's amounts for decimal commas and stray text, restate gold, and list the changes."""
+    return repair_amounts(lake)
+
+
 @command("dedupe")
 def _dedupe(lake: Lake) -> dict[str, int]:
     """Write a copy of silver without repeated lines."""

@@ -1,7 +1,8 @@
 """Silver to gold: three monthly facts and the company, country and product dimensions.
 
 Only tables stored by month are computed from silver. The rest follows from those, so a refresh
-reads no silver month that has not changed and still gives what a full rebuild would.
+reads no silver month that has not changed and still gives what a full rebuild would. No table is
+emptied while its new rows are computed: months are swapped when complete, and the others are rewritten.
 """
 
 from collections.abc import Iterable
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.analytics.facts import company_totals, destination_totals, month_totals
-from tradelake.analytics.revisions import reconcile
+from tradelake.analytics.revisions import reconcile, stacked_facts
 from tradelake.functions.identifiers import chapter
 from tradelake.lake import Lake, checked_months
-from tradelake.schema import DESTINATION, EXPORTER_ID, EXPORTER_NAME, MONTH, PRODUCT
+from tradelake.operators.joins import join_null_safe, lookup
+from tradelake.operators.lineage import materialize
+from tradelake.schema import COMPANY, DESTINATION, EXPORTER_ID, EXPORTER_NAME, MONTH, PRODUCT
 from tradelake.session import concurrently
 from tradelake.sources.tables import MonthlyTable
 
@@ -26,40 +29,65 @@ def _product_lines(lake: Lake) -> MonthlyTable:
 
 def _store(table: MonthlyTable, rows: DataFrame, months: list[str] | None) -> DataFrame:
     """Write the rows of ``months``, or of the whole table, and return the whole table."""
-    if months is None:
-        table.replace(rows)
-    else:
-        table.replace_months(rows, months)
+    table.replace_months(rows, table.months() if months is None else months)
     return table.read()
 
 
+def _smallest_names(companies: DataFrame) -> DataFrame:
+    return companies.groupBy(EXPORTER_ID).agg(F.min(EXPORTER_NAME).alias(EXPORTER_NAME))
+
+
+def _refreshed_companies(lake: Lake, facts: DataFrame, months: list[str]) -> DataFrame:
+    """The company dimension once ``facts`` stand for ``months``.
+
+    New names are merged into it. Other months are read only for ids that lose a name, which late lines never do.
+    """
+    stored, names, known = lake.company_totals, facts.select(*COMPANY), lake.companies.read()
+    lost = join_null_safe(stored.read(months).select(*COMPANY), names, COMPANY, "left_anti")
+    if not (losers := materialize(lost.select(EXPORTER_ID).distinct())).isEmpty():
+        elsewhere = stored.read(set(stored.months()).difference(months)).select(*COMPANY)
+        known = join_null_safe(known, losers, [EXPORTER_ID], "left_anti")
+        known = known.unionByName(lookup(elsewhere, losers, [EXPORTER_ID], "left_semi"))
+    return _smallest_names(known.unionByName(names))
+
+
 def _build_companies(lake: Lake, silver: DataFrame, months: list[str] | None) -> None:
-    facts = _store(lake.company_totals, company_totals(silver), months)
-    lake.companies.replace(facts.groupBy(EXPORTER_ID).agg(F.min(EXPORTER_NAME).alias(EXPORTER_NAME)))
+    if months is None or not lake.companies.exists():
+        lake.companies.rewrite(_smallest_names(_store(lake.company_totals, company_totals(silver), months)))
+        return
+    # The dimension goes first: after a stop, the old facts are still there to tell which names were lost.
+    facts = materialize(company_totals(silver))
+    lake.companies.rewrite(_refreshed_companies(lake, facts, months))
+    _store(lake.company_totals, facts, months)
 
 
 def _build_destinations(lake: Lake, silver: DataFrame, months: list[str] | None) -> None:
     facts = _store(lake.destination_totals, destination_totals(silver), months)
     concurrently(
         lake.spark,
-        lambda: lake.month_totals.replace(month_totals(facts, "total_fob")),
-        lambda: lake.countries.replace(facts.select(DESTINATION).distinct()),
+        lambda: lake.month_totals.rewrite(month_totals(facts, "total_fob")),
+        lambda: lake.countries.rewrite(facts.select(DESTINATION).distinct()),
     )
 
 
 def _build_products(lake: Lake, silver: DataFrame, months: list[str] | None) -> int:
     counts = _store(_product_lines(lake), silver.groupBy(MONTH, PRODUCT).agg(F.count("*").alias("line_count")), months)
-    lake.products.replace(counts.select(PRODUCT).distinct().withColumn("hs2", chapter(F.col(PRODUCT))))
+    lake.products.rewrite(counts.select(PRODUCT).distinct().withColumn("hs2", chapter(F.col(PRODUCT))))
     return counts.agg(F.sum("line_count")).first()[0] or 0
 
 
 def build_gold(lake: Lake, months: Iterable[str] | None = None, silver: DataFrame | None = None) -> dict:
     """Rebuild gold from all of silver, or refresh it for ``months``; return the run record.
 
-    Silver is the lake's own, unless other cleaned lines are given.
+    Silver is the lake's own, unless other cleaned lines are given. A refresh from the lake's own also takes
+    in the months that have never reached gold, so dimensions and ``rows_silver`` always cover all of silver.
     """
     months = None if months is None else checked_months(months)
     if silver is None:
+        if months is not None:
+            by_month = (lake.company_totals, lake.destination_totals, _product_lines(lake))
+            built = set.intersection(*(set(table.months()) for table in by_month))
+            months = sorted(set(lake.silver.months()).difference(built).union(months))
         silver = lake.silver.read(months)
     elif months is not None:
         silver = silver.where(F.col(MONTH).isin(months))
@@ -76,8 +104,7 @@ def build_gold(lake: Lake, months: Iterable[str] | None = None, silver: DataFram
 
 def reconcile_gold(lake: Lake) -> DataFrame:
     """Check the written facts against written silver, month by month."""
-    facts = (lake.month_totals, lake.company_totals, lake.destination_totals)
-    return reconcile(lake.silver.read(), *(table.read() for table in facts))
+    return reconcile(lake.silver.read(), stacked_facts(*(table.read() for table in lake.gold_facts)))
 
 
 def publish(lake: Lake, name: str, rows: DataFrame, by_month: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.arithmetic import rounded_sum
 from tradelake.functions.identifiers import PLAIN_ID, format_id, name_key, strip_id_marks
 from tradelake.models.prices import fit_unit_values, log_unit_value, with_usual_price
-from tradelake.operators.joins import lookup_all
+from tradelake.operators.joins import lookup, lookup_all
 from tradelake.operators.lineage import materialize
 from tradelake.schema import DESTINATION, EXPORTER_ID, FOB, MONTH, PRODUCT, QUANTITY, line_key
 
@@ -98,7 +98,10 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
         keys: observed.dropna(subset=keys).groupBy(*keys).agg(_habit(measures).alias(name))
         for name, (keys, measures) in HABITS.items()
     }
-    lines = lookup_all(observed, habits).withColumn("market", materialize(observed.agg(_habit(["volume"]))).scalar())
+    # The habits meet on the distinct keys, so that the lines themselves go through one join only.
+    keys = ["exporter", "place", "code"]
+    lines = lookup(observed, lookup_all(observed.select(*keys).distinct(), habits), keys)
+    lines = lines.withColumn("market", materialize(observed.agg(_habit(["volume"]))).scalar())
 
     standard = volume = (F.lit(0.0), F.lit(1.0))
     for habit in ("market", "of_product", "own_product"):
