@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name behind more underscores than any column of the rows has."""
+    return "_" * (1 + max(len(column) - len(column.lstrip("_")) for column in rows.columns)) + name
+
+
 def identity_columns(documents: DataFrame, key: str, text: str) -> dict[str, Column]:
     """A row's key and the hash of its text, under two names that the table does not use.
 
     The hash keeps a verdict from reaching other rows where keys are null or repeated.
     """
-    prefix = "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in documents.columns))
-    return {f"{prefix}document_key": F.col(key), f"{prefix}document_text": F.xxhash64(text)}
+    return {unused_name(documents, "row_key"): F.col(key), unused_name(documents, "text_hash"): F.xxhash64(text)}

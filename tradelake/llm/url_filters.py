@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.llm.identity import unused_name
 from tradelake.llm.words import lower_ascii
 from tradelake.operators.joins import hot_keys, lookup, salted_join
 from tradelake.operators.lineage import materialize
@@ -88,13 +89,18 @@ def judge_urls(
     start with a slash, fits nothing. A rule that is listed with both verdicts blocks.
     """
     listed = _canonical(rules)
-    count, *shapes = listed.agg(F.count("*"), F.collect_set("labels"), F.collect_set("path_length")).first()
-    pages = pages.withColumns(dict(zip(("host", "path"), url_parts(F.col(url))))).drop("rule", "verdict")
-
-    blocks = min(count // RULES_PER_BLOCK + 1, most_blocks)
-    possible = possibly_listed(_candidates(pages.select("host", "path"), *shapes), listed, blocks)
+    shapes = listed.agg(F.count("*"), F.collect_set("labels"), F.collect_set("path_length"))
+    count, label_counts, path_lengths = shapes.first()
+    host, path = url_parts(F.col(url))
+    # No rule sees more of a path than this, so all URLs that agree so far share one decision.
+    path_start = F.substring(path, 1, max(path_lengths, default=0))
+
+    candidates = _candidates(pages.select(host.alias("host"), path_start.alias("path")), label_counts, path_lengths)
+    possible = possibly_listed(candidates, listed, min(count // RULES_PER_BLOCK + 1, most_blocks))
     hits = salted_join(possible, listed, ["rule"], "inner", hot_keys(possible, ["rule"]), "shuffle_hash")
 
-    best = F.max(F.struct(F.length("rule"), "verdict", "labels", "rule"))
-    decided = hits.groupBy("host", "path").agg(best["rule"].alias("rule"), best["verdict"].alias("verdict"))
-    return lookup(pages, decided, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+    best, start = F.max(F.struct(F.length("rule"), "verdict", "labels", "rule")), unused_name(pages, "path_start")
+    decided = hits.groupBy("host", "path").agg(best["rule"], best["verdict"]).toDF("host", start, "rule", "verdict")
+    pages = pages.withColumns({"host": host, "path": path, start: path_start}).drop("rule", "verdict")
+    judged = lookup(pages, decided, ["host", start], "left").drop(start)
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
