@@ -84,9 +84,9 @@ class WindowNetwork:
             gradient.member_biases[group] = member_errors[rows].sum(axis=0)
             hidden_errors[rows] += member_errors[rows] @ self.member_weights[group].T
         hidden_errors *= batch.hidden > 0
-        for inputs in batch.inputs:
-            cells = inputs[:, None] * HIDDEN + np.arange(HIDDEN)
-            np.add.at(gradient.embeddings.ravel(), cells.ravel(), hidden_errors.ravel())
+        cells = np.concatenate(batch.inputs)[:, None] * HIDDEN + np.arange(HIDDEN)
+        errors = np.tile(hidden_errors.astype(np.float64).ravel(), len(NEIGHBOURS))
+        gradient.embeddings.ravel()[:] = np.bincount(cells.ravel(), errors, gradient.embeddings.size)
         return gradient.parameters
 
     def train(self, windows: np.ndarray, learning_rate: float, batch_size: int) -> None:
