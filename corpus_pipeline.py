@@ -7,7 +7,7 @@ empty output.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.llm.corpus import read_table, spread, tokenizer_file
+from tradelake.llm.corpus import read_table, spread, tokenizer_file, use_small_batches
 from tradelake.llm.decontamination import drop_contaminated
 from tradelake.llm.language_id import keep_identified, train_language_model
 from tradelake.llm.pieces import PieceModel, encode_pieces
@@ -21,21 +21,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts that are null or have no letter go. A document with a null label is judged by its text like any other.
     """
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies, and one of each set of repeated rows."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a twentieth or more of their words in benchmark passages. Null texts are clean."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids under merge dropout, checked by decoding. Null gives null."""
+    use_small_batches(spark)
     return encode_pieces(docs, PieceModel.load(tokenizer_file(PIECE_MODEL)), dropout=0.1).drop("text")
 
 
