@@ -82,7 +82,7 @@ def test_a_month_may_mix_formats_and_a_conversion_does_not_count_twice(lake):
     put(f"{lake.bronze}/202501", {"b.csv": delimited("3")})
     silver.load_bronze_months(lake)
     assert_same_rows(amounts(lake), [("202501", 1.0), ("202501", 3.0)])
-    assert bronze.rejected_records(lake).read().isEmpty()
+    assert_same_rows(bronze.rejected_records(lake).read().select("reason"), [("beside_workbook",)])
 
 
 def test_a_month_without_a_bronze_folder_is_an_error_and_stays_in_silver(loaded):
