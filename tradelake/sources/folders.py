@@ -24,6 +24,9 @@ BYTES_PER_TASK = 128 * 1024 * 1024
 BYTES_PER_BATCH = 8 * 1024 * 1024
 HELD_BYTES = 256 * 1024 * 1024
 
+# A listing is light work, and reading is dealt out anew by size, so a partition for every core would only cost time.
+CORES_PER_LISTING_PARTITION = 4
+
 # Opening a file takes about as long as reading this many bytes of it.
 OPENING_COST = 128 * 1024
 
@@ -52,11 +55,12 @@ def list_files(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
     """A fixed listing of the files that are, or lie directly in, ``sources``; missing sources add none.
 
     Columns: ``folder``, ``file_name``, ``size_bytes``, ``modified_at`` and ``path``. A folder is listed by
-    one task, but its entries are dealt to all cores before anything is done with them.
+    one task, but its entries are spread over the cluster before anything is done with them.
     """
     places = spark.createDataFrame(pa.table({"source": pa.array(sources, pa.string())}))
     entries = places.mapInArrow(_list, from_arrow_schema(_LISTING))
-    listing = materialize(entries.repartition(spark.sparkContext.defaultParallelism, "folder", "file_name"))
+    partitions = max(spark.sparkContext.defaultParallelism // CORES_PER_LISTING_PARTITION, 2)
+    listing = materialize(entries.repartition(partitions, "folder", "file_name"))
     return listing.withColumn("path", F.concat_ws("/", "folder", "file_name"))
 
 
