@@ -30,7 +30,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "id", "node", "row", "count", "word", "words", "window", "shingle", "place", "draw", "shard", "space", "vector",
-    "language", "labels", "block", "bits", "origin", "text_hash", "component_id", "_document_key", "with.dot",
+    "language", "labels", "block", "bits", "origin", "text_hash", "component_id", "_row_key", "with.dot",
 )
 
 
