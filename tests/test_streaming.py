@@ -165,10 +165,22 @@ def test_every_file_of_lines_is_read_once_whatever_its_name_or_folder(lake, tmp_
     assert_same_rows(counts, [("202501", 4), ("202502", 1)])
 
 
+@pytest.mark.parametrize("job", [lines.keep_silver, lines.keep_silver_unique, lines.keep_newest_deliveries])
+def test_a_name_that_looks_like_a_glob_doubles_no_silver_line(lake, tmp_path, job):
+    (tmp_path / "inbox").mkdir()
+    for number, name in enumerate(["a", "b", "f [1]"]):
+        rows = line_table([{"fob": str(number), "delivery_no": 1}], first_id=number)
+        pq.write_table(rows, tmp_path / f"inbox/{name}.parquet")
+    job(lake, runner.watch_folder(lake.spark, f"{tmp_path}/inbox", DELIVERED_LINES_SCHEMA))
+    assert_same_rows(lake.silver.read().select("line_id"), [(0,), (1,), (2,)])
+
+
 def test_files_below_the_landing_folder_are_left_alone_and_hidden_ones_reported(lake):
-    put(lake.landing, {"old/1_Exportaciones_2025_Enero.xlsx": workbook(sheet("1")), "_draft.xlsx": b"x"})
-    files.watch_landing(lake)
-    assert lake.bronze_months() == []
+    content = workbook(sheet("1"))
+    names = ["old/1_Exportaciones_2025_Enero.xlsx", "1_Exportaciones_2025_Mayo.xlsx", "_draft.xlsx"]
+    put(f"{lake.root}/drop año", dict.fromkeys(names, content))
+    files.watch_landing(lake, f"{lake.root}//./drop año")
+    assert lake.bronze_months() == ["202505"]
     assert_same_rows(rejected_names(lake).read(), [("_draft.xlsx", "bad_pattern")])
 
 

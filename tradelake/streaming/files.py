@@ -1,6 +1,7 @@
 """Streams of arriving files."""
 
 import os
+import posixpath
 from collections.abc import Sequence
 from functools import partial
 
@@ -35,7 +36,7 @@ def watch_landing(
     storage.make_folder(folder)
     arrivals = watch_folder(lake.spark, folder, BINARY_FILE_SCHEMA, files_per_batch, "binaryFile")
     listing = arrivals.select(F.substring_index("path", "/", -1), "path", "length").toDF(*LISTING_COLUMNS)
-    directly_inside = F.concat_ws("/", F.lit(folder.partition(":")[2].lstrip("/")), "file_name")
+    directly_inside = F.concat_ws("/", F.lit(posixpath.normpath(folder.partition(":")[2]).lstrip("/")), "file_name")
 
     is_hidden = (F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[._]")
     hidden = [list_landing(lake.spark, folder).where(is_hidden).select(*LISTING_COLUMNS)]
