@@ -56,6 +56,15 @@ def test_salted_and_broadcast_lookups_equal_a_plain_join(spark, skewed, how):
     assert_same_rows(lookup(skewed, table, ["key"], how), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1], ids=["broadcast", "salted"])
+def test_a_lookup_keeps_columns_that_bear_its_working_names(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(2).withColumns({name: F.lit("own") for name in ("_right_id", "_KEY", "_salt", "__salt")})
+    found = lookup(rows, spark.range(1).withColumn("_salts", F.lit("entry")), ["id"], "left")
+    assert found.columns == [*rows.columns, "_salts"]
+    assert sorted(found.collect()) == [(0, *["own"] * 4, "entry"), (1, *["own"] * 4, None)]
+
+
 def test_salting_spreads_a_hot_key_whose_rows_are_all_equal(skewed):
     copies = skewed.select("key", F.create_map(F.lit("modo"), F.lit("mar")).alias("extras"))
     joined = salted_join(copies, skewed.groupBy("key").count(), ["key"], "left", hot_keys(copies, ["key"], 50))

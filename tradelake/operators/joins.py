@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, NumericType, StructType
 
 from tradelake.operators.lineage import materialize
 from tradelake.operators.months import arrange_by_month
+from tradelake.operators.naming import unused_name
 from tradelake.schema import MONTH
 from tradelake.session import concurrently
 
@@ -20,7 +21,7 @@ ROWS_PER_TASK = 2_000_000
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, but a null key matches a null key."""
-    twins = {key: f"_right_{key}" for key in keys}
+    twins = {key: unused_name(f"right_{key}", left, right) for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), same_keys, how)
     if how in ("full", "right"):
@@ -67,14 +68,16 @@ def salted_join(
     even rows that are equal in every column, and a retried task routes its rows as it did before.
     ``strategy`` is the hint for one of Spark's shuffling joins: ``merge`` or ``shuffle_hash``.
     """
-    is_hot, salts = F.xxhash64(*keys) == F.col("_key"), F.coalesce("_salts", F.lit(1))
+    hash_name, count_name, salt_name = (unused_name(name, rows, table) for name in ("key", "salts", "salt"))
+    hot = hot.toDF(hash_name, count_name)
+    is_hot, salts = F.xxhash64(*keys) == F.col(hash_name), F.coalesce(count_name, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, is_hot, "left").withColumn("_salt", salt).drop("_key", "_salts")
+        return side.join(hot, is_hot, "left").withColumn(salt_name, salt).drop(hash_name, count_name)
 
     spread = salted(rows, F.spark_partition_id() % salts)
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(spread, copied.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+    return join_null_safe(spread, copied.hint(strategy), [*keys, salt_name], how).drop(salt_name)
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
