@@ -18,12 +18,18 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run or a micro-batch repeats a few hundred plans. With these two, their code is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+# On one machine, ten years of month folders are listed sooner than a job for that is started.
+SINGLE_MACHINE_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "120"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("tradelake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    recommended = RECOMMENDED_SETTINGS | (SINGLE_MACHINE_SETTINGS if (master or "").startswith("local[") else {})
+    builder = SparkSession.builder.appName("tradelake").config(map={**recommended, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
