@@ -31,6 +31,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "id", "node", "row", "count", "word", "words", "window", "shingle", "place", "draw", "shard", "space", "vector",
     "language", "labels", "block", "bits", "origin", "text_hash", "component_id", "_row_key", "with.dot",
+    "component", "_right_host", "_key", "_salt", "_salts",
 )
 
 

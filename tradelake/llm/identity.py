@@ -3,10 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """The name behind more underscores than any column of the rows has."""
-    return "_" * (1 + max(len(column) - len(column.lstrip("_")) for column in rows.columns)) + name
+from tradelake.operators.naming import unused_name
 
 
 def identity_columns(documents: DataFrame, key: str, text: str) -> dict[str, Column]:
@@ -14,4 +11,4 @@ def identity_columns(documents: DataFrame, key: str, text: str) -> dict[str, Col
 
     The hash keeps a verdict from reaching other rows where keys are null or repeated.
     """
-    return {unused_name(documents, "row_key"): F.col(key), unused_name(documents, "text_hash"): F.xxhash64(text)}
+    return {unused_name("row_key", documents): F.col(key), unused_name("text_hash", documents): F.xxhash64(text)}

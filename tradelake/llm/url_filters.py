@@ -11,10 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.identity import unused_name
 from tradelake.llm.words import lower_ascii
 from tradelake.operators.joins import hot_keys, lookup, salted_join
 from tradelake.operators.lineage import materialize
+from tradelake.operators.naming import unused_name
 
 ALLOW, BLOCK = "allow", "block"
 # A block is one 64-bit word. With these numbers about one in 200 unlisted strings passes.
@@ -99,7 +99,7 @@ def judge_urls(
     possible = possibly_listed(candidates, listed, min(count // RULES_PER_BLOCK + 1, most_blocks))
     hits = salted_join(possible, listed, ["rule"], "inner", hot_keys(possible, ["rule"]), "shuffle_hash")
 
-    best, start = F.max(F.struct(F.length("rule"), "verdict", "labels", "rule")), unused_name(pages, "path_start")
+    best, start = F.max(F.struct(F.length("rule"), "verdict", "labels", "rule")), unused_name("path_start", pages)
     decided = hits.groupBy("host", "path").agg(best["rule"], best["verdict"]).toDF("host", start, "rule", "verdict")
     pages = pages.withColumns({"host": host, "path": path, start: path_start}).drop("rule", "verdict")
     judged = lookup(pages, decided, ["host", start], "left").drop(start)
