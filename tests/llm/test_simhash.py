@@ -63,6 +63,15 @@ def test_one_document_of_each_group_stays(spark):
     assert tally(row[:2] for row in kept.collect()) == tally([(2, "X  Y"), (7, None), (None, "alone"), (5, "other")])
 
 
+def test_one_document_stays_where_different_texts_tie_for_the_least_key(spark):
+    rows = [(1, "x y"), (1, "X Y"), (1, "X Y"), (1, "x  y"), (2, "x Y"), (3, None), (3, ""), (3, " ")]
+    rows += [(None, "a b"), (None, "A B"), (None, "c d"), (None, "C D"), (None, "C D")]
+    kept = drop_near_duplicates(table(spark, rows)).collect()
+    words = [(key, (text or "").lower().split()) for key, text in kept]
+    assert tally(words) == tally([(1, ["x", "y"]), (3, []), (None, ["a", "b"]), (None, ["c", "d"])])
+    assert tally(drop_near_duplicates(table(spark, rows[::-1]).coalesce(1)).collect()) == tally(kept)
+
+
 def test_empty_table(spark):
     assert simhash_groups(table(spark, [])).collect() == []
 

@@ -11,10 +11,11 @@ def duplicate_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``component_id`` and ``group_size`` of each class whose group has more than one row.
 
     A class is a ``node`` with its number of ``copies`` and their ``first_id``. Links run from ``node`` to
-    ``parent``. A group is named by its least id. Lone rows are left out, which keeps the table small.
+    ``parent``. A group is named by its least id; its least node, ``component``, tells it from others even where
+    ids are null or repeated. Lone rows are left out, which keeps the table small.
     """
     roots = never_broadcast(connected_components(links, "node", "parent"))
     members = classes.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = [F.min("first_id").alias("component_id"), F.sum("copies").alias("group_size")]
     groups = members.groupBy("component").agg(*names).where(F.col("group_size") > 1)
-    return lookup(members, groups, ["component"]).drop("component", "first_id")
+    return lookup(members, groups, ["component"]).drop("first_id")

@@ -199,12 +199,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document that names each of the ``simhash_groups``.
 
-    Rows with the same key and text are one document, and one of them stays. Different texts that tie for
-    their group's least key all stay.
+    Exactly one row of each group stays. Rows with the same key and text are one document. Of different texts
+    that tie for their group's least key, or whose group has no key at all, the one with the least hash stays.
     """
     identity = identity_columns(documents, key, text)
     copies = _grouped(documents, shingle_words, max_distance, key, text).where(F.col("group_size") > 1)
-    verdicts = copies.groupBy("id", "text_hash", F.col("id").eqNullSafe(F.col("component_id"))).count()
+    has_least_key = F.col("id").eqNullSafe(F.col("component_id"))
+    hashes = F.min("text_hash").alias("winner"), F.max("text_hash").alias("last")
+    ties = copies.where(has_least_key).groupBy("component").agg(*hashes).where("winner < last")
+    stays = has_least_key & (F.col("text_hash") == F.coalesce("winner", "text_hash"))
+    verdicts = lookup(copies, ties, ["component"], "left").groupBy("id", "text_hash", stays).count()
     verdicts = materialize(verdicts.toDF(*identity, "stays", "rows").where(~F.col("stays") | (F.col("rows") > 1)))
 
     rows = documents.withColumns(identity)
