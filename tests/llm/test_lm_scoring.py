@@ -95,6 +95,13 @@ def test_scores_are_sums_over_all_tokens_with_counts_of_the_whole_corpus(spark,
         assert perplexity == (pytest.approx(math.exp(-log_likelihood / tokens)) if tokens else None)
 
 
+def test_splitting_the_lookup_of_a_hot_rare_word_changes_no_score(spark, model):
+    documents = table(spark, [(key, f"{sentences(key)} {'kalomi ' * 50}") for key in range(30)])
+    assert model.rare_words.where(f"word = {keys_of('kalomi')[0]}").count() == 1
+    split = score_documents(documents, model, rows_per_task=100)
+    assert sorted(split.collect()) == sorted(score_documents(documents, model).collect())
+
+
 def test_partitions_do_not_change_the_model(spark, model):
     again = train_masked_model(table(spark, CORPUS[::-1]).coalesce(1), **SETTINGS)
     assert np.array_equal(again.parameters, model.parameters)

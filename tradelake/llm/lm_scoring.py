@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tradelake.llm.batches import as_binaries, as_lists, computed_columns, ranges, slices_of, sum_runs
 from tradelake.llm.window_network import NEIGHBOURS, SYMBOLS, WindowNetwork, windows_of
 from tradelake.llm.words import PRIME_1, WHITESPACE, scramble, split_words
-from tradelake.operators.joins import never_broadcast
+from tradelake.operators.joins import ROWS_PER_TASK, hot_keys, never_broadcast, salted_join
 from tradelake.operators.lineage import materialize, scratch_folder
 
 ENDINGS = 256
@@ -178,11 +178,19 @@ def train_masked_model(
     return MaskedModel(parameters, vocabulary, rare_words)
 
 
-def score_documents(documents: DataFrame, model: MaskedModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(
+    documents: DataFrame,
+    model: MaskedModel,
+    key: str = "doc_id",
+    text: str = "text",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
     """Each row's key, ``n_tokens``, ``log_likelihood`` summed over all its tokens, and ``perplexity`` per token.
 
     A lower perplexity means a more ordinary text. A word that training never met is taken as seen once. Null
     and empty texts have no tokens, likelihood 0 and a null perplexity. Repeated rows are scored each on its own.
+
+    A word that was rare in training may fill these documents. Its lookup is split beyond ``rows_per_task``.
     """
     parameters, vocabulary = model.parameters, model.vocabulary
 
@@ -199,10 +207,10 @@ def score_documents(documents: DataFrame, model: MaskedModel, key: str = "doc_id
     scored = documents.select(key, *columns.values()).toDF("id", *columns)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    # No rare word is a hot key in the corpus it was counted in; in another one, adaptive execution splits it.
     occurrences = scored.select("row", F.explode("rare_words").alias("word"))
     gains = model.rare_words.select("word", F.rint(F.log("count") / UNIT).cast("bigint").alias("gain"))
-    gains = occurrences.join(never_broadcast(gains), "word").groupBy("row").agg(F.sum("gain").alias("gain"))
+    gains = salted_join(occurrences, gains, ["word"], "inner", hot_keys(occurrences, ["word"], rows_per_task))
+    gains = gains.groupBy("row").agg(F.sum("gain").alias("gain"))
 
     log_likelihood = (F.col("units") + F.zeroifnull("gain")) * UNIT
     return scored.join(never_broadcast(gains), "row", "left").select(
