@@ -32,6 +32,17 @@ PAGES = {
         '<p class="big ad">no<p id=x>no<p class=ad style="display:block">one<p>two',
         "one\n\ntwo",
     ),
+    "open tab": (
+        "<style>.tab.open{display:block} .tab{display:none}</style><p class=tab>no<p class='tab open'>yes",
+        "yes",
+    ),
+    "later rule": ("<style>.a{display:none} .b{display:block}</style><p class='b a'>yes<p class=a>no", "yes"),
+    "important": ("<style>P.a{display:none !important}</style><p class=a style=display:block>no<p>yes", "yes"),
+    "descendant": ("<style>nav b{display:none}</style><nav><p>a <b>no</b></nav><b>b</b>", "a\n\nb"),
+    "child": ("<style>#m>b{display:none}</style><div id=m><b>no</b><i><b>yes</b></i></div>", "yes"),
+    "attribute": ('<style>[data-x],p[role="ad"]{display:none}</style><p data-x>no<p role=ad>no<p role=a>yes', "yes"),
+    "screen": ("<style>@media screen{b{display:none}} @media (width:0){i{display:none}}</style><b>no</b><i>a", "a"),
+    "other selectors": ("<style>a:hover, b + a, > a, a >{display:none}</style><a>yes</a>", "yes"),
     "hidden body": ("<style>body{display:none}</style>yes", "yes"),
     "display": ('a<span style="display:block">b</span><div style="display:inline">c</div>d', "a\nb\ncd"),
     "details": ("<details><summary>s</summary>no</details><details open>yes</details><dialog>no</dialog>", "s\nyes"),
@@ -40,6 +51,10 @@ PAGES = {
     "pre": ("a<pre>\n  x  y\n\n z</pre>b", "a\n\n  x  y\n\n z\n\nb"),
     "lists": ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>", "* a\n  9. b\n  10. c\n      d\n* e"),
     "numbering": ("<ol><li>a<li hidden>no<li>b<li value=7>c<li>d</ol>", "1. a\n2. b\n7. c\n8. d"),
+    "letters": ("<ol type=a start=26><li>x<li>y<li value=0>z</ol>", "z. x\naa. y\n0. z"),
+    "numerals": ("<ol type=I start=1994><li>x<li type=i value=9>y</ol>", "MCMXCIV. x\nix. y"),
+    "countdown": ("<ol reversed><li>a<li>b<li>c</ol>", "3. a\n2. b\n1. c"),
+    "list style": ("<ul style=list-style:none><li>a</ul><ul style=list-style-type:decimal><li>b</ul>", "a\n\n1. b"),
     "empty item": ("<ul><li></li></ul>a", "a"),
     "definitions": ("<dl><dt>t<dd>d<dt>u</dl><blockquote>q</blockquote>", "t\n  d\nu\n\n  q"),
     "table": (
@@ -52,6 +67,10 @@ PAGES = {
         "<table><tr><td rowspan=2>aa<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>fff<td>g</table>",
         "aa  b  c\n    d  e\nfff    g",
     ),
+    "aligned cells": (
+        "<table><tr><td>12345<td>abcde<td>x<tr><td align=RIGHT>6<td style=text-align:center>f<td>y</table>",
+        "12345  abcde  x\n    6    f    y",
+    ),
     "wide letters": ("<table><tr><td>梦里<td>a<tr><td>x<td>b</table>", "梦里  a\nx     b"),
     "nested table": ("<table><tr><td><table><td>a<td>b<tr><td>c</table><td>z</table>", "a  b  z\nc"),
 }
@@ -69,6 +88,11 @@ def test_deep_pages_keep_all_text_and_stay_small(opening):
     assert len(text) < 5000 * 50
 
 
+def test_many_rules_on_a_deep_page():
+    sheet = "".join(f".c{number} div b{{display:none}}" for number in range(5000))
+    assert render(f"<style>{sheet}</style><div class=c7>" + "<div>x<b>no</b>" * 5000)[1] == "\n".join("x" * 5000)
+
+
 def test_one_huge_cell_does_not_pad_all_rows():
     text = render(f"<table><tr><td>{'w' * 50_000}<td colspan=999999999>end" + "<tr><td>a<td>b" * 1000)[1]
     assert text == "w" * 50_000 + "  end" + "\na  b" * 1000

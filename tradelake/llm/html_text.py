@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.batches import computed_columns
+from tradelake.llm.html_style import Cascade, Style
 from tradelake.llm.html_tree import BLOCKS, CELLS, HEADINGS, Element, Page, names
 
 # How browsers show elements by default.
@@ -22,6 +23,16 @@ PREFORMATTED = names("listing pre textarea xmp")
 LISTS = names("dir menu ol ul")
 INDENTED = names("blockquote dd")
 
+# The ways to number a list, by their ``type`` attribute and their name in CSS; and the Roman numerals.
+NUMBERINGS = {"1": "decimal", "a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
+NUMERALS = {
+    "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40,
+    "x": 10, "ix": 9, "v": 5, "iv": 4, "i": 1,
+}
+BULLETS = names("circle disc square")
+# The share of a cell's spare room that goes before its text.
+ALIGNMENTS = {"center": 0.5, "right": 1.0, "end": 1.0}
+
 # Only blanks are limited by these, so that deep nesting or one huge cell cannot inflate a page.
 DEEPEST_INDENT = 40
 WIDEST_ALIGNED_CELL = 60
@@ -30,45 +41,8 @@ DEEPEST_ALIGNED_TABLE = 8
 COLUMN_GAP = 2
 
 _BLANKS = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_SIMPLE_SELECTOR = re.compile(r"[\w-]*+(?:[.#][\w-]+)?")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
-Style = dict[str, str]
-
-
-def _style_rules(page: Page) -> dict[str, Style]:
-    """What the page's style sheets declare for plain selectors such as ``p``, ``.note``, ``p.note`` and ``#top``.
-
-    Rules that hold only for some media, or that depend on an element's surroundings, hide nothing. Nor do rules
-    for the body, which pages use to hide themselves until a script has run.
-    """
-    rules: dict[str, Style] = {}
-    for sheet in page.styles:
-        if sheet.attributes.get("media", "all").lower() not in ("", "all", "screen"):
-            continue
-        depth, selectors, parts = 0, "", re.split(r"([{}])", _CSS_COMMENT.sub("", "".join(sheet.children)))
-        for text, brace in zip(parts[::2], parts[1::2]):
-            if brace == "}" and depth == 1 and (declared := _DECLARATION.findall(text.lower())):
-                for selector in filter(_SIMPLE_SELECTOR.fullmatch, map(str.strip, selectors.split(","))):
-                    rules.setdefault(selector, {}).update(declared)
-            depth, selectors = (depth + 1, text.rpartition(";")[2]) if brace == "{" else (max(depth - 1, 0), "")
-    return rules | {"body": {}}
-
-
-def _style(element: Element, rules: dict[str, Style]) -> Style:
-    """An element's own style, from the least specific source to the most specific."""
-    tag, attributes = element.tag, element.attributes
-    style = {"display": "none"} if "hidden" in attributes or tag == "dialog" and "open" not in attributes else {}
-    style |= rules.get(tag, {})
-    if attributes:
-        classes, own_id = [f".{name}" for name in attributes.get("class", "").split()], f"#{attributes.get('id', '')}"
-        for selector in (*classes, *(tag + name for name in classes), own_id, tag + own_id):
-            style |= rules.get(selector, {})
-        style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
-    return style
-
 
 def _number(element: Element, attribute: str, default: int) -> int:
     return int(match[1]) if (match := _NUMBER.match(element.attributes.get(attribute, ""))) else default
@@ -128,47 +102,81 @@ class _Flow:
         return "".join(self._parts)
 
 
-def _align(rows: list[list[tuple[Element, _Flow]]]) -> str:
+def _align(rows: list[list[tuple[Element, _Flow, float]]]) -> str:
     """A table's cells side by side, each column as wide as its widest line."""
     grid, widths, taken_until = [], [0] * MOST_ALIGNED_COLUMNS, [0] * MOST_ALIGNED_COLUMNS
     for number, row in enumerate(rows):
         column, lines = 0, {}
-        for cell, flow in row:
+        for cell, flow, alignment in row:
             while column < MOST_ALIGNED_COLUMNS and taken_until[column] > number:
                 column += 1
             span = max(_number(cell, "colspan", 1), 1)
             for covered in range(column, min(column + span, MOST_ALIGNED_COLUMNS)):
                 taken_until[covered] = number + _number(cell, "rowspan", 1)
             for place, line in enumerate(text.split("\n") if (text := flow.text()) else ()):
-                lines.setdefault(place, []).append((column, line, width := _width(line)))
+                lines.setdefault(place, []).append((column, span, alignment, line, width := _width(line)))
                 if column < MOST_ALIGNED_COLUMNS:
                     fits = span == 1 and width <= WIDEST_ALIGNED_CELL
                     widths[column] = max(widths[column], (width if fits else 1) + COLUMN_GAP)
             column += span
         grid += lines.values()
 
-    def joined(cells: list[tuple[int, str, int]]) -> Iterator[str]:
+    def joined(cells: list[tuple[int, int, float, str, int]]) -> Iterator[str]:
         filled = 0
-        for column, line, width in cells:
-            blanks = max(sum(widths[:column]) - filled, COLUMN_GAP if filled else 0)
+        for column, span, alignment, line, width in cells:
+            room = max(sum(widths[column : column + span]) - COLUMN_GAP - width, 0)
+            blanks = max(sum(widths[:column]) + int(room * alignment) - filled, COLUMN_GAP if filled else 0)
             filled += blanks + width
             yield " " * blanks + line
 
     return "\n".join("".join(joined(cells)).rstrip(" ") for cells in grid)
 
 
-@dataclass
-class _List:
-    """The number of a list's next item, or ``None`` if its items have bullets."""
+def _spell(number: int, numbering: str) -> str:
+    """An item's number in digits, letters or Roman numerals. Digits stand in where the others have no sign."""
+    signs = ""
+    if numbering.endswith(("-alpha", "-latin")):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            signs = chr(ord("a") + letter) + signs
+    elif numbering.endswith("-roman") and 0 < number < 4000:
+        for numeral, value in NUMERALS.items():
+            times, number = divmod(number, value)
+            signs += numeral * times
+    return (signs.upper() if numbering.startswith("upper") else signs) or str(number)
+
 
-    number: int | None
+def _numbering(element: Element, style: Style, default: str) -> str:
+    declared = style.get("list-style", "inherit")
+    if declared in ("inherit", "initial", "inside", "outside", "revert", "unset", "url"):
+        return NUMBERINGS.get(element.attributes.get("type"), default)
+    return declared
 
-    def marker(self, item: Element) -> str:
+
+@dataclass
+class _List:
+    """How a list marks its items, the number of the next, and the step to the one after."""
+
+    numbering: str = "disc"
+    number: int = 1
+    step: int = 1
+
+    @classmethod
+    def of(cls, element: Element, style: Style) -> "_List":
+        """The list that an element opens."""
+        first, step = 1, 1
+        if "reversed" in element.attributes:
+            first, step = sum(isinstance(child, Element) and child.tag == "li" for child in element.children), -1
+        numbering = _numbering(element, style, "decimal" if element.tag == "ol" else "disc")
+        return cls(numbering, _number(element, "start", first), step)
+
+    def marker(self, item: Element, style: Style) -> str:
         """What stands before the next item."""
-        if self.number is None:
-            return "* "
-        self.number = _number(item, "value", self.number) + 1
-        return f"{self.number - 1}. "
+        number, numbering = _number(item, "value", self.number), _numbering(item, style, self.numbering)
+        self.number = number + self.step
+        if numbering == "none":
+            return ""
+        return "* " if numbering in BULLETS else f"{_spell(number, numbering)}. "
 
 
 @dataclass(frozen=True)
@@ -192,9 +200,9 @@ def _inner_setting(element: Element, style: Style, outer: _Setting) -> _Setting:
     if tag in PREFORMATTED or "white-space" in style:
         changes["is_preformatted"] = style.get("white-space", "pre").startswith(("pre", "break"))
     if tag in LISTS:
-        changes["open_list"] = _List(_number(element, "start", 1) if tag == "ol" else None)
+        changes["open_list"] = _List.of(element, style)
     elif tag == "li":
-        marker = (outer.open_list or _List(None)).marker(element)
+        marker = (outer.open_list or _List()).marker(element, style)
         outer.flow.marker = (outer.flow.marker + marker)[-DEEPEST_INDENT:]
         changes["indent"] = min(outer.indent + len(marker), DEEPEST_INDENT)
     elif tag in INDENTED:
@@ -206,7 +214,8 @@ def _inner_setting(element: Element, style: Style, outer: _Setting) -> _Setting:
         outer.table_rows.append([])
     elif tag in CELLS and outer.table_rows:
         changes |= {"flow": _Flow(), "indent": 0, "open_list": None, "table_rows": None}
-        outer.table_rows[-1].append((element, changes["flow"]))
+        alignment = ALIGNMENTS.get(style.get("text-align") or element.attributes.get("align", "").lower(), 0.0)
+        outer.table_rows[-1].append((element, changes["flow"], alignment))
     return replace(outer, **changes) if changes else outer
 
 
@@ -221,9 +230,13 @@ def _margin(tag: str, display: str, setting: _Setting) -> int:
     return int(tag in OWN_LINE or display in ("block", "flex", "grid", "list-item", "table-row"))
 
 
-def _lay_out(element: Element, outer: _Setting, rules: dict[str, Style]) -> Iterator[tuple[Element, _Setting]]:
+def _lay_out(element: Element, outer: _Setting, cascade: Cascade) -> Iterator[tuple[Element, _Setting, Cascade]]:
     """Write an element's texts, pausing for each child element to be laid out in its turn."""
-    tag, style, flow, children = element.tag, _style(element, rules), outer.flow, element.children
+    tag, flow, children = element.tag, outer.flow, element.children
+    style, cascade = cascade.enter(element)
+    if tag == "body":
+        # Pages hide their body only until a script has run.
+        style = {}
     if tag in NEVER_SHOWN or style.get("display") == "none":
         return
     if tag == "br":
@@ -238,7 +251,7 @@ def _lay_out(element: Element, outer: _Setting, rules: dict[str, Style]) -> Iter
     inner = _inner_setting(element, style, outer)
     for child in children:
         if not isinstance(child, str):
-            yield child, inner
+            yield child, inner, cascade
         elif inner.is_visible:
             (inner.flow.put_lines if inner.is_preformatted else inner.flow.put_words)(child, inner.indent)
     if tag == "table" and inner.table_rows:
@@ -252,11 +265,10 @@ def _lay_out(element: Element, outer: _Setting, rules: dict[str, Style]) -> Iter
 def render(markup: str) -> tuple[str | None, str]:
     """A page's title and visible text. The tree is walked with a list for a stack, so it may be of any depth."""
     page, flow = Page(markup), _Flow()
-    rules = _style_rules(page)
-    unfinished = [_lay_out(page.body, _Setting(flow), rules)]
+    unfinished = [_lay_out(page.body, _Setting(flow), Cascade.of(page.styles))]
     while unfinished:
         if child := next(unfinished[-1], None):
-            unfinished.append(_lay_out(*child, rules))
+            unfinished.append(_lay_out(*child))
         else:
             unfinished.pop()
     title = " ".join("".join(page.titles[0].children).split()) if page.titles else None
@@ -268,7 +280,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Paragraphs and headings are set apart by an empty line, list items are marked and indented, table cells
     are aligned in columns, and preformatted text stays as it is. Left out are scripts, styles, comments,
-    templates, closed dialogs and details, and whatever ``hidden``, ``display`` or ``visibility`` hides.
+    templates, closed dialogs and details, and whatever ``hidden``, ``display`` or ``visibility`` hides,
+    in an attribute or by the cascade of the page's own style sheets.
 
     A null page has a null text, a page without visible text an empty one, and a page without a title a null
     title. Broken markup never fails: open elements end with the page, and a tag that is cut off is dropped.
