@@ -44,6 +44,14 @@ NOTICES = {
     BSD + ENDORSEMENT + BSD: (["BSD-3-Clause", "BSD-2-Clause", "All-Rights-Reserved"], "permissive"),
     f"{MIT}{MIT_NOTICE} {MIT}{MIT_NOTICE}": (["MIT"], "permissive"),
     f"{MIT_NOTICE} {MIT}": (["MIT-0"], "permissive"),
+    "Example licenses this file to you under the Apache License, Version 2.0 (the 'License'). Unless agreed, software"
+    " distributed under the License comes without warranties.": (["Apache-2.0"], "permissive"),
+    "Use of this source code is governed by a BSD-style license.": (["BSD"], "permissive"),
+    "Released under the BSD 3-Clause License.": (["BSD-3-Clause"], "permissive"),
+    "Licensed under the Business Source License 1.1.": (["BUSL-1.1"], "restricted"),
+    "Released under the Example Community License.": (["Unknown"], "unknown"),
+    "SPDX-License-Identifier: LicenseRef-Example": (["Unknown"], "unknown"),
+    "Code is released under the MIT License. Art is licensed under our own terms.": (["MIT", "Unknown"], "unknown"),
     "This file is not licensed under the MIT License.": ([], None),
     "It was released under pressure. The MIT license is popular.": ([], None),
     "The study was published under a grant from MIT.": ([], None),

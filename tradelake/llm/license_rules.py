@@ -9,11 +9,14 @@ from typing import NamedTuple
 
 PROPRIETARY = "proprietary"
 RESTRICTED = "restricted"
+UNKNOWN = "unknown"
 COPYLEFT = "copyleft"
 PERMISSIVE = "permissive"
 PUBLIC_DOMAIN = "public-domain"
 # From the strictest terms to the freest. Reserved rights come last, as any licence beside them grants some.
-CATEGORIES = (RESTRICTED, COPYLEFT, PERMISSIVE, PUBLIC_DOMAIN, PROPRIETARY)
+CATEGORIES = (RESTRICTED, UNKNOWN, COPYLEFT, PERMISSIVE, PUBLIC_DOMAIN, PROPRIETARY)
+# A sentence that grants some licence. It goes by this identifier only if it has no other.
+UNKNOWN_GRANT = "unknown-grant"
 
 
 class Rule(NamedTuple):
@@ -28,10 +31,14 @@ class Rule(NamedTuple):
 KEYWORDS = ("licen", "right", "distribut", "permission", "software", "domain", "under", "derived")
 
 # The words that grant a licence, and a few more up to its name.
+_LICENSED = r"(?:licensed|licenses this \S+)(?: to you)?"
+_OFFERED = r"(?:released|distributed|published|available|provided|offered|modify it)"
 _GRANTED = (
-    r"(?<!not )(?:(?:licensed(?: to you)?|released|distributed|published|available|provided|offered|modify it) under"
+    rf"(?<!not )(?:(?:{_LICENSED}|{_OFFERED}) under"
     r"|(?:subject to|governed by)(?=(?: \S+){1,12} license)|license identifier|^license) (?:\S+ ){0,12}?"
 )
+# "Under", unless it only points back to a licence that was named before.
+_UNDER_ANOTHER = r"under (?!(?:the terms (?:and conditions )?of )?(?:the|this|that|such|the same) license\b)"
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _LATER = r"(?: 0)?(?:\+|(?: of the license)? or(?: at your option)?(?: any)? later)"
 
@@ -88,15 +95,26 @@ def _commons_names() -> dict[str, tuple[str, str]]:
 NAMES = {
     **_gnu_names(),
     **_commons_names(),
+    "BUSL-1.1": (RESTRICTED, r"(?:business source license|busl)\b"),
+    "Elastic-2.0": (RESTRICTED, "elastic" + _number("2.0")),
+    "SSPL-1.0": (RESTRICTED, r"(?:server side public license|sspl)\b"),
+    "CDDL-1.0": (COPYLEFT, "(?:common development and distribution|cddl)" + _number("1.0")),
+    "EUPL-1.2": (COPYLEFT, "(?:european union public|eupl)" + _number("1.2")),
+    "ODbL-1.0": (COPYLEFT, r"(?:open database license|odbl)\b"),
+    "OFL-1.1": (COPYLEFT, "(?:open font|ofl)" + _number("1.1")),
+    "MPL-1.1": (COPYLEFT, "(?:mozilla public|mpl)" + _number("1.1")),
     "MPL-2.0": (COPYLEFT, "(?:mozilla public|mpl)" + _number("2.0")),
     "EPL-1.0": (COPYLEFT, "(?:eclipse public|epl)" + _number("1.0")),
     "EPL-2.0": (COPYLEFT, "(?:eclipse public|epl)" + _number("2.0")),
     "Apache-2.0": (PERMISSIVE, "apache(?: software)?" + _number("2.0")),
+    "Artistic-2.0": (PERMISSIVE, "artistic" + _number("2.0")),
+    "0BSD": (PERMISSIVE, r"(?:0bsd|bsd zero clause|zero clause bsd)\b"),
+    "BSD": (PERMISSIVE, r"(?<=under |identifier |license |the |a )bsd\b(?! \S+ clause)"),
     "BSD-2-Clause": (PERMISSIVE, r"(?:bsd 2 clause|2 clause bsd|simplified bsd)\b"),
     "BSD-3-Clause": (PERMISSIVE, r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)\b"),
     "BSL-1.0": (PERMISSIVE, r"(?:boost software license|bsl 1 0)\b"),
     "ISC": (PERMISSIVE, r"(?:isc license|(?<=under |identifier |license |or |and )isc)\b"),
-    "MIT": (PERMISSIVE, r"(?:(?:mit|expat) license|(?<=under |identifier |license |or |and )mit)\b"),
+    "MIT": (PERMISSIVE, r"(?:(?:mit|expat)(?: style)? license|(?<=under |identifier |license |or |and )mit)\b"),
     "Zlib": (PERMISSIVE, r"(?:zlib license|(?<=under |identifier |license |or |and )zlib)\b"),
     "CC0-1.0": (PUBLIC_DOMAIN, r"(?:cc0|creative commons zero)\b"),
     "Unlicense": (PUBLIC_DOMAIN, r"unlicense\b"),
@@ -122,6 +140,10 @@ SENTENCES = {
     "public-domain": r"(?<!not )(?:released|placed|dedicated|work is|file is) (?:in|into|to) the public domain",
     "rights-reserved": r"all rights reserved",
     **{f"under-{license}": _GRANTED + name for license, (_, name) in NAMES.items()},
+    UNKNOWN_GRANT: (
+        rf"(?<!not )(?:spdx license identifier |{_LICENSED} {_UNDER_ANOTHER}"
+        rf"|{_OFFERED} {_UNDER_ANOTHER}(?:\S+ ){{1,12}}?license\b)"
+    ),
 }
 
 # In the order in which they are tried. A rule uses its sentences up, so it must stand before its own parts.
@@ -139,6 +161,7 @@ RULES = (
     Rule("GPL-3.0", COPYLEFT, ("gpl-3-title",)),
     Rule("Unlicense", PUBLIC_DOMAIN, ("unencumbered", "public-domain")),
     *(Rule(license, category, (f"under-{license}",)) for license, (category, _) in NAMES.items()),
+    Rule("Unknown", UNKNOWN, (UNKNOWN_GRANT,)),
     Rule("Public-Domain", PUBLIC_DOMAIN, ("public-domain",)),
     Rule("All-Rights-Reserved", PROPRIETARY, ("rights-reserved",)),
 )

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.license_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES, Rule
+from tradelake.llm.license_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES, UNKNOWN_GRANT, Rule
 
 # A sentence ends at an empty line, or at a stop before white space that does not close an abbreviation.
 SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.|\binc\.|\bltd\.|\bco\.|\be\.g\.|\bi\.e\.)[\"')]?\s|\n[ \t\r]*\n"
@@ -40,7 +40,8 @@ def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
     places = F.array(*(F.regexp_instr(sentence, F.lit(rf"\b{pattern}")) for pattern in known.values()))
     tried = F.arrays_zip(places.alias("place"), F.lit(list(known)).alias("identifier"))
     found = F.sort_array(F.filter(tried, lambda match: match["place"] > 0))
-    return F.regexp_replace(F.array_join(found["identifier"], " "), "^$", OTHER)
+    telling = F.regexp_replace(F.array_join(found["identifier"], " "), f"{UNKNOWN_GRANT} | {UNKNOWN_GRANT}", "")
+    return F.regexp_replace(telling, "^$", OTHER)
 
 
 def _sequence(text: Column, known: Mapping[str, str], keywords: Sequence[str]) -> Column:
@@ -83,6 +84,9 @@ def scan_licenses(
     Licences are listed once each, in the order of the rules. The category is that of the strictest; it is
     ``proprietary`` only where rights are reserved and no licence is given. A text without a licence, be it
     null or empty, has two empty lists and a null category. Repeated rows are all scanned.
+
+    A text that grants a licence which no rule knows has the licence ``Unknown``, so that it is not taken for
+    one without terms. Its category, ``unknown``, gives way only to ``restricted``.
     """
 
     def report(sequence: Column) -> Column:
