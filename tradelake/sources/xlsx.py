@@ -22,6 +22,7 @@ MAX_COLUMNS = 16_384
 XML_CHUNK_BYTES = 16 * 1024
 
 _SHARED_INDEX = re.compile(rb't="s"[^<>]*><v>(\d+)<')
+_FAR_COLUMN = re.compile(rb'<c r="([A-Z]{3,})\d')
 
 
 def _children(chunks: Iterable[bytes], container: str) -> Iterator[Element]:
@@ -63,17 +64,21 @@ def _rich_text(item: Element) -> str:
     return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
 
 
+def _column_index(letters: str) -> int:
+    """0 for ``A``, 26 for ``AA``."""
+    number = 0
+    for letter in letters:
+        number = number * 26 + int(letter, 36) - 9
+    if not 0 < number <= MAX_COLUMNS:
+        raise ValueError(f"no such column: {letters}")
+    return number - 1
+
+
 class _ColumnIndex(dict):
-    """0 for ``A``, 26 for ``AA``; each is worked out once."""
+    """Each ``_column_index``, worked out once."""
 
     def __missing__(self, letters: str) -> int:
-        number = 0
-        for letter in letters:
-            number = number * 26 + int(letter, 36) - 9
-        if not 0 < number <= MAX_COLUMNS:
-            raise ValueError(f"no such column: {letters}")
-        self[letters] = number - 1
-        return number - 1
+        return self.setdefault(letters, _column_index(letters))
 
 
 class Workbook:
@@ -105,10 +110,12 @@ class Workbook:
         return self._strings[index]
 
     def check(self, member: str) -> None:
-        """Fail if a sheet is cut off or malformed anywhere, or names a string that is not there. No row is built."""
+        """Fail if a sheet is cut off or malformed, or names a string or column that is not there. No row is built."""
         parser, highest, tail = XMLParser(target=object()), -1, b""
         for chunk in self._chunks(member):
             parser.feed(chunk)
+            for letters in set(_FAR_COLUMN.findall(tail + chunk)):
+                _column_index(letters.decode())
             highest, tail = max([highest, *map(int, _SHARED_INDEX.findall(tail + chunk))]), chunk[-100:]
         parser.close()
         if highest >= 0:
