@@ -173,7 +173,11 @@ def test_losing_the_index_does_not_double_any_line(lake):
     assert_same_rows(lake.month_totals.read(), [("202501", 3.0)])
 
 
-@pytest.mark.parametrize("fault", ["<row><c>", '<row><c t="s"><v>99</v></c></row>'], ids=["cut", "no such string"])
+@pytest.mark.parametrize(
+    "fault",
+    ["<row><c>", '<row><c t="s"><v>99</v></c></row>', '<row><c r="ZZZ9"><v>1</v></c></row>'],
+    ids=["cut", "no such string", "no such column"],
+)
 def test_a_sheet_that_breaks_late_makes_its_workbook_unreadable_for_every_job(spark, lake, fault):
     row = "<row><c><v>1</v></c></row>"
     put(lake.landing, {JANUARY: raw_workbook({"Sound": row, "Broken": row * 1800 + fault})})
@@ -200,6 +204,18 @@ def test_a_run_and_a_rebuild_keep_the_lines_that_came_from_rows(spark, lake):
     assert outcome(lake) == (206, []) and lake.read_record(gold.SUMMARY_RECORD) == {"rows_silver": 4}
 
 
+def test_a_file_that_rows_replaced_stays_out_until_it_is_corrected(spark, lake):
+    put(lake.landing, {JANUARY: workbook(sheet("100"))})
+    run.run_lake(lake)
+    silver.load_lines(lake, lines(spark, {"fob": "1"}, {"fob": "2"}))
+    run.run_stage(lake, run.SILVER)
+    assert run.run_lake(lake) == ["202501"] and outcome(lake) == (3, ["superseded"])
+    assert run.run_lake(lake) == []
+    put(lake.landing, {JANUARY: workbook(sheet("200"))})
+    run.run_lake(lake, by_checksum=True)
+    assert outcome(lake) == (203, [])
+
+
 AS_TEXT = JANUARY.replace("xlsx", "csv")
 TEXT, WORKBOOK, BROKEN = {AS_TEXT: delimited("7")}, {JANUARY: workbook(sheet("8"))}, {JANUARY: b"<html>"}
 

@@ -64,6 +64,25 @@ def loaded_files(lake: Lake) -> Table:
     return lake.table("metadata/loaded_files", schema)
 
 
+def superseded_files(lake: Lake) -> Table:
+    """The ``loaded_files`` whose month a table of rows has replaced since."""
+    return lake.table("metadata/superseded_files", loaded_files(lake).schema)
+
+
+def supersede(lake: Lake, months: Sequence[str]) -> None:
+    """Note that the files loaded so far no longer speak for these months."""
+    if loaded_files(lake).exists():
+        superseded_files(lake).append(loaded_files(lake).read().where(F.col(MONTH).isin(*months)).hint("rebalance"))
+
+
+def without_superseded(lake: Lake, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed files that still count, and a reject for each of the others. A file that changes counts again."""
+    superseded = superseded_files(lake).read()
+    current, outdated = (files.join(never_broadcast(superseded), superseded.columns, how) for how in ("anti", "semi"))
+    verdict = {"row_no": F.lit(0).cast("bigint"), "reason": F.lit("superseded")}
+    return current, outdated.select("file_path", MONTH).withColumns(verdict)
+
+
 def list_bronze(lake: Lake, months: Sequence[str]) -> DataFrame:
     """The listing of bronze months, with each file's ``file_path`` in the lake, its month and its ``extension``."""
     file_path = F.substring_index("path", "/", -3)

@@ -75,18 +75,27 @@ def record_months(lake: Lake, months: Sequence[str]) -> dict[str, int]:
 
 
 def load_lines(lake: Lake, lines: DataFrame, months: Iterable[str] | None = None) -> dict[str, int]:
-    """Replace silver months, by default all that ``lines`` has, from a table of bronze rows."""
+    """Replace silver months, by default all that ``lines`` has, from a table of bronze rows.
+
+    The files that these months were loaded from stay in bronze, but no later load brings their lines back.
+    """
     wanted = None if months is None else checked_months(months)
     lines = conform(lines)
     arranged, found = arrange_by_month(lines if wanted is None else lines.where(F.col(MONTH).isin(wanted)))
     months = wanted or checked_months(found)
     lake.silver.without_shuffle().replace_months(to_silver(arranged), months)
+    bronze.supersede(lake, months)
     return record_months(lake, months)
 
 
+def _entries(files: DataFrame) -> DataFrame:
+    """Listed bronze files as rows of ``loaded_files``."""
+    return files.drop("path", "extension").hint("rebalance")
+
+
 @contextmanager
-def _decoded(lake: Lake, files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
-    """The silver lines of listed bronze files, their rejects, and their entries for ``loaded_files``.
+def _decoded(lake: Lake, files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The silver lines of listed bronze files, and their rejects.
 
     Every named extra column becomes a column of its own. Those without a name count only in the fingerprint.
     """
@@ -95,7 +104,7 @@ def _decoded(lake: Lake, files: DataFrame) -> Iterator[tuple[DataFrame, DataFram
         rejects, counts, extra_names = bronze.inspect_records(matched)
         extras = {stored_name(name): F.col(EXTRA_COLUMNS)[name] for name in extra_names}
         lines = to_silver(bronze.lines_of(matched)).withColumns(extras).drop(EXTRA_COLUMNS)
-        yield lines, rejects, files.drop("path", "extension").hint("rebalance")
+        yield lines, rejects
     if counts:
         log.warning("bronze files and records were set aside: %s; see %s", counts, bronze.rejected_records(lake).path)
 
@@ -103,7 +112,7 @@ def _decoded(lake: Lake, files: DataFrame) -> Iterator[tuple[DataFrame, DataFram
 def load_bronze_months(lake: Lake, months: Iterable[str] | None = None) -> dict[str, int]:
     """Replace what silver months, by default all, hold from files by what is in their bronze folders.
 
-    Lines that came from a table of rows are in no folder, and stay.
+    Lines that came from a table of rows are in no folder, and stay. The files that they replaced are reported.
     """
     available = lake.bronze_months()
     months = available if months is None else checked_months(months)
@@ -117,24 +126,28 @@ def load_bronze_months(lake: Lake, months: Iterable[str] | None = None) -> dict[
         else:
             lake.silver.rewrite(lines.unionByName(from_rows, allowMissingColumns=True), months)
 
-    with _decoded(lake, bronze.list_bronze(lake, months)) as (lines, rejects, entries):
+    files = bronze.list_bronze(lake, months)
+    current, superseded = bronze.without_superseded(lake, files)
+    with _decoded(lake, current) as (lines, rejects):
+        rejects = rejects.unionByName(superseded, allowMissingColumns=True)
         concurrently(
             lake.spark,
             lambda: write(lines),
             lambda: bronze.rejected_records(lake).replace_months(rejects, months),
         )
-    loaded.rewrite(loaded.read().where(~F.col(MONTH).isin(months)).unionByName(entries))
+    loaded.rewrite(loaded.read().where(~F.col(MONTH).isin(months)).unionByName(_entries(files)))
     return record_months(lake, months)
 
 
 def append_bronze_files(lake: Lake, files: DataFrame, months: Sequence[str]) -> dict[str, int]:
     """Add the lines of those listed bronze files that belong to ``months``. Silver must not hold them yet."""
-    with _decoded(lake, files.where(F.col(MONTH).isin(*months))) as (lines, rejects, entries):
+    files = files.where(F.col(MONTH).isin(*months))
+    with _decoded(lake, files) as (lines, rejects):
         concurrently(
             lake.spark,
             lambda: lake.silver.without_shuffle().append(lines),
             lambda: bronze.rejected_records(lake).append(rejects),
-            lambda: bronze.loaded_files(lake).append(entries),
+            lambda: bronze.loaded_files(lake).append(_entries(files)),
         )
     return record_months(lake, months)
 
