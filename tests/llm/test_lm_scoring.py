@@ -11,7 +11,7 @@ import pytest
 from tests.llm.helpers import ODD_TEXTS, prose, table, with_clashes
 from tradelake.llm.lm_scoring import ENDINGS, OWN_SYMBOLS, score_documents, train_masked_model, word_keys
 from tradelake.llm.queries import document_likelihoods
-from tradelake.llm.window_network import EDGE, NEIGHBOURS, PARAMETERS, SYMBOLS, WindowNetwork
+from tradelake.llm.window_network import EDGE, NEIGHBOURS, PARAMETERS, SIDE, SYMBOLS, WindowNetwork
 
 SETTINGS = {"mask_rate": 1, "phases": 2, "batch_size": 64, "shard_windows": 4000, "most_frequent_words": 400}
 
@@ -45,6 +45,29 @@ def test_probabilities_of_all_symbols_add_up_to_one(network):
     assert np.exp(network.log_probabilities(windows, batch_size=100)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_words_have_equal_keys_only_if_they_are_equal():
+    stems = ["abcdefghi" * 5, "abcdefghj" * 5, "\0" * 12, "é" * 9]
+    words = [stem[:size] + ending for stem in stems for size in range(46) for ending in ("a", "A", "b")]
+    texts = [*ODD_TEXTS, " \t".join(words), "x", " ".join(reversed(words))]
+    tokens = [(text or "").encode().lower().split() for text in texts]
+    keys, offsets = word_keys(pa.array(texts, pa.string()))
+    assert np.diff(offsets).tolist() == list(map(len, tokens))
+    tokens = [token for some in tokens for token in some]
+    assert len(set(zip(tokens, keys))) == len(set(tokens)) == len(set(keys))
+
+
+def test_batched_probabilities_equal_those_of_single_windows(network):
+    def plainly(window: np.ndarray) -> float:
+        vectors = (network.embeddings[place * (SYMBOLS + 1) + symbol] for place, symbol in enumerate(window[:-1]))
+        hidden, (member, group) = sum(vectors).astype(float).clip(0), divmod(window[-1], SIDE)
+        groups = np.exp(hidden @ network.group_weights + network.group_biases)
+        members = np.exp(hidden @ network.member_weights[group] + network.member_biases[group])
+        return math.log(groups[group] / groups.sum() * members[member] / members.sum())
+
+    windows = np.random.default_rng(3).integers(0, SYMBOLS, (500, 5)).astype(np.int16)
+    assert network.log_probabilities(windows, batch_size=7) == pytest.approx(list(map(plainly, windows)), abs=1e-4)
+
+
 def test_the_gradient_is_the_slope_of_the_loss(network):
     windows = np.random.default_rng(2).integers(0, 70, (6, 5)).astype(np.int16)
     gradient = network.gradient(windows)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.batches import as_binaries, as_lists, computed_columns, ranges, slices_of, sum_runs
 from tradelake.llm.window_network import NEIGHBOURS, SYMBOLS, WindowNetwork, windows_of
-from tradelake.llm.words import PRIME_1, WHITESPACE, scramble, split_words
+from tradelake.llm.words import PRIME_1, WHITESPACE, hash_words, locate_words, scramble
 from tradelake.operators.joins import ROWS_PER_TASK, hot_keys, never_broadcast, salted_join
 from tradelake.operators.lineage import materialize, scratch_folder
 
@@ -44,10 +44,10 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A key is the word's hash, but for its lowest byte, which stands for the word's last two bytes.
     """
-    words = split_words(texts, WHITESPACE)
-    data, ends = np.frombuffer(words.data, np.uint8), words.starts[1:] - 1
-    endings = data[ends - 2] * np.uint8(37) + data[ends - 1]
-    return words.hashes(np.arange(len(ends)), 1).view(np.int64) & -ENDINGS | endings, words.offsets
+    data, starts, ends, offsets = locate_words(texts, WHITESPACE)
+    codes = np.frombuffer(data, np.uint8)
+    endings = codes.take(ends - 2) * np.uint8(37) + codes.take(ends - 1)
+    return hash_words(data, starts, ends).view(np.int64) & -ENDINGS | endings, offsets
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """The ``count`` of every ``word`` key in a column of texts."""
 
     def counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(pa.chunked_array(keys, pa.int64()).value_counts().flatten(), ["word", "count"])
+        return pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["word", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, size = [], 0
@@ -91,7 +91,8 @@ def count_words(texts: DataFrame) -> DataFrame:
             if (size := size + len(keys[-1])) >= COUNT_TOKENS:
                 yield counted(keys)
                 keys, size = [], 0
-        yield counted(keys)
+        if keys:
+            yield counted(keys)
 
     return texts.mapInArrow(count, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 

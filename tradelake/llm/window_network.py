@@ -27,6 +27,8 @@ SHAPES = {
 }
 PARAMETER_ENDS = np.cumsum([np.prod(shape) for shape in SHAPES.values()])
 PARAMETERS = int(PARAMETER_ENDS[-1])
+# The embeddings' values, numbered through in twos.
+EMBEDDING_PAIRS = np.arange(PARAMETER_ENDS[0] // 2).reshape(-1, HIDDEN // 2)
 
 
 def windows_of(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -60,13 +62,37 @@ class WindowNetwork:
         network.member_biases[:] = np.log(counts / counts.sum(axis=1, keepdims=True))
         return network
 
-    def log_probabilities(self, windows: np.ndarray, batch_size: int = 4096) -> np.ndarray:
-        """The natural logarithm of the probability of each window's last symbol, given the others."""
-        results = np.empty(len(windows), np.float32)
-        for start in range(0, len(windows), batch_size):
-            batch = _Batch(self, windows[start : start + batch_size])
-            steps = (odds[batch.rows, answers] / totals for odds, totals, answers in batch.softmaxes)
-            results[start + batch.order] = sum(map(np.log, steps))
+    def hidden_layer(self, inputs: np.ndarray) -> np.ndarray:
+        """The hidden values of each window, from its rows of the embeddings."""
+        hidden = self.embeddings.take(inputs[0], axis=0)
+        for rows in inputs[1:]:
+            hidden += self.embeddings.take(rows, axis=0)
+        return np.maximum(hidden, np.zeros_like(hidden), out=hidden)
+
+    def log_probabilities(self, windows: np.ndarray, batch_size: int = 1024) -> np.ndarray:
+        """The natural logarithm of the probability of each window's last symbol, given the others.
+
+        Windows of one group get the logits of both steps from one product, in batches that stay in the cache.
+        The biases are never added to all logits: they weigh the sums of the exponentials instead.
+        """
+        if not len(windows):
+            return np.empty(0, np.float32)
+        order, inputs, _, members, group_offsets = _by_group(windows)
+        chosen, totals = np.empty(len(windows), np.float32), np.empty((len(windows), 2), np.float32)
+        bias_odds, member_starts = np.zeros((2 * SIDE, 2), np.float32), np.arange(batch_size) * 2 * SIDE + SIDE
+        bias_odds[:SIDE, 0] = np.exp(self.group_biases)
+        for group, (start, stop) in enumerate(pairwise(group_offsets)):
+            weights = np.hstack([self.group_weights, self.member_weights[group]])
+            bias_odds[SIDE:, 1] = np.exp(self.member_biases[group])
+            chosen[start:stop] = self.group_biases[group] + self.member_biases[group].take(members[start:stop])
+            for first in range(start, stop, batch_size):
+                rows = slice(first, min(first + batch_size, stop))
+                logits = self.hidden_layer(inputs[:, rows]) @ weights
+                logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits)
+                chosen[rows] += logits[:, group] + logits.take(member_starts[: len(logits)] + members[rows])
+                np.matmul(np.exp(logits, out=logits), bias_odds, out=totals[rows])
+        results = np.empty_like(chosen)
+        results[order] = chosen - np.add(*np.log(totals).T)
         return results
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
@@ -77,46 +103,51 @@ class WindowNetwork:
             odds[batch.rows, answers] -= 1
         (group_errors, *_), (member_errors, *_) = batch.softmaxes
         gradient.group_weights[:] = batch.hidden.T @ group_errors
-        gradient.group_biases[:] = group_errors.sum(axis=0)
-        hidden_errors = group_errors @ self.group_weights.T
+        ones, from_members = np.ones(len(windows), np.float32), np.empty_like(batch.hidden)
+        gradient.group_biases[:] = ones @ group_errors
         for group, rows in batch.groups():
-            gradient.member_weights[group] = batch.hidden[rows].T @ member_errors[rows]
-            gradient.member_biases[group] = member_errors[rows].sum(axis=0)
-            hidden_errors[rows] += member_errors[rows] @ self.member_weights[group].T
-        hidden_errors *= batch.hidden > 0
-        cells = np.concatenate(batch.inputs)[:, None] * HIDDEN + np.arange(HIDDEN)
-        errors = np.tile(hidden_errors.astype(np.float64).ravel(), len(NEIGHBOURS))
-        gradient.embeddings.ravel()[:] = np.bincount(cells.ravel(), errors, gradient.embeddings.size)
+            errors = member_errors[rows]
+            batch.hidden[rows].T.dot(errors, out=gradient.member_weights[group])
+            ones[rows].dot(errors, out=gradient.member_biases[group])
+            errors.dot(self.member_weights[group].T, out=from_members[rows])
+        hidden_errors = (group_errors @ self.group_weights.T + from_members) * (batch.hidden > 0)
+        # Seen as complex numbers, two values are scattered at the price of one.
+        sums, pairs = (values.ravel().view(np.complex64) for values in (gradient.embeddings, hidden_errors))
+        for inputs in batch.inputs:
+            np.add.at(sums, EMBEDDING_PAIRS.take(inputs, axis=0).ravel(), pairs)
         return gradient.parameters
 
     def train(self, windows: np.ndarray, learning_rate: float, batch_size: int) -> None:
         """One pass of AdaGrad over the windows, in their order."""
-        squares = np.ones(PARAMETERS, np.float32)
+        squares, scratch = np.ones(PARAMETERS, np.float32), np.empty(PARAMETERS, np.float32)
         for start in range(0, len(windows), batch_size):
             gradient = self.gradient(windows[start : start + batch_size])
-            squares += gradient * gradient
-            self.parameters -= learning_rate * gradient / np.sqrt(squares)
+            squares += np.square(gradient, out=scratch)
+            gradient *= learning_rate
+            self.parameters -= np.divide(gradient, np.sqrt(squares, out=scratch), out=scratch)
+
+
+def _by_group(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Sort windows by group: the order, their rows of the embeddings, groups and members, and the groups' offsets."""
+    order = np.argsort(windows[:, -1].astype(np.uint8) & SIDE - 1, kind="stable")
+    symbols = windows.take(order, axis=0).T.astype(np.int64, order="C")
+    inputs, groups, members = symbols[:-1], symbols[-1] & SIDE - 1, symbols[-1] // SIDE
+    inputs += np.arange(len(NEIGHBOURS))[:, None] * (SYMBOLS + 1)
+    return order, inputs, groups, members, np.searchsorted(groups, np.arange(SIDE + 1)).tolist()
 
 
 class _Batch:
-    """The forward pass over windows, which are sorted by group so that each group takes one matrix product."""
+    """The forward pass of training, over windows sorted by group so that each group takes one matrix product."""
 
     def __init__(self, network: WindowNetwork, windows: np.ndarray):
-        self.order = np.argsort(windows[:, -1] % SIDE, kind="stable")
-        *neighbours, targets = windows.take(self.order, axis=0).T.astype(np.int64, order="C")
-        members, groups = np.divmod(targets, SIDE)
-        self.rows, self._group_offsets = np.arange(len(windows)), np.searchsorted(groups, np.arange(SIDE + 1)).tolist()
-
-        self.inputs = [symbols + place * (SYMBOLS + 1) for place, symbols in enumerate(neighbours)]
-        self.hidden = network.embeddings.take(self.inputs[0], axis=0)
-        for inputs in self.inputs[1:]:
-            self.hidden += network.embeddings.take(inputs, axis=0)
-        np.maximum(self.hidden, 0, out=self.hidden)
+        _, self.inputs, groups, members, self._group_offsets = _by_group(windows)
+        self.rows, self.hidden = np.arange(len(windows)), network.hidden_layer(self.inputs)
 
         group_logits = self.hidden @ network.group_weights + network.group_biases
-        member_logits = network.member_biases.take(groups, axis=0)
+        member_logits = np.empty_like(group_logits)
         for group, rows in self.groups():
-            member_logits[rows] += self.hidden[rows] @ network.member_weights[group]
+            self.hidden[rows].dot(network.member_weights[group], out=member_logits[rows])
+        member_logits += network.member_biases.take(groups, axis=0)
         self.softmaxes = (*_softmax(group_logits), groups), (*_softmax(member_logits), members)
 
     def groups(self) -> Iterator[tuple[int, slice]]:

@@ -56,13 +56,17 @@ def _absorb(state: np.ndarray, lane: np.ndarray, width: int) -> np.ndarray:
     return _rotate(state ^ (lane & 0xFF) * PRIME_5, 11) * PRIME_1
 
 
+def _lanes(data: bytes) -> np.ndarray:
+    """The eight bytes from each place of the data on, as a number."""
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+
+
 def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The unsigned XXH64 of each ``data[start:end]``, which has the bits of Spark's ``xxhash64`` of that text.
 
     Ranges shorter than a stripe, as nearly all shingles are, are hashed side by side.
     """
-    lanes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
-    lengths = ends - starts
+    lanes, lengths = _lanes(data), ends - starts
     state = lengths.astype(np.uint64) + (SEED + PRIME_5)
     for width, steps, done in ((8, lengths >> 3 & 3, 0), (4, lengths >> 2 & 1, ~7), (1, lengths & 3, ~3)):
         first = starts + (lengths & done)
@@ -76,6 +80,15 @@ def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return hashes
 
 
+def hash_words(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Like ``hash_ranges`` where Spark need not agree: a word of up to eight bytes is just scrambled as one number."""
+    lengths = (ends - starts).view(np.uint64)
+    hashes = scramble((_lanes(data)[starts] << 64 - 8 * np.minimum(lengths, 8)) + lengths * PRIME_5)
+    long = np.flatnonzero(lengths > 8)
+    hashes[long] = hash_ranges(data, starts[long], ends[long])
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, numbered through.
@@ -107,14 +120,31 @@ class Words:
         return pa.array([self.data[start : end - 1].decode(errors="replace") for start, end in spans], pa.string())
 
 
-def split_words(texts: pa.Array, separators: bytes) -> Words:
-    """Lower-case A to Z and split at ASCII ``separators``, of which the space is always one. Null has no words."""
+def _spaced(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray]:
+    """All texts' bytes with A to Z in lower case, spaces for separators and one after each text; and their offsets."""
     blanks = b" " * len(separators)
     table = bytes.maketrans(string.ascii_uppercase.encode() + separators, string.ascii_lowercase.encode() + blanks)
     data, offsets = text_bytes(texts)
-    data = np.frombuffer(np.insert(data, offsets[1:], SPACE).tobytes().translate(table), np.uint8)
+    return np.insert(data, offsets[1:], SPACE).tobytes().translate(table), offsets_of(np.diff(offsets) + 1)
+
+
+def locate_words(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of ``split_words`` where they lie: bytes, the words' starts and ends in them, and the texts' offsets.
+
+    Nothing is moved, which is cheaper where words are wanted singly and not as shingles.
+    """
+    data, offsets = _spaced(texts, separators)
+    edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != SPACE, prepend=False))
+    starts, ends = np.ascontiguousarray(edges.reshape(-1, 2).T)
+    return data, starts, ends, np.searchsorted(starts, offsets)
+
+
+def split_words(texts: pa.Array, separators: bytes) -> Words:
+    """Lower-case A to Z and split at ASCII ``separators``, of which the space is always one. Null has no words."""
+    data, offsets = _spaced(texts, separators)
+    data = np.frombuffer(data, np.uint8)
     in_word = data != SPACE
     closes_word = np.concatenate([[False], in_word[:-1] & ~in_word[1:]])
-    first_words = np.searchsorted(np.flatnonzero(closes_word), offsets_of(np.diff(offsets) + 1))
+    first_words = np.searchsorted(np.flatnonzero(closes_word), offsets)
     data = data[in_word | closes_word]
     return Words(data.tobytes(), np.concatenate([[0], np.flatnonzero(data == SPACE) + 1]), first_words)
