@@ -14,6 +14,10 @@ PAGES = {
     "inline": ("<p> a <b>bo</b>ld\n\t<i> x </i> y </p>", "a bold x y"),
     "breaks": ("a<br>b<br/><br>c</br>d<br><p>e", "a\nb\n\nc\nd\n\ne"),
     "unclosed inline": ("<p><b>a<br><p>b</p></b>c", "a\n\nb\n\nc"),
+    "misnested": ("<a hidden><div>no</a>one</div>two", "one\ntwo"),
+    "misnested twice": ("<b>a<ul><li>b</b> c<li>d</ul>e", "a\n\n* b c\n* d\n\ne"),
+    "misnested in a cell": ("<b hidden><table><td>no</b>no</table></b>yes", "yes"),
+    "row groups": ("<table><tfoot><tr><td>sum<tbody><tr><td>1<thead><tr><td>n</table>", "n\n1\nsum"),
     "stray ends": ("a</div>b</p>c</td></table>d", "ab\n\ncd"),
     "entities": ("&copy; a&nbsp;&nbsp;b &amp &lt;p&gt; &#233;&#x41; &am", "© a  b & <p> éA &am"),
     "huge entity": ("&#" + "9" * 5000 + ";&#000000000065;", "\N{REPLACEMENT CHARACTER}A"),

@@ -22,6 +22,8 @@ OWN_LINE = BLOCKS | names("caption optgroup option textarea")
 PREFORMATTED = names("listing pre textarea xmp")
 LISTS = names("dir menu ol ul")
 INDENTED = names("blockquote dd")
+# A table's head is shown before all its other rows and its foot after them, wherever they are written.
+ROW_GROUP_ORDER = {"thead": -1, "tfoot": 1}
 
 # The ways to number a list, by their ``type`` attribute and their name in CSS; and the Roman numerals.
 NUMBERINGS = {"1": "decimal", "a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
@@ -245,6 +247,8 @@ def _lay_out(element: Element, outer: _Setting, cascade: Cascade) -> Iterator[tu
         children = [f" {element.attributes.get('value', '')} "]
     elif tag == "details" and "open" not in element.attributes:
         children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
+    elif tag == "table":
+        children = sorted(children, key=lambda part: 0 if isinstance(part, str) else ROW_GROUP_ORDER.get(part.tag, 0))
 
     margin, earlier_marker = _margin(tag, style.get("display", ""), outer), flow.marker
     flow.part(margin)

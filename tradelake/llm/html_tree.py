@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 
 def names(text: str) -> frozenset[str]:
@@ -24,6 +25,9 @@ CELLS = names("td th")
 ROW_GROUPS = names("tbody tfoot thead")
 TABLE_PARTS = CELLS | ROW_GROUPS | names("caption col colgroup tr")
 FOREIGN = names("math svg")
+FORMATTING = names("a b big code em font i nobr s small strike strong tt u")
+# Like the standard, give up mending an end tag that has more than this many open elements inside it.
+DEEPEST_MISNESTING = 8
 
 # An open element is closed only if none of these was opened after it.
 SCOPE = names("applet caption marquee object table td template th")
@@ -168,5 +172,17 @@ class Page:
             self._close((tag,), TABLE_SCOPE)
         elif tag in INLINE_SCOPE or tag in ("button", "select", "audio", "canvas", "video"):
             self._close(HEADINGS if tag in HEADINGS else (tag,), ITEM_SCOPE if tag == "li" else SCOPE)
-        else:
-            self._close((tag,), INLINE_SCOPE)
+        elif not self._close((tag,), INLINE_SCOPE) and tag in FORMATTING:
+            self._end_around_blocks(tag)
+
+    def _end_around_blocks(self, tag: str) -> None:
+        """End a formatting element while blocks are open in it: ``<b><p>x</b>y`` becomes ``<p><b>x</b>y``."""
+        depth = self._depth((tag,))
+        if depth <= self._depth(SCOPE) or len(self._open) - 1 - depth > DEEPEST_MISNESTING:
+            return
+        attributes = self._open[depth].attributes
+        blocks = [parent.children.pop() for parent, child in pairwise(self._open[depth:]) if child.tag in BLOCKS]
+        self._pop_to(depth)
+        for block in blocks:
+            block.children = [Element(tag, attributes, block.children)]
+            self._push(block)
