@@ -3,12 +3,13 @@
 import json
 from datetime import UTC, datetime, timedelta
 from hashlib import sha256
+from unittest.mock import Mock
 
 import pytest
 
 from tests.builders import HEADER, delimited, file_times, lines, local, parquet, put, raw_workbook, sheet, workbook
 from tests.comparison import assert_same_rows
-from tradelake.jobs import bronze, conversion, discovery, gold, run, silver
+from tradelake.jobs import bronze, conversion, deliveries, discovery, gold, run, silver
 from tradelake.jobs.ingest import rejected_names
 from tradelake.sources import workbooks
 from tradelake.sources.folders import read_files
@@ -216,6 +217,17 @@ def test_a_file_that_rows_replaced_stays_out_until_it_is_corrected(spark, lake):
     assert outcome(lake) == (203, [])
 
 
+def test_a_delivery_that_is_stopped_and_repeated_keeps_the_replaced_files_out(spark, lake, monkeypatch):
+    put(f"{lake.bronze}/202501", {"a.csv": delimited("100")})
+    silver.load_bronze_months(lake)
+    delivered = lines(spark, {"fob": "1", "delivery_no": 1})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(bronze, "supersede", Mock(side_effect=InterruptedError))
+        deliveries.apply_deliveries(lake, delivered)
+    deliveries.apply_deliveries(lake, delivered)
+    assert silver.load_bronze_months(lake) == {"202501": 1}
+
+
 AS_TEXT = JANUARY.replace("xlsx", "csv")
 TEXT, WORKBOOK, BROKEN = {AS_TEXT: delimited("7")}, {JANUARY: workbook(sheet("8"))}, {JANUARY: b"<html>"}
 

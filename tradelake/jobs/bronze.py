@@ -70,9 +70,10 @@ def superseded_files(lake: Lake) -> Table:
 
 
 def supersede(lake: Lake, months: Sequence[str]) -> None:
-    """Note that the files loaded so far no longer speak for these months."""
+    """Note that the files loaded so far no longer speak for these months. Doing it twice notes nothing more."""
     if loaded_files(lake).exists():
-        superseded_files(lake).append(loaded_files(lake).read().where(F.col(MONTH).isin(*months)).hint("rebalance"))
+        files, noted = loaded_files(lake).read().where(F.col(MONTH).isin(*months)), superseded_files(lake)
+        noted.append(files.join(never_broadcast(noted.read()), files.columns, "anti").hint("rebalance"))
 
 
 def without_superseded(lake: Lake, files: DataFrame) -> tuple[DataFrame, DataFrame]:

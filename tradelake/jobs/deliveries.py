@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.arithmetic import exact_sum
+from tradelake.jobs.bronze import loaded_files, supersede
 from tradelake.jobs.gold import build_gold
 from tradelake.jobs.silver import append_missing_lines, each_id_once, load_lines, record_months, to_silver
 from tradelake.lake import Lake, checked_months
@@ -19,6 +20,14 @@ def _delivery_numbers(lines: DataFrame) -> dict[str, int]:
     return dict(lines.groupBy(MONTH).agg(F.coalesce(F.max("delivery_no"), F.lit(0))).collect())
 
 
+def _finish_replacing(lake: Lake, months: list[str]) -> None:
+    """Supersede the files of delivered months that hold none of their lines, in case a stop came before that step."""
+    if loaded_files(lake).exists():
+        with_files = collect_months(lake.silver.read(months).where(F.col("file_path").isNotNull()))
+        if replaced := sorted(set(months).difference(with_files)):
+            supersede(lake, replaced)
+
+
 def apply_deliveries(lake: Lake, delivered: DataFrame) -> list[str]:
     """Bring silver to each month's highest ``delivery_no``; return the months that may have changed.
 
@@ -34,6 +43,7 @@ def apply_deliveries(lake: Lake, delivered: DataFrame) -> list[str]:
     if newer:
         load_lines(lake, each_id_once(delivered.where(is_newest & F.col(MONTH).isin(newer))), newer)
     if continued:
+        _finish_replacing(lake, continued)
         append_missing_lines(lake, delivered.where(is_newest & F.col(MONTH).isin(continued)))
     return sorted(newer + continued)
 
