@@ -54,7 +54,7 @@ def many_partitions(configure):
 
 @pytest.fixture
 def work(spark):
-    """Count the records that Spark's tasks read, shuffle and write during a block."""
+    """Count the records that Spark's tasks read, shuffle and write during a block, and the bytes they use."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def last_job() -> int:
@@ -69,6 +69,7 @@ def work(spark):
         stages = {stage for job in range(first, last_job()) for stage in tracker.getJobInfo(job).stageIds}
         for stage in map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)):
             done.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+            done.update(shuffled_bytes=stage.shuffleWriteBytes(), buffered_bytes=stage.peakExecutionMemory())
 
     return measure
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tradelake.lake import COMPANY_SCHEMA, Lake, checked_months
 from tradelake.operators.joins import join_null_safe, lookup, lookup_by_month
 from tradelake.operators.lineage import materialize
+from tradelake.operators.sieves import Sieve, repeated
 from tradelake.schema import EXPORTER_ID, EXPORTER_NAME, MONTH, SILVER_SCHEMA, line_key
 from tradelake.sources.tables import MonthlyTable, Table
 
@@ -20,35 +21,36 @@ def unique_lines(lake: Lake) -> MonthlyTable:
     return lake.line_table("silver_unique", f"{SILVER_SCHEMA}, copy_count bigint, month_count bigint")
 
 
-def _copies(arrivals: DataFrame) -> DataFrame:
+def _copies(lines: DataFrame) -> DataFrame:
     """Each ``_arrival`` of a ``_digest`` that repeats: whether it is the first, and the numbers of lines and months.
 
     Few lines repeat, so counting by eight bytes of the fingerprint first spares the rest a costlier aggregate.
     """
-    arrivals = arrivals.withColumn("short_hash", F.xxhash64("_digest"))
-    repeated = arrivals.groupBy("short_hash").count().where(F.col("count") > 1).drop("count")
-    suspects = lookup(arrivals, repeated, ["short_hash"], "left_semi").drop("short_hash")
+    short_hash = F.xxhash64("row_hash")
+    sieve = Sieve.of(repeated(lines.select(short_hash.alias("hash"))))
+    suspects = materialize(sieve.caught(lines, short_hash).select(MONTH, "_digest", "_arrival"))
     sets = suspects.groupBy("_digest").agg(
         F.min("_arrival").alias("first"),
         F.count("*").alias("copy_count"),
         F.size(F.collect_set(MONTH)).cast("bigint").alias("month_count"),
     )
-    copies = lookup(suspects.distinct(), sets, ["_digest"])
+    copies = lookup(suspects.distinct(), sets.where(F.col("copy_count") > 1), ["_digest"])
     return copies.withColumn("_is_first", F.col("_arrival") == F.col("first")).drop("first")
 
 
 def dedupe_lines(lake: Lake, silver: DataFrame) -> DataFrame:
     """Write and return, with all its columns, the first arrival of every set of equal lines, within or across months.
 
-    The lines are read twice: for their narrow keys, on which all is decided, and to be written.
+    The lines are read for short hashes, then for the narrow keys of those that may repeat, on which all is
+    decided, and last to be written. So only the hashes and the suspected lines take up scratch space.
     """
     keys = {"_digest": F.unhex("row_hash"), "_arrival": F.struct("landed_at", *line_key(silver), MONTH)}
     lines = silver.withColumns(keys)
-    lines = lookup_by_month(lines, _copies(materialize(lines.select(MONTH, *keys))), list(keys))
+    lines = lookup_by_month(lines, _copies(lines), list(keys))
     counts = {name: F.coalesce(name, F.lit(1)) for name in ("copy_count", "month_count")}
     firsts = lines.where(F.coalesce("_is_first", F.lit(True))).drop("_is_first", *keys).withColumns(counts)
     table = unique_lines(lake)
-    table.without_shuffle().replace(firsts)
+    table.without_sort().replace(firsts)
     return table.read()
 
 
