@@ -2,7 +2,7 @@
 
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.arithmetic import exact_sum
@@ -10,9 +10,10 @@ from tradelake.jobs.bronze import loaded_files, supersede
 from tradelake.jobs.gold import build_gold
 from tradelake.jobs.silver import append_missing_lines, each_id_once, load_lines, record_months, to_silver
 from tradelake.lake import Lake, checked_months
-from tradelake.operators.joins import lookup, lookup_by_month
+from tradelake.operators.joins import lookup_by_month
 from tradelake.operators.lineage import materialize
 from tradelake.operators.months import collect_months
+from tradelake.operators.sieves import Sieve, repeated
 from tradelake.schema import FOB, MONTH, require_columns
 
 
@@ -55,35 +56,47 @@ def redeliver(lake: Lake, delivered: DataFrame) -> list[str]:
     return months
 
 
-def _refused_lines(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ids of the offered lines whose fingerprint their month has already, or is offered under a smaller id.
+def _short_hash() -> Column:
+    return F.xxhash64(F.col(MONTH).cast("string"), "row_hash")
 
-    What is stored is cut down to the offered fingerprints first, so only these are ever shuffled.
+
+def _contested(offered: DataFrame, stored: DataFrame) -> Sieve:
+    """A sieve of the short hashes that are offered more than once, or both offered and stored.
+
+    What is stored is sieved by the offered hashes first, so a small batch shuffles little of a large month.
     """
-    keys = [MONTH, "row_hash"]
-    known = lookup(stored.select(*keys), offers.select(*keys).distinct(), keys, "left_semi")
-    is_stored = F.count("*") > F.count("line_id")
-    contested = (
-        offers.unionByName(known, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("copies"), F.when(~is_stored, F.min("line_id")).alias("admitted_id"))
-        .where(F.col("copies") > 1)
+    offers = Sieve.of(offered.select(_short_hash()))
+    known = offers.caught(stored.select(_short_hash().alias("hash")), F.col("hash"))
+    return Sieve.of(repeated(offers.hashes.union(known)))
+
+
+def _admitted_lines(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The smallest id under which each fingerprint is offered that its month lacks."""
+    keys = [MONTH, F.unhex("row_hash").alias("digest")]
+    return (
+        offered.select(*keys, "line_id")
+        .unionByName(stored.select(*keys), allowMissingColumns=True)
+        .groupBy(MONTH, "digest")
+        .agg(F.min("line_id").alias("line_id"), (F.count("*") == F.count("line_id")).alias("_is_admitted"))
+        .where("_is_admitted")
+        .drop("digest")
     )
-    refused = lookup(offers, contested, keys).where(~F.col("line_id").eqNullSafe(F.col("admitted_id")))
-    return refused.select(MONTH, "line_id", F.lit(True).alias("_is_refused"))
 
 
 def merge_new_lines(lake: Lake, offered: DataFrame) -> dict[str, int]:
     """Insert, once, each offered line whose fingerprint its month lacks; return the months' row counts.
 
-    Every offered line has a ``line_id``. What enters is decided on fingerprints and ids alone.
+    Every offered line has a ``line_id``. A short hash shows of most lines that they have no copy.
+    Which of the others enter is decided on their whole fingerprints and ids.
     """
     require_columns(offered := to_silver(offered), ["line_id"])
-    offered = each_id_once(offered)
-    offers = materialize(offered.select(MONTH, "row_hash", "line_id"))
-    months = checked_months(collect_months(offers))
-    lines = lookup_by_month(offered, _refused_lines(offers, lake.silver.read(months)), ["line_id"])
-    lake.silver.without_shuffle().append(lines.where(F.col("_is_refused").isNull()).drop("_is_refused"))
+    months = checked_months(collect_months(offered))
+    offered, stored = each_id_once(offered), lake.silver.read(months)
+    contested = _contested(offered, stored)
+    admitted = _admitted_lines(contested.caught(offered, _short_hash()), contested.caught(stored, _short_hash()))
+    lines = lookup_by_month(contested.mark(offered, _short_hash(), "_is_contested"), admitted, ["line_id"])
+    is_refused = F.col("_is_contested") & F.col("_is_admitted").isNull() & F.col("line_id").isNotNull()
+    lake.silver.without_sort().append(lines.where(~is_refused).drop("_is_contested", "_is_admitted"))
     return record_months(lake, months)
 
 
